@@ -121,10 +121,10 @@ def body(visible: str) -> Column:
 
 
 @cache
-def body_with_literals(markup: str, plain_body: str) -> Column:
+def body_with_literals(markup: str, plain_body: str, has_literals: str) -> Column:
     """The ``body`` with nowiki content left in. Only pages that have some are cleaned a second time."""
     with_literals = _without_templates_and_tables(_with_literals(markup))
-    return F.when(F.col(markup).contains("<nowiki>"), with_literals).otherwise(F.col(plain_body))
+    return F.when(F.col(has_literals), with_literals).otherwise(F.col(plain_body))
 
 
 def _without_templates_and_tables(visible: Column) -> Column:

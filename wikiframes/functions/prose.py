@@ -73,13 +73,10 @@ def running_text(body: str, vocabulary: Vocabulary) -> Column:
 
 
 @cache
-def rendered(running: str, markup: str) -> Column:
-    """The running text of ``markup`` as a reader sees it, with a mark on either side of each anchor."""
-    has_literals = F.col(markup).contains("<nowiki>")
-    return let(
-        replace(_unformatted(_show_links(F.col(running))), "\n", " "),
-        lambda text: F.when(has_literals, F.translate(text, LITERAL_SYNTAX, SYNTAX)).otherwise(text),
-    )
+def rendered(running: str, has_literals: str) -> Column:
+    """Running text as a reader sees it, with a mark on either side of each internal link's anchor."""
+    shown = replace(_unformatted(_show_links(F.col(running))), "\n", " ")
+    return let(shown, lambda text: F.when(F.col(has_literals), _literally(text)).otherwise(text))
 
 
 def paragraphs(shown: str) -> Column:
@@ -88,52 +85,52 @@ def paragraphs(shown: str) -> Column:
 
 
 @cache
-def blocks(running: str, shown: str) -> Column:
+def blocks(running: str, shown: str, has_literals: str) -> Column:
     """The non-blank paragraphs as ``(paragraph, links)``, from running text and its rendered form."""
-    both = F.zip_with(
-        F.split(running, PARAGRAPH_EDGE),
-        F.split(shown, PARAGRAPH_EDGE),
-        lambda source, marked: F.struct(
-            source.alias("source"), marked.alias("marked"), strip(replace(marked, ANCHOR_EDGE, "")).alias("text")
-        ),
-    )
 
-    def block(part: Column) -> Column:
-        source, marked, text = part["source"], part["marked"], part["text"]
-        links = F.when(marked.contains(ANCHOR_EDGE), _links(source, marked, text)).otherwise(F.array())
-        return F.struct(text.alias("paragraph"), links.alias("links"))
+    def block(source: Column, marked: Column) -> Column:
+        targets = F.regexp_extract_all(source, F.lit(INTERNAL_LINK), 1)
+        targets = F.when(F.col(has_literals), F.transform(targets, _literally)).otherwise(targets)
+        linked = let(F.split(marked, ANCHOR_EDGE), lambda pieces: _linked_block(pieces, targets))
+        unlinked = F.struct(strip(marked).alias("paragraph"), F.array().alias("links"))
+        return F.when(marked.contains(ANCHOR_EDGE), linked).when(marked != "", unlinked)
 
-    return F.transform(F.filter(both, lambda part: part["text"] != ""), block)
+    both = F.zip_with(F.split(running, PARAGRAPH_EDGE), F.split(shown, PARAGRAPH_EDGE), block)
+    return F.filter(both, lambda found: found["paragraph"] != "")
 
 
-def _links(source: Column, marked: Column, text: Column) -> Column:
-    """The links of one paragraph.
+def _linked_block(pieces: Column, targets: Column) -> Column:
+    """A paragraph and its links, from pieces that alternate between plain text and anchors.
 
-    Cut at the anchor edges, a paragraph alternates between plain pieces and anchors. Adding up their
-    lengths gives each link its own place, where searching for the anchor could find an earlier equal text.
+    Adding up the pieces' lengths gives each link its own place, where searching for the anchor could find
+    an earlier equal text. A span is cut back if trimming the paragraph took part of it.
     """
-    targets = F.regexp_extract_all(source, F.lit(INTERNAL_LINK), 1)
-    padded = replace(marked, ANCHOR_EDGE, "")
-    origin = F.octet_length(F.ltrim(padded, F.lit(WHITE_SPACE))) - F.octet_length(padded)
 
-    def measure(pieces: Column) -> Column:
+    def measure(padded: Column) -> Column:
+        origin = F.octet_length(F.ltrim(padded, F.lit(WHITE_SPACE))) - F.octet_length(padded)
         starts = offsets(F.transform(pieces, lambda piece: F.length(piece)), origin)
-        return F.struct(pieces.alias("pieces"), starts.alias("starts"), F.length(text).alias("limit"))
-
-    def place(layout: Column) -> Column:
-        def record(target: Column, link_no: Column) -> Column:
-            piece_no = link_no * 2 + 1
-            start, end = (
-                F.least(F.greatest(F.get(layout["starts"], edge), F.lit(0)), layout["limit"])
-                for edge in (piece_no, piece_no + 1)
-            )
-            piece = F.get(layout["pieces"], piece_no)
-            anchor = F.when(F.length(piece) == end - start, piece).otherwise(F.substring(text, start + 1, end - start))
-            return link(anchor, link_id(target), start, end)
-
-        return F.transform(targets, record)
-
-    return let(let(F.split(marked, ANCHOR_EDGE), measure), place)
+        return let(strip(padded), lambda text: F.struct(text.alias("paragraph"), place(text, starts).alias("links")))
+
+    def place(text: Column, starts: Column) -> Column:
+        def records(edges: Column) -> Column:
+            def record(target: Column, link_no: Column) -> Column:
+                piece_no = link_no * 2 + 1
+                piece, start, end = F.get(pieces, piece_no), F.get(edges, piece_no), F.get(edges, piece_no + 1)
+                cut = F.substring(text, start + 1, end - start)
+                return link(F.when(F.length(piece) == end - start, piece).otherwise(cut), link_id(target), start, end)
+
+            return F.transform(targets, record)
+
+        def clamped(limit: Column) -> Column:
+            return F.transform(starts, lambda start: F.least(F.greatest(start, F.lit(0)), limit))
+
+        return let(let(F.length(text), clamped), records)
+
+    return let(F.array_join(pieces, ""), measure)
+
+
+def _literally(text: Column) -> Column:
+    return F.translate(text, LITERAL_SYNTAX, SYNTAX)
 
 
 def _matches(text: str, needle: str, pattern: str, group: int) -> Column:

@@ -40,9 +40,10 @@ class LinkGraph:
         ordered = self.edges.selectExpr("least(source, target) AS low", "greatest(source, target) AS high", "source")
         return summarize(ordered, ["low", "high"], up="bool_or(source = low)", down="bool_or(source = high)")
 
-    def undirected_edges(self) -> DataFrame:
-        """``(source, target)`` both ways for every two joined nodes."""
-        return self.pairs().selectExpr("stack(2, low, high, high, low) AS (source, target)")
+    def undirected(self) -> tuple[DataFrame, DataFrame]:
+        """Tables of ``(source, target)`` both ways for every two joined nodes, and of ``(node, degree)``."""
+        edges = materialize(self.pairs().selectExpr("stack(2, low, high, high, low) AS (source, target)"))
+        return edges, materialize(summarize(edges.selectExpr("source AS node"), ["node"], degree="count(*)"))
 
     def in_degrees(self) -> DataFrame:
         """``(node, in_degree)`` of the nodes that have incoming edges."""

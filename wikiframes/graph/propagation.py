@@ -1,4 +1,4 @@
-"""Spreading the smallest value along edges until nothing changes: shortest paths and reachability."""
+"""Passing values along edges: minima for shortest paths and reachability, vectors for closeness."""
 
 from pyspark.sql import DataFrame
 
@@ -38,3 +38,16 @@ def spread_minimum(seeds: DataFrame, edges: DataFrame, cost: int) -> DataFrame:
             decoded = reached.selectExpr(*keys, f"code DIV {_SCALE} AS value", f"code % {_SCALE} = {_HOPS_PER_TABLE} AS open")
             best = table.save(decoded, open="count_if(open)")
     return best.drop("open")
+
+
+def diffuse(vectors: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
+    """Replace each ``node``'s vector ``steps`` times by the weighted sum of the vectors that point to it.
+
+    The other columns of ``vectors`` are the components; ``edges`` is ``(source, target, share)``. Components
+    are large whole numbers, whose sums do not depend on the order of addition, so reruns agree exactly.
+    """
+    sums = {name: f"sum(bigint({name} * share))" for name in vectors.columns if name != "node"}
+    moves = edges.withColumnRenamed("source", "node")
+    for _ in range(steps):
+        vectors = summarize(lookup(moves, vectors, ["node"]), ["target"], **sums).withColumnRenamed("target", "node")
+    return vectors

@@ -59,7 +59,7 @@ def with_paragraphs(pages: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULAR
 
 def with_links(pages: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Add ``paragraphs`` and ``links``; ``links[i]`` holds the internal links of ``paragraphs[i]``."""
-    found = F.struct(prose.blocks("_running", "_shown").alias("_blocks"))
+    found = F.struct(prose.blocks("_running", "_shown", "_has_literals").alias("_blocks"))
     return with_fields_once(_with_prose(pages, vocabulary), found).select(
         *pages.columns, F.expr("_blocks.paragraph AS paragraphs"), F.expr("_blocks.links AS links")
     )
@@ -98,7 +98,8 @@ def with_markup_warning(pages: DataFrame) -> DataFrame:
 def _with_prose(pages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return (
         with_clean_markup(pages)
-        .withColumn("_prose", markup.body_with_literals("_markup", "_body"))
+        .withColumn("_has_literals", F.expr("contains(_markup, '<nowiki>')"))
+        .withColumn("_prose", markup.body_with_literals("_markup", "_body", "_has_literals"))
         .withColumn("_running", prose.running_text("_prose", vocabulary))
-        .withColumn("_shown", prose.rendered("_running", "_markup"))
+        .withColumn("_shown", prose.rendered("_running", "_has_literals"))
     )

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+_EARLY_LIMIT = 1000
+_LANES = 1024
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -21,10 +25,18 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """The first ``count`` rows of each group in the SQL ``order``, numbered from 1 in ``place``.
 
-    Spark applies such a limit in every task before the shuffle, so a large group is never gathered whole.
+    A large group is never gathered whole: Spark applies a small limit in every task before the shuffle,
+    and for a larger one the groups are first cut down in lanes.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {count}")
+
+    def limited(frame: DataFrame, group: Sequence[str]) -> DataFrame:
+        place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS place"
+        return frame.selectExpr("*", place).where(f"place <= {count}")
+
+    if count > _EARLY_LIMIT:
+        laned = rows.selectExpr("*", f"pmod(xxhash64(*), {_LANES}) AS _lane")
+        rows = limited(laned, [*keys, "_lane"]).drop("_lane", "place")
+    return limited(rows, keys)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -41,6 +53,6 @@ def with_fields_once(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Group by ``keys`` and compute the named SQL aggregates."""
     return rows.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])

@@ -12,10 +12,10 @@ _SQL = files(__name__) / "sql"
 
 
 def sql_statements() -> dict[str, str]:
-    """The SQL of each job that has some, by job name. ``-- include <part>`` stands for ``sql/parts/<part>.sql``."""
+    """The SQL of each job that has some, by job name. ``${part}`` stands for ``sql/parts/<part>.sql``."""
 
     def expanded(path) -> str:
         text = path.read_text(encoding="utf-8")
-        return re.sub(r"-- include (\w+)", lambda line: expanded(_SQL / "parts" / f"{line[1]}.sql"), text)
+        return re.sub(r"\$\{(\w+)\}", lambda part: expanded(_SQL / "parts" / f"{part[1]}.sql").rstrip(), text)
 
     return {path.name.removesuffix(".sql"): expanded(path) for path in _SQL.iterdir() if path.name.endswith(".sql")}

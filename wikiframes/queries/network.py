@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikiframes.graph import components, degrees, hierarchy, paths, rank, triangles
+from wikiframes.graph import communities, components, degrees, hierarchy, paths, rank, triangles
 from wikiframes.graph.model import LinkGraph
 from wikiframes.sources.articles import write_table
 from wikiframes.sources.tables import load
@@ -63,6 +63,11 @@ def click_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return paths.click_distance(_graph(spark, sf_dir).stored())
 
 
+def link_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Densely linked groups of pages, which show subject areas without the help of categories."""
+    return communities.link_communities(_graph(spark, sf_dir))
+
+
 def resolve_redirect_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored map from every redirect to where it finally leads."""
     return write_table(paths.resolve_redirects(load(spark, sf_dir, "wiki_articles")), work_folder(spark, "redirect-map"))
