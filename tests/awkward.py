@@ -21,11 +21,50 @@ LANGS = ["en", "en", "en", "de", "es", "it"]
 WORDS = "river valley comet orbit the railway station treaty Été 😀 x2 über blue lake north old".split()
 FRAGMENTS = [
     *["{{", "}}", "{", "}", "[[", "]]", "[", "]", "|", "=", "''", "'''", "''''", "'''''", "'", ":", "#", "<", ">"],
-    *["\n", "\n", "\n\n", "\n \t\n", "\n* ", "\n#: ", "\n; ", "\n== H ==\n", "\n=\n", "\n{| c\n", "\n|}", " ", " ", "\t"],
+    *[
+        "\n",
+        "\n",
+        "\n\n",
+        "\n \t\n",
+        "\n* ",
+        "\n#: ",
+        "\n; ",
+        "\n== H ==\n",
+        "\n=\n",
+        "\n{| c\n",
+        "\n|}",
+        " ",
+        " ",
+        "\t",
+    ],
     *["<!--", "-->", "<ref>", "</ref>", '<ref name="a" />', '<ref name="a/b">', "<references/>", "<br />", "</b>"],
-    *["<nowiki>", "</nowiki>", "<nowiki>[[N]] ''&amp;''</nowiki>", "&amp;", "&lt;", "&amp;lt;", "&nbsp;", "&", "__TOC__"],
-    *["[[Blue lake]]", "[[ :Old river#top | old ]]", "[[A|''b'']]", "[[#here]]", "[[A|]]", "[[A|\tb\t]]", "[[A &amp; B]]"],
-    *["[[Category:Lakes|k]]", "[[kategorie: See #x]]", "[[CATEGORÍA:Río]]", "[[:Category:X]]", "[[File:a.png|see [[A]]]]"],
+    *[
+        "<nowiki>",
+        "</nowiki>",
+        "<nowiki>[[N]] ''&amp;''</nowiki>",
+        "&amp;",
+        "&lt;",
+        "&amp;lt;",
+        "&nbsp;",
+        "&",
+        "__TOC__",
+    ],
+    *[
+        "[[Blue lake]]",
+        "[[ :Old river#top | old ]]",
+        "[[A|''b'']]",
+        "[[#here]]",
+        "[[A|]]",
+        "[[A|\tb\t]]",
+        "[[A &amp; B]]",
+    ],
+    *[
+        "[[Category:Lakes|k]]",
+        "[[kategorie: See #x]]",
+        "[[CATEGORÍA:Río]]",
+        "[[:Category:X]]",
+        "[[File:a.png|see [[A]]]]",
+    ],
     *["[http://a.example/x?y=1 the ''site'']", "[//b.example]", "[HTTP://c.example c]", "http://d.example"],
     *["{{dab}}", "{{ BEGRIFFSKLÄRUNG |x}}", "{{dabble}}", "{{cite_web|a={{b}}}}", "{{#if:x}}", "{{{1|d}}}"],
     *["{{Infobox lake|a=1|b = [[C|d=e]] {{f|g=h}}|a=2|=3|x|c=}}", "{{ infobox\n|k=", "may refer to", *WORDS],
@@ -105,7 +144,10 @@ def dump_records(rng):
 
 def wiki_pages(rng):
     rows = [{"page_id": number, **page(rng), "text": maybe(rng, markup(rng))} for number in range(1500)]
-    return [*rows, {"page_id": -1, "lang": "en", "title": "Template:Cite web", "ns": 10, "text": "{{a|" * 30 + "}}" * 30}]
+    return [
+        *rows,
+        {"page_id": -1, "lang": "en", "title": "Template:Cite web", "ns": 10, "text": "{{a|" * 30 + "}}" * 30},
+    ]
 
 
 def page_revisions(rng):
@@ -131,7 +173,9 @@ def page_revisions(rng):
 def parsed_pages(rng):
     def raw_links():
         targets = [None, "", " : A  b #c", "::x", "#top", "http://a.example/#b c"]
-        links = [{"anchor": maybe(rng, "a"), "target": rng.choice(targets), "start": 1, "end": maybe(rng, 2)} for _ in "ab"]
+        links = [
+            {"anchor": maybe(rng, "a"), "target": rng.choice(targets), "start": 1, "end": maybe(rng, 2)} for _ in "ab"
+        ]
         return maybe(rng, [maybe(rng, link) for link in links[: rng.randrange(3)]])
 
     lead = "X may refer to"
@@ -142,7 +186,9 @@ def parsed_pages(rng):
             **page(rng),
             "redirect": rng.choice([None, "", "T", "T"]),
             "parser_type": rng.choice(["Article", "Disambiguation", "Disambiguation", "Unknown", "Help", "File"]),
-            "blocks": maybe(rng, [maybe(rng, {"paragraph": text, "links": raw_links()}) for text in rng.sample(texts, number % 4)]),
+            "blocks": maybe(
+                rng, [maybe(rng, {"paragraph": text, "links": raw_links()}) for text in rng.sample(texts, number % 4)]
+            ),
             "categories": raw_links(),
             "external_links": raw_links(),
             "highlights": maybe(rng, [None, "a"][: number % 3]),
@@ -171,7 +217,13 @@ def article(article_id, lang, name, targets=(), **changes):
 
 
 def wiki_articles(rng):
-    names = sorted({title(rng) for _ in range(70)}) + ["Blue Lake", "blue lake", "BLUE LAKE", "old old", " ".join(WORDS)]
+    names = sorted({title(rng) for _ in range(70)}) + [
+        "Blue Lake",
+        "blue lake",
+        "BLUE LAKE",
+        "old old",
+        " ".join(WORDS),
+    ]
     ids = [name.replace(" ", "_") for name in names]
     urls = [None, "mailto:a", "//", "HTTPS://u:p@WWW.A.example:80/x", "http://a.example?q=//b", "//www.www.b.example#c"]
 
@@ -184,7 +236,9 @@ def wiki_articles(rng):
             anchor = rng.choice([*names[-9:], "", "?"])
             target = rng.choice([ids[0], rng.choice([None, "", "Gone", "BLUE_lake"]), *rng.choices(ids, k=3)])
             start = len(text) + 1 if rng.random() < 0.9 else rng.choice([-1, 0, 2**31 - 200])
-            links.append(maybe(rng, {"anchor": maybe(rng, anchor), "id": target, "start": start, "end": start + len(anchor)}))
+            links.append(
+                maybe(rng, {"anchor": maybe(rng, anchor), "id": target, "start": start, "end": start + len(anchor)})
+            )
             text += f" {anchor}, {rng.choice(names).upper()}"
         return rng.choice([text] * 8 + [None, " \n", "It may refer to"]), maybe(rng, links)
 
@@ -212,7 +266,9 @@ def wiki_articles(rng):
         rows.append(article(len(rows), "it", f"R{number}", page_type="Redirect", redirect=f"R{number + 1}"))
         rows.append(article(len(rows), "it", f"L{number}", page_type="Redirect", redirect=f"L{(number + 1) % 7}"))
         rows.append(article(len(rows), "it", f"P{number}", [f"P{number + 1}", f"P{number - number % 3}"]))
-        rows.append(article(len(rows), "it", f"S{number}", [f"T{target}" for target in range(number % 4, 7 + number % 5)]))
+        rows.append(
+            article(len(rows), "it", f"S{number}", [f"T{target}" for target in range(number % 4, 7 + number % 5)])
+        )
     return [*rows, article(len(rows), "xx", "Alone", wiki_title="alone", paragraphs=[], links=[])]
 
 
@@ -223,7 +279,9 @@ def tables():
     return {
         **made,
         "wiki_articles": wiki_articles(rng),
-        "article_topics": [{"article_id": number, "topic": rng.choice(["music", "film"])} for number in range(0, 260, 2)],
+        "article_topics": [
+            {"article_id": number, "topic": rng.choice(["music", "film"])} for number in range(0, 260, 2)
+        ],
         "namespace_labels": [{"ns": ns, "ns_label": label} for ns, label in DEFAULT_VOCABULARY.namespace_labels],
         "markup_keywords": [dict(zip(["lang", "kind", "keyword"], entry)) for entry in keywords],
     }

@@ -202,7 +202,8 @@ class Wiki:
         if ns != 0:
             return label
         call = rf"\{{\{{[\x00-\x20]*{self.any_of(lang, 'disambiguation_template')}[\x00-\x20]*(\||\}}\}})"
-        if re.search(self.any_of(lang, "disambiguation_suffix") + r"\Z", title) or re.search(call, without_hidden(text)):
+        suffix = self.any_of(lang, "disambiguation_suffix") + r"\Z"
+        if re.search(suffix, title) or re.search(call, without_hidden(text)):
             return "Disambiguation"
         return "Redirect" if self.redirect(lang, text) else label
 

@@ -67,4 +67,6 @@ def frame_of(spark, name, rows):
 def data_files(folder: Path):
     """The visible files beneath a folder with their content."""
     paths = [path.relative_to(folder) for path in folder.rglob("*") if path.is_file()]
-    return {str(path): (folder / path).read_bytes() for path in paths if not any(part[0] in "._" for part in path.parts)}
+    return {
+        str(path): (folder / path).read_bytes() for path in paths if not any(part[0] in "._" for part in path.parts)
+    }

@@ -1,6 +1,5 @@
 """The conversion and upkeep jobs against their plain Python versions."""
 
-import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from xml.etree import ElementTree
@@ -17,7 +16,13 @@ from wikiframes.queries import conversion, streams, upkeep
 def scanned(folder):
     """All records of the folder's dump files, in order of file name and place."""
     return [
-        {"file_name": file["file_name"], "lang": file["lang"], "page_xml": xml, "closed": closed, "error": dumps.error(xml)}
+        {
+            "file_name": file["file_name"],
+            "lang": file["lang"],
+            "page_xml": xml,
+            "closed": closed,
+            "error": dumps.error(xml),
+        }
         for file in sorted(table(folder, "dump_files"), key=lambda file: file["file_name"])
         for xml, closed in dumps.records(file)
     ]
@@ -83,7 +88,7 @@ def test_revision_rows(spark, folder):
             "record_id": row["record_id"],
             "revision_no": number,
             "title": dumps.fields(row["page_xml"])["title"],
-            "revision_id": int(revision.findtext("id")) if re.fullmatch("[0-9]+", revision.findtext("id", "")) else None,
+            "revision_id": int(revision.findtext("id")) if revision.findtext("id", "").isdigit() else None,
             "saved_at": moment(revision.findtext("timestamp", "")),
             "editor": revision.findtext("contributor/username"),
             "text": revision.findtext("text", ""),
@@ -134,7 +139,9 @@ def test_selected_types(spark, folder):
 
 
 def test_trial_run(spark, folder):
-    assert_rows(conversion.convert_dump_trial_run(spark, folder), converted(folder, scanned(folder)[:1000], {"Article"}))
+    assert_rows(
+        conversion.convert_dump_trial_run(spark, folder), converted(folder, scanned(folder)[:1000], {"Article"})
+    )
 
 
 def test_strict_runs(spark, folder):
@@ -169,7 +176,11 @@ def test_restarted_conversion(spark, folder):
     for row in scanned(folder):
         by_file[row["file_name"]].append(row)
     expected = [
-        {"file_name": name, **counts(converted(folder, records)), "invalid_pages": sum(bool(row["error"]) for row in records)}
+        {
+            "file_name": name,
+            **counts(converted(folder, records)),
+            "invalid_pages": sum(bool(row["error"]) for row in records),
+        }
         for name, records in by_file.items()
     ]
     assert_rows(conversion.convert_dump_restart(spark, folder), expected)
@@ -185,7 +196,9 @@ def test_every_record_is_accounted_for(spark, folder):
 
 def test_upserted_table_equals_a_fresh_conversion(spark, folder):
     wiki = wiki_of(folder)
-    assert_rows(upkeep.upsert_article_table(spark, folder), [page | wiki.article(**page) for page in final_pages(folder)])
+    assert_rows(
+        upkeep.upsert_article_table(spark, folder), [page | wiki.article(**page) for page in final_pages(folder)]
+    )
 
 
 def test_streamed_redirects_equal_those_of_the_final_pages(spark, folder):
@@ -203,6 +216,10 @@ def test_compaction_keeps_all_rows_in_one_file_per_type(spark, folder):
         paragraphs = sum(text is not None for text in row["paragraphs"] or [])
         expected[row["page_type"]].update(articles=1, paragraphs=paragraphs, links=len(links_of(row)))
     report = upkeep.compact_article_table(spark, folder)
-    assert_rows(report.drop("files_before"), [{"page_type": name, "files_after": 1, **sums} for name, sums in expected.items()])
-    editions = Counter(page_type for page_type, _ in {(row["page_type"], row["lang"]) for row in table(folder, "wiki_articles")})
+    assert_rows(
+        report.drop("files_before"), [{"page_type": name, "files_after": 1, **sums} for name, sums in expected.items()]
+    )
+    editions = Counter(
+        page_type for page_type, _ in {(row["page_type"], row["lang"]) for row in table(folder, "wiki_articles")}
+    )
     assert all(row["files_before"] >= editions[row["page_type"]] for row in rows_of(report))

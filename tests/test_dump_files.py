@@ -62,16 +62,18 @@ def test_packing_and_splits_do_not_change_the_records(spark, tmp_path, settings,
 def test_a_split_may_fall_anywhere_in_a_start_tag(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 7, "spark.sql.files.openCostInBytes": 1})
     records = [f"<page><ns>{10**number}</ns></page>" for number in range(9)]
-    assert sorted(row["page_xml"] for row in rows_of(read_dump(spark, write_dump(tmp_path, records)))) == sorted(records)
+    rows = rows_of(read_dump(spark, write_dump(tmp_path, records)))
+    assert sorted(row["page_xml"] for row in rows) == sorted(records)
 
 
-def test_only_large_gzip_files_are_shuffled(spark, tmp_path, many_pages):
+def test_of_a_dump_with_many_splits_only_large_gzip_files_are_shuffled(spark, tmp_path, settings, many_pages):
+    settings({"spark.sql.files.maxPartitionBytes": 50_000 // spark.sparkContext.defaultParallelism})
     (tmp_path / "a.xml.gz").write_bytes(gzip.compress(dump_text(many_pages).encode()))
-    write_dump(tmp_path, GOOD)
+    write_dump(tmp_path, many_pages)
     dump = Dump(spark, str(tmp_path))
-    spread = dump.records(large_gzip_bytes=1000)
-    assert "Exchange" in plan_of(spread) and "Exchange" not in plan_of(dump.records())
-    assert sorted(row["page_xml"] for row in rows_of(spread)) == sorted(many_pages + GOOD)
+    spread = dump.balanced_records(large_gzip_bytes=1000)
+    assert "Exchange" in plan_of(spread) and "Exchange" not in plan_of(dump.balanced_records())
+    assert sorted(row["page_xml"] for row in rows_of(spread)) == sorted(many_pages * 2)
 
 
 def test_a_trial_does_not_read_later_files(spark, tmp_path):
@@ -107,7 +109,14 @@ def test_the_quarantine_holds_invalid_records_unchanged(spark, tmp_path, output_
 
 
 def test_json_output_has_one_article_per_line(spark, tmp_path):
-    arguments = ["--inputPath", write_dump(tmp_path, GOOD), "--outputPath", str(tmp_path / "out"), "--outputFormat", "json"]
+    arguments = [
+        "--inputPath",
+        write_dump(tmp_path, GOOD),
+        "--outputPath",
+        str(tmp_path / "out"),
+        "--outputFormat",
+        "json",
+    ]
     assert cli.main([*arguments, "--types", "Article", "--lang", "de"], spark) == 0
     lines = [json.loads(line) for content in data_files(tmp_path / "out").values() for line in content.splitlines()]
     assert sorted((line["wikiTitle"], line["lang"]) for line in lines) == [

@@ -26,7 +26,9 @@ def components(graph, component_of):
 
 def test_page_rank_is_within_one_percent(spark, folder):
     graph = graph_of(folder)
-    expected = [page(key, score=score) for edition in graph.editions() for key, score in graph.walk(edition, 120).items()]
+    expected = [
+        page(key, score=score) for edition in graph.editions() for key, score in graph.walk(edition, 120).items()
+    ]
     assert_rows(network.page_rank(spark, folder), expected, tolerance=0.0099)
 
 
@@ -84,7 +86,9 @@ def share_within(estimates, truths, relative, absolute):
 def test_page_reach_is_within_its_error(spark, folder):
     graph = graph_of(folder)
     truths = {key: len(distances(key, graph.into, limit=3)) for key in graph.pages}
-    estimates = {(row["lang"], row["wiki_title"]): row["reach"] for row in rows_of(network.approx_page_reach(spark, folder))}
+    estimates = {
+        (row["lang"], row["wiki_title"]): row["reach"] for row in rows_of(network.approx_page_reach(spark, folder))
+    }
     assert share_within(estimates, truths, 0.15, 2) >= 0.95
     assert share_within(estimates, truths, 0.5, 5) == 1
     assert all(estimates[key] == 1 for key in graph.pages if not graph.into[key])
@@ -118,7 +122,9 @@ def test_sample_has_fifty_pages_per_group(spark, folder):
     pages = graph_of(folder).pages
     sizes = Counter((row["lang"], row["page_type"]) for row in pages.values())
     rows = rows_of(analysis.sample_articles_by_type(spark, folder))
-    assert Counter((row["lang"], row["page_type"]) for row in rows) == {key: min(size, 50) for key, size in sizes.items()}
+    assert Counter((row["lang"], row["page_type"]) for row in rows) == {
+        key: min(size, 50) for key, size in sizes.items()
+    }
     for row in rows:
         assert row["group_pages"] == sizes[row["lang"], row["page_type"]]
         assert row["article_id"] == pages.pop((row["lang"], row["wiki_title"]))["article_id"]

@@ -17,7 +17,9 @@ def numbered(name, rows):
 
 def test_article_records(spark, folder):
     wiki = wiki_of(folder)
-    assert_rows(markup.article_records_from_markup(spark, folder), per_page(folder, lambda page: [wiki.article(**page)]))
+    assert_rows(
+        markup.article_records_from_markup(spark, folder), per_page(folder, lambda page: [wiki.article(**page)])
+    )
 
 
 def test_paragraphs(spark, folder):
@@ -35,7 +37,9 @@ def test_paragraph_links(spark, folder):
     def links(page):
         blocks = enumerate(wiki.blocks(page["lang"], page["text"]))
         return numbered(
-            "link_no", [{"paragraph_no": no, "paragraph": text, **link} for no, (text, inner) in blocks for link in inner]
+            "link_no", [
+                {"paragraph_no": no, "paragraph": text, **link} for no, (text, inner) in blocks for link in inner
+            ]
         )
 
     assert_rows(markup.extract_paragraph_links(spark, folder), per_page(folder, links))
@@ -133,7 +137,10 @@ def each(values, change):
 
 
 def reshaped(raw_links, to_id=naive.link_id):
-    return each(raw_links, lambda raw: naive.link(raw["anchor"], raw["target"] and to_id(raw["target"]), raw["start"], raw["end"]))
+    return each(
+        raw_links,
+        lambda raw: naive.link(raw["anchor"], raw["target"] and to_id(raw["target"]), raw["start"], raw["end"]),
+    )
 
 
 def test_link_records(spark, folder):
@@ -153,8 +160,12 @@ def test_assembled_records(spark, folder):
     labels = wiki_of(folder).labels
 
     def assembled(page):
-        kept = page["blocks"] and [block for block in page["blocks"] if block and (block["paragraph"] or "").strip(naive.WHITE)]
-        paragraphs, links = each(kept, lambda block: block["paragraph"]), each(kept, lambda block: reshaped(block["links"]))
+        kept = page["blocks"] and [
+            block for block in page["blocks"] if block and (block["paragraph"] or "").strip(naive.WHITE)
+        ]
+        paragraphs, links = each(kept, lambda block: block["paragraph"]), each(
+            kept, lambda block: reshaped(block["links"])
+        )
         guess = page["parser_type"]
         guess = labels.get(page["ns"], guess) if guess in ("Unknown", "Help") else guess
         return {

@@ -89,7 +89,9 @@ def test_topics_of_held_out_articles(spark, large, caplog):
 def test_every_candidate_page_gets_a_probability(spark, folder):
     used = [number for number, row in Sample(folder).by_id.items() if row["page_type"] in ("Article", "Disambiguation")]
     rows = rows_of(models.learn_disambiguation_pages(spark, folder))
-    assert sorted((row["article_id"], row["held_out"]) for row in rows) == sorted((number, number % 5 == 0) for number in used)
+    assert sorted((row["article_id"], row["held_out"]) for row in rows) == sorted(
+        (number, number % 5 == 0) for number in used
+    )
     assert all(0 <= row["probability"] <= 1 and row["predicted"] == (row["probability"] >= 0.5) for row in rows)
 
 
@@ -103,7 +105,9 @@ def test_held_out_disambiguation_pages_are_recognised(spark, large):
 def test_held_out_labels_do_not_reach_the_disambiguation_model(spark, data_dir):
     articles = load(spark, f"{data_dir}/sf0.01", "wiki_articles")
     flipped = "if(article_id % 5 = 0 AND page_type = 'Article', 'Disambiguation', page_type) AS page_type"
-    relabelled = page_kinds.recognise_disambiguation(articles.selectExpr("* EXCEPT (page_type)", flipped).repartition(5))
+    relabelled = page_kinds.recognise_disambiguation(
+        articles.selectExpr("* EXCEPT (page_type)", flipped).repartition(5)
+    )
     assert_rows(page_kinds.recognise_disambiguation(articles).drop("label"), rows_of(relabelled), tolerance=0)
 
 
@@ -147,7 +151,9 @@ def test_suggested_links_beat_popularity(spark, large):
 
 def test_every_held_out_article_gets_five_known_categories(spark, folder):
     wiki = Sample(folder)
-    known, suggested = wiki.known_categories(), ranked_lists(rows_of(models.suggest_categories(spark, folder)), "category")
+    known, suggested = wiki.known_categories(), ranked_lists(
+        rows_of(models.suggest_categories(spark, folder)), "category"
+    )
     for number, row in wiki.articles.items():
         names = suggested.pop(number, [])
         assert len(names) == (0 if number % 5 else min(5, len(known[row["lang"]])))
@@ -183,7 +189,9 @@ def test_themes_match_editors_topics(spark, large):
     for row in rows_of(models.discover_topics(spark, large.folder)):
         if row["article_id"] in large.topics and row["lang"] == "en":
             labels[row["theme"]][large.topics[row["article_id"]]] += 1
-    assert sum(max(counts.values()) for counts in labels.values()) > 0.6 * sum(counts.total() for counts in labels.values())
+    assert sum(max(counts.values()) for counts in labels.values()) > 0.6 * sum(
+        counts.total() for counts in labels.values()
+    )
 
 
 def test_every_linked_page_gets_a_unit_vector(spark, folder):
@@ -207,7 +215,10 @@ def test_nearest_vectors_share_their_topic(spark, large):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_communities_have_high_modularity(spark, data_dir, scale):
     wiki = Sample(f"{data_dir}/{scale}")
-    group = {(row["lang"], row["wiki_title"]): row["community"] for row in rows_of(network.link_communities(spark, wiki.folder))}
+    group = {
+        (row["lang"], row["wiki_title"]): row["community"]
+        for row in rows_of(network.link_communities(spark, wiki.folder))
+    }
     for edition in filter(lambda pages: len(pages) >= 500, wiki.editions()):
         ends = [(group[key], group[other]) for key in edition for other in wiki.near[key]]
         by_chance = sum((volume / len(ends)) ** 2 for volume in Counter(name for name, _ in ends).values())

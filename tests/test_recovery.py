@@ -114,7 +114,9 @@ def test_a_resumed_conversion_counts_no_file_twice(spark, tmp_path, monkeypatch,
         resume.convert_unfinished(dump, Store(spark, str(output)), steps=3)
     store = Store(spark, str(output))
     assert resume.convert_unfinished(dump, store, steps=1) == (2 if fatal_part == "/committed/" else 1)
-    assert sorted(map(tuple, resume.file_report(store).collect())) == [(f"{number}.xml", 1, 0, 1) for number in range(3)]
+    assert sorted(map(tuple, resume.file_report(store).collect())) == [
+        (f"{number}.xml", 1, 0, 1) for number in range(3)
+    ]
     files = data_files(output)
     assert resume.convert_unfinished(dump, store) == 0
     assert data_files(output) == files
@@ -145,7 +147,9 @@ def test_stream_totals_survive_a_stop_and_copies_in_later_batches(spark, tmp_pat
     assert_rows(store.read(monitors.HOURLY_CHANGES), rows_of(at_once))
 
 
-@pytest.mark.parametrize(("merge", "table"), [(upsert.merge_articles, upsert.ARTICLES), (history.merge_history, history.PERIODS)])
+@pytest.mark.parametrize(
+    ("merge", "table"), [(upsert.merge_articles, upsert.ARTICLES), (history.merge_history, history.PERIODS)]
+)
 def test_merges_ignore_batch_order_and_repeats(spark, tmp_path, revisions, merge, table):
     at_once, in_batches = Store(spark, str(tmp_path / "once")), Store(spark, str(tmp_path / "batches"))
     merge(at_once, frame_of(spark, "page_revisions", revisions))

@@ -70,7 +70,9 @@ def test_pairs_in_long_baskets_and_their_near_copies(spark, short_basket):
     rows = [("en", number // 2, number % 2, basket) for number, basket in enumerate(baskets)]
     held = [(pair, number // 2) for number, basket in enumerate(baskets) for pair in combinations(sorted(basket), 2)]
     together, pages = Counter(pair for pair, _ in held), Counter(pair for pair, _ in set(held))
-    expected = [{"a": a, "b": b, "together": count, "pages": pages[a, b]} for (a, b), count in together.items() if count > 1]
+    expected = [
+        {"a": a, "b": b, "together": count, "pages": pages[a, b]} for (a, b), count in together.items() if count > 1
+    ]
     given = local_table(spark, rows, "lang string, article_id bigint, basket_no int, items array<string>")
     assert_rows(repeated_pairs(given, short_basket).select("a", "b", "together", "pages"), expected)
 
@@ -92,7 +94,9 @@ def test_long_chains_take_few_steps(spark):
         assert_rows(weak_components(LinkGraph.of(articles)), expected)
 
     def redirects():
-        expected = [{**row, "status": "broken", "final_title": f"P{size}", "hops": size - row["article_id"]} for row in chain]
+        expected = [
+            {**row, "status": "broken", "final_title": f"P{size}", "hops": size - row["article_id"]} for row in chain
+        ]
         assert_rows(resolve_redirects(articles), expected)
 
     assert jobs_run(spark, "components", components) < 150
@@ -102,14 +106,19 @@ def test_long_chains_take_few_steps(spark):
 def test_frequent_anchors_among_more_rare_ones_than_counters(spark):
     anchor = "CASE WHEN id % 1000 = 0 THEN 'often' WHEN id % 2100 = 1 THEN 'seldom' ELSE string(id) END"
     articles = spark.range(210_000).selectExpr(
-        "id AS article_id", "'en' AS lang", "string(id) AS wiki_title", f"array(array(struct({anchor} AS anchor))) AS links"
+        "id AS article_id",
+        "'en' AS lang",
+        "string(id) AS wiki_title",
+        f"array(array(struct({anchor} AS anchor))) AS links",
     )
     (row,) = rows_of(frequent_anchors(articles))
     assert (row["anchor"], row["total_links"]) == ("often", 210_000) and abs(row["mentions"] - 210) <= 105
 
 
 def test_the_sample_is_even_and_repeatable(spark):
-    articles = spark.range(1000).selectExpr("id AS article_id", "'en' AS lang", "string(id) AS wiki_title", "'A' AS page_type")
+    articles = spark.range(1000).selectExpr(
+        "id AS article_id", "'en' AS lang", "string(id) AS wiki_title", "'A' AS page_type"
+    )
     drawn = rows_of(sample_by_type(articles))
     assert 10 <= sum(row["article_id"] < 500 for row in drawn) <= 40
     assert_rows(sample_by_type(articles.repartition(3)), drawn)

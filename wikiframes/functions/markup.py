@@ -65,7 +65,9 @@ def _replace_hidden(markup: str, replacement: str) -> Column:
     for _, opener, closer in _HIDDEN_KINDS:
         after_last_closer = rf"(?s)(?:\A(?:.*{closer})?+|\G(?!\A)).*?<(?={opener})"
         disabled = F.regexp_replace(disabled, after_last_closer, f"$0{DEAD_OPENER}")
-    unclosed = [text.contains(start) & F.substring_index(text, end, -1).contains(start) for start, _, end in _HIDDEN_KINDS]
+    unclosed = [
+        text.contains(start) & F.substring_index(text, end, -1).contains(start) for start, _, end in _HIDDEN_KINDS
+    ]
     return (
         F.when(~text.contains("<"), text)
         .when(reduce(or_, unclosed), replace(F.regexp_replace(disabled, _HIDDEN, replacement), DEAD_OPENER, ""))

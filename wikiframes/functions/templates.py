@@ -21,7 +21,7 @@ def _up_to(separator: str) -> str:
 def _with_heights(visible: Column) -> Column:
     """Label both ends of each closed template with its height: 1 if it holds no other, and so on.
 
-    A template holds only lower ones, so a back-reference to the height finds its end at any depth.
+    A template holds only lower ones, so it ends at the next closing mark of its own height.
     """
     return rewrite_pairs(
         mark_brackets(visible, "{{", "}}"),

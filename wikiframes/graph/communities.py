@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from wikiframes.graph.model import LinkGraph
 from wikiframes.graph.propagation import diffuse
-from wikiframes.operators.relational import first_per_group, lookup, summarize, top_per_group
-from wikiframes.sources.workspace import WorkTable
+from wikiframes.operators.relational import first_per_group, lookup, lookup_small, summarize, top_per_group
+from wikiframes.sources.workspace import WorkTable, materialize
 
 SEEDS = 16
 _WALK_STEPS = 6
@@ -22,9 +22,8 @@ _MOVING_PERCENT = 70
 
 def link_communities(graph: LinkGraph, seeds: int = SEEDS, refinements: int = 3) -> DataFrame:
     """Each page's ``community``, named by its smallest title, and the ``community_size``."""
-    edges, degrees = graph.undirected()
-    nodes = graph.pages.select("node", "lang").join(degrees, "node")
-    sized = lookup(nodes, summarize(nodes, ["lang"], all_degrees="sum(degree)"), ["lang"])
+    nodes, edges = graph.undirected()
+    sized = lookup_small(nodes, summarize(nodes, ["lang"], all_degrees="sum(degree)"), ["lang"])
     grown = sized.join(seeded_groups(nodes, edges, seeds), "node", "left")
     table = WorkTable()
     labels = table.save(grown.selectExpr("node", "degree", "all_degrees", "coalesce(label, node) AS label"))
@@ -42,11 +41,14 @@ def seeded_groups(nodes: DataFrame, edges: DataFrame, seeds: int = SEEDS) -> Dat
     places = range(1, seeds + 1)
     walks = chosen.selectExpr("node", *[f"if(place = {place}, {_SEED_WEIGHT}, 0) AS w{place}" for place in places])
     onward = lookup(edges, nodes.selectExpr("node AS source", "1 / degree AS share"), ["source"])
-    moves = WorkTable().save(onward.union(nodes.selectExpr("node", "node", "0.5D")))
+    moves = materialize(onward.union(nodes.selectExpr("node", "node", "0.5D")))
     weights = f"array({', '.join(f'w{place}' for place in places)})"
-    ends = diffuse(walks, moves, _WALK_STEPS).selectExpr("node", f"{weights} AS weights").where("array_max(weights) > 0")
+    ends = diffuse(walks, moves, _WALK_STEPS).selectExpr("node", f"{weights} AS weights").where(
+        "array_max(weights) > 0"
+    )
     nearest = ends.selectExpr("node", "int(array_position(weights, array_max(weights))) AS place").join(nodes, "node")
-    return lookup(nearest, chosen.selectExpr("lang", "place", "node AS label"), ["lang", "place"]).select("node", "label")
+    labels = chosen.selectExpr("lang", "place", "node AS label")
+    return lookup_small(nearest, labels, ["lang", "place"]).select("node", "label")
 
 
 def _move_to_best(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:

@@ -1,11 +1,12 @@
 """Weakly and strongly connected components."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wikiframes.graph.model import LinkGraph
 from wikiframes.graph.propagation import spread_minimum
 from wikiframes.operators.articles import PAGE
-from wikiframes.operators.relational import first_per_group, lookup, summarize
+from wikiframes.operators.relational import first_per_group, lookup, lookup_small, summarize
 from wikiframes.sources.workspace import WorkTable, materialize
 
 _CONTRACTION_RADIUS = 5
@@ -61,7 +62,9 @@ def strong_components(graph: LinkGraph) -> DataFrame:
     while table.metrics["left"]:
         ranks = _ranks(edges)
         seeds = ranks.selectExpr("*", "explode(array(true, false)) AS forward")
-        directed = edges.selectExpr("stack(2, true, source, target, false, target, source) AS (forward, source, target)")
+        directed = edges.selectExpr(
+            "stack(2, true, source, target, false, target, source) AS (forward, source, target)"
+        )
         best = summarize(
             spread_minimum(seeds, directed, cost=0),
             ["node"],
@@ -78,7 +81,9 @@ def strong_components(graph: LinkGraph) -> DataFrame:
 
     pages = graph.name_groups(found, "component")
     cores = first_per_group(pages, ["lang"], "component_size DESC, component").selectExpr("lang", "component AS core")
-    return lookup(pages, cores, ["lang"]).selectExpr(*PAGE, "component", "component_size", "component = core AS in_core")
+    return lookup_small(pages, cores, ["lang"]).selectExpr(
+        *PAGE, "component", "component_size", "component = core AS in_core"
+    )
 
 
 def _both_ways_with_loops(edges: DataFrame) -> DataFrame:
@@ -99,5 +104,5 @@ def _trimmed(edges: DataFrame) -> DataFrame:
 
 def _ranks(edges: DataFrame) -> DataFrame:
     """A different ``value`` for every node, lowest where most paths meet, which finds the giant component first."""
-    ordered = _degrees(edges).selectExpr("node", "-passages AS quiet", "xxhash64(node) AS draw").orderBy("quiet", "draw")
+    ordered = _degrees(edges).orderBy(F.desc("passages"), F.xxhash64("node"))
     return materialize(ordered.selectExpr("node", "monotonically_increasing_id() AS value"))

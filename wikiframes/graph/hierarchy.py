@@ -12,7 +12,9 @@ from wikiframes.sources.workspace import materialize
 def category_ancestors(articles: DataFrame) -> DataFrame:
     """Every ancestor of every category page with its distance. A category on a cycle is its own ancestor."""
     categories = _category_pages(articles)
-    inner = categories.where("size(parents) > 0").selectExpr("lang", "category AS ancestor", "false AS ancestor_is_root")
+    inner = categories.where("size(parents) > 0").selectExpr(
+        "lang", "category AS ancestor", "false AS ancestor_is_root"
+    )
     marked = lookup(_ancestors(categories), inner, ["lang", "ancestor"], "left").fillna(True)
     return marked.select("lang", "category", "ancestor", "distance", "ancestor_is_root")
 
@@ -24,7 +26,9 @@ def category_tree_totals(articles: DataFrame) -> DataFrame:
     trees = above.union(categories.select("lang", "category", "category"))
 
     # Articles that are filed alike lie beneath the same categories, so each filing climbs the tree once.
-    filed = current_articles(articles, category_ids()).selectExpr("lang", "article_id", "sort_array(category_ids) AS ids")
+    filed = current_articles(articles, category_ids()).selectExpr(
+        "lang", "article_id", "sort_array(category_ids) AS ids"
+    )
     filings = summarize(filed, ["lang", "ids"], filing="min(article_id)", articles="count(*)")
     climbed = lookup(filings.selectExpr("* EXCEPT (ids)", "explode(ids) AS category"), trees, ["lang", "category"])
     beneath = summarize(climbed, ["lang", "ancestor", "filing", "articles"], direct="bool_or(category = ancestor)")

@@ -41,9 +41,10 @@ class LinkGraph:
         return summarize(ordered, ["low", "high"], up="bool_or(source = low)", down="bool_or(source = high)")
 
     def undirected(self) -> tuple[DataFrame, DataFrame]:
-        """Tables of ``(source, target)`` both ways for every two joined nodes, and of ``(node, degree)``."""
+        """Tables of the linked ``(node, lang, degree)``, and of ``(source, target)`` both ways for each pair."""
         edges = materialize(self.pairs().selectExpr("stack(2, low, high, high, low) AS (source, target)"))
-        return edges, materialize(summarize(edges.selectExpr("source AS node"), ["node"], degree="count(*)"))
+        degrees = summarize(edges.selectExpr("source AS node"), ["node"], degree="count(*)")
+        return materialize(self.pages.select("node", "lang").join(degrees, "node")), edges
 
     def in_degrees(self) -> DataFrame:
         """``(node, in_degree)`` of the nodes that have incoming edges."""

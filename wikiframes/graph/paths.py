@@ -29,9 +29,9 @@ def resolve_redirects(articles: DataFrame) -> DataFrame:
     settles nothing new, no chain is left that has an end, and the unsettled redirects are loops.
     """
     pages = current_pages(articles, "redirect")
-    first = pages.where("redirect IS NOT NULL").selectExpr(*PAGE, "redirect AS target")
+    first = pages.where("redirect IS NOT NULL").selectExpr(*PAGE, "redirect AS target", "1L AS hops")
     targets = pages.selectExpr("lang", "wiki_title AS target", "if(redirect IS NULL, 'resolved', 'loop') AS status")
-    start = lookup(first, targets, ["lang", "target"], "left").fillna({"status": "broken"}).selectExpr("*", "1L AS hops")
+    start = lookup(first, targets, ["lang", "target"], "left").fillna({"status": "broken"})
 
     table, unsettled = WorkTable(), "count_if(status = 'loop')"
     chains, before = table.save(start, unsettled=unsettled), None
@@ -46,5 +46,8 @@ def resolve_redirects(articles: DataFrame) -> DataFrame:
         )
         chains = table.save(longer, unsettled=unsettled)
     return chains.selectExpr(
-        *PAGE, "status", "if(status = 'loop', NULL, target) AS final_title", "int(if(status = 'loop', NULL, hops)) AS hops"
+        *PAGE,
+        "status",
+        "if(status = 'loop', NULL, target) AS final_title",
+        "int(if(status = 'loop', NULL, hops)) AS hops",
     )

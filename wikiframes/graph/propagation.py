@@ -31,11 +31,15 @@ def spread_minimum(seeds: DataFrame, edges: DataFrame, cost: int) -> DataFrame:
             known = best.selectExpr(*keys, f"value * {_SCALE} AS code", "open")
             reached = known.where("open")
             for hop in range(1, _HOPS_PER_TABLE + 1):
-                moved = lookup(steps, reached, [*scope, "node"]).selectExpr(*search, "target AS node", "code + step AS code")
+                moved = lookup(steps, reached, [*scope, "node"]).selectExpr(
+                    *search, "target AS node", "code + step AS code"
+                )
                 if hop == _HOPS_PER_TABLE:
                     moved = moved.union(known.drop("open"))
                 reached = summarize(moved, keys, code="min(code)")
-            decoded = reached.selectExpr(*keys, f"code DIV {_SCALE} AS value", f"code % {_SCALE} = {_HOPS_PER_TABLE} AS open")
+            decoded = reached.selectExpr(
+                *keys, f"code DIV {_SCALE} AS value", f"code % {_SCALE} = {_HOPS_PER_TABLE} AS open"
+            )
             best = table.save(decoded, open="count_if(open)")
     return best.drop("open")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wikiframes.graph.model import LinkGraph
 from wikiframes.operators.articles import PAGE
-from wikiframes.operators.relational import lookup, summarize
+from wikiframes.operators.relational import lookup, lookup_small, summarize
 from wikiframes.sources.workspace import WorkTable, materialize
 
 DAMPING = 0.85
@@ -41,10 +41,12 @@ def page_rank(graph: LinkGraph, damping: float = DAMPING, tolerance: float = 0.0
 
     scored = pages.join(visits, "node")
     editions = summarize(scored, ["lang"], all_visits="sum(total)")
-    return lookup(scored, editions, ["lang"]).selectExpr(*PAGE, "total / all_visits AS score")
+    return lookup_small(scored, editions, ["lang"]).selectExpr(*PAGE, "total / all_visits AS score")
 
 
-def personalized_page_rank(graph: LinkGraph, start_nodes: DataFrame, steps: int = 20, damping: float = DAMPING) -> DataFrame:
+def personalized_page_rank(
+    graph: LinkGraph, start_nodes: DataFrame, steps: int = 20, damping: float = DAMPING
+) -> DataFrame:
     """The weight of each page after exactly ``steps`` steps of a walk that jumps only to the ``start_nodes``.
 
     Languages without a start page give no rows. Weight that jumps is parked on one extra node per language,
@@ -53,7 +55,7 @@ def personalized_page_rank(graph: LinkGraph, start_nodes: DataFrame, steps: int
     """
     pages = graph.pages.join(start_nodes.selectExpr("node", "true AS is_start"), "node", "left").fillna(False)
     editions = summarize(pages.where("is_start"), ["lang"], starts="count(*)", pool="min(node)")
-    pages = materialize(lookup(pages, editions, ["lang"]).drop("page_type"))
+    pages = materialize(lookup_small(pages, editions, ["lang"]).drop("page_type"))
 
     # The extra node is written as the language's first start page together with the flag "pooled".
     out_degrees = summarize(graph.edges.selectExpr("source AS node"), ["node"], degree="count(*)")
@@ -71,13 +73,15 @@ def personalized_page_rank(graph: LinkGraph, start_nodes: DataFrame, steps: int
     table = WorkTable()
     weights = pages.where("node = pool").selectExpr("node", "true AS pooled", "1D AS weight")
     for step in range(1, steps + 1):
-        arriving = lookup(moves, weights, ["node", "pooled"]).selectExpr("target", "to_pool", "weight * share AS weight")
+        arriving = lookup(moves, weights, ["node", "pooled"]).selectExpr(
+            "target", "to_pool", "weight * share AS weight"
+        )
         weights = summarize(arriving, ["target", "to_pool"], weight="sum(weight)").toDF("node", "pooled", "weight")
         if step % _STEPS_PER_TABLE == 0 or step == steps:
             weights = table.save(weights)
 
     parked = weights.where("pooled").selectExpr("node AS pool", "weight AS parked")
-    scored = lookup(pages.join(weights.where("NOT pooled"), "node", "left"), parked, ["pool"])
+    scored = lookup_small(pages.join(weights.where("NOT pooled"), "node", "left"), parked, ["pool"])
     return scored.selectExpr(*PAGE, "is_start", "coalesce(weight, 0) + if(is_start, parked / starts, 0) AS score")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wikiframes.graph.model import LinkGraph
 from wikiframes.operators.articles import PAGE
-from wikiframes.operators.relational import lookup, summarize
+from wikiframes.operators.relational import lookup, lookup_small, summarize
 from wikiframes.sources.workspace import materialize
 
 
@@ -39,11 +39,13 @@ def relatedness(graph: LinkGraph) -> DataFrame:
     by_tip = "array(struct(lower AS a, upper AS b, size(array_intersect(lower_cited_by, upper_cited_by)) AS n))"
     by_lower = "transform(array_intersect(lower_cites, upper_above), b -> struct(upper AS a, b, 1 AS n))"
     by_upper = "transform(array_intersect(upper_cites, lower_above), b -> struct(lower AS a, b, 1 AS n))"
-    shares = sides.selectExpr(f"inline(concat({by_tip}, if(rises, {by_lower}, array()), if(falls, {by_upper}, array())))")
+    shares = sides.selectExpr(
+        f"inline(concat({by_tip}, if(rises, {by_lower}, array()), if(falls, {by_upper}, array())))"
+    )
     pairs = summarize(shares, ["a", "b"], shared="sum(n)")
 
     editions = summarize(graph.pages, ["lang"], pages="count(*)")
-    pages = lookup(graph.pages, editions, ["lang"]).join(graph.in_degrees(), "node", "left").fillna(0)
+    pages = lookup_small(graph.pages, editions, ["lang"]).join(graph.in_degrees(), "node", "left").fillna(0)
     for end in ("a", "b"):
         described = pages.selectExpr(f"node AS {end}", f"struct(wiki_title, in_degree, lang, pages) AS page_{end}")
         pairs = lookup(pairs, described, [end])

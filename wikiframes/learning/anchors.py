@@ -26,10 +26,14 @@ def disambiguate(articles: DataFrame, held_out: str = HELD_OUT) -> DataFrame:
     """
     assigned = themes.cluster(themes.word_vectors(articles), THEMES, max_steps=4).drop("lang")
     pages = current_pages(articles, "links", f"{held_out} AS held_out").join(assigned, "article_id", "left")
-    links = materialize(paragraph_links(pages.fillna({"theme": -1}).drop("wiki_title")).where("anchor != '' AND id != ''"))
+    links = materialize(
+        paragraph_links(pages.fillna({"theme": -1}).drop("wiki_title")).where("anchor != '' AND id != ''")
+    )
     known, asked = links.where("NOT held_out"), links.where("held_out")
 
-    linking = known.select("article_id", "lang", "id", "theme").distinct().selectExpr("lang", "id", "theme", "1 AS votes")
+    linking = known.select("article_id", "lang", "id", "theme").distinct().selectExpr(
+        "lang", "id", "theme", "1 AS votes"
+    )
     own = pages.where("theme IS NOT NULL").selectExpr("lang", "wiki_title", "theme", str(_OWN_THEME_VOTES))
     votes = summarize(linking.union(own), ["lang", "id", "theme"], votes="sum(votes)")
     profiles = summarize(
@@ -46,7 +50,9 @@ def disambiguate(articles: DataFrame, held_out: str = HELD_OUT) -> DataFrame:
         commonest_id="min(struct(-mentions, id)).id",
     )
     decided = lookup(asked, choices.where("candidates > 1"), [*_ANCHOR, "theme"])
-    return decided.select("article_id", "paragraph_no", "link_no", "anchor", "candidates", "predicted_id", "id", "commonest_id")
+    return decided.select(
+        "article_id", "paragraph_no", "link_no", "anchor", "candidates", "predicted_id", "id", "commonest_id"
+    )
 
 
 def evaluate(decisions: DataFrame) -> dict[str, float | None]:

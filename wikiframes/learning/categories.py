@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wikiframes.learning.features import BIAS, UNIT, measures
-from wikiframes.operators.relational import lookup, summarize, top_per_group
+from wikiframes.operators.relational import lookup, lookup_small, summarize, top_per_group
 
 # A feature speaks for a category that at least this share of its articles are filed in.
 MIN_CONFIDENCE = 0.04
@@ -20,14 +20,18 @@ def train(filed: DataFrame, count: int = 5) -> DataFrame:
     get a rule of next to no weight that always fires, so that every article has enough suggestions.
     """
     held = filed.selectExpr("lang", "category_ids", "explode(features) AS feature")
-    spread = summarize(held, _FEATURE, holders="count(*)")
-    rarity = lookup(spread, summarize(filed, ["lang"], pages="count(*)"), ["lang"])
-    pairs = summarize(held.selectExpr("*", "explode(category_ids) AS category"), [*_FEATURE, "category"], together="count(*)")
+    holders = summarize(held, _FEATURE, holders="count(*)")
+    rarity = lookup_small(holders, summarize(filed, ["lang"], pages="count(*)"), ["lang"])
+    pairs = summarize(
+        held.selectExpr("*", "explode(category_ids) AS category"), [*_FEATURE, "category"], together="count(*)"
+    )
     rules = lookup(pairs, rarity, _FEATURE).selectExpr("*", f"together / (holders + {SHRINKAGE}) AS confidence")
     confident = rules.where(f"confidence >= {MIN_CONFIDENCE}").selectExpr(
         *_FEATURE, "category", f"bigint(confidence * ln(pages / holders) * {UNIT}) AS weight"
     )
-    sizes = summarize(filed.selectExpr("lang", "explode(category_ids) AS category"), ["lang", "category"], size="count(*)")
+    sizes = summarize(
+        filed.selectExpr("lang", "explode(category_ids) AS category"), ["lang", "category"], size="count(*)"
+    )
     largest = top_per_group(sizes, ["lang"], "size DESC, category", count)
     return confident.union(largest.selectExpr("lang", f"'{BIAS}'", "category", f"{count} - place"))
 

@@ -20,15 +20,19 @@ def embed_pages(graph: LinkGraph, dimensions: int = 32, steps: int = 7) -> DataF
     Each page starts with a random vector and mixes in those of its neighbours a few times, a hub's with
     little weight. Pages in the same part of the graph end up with much the same mixture.
     """
-    edges, degrees = graph.undirected()
+    nodes, edges = graph.undirected()
     for end in ("source", "target"):
-        edges = lookup(edges, degrees.selectExpr(f"node AS {end}", f"degree + {_DEGREE_PADDING}D AS {end}_degree"), [end])
+        edges = lookup(
+            edges, nodes.selectExpr(f"node AS {end}", f"degree + {_DEGREE_PADDING}D AS {end}_degree"), [end]
+        )
     mixing = edges.selectExpr("source", "target", "1 / sqrt(source_degree * target_degree) AS share")
-    moves = materialize(mixing.union(degrees.selectExpr("node", "node", f"{_INERTIA}D")))
+    moves = materialize(mixing.union(nodes.selectExpr("node", "node", f"{_INERTIA}D")))
 
     names = [f"x{no}" for no in range(dimensions)]
-    drawn = degrees.selectExpr("node", *[f"shiftright(xxhash64(node, '{name}'), 24) AS {name}" for name in names])
-    mixed = diffuse(drawn, moves, steps).selectExpr("node", f"CAST(array({', '.join(names)}) AS array<double>) AS vector")
+    drawn = nodes.selectExpr("node", *[f"shiftright(xxhash64(node, '{name}'), 24) AS {name}" for name in names])
+    mixed = diffuse(drawn, moves, steps).selectExpr(
+        "node", f"CAST(array({', '.join(names)}) AS array<double>) AS vector"
+    )
     measured = mixed.selectExpr("*", "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)) AS length")
     unit = f"zip_with(vector, array_repeat(length, {dimensions}), (x, length) -> float(x / length))"
     return graph.pages.join(measured, "node").selectExpr(*PAGE, f"{unit} AS embedding")

@@ -1,4 +1,4 @@
-"""What the models share: the features of an article, and which articles are held out for judging."""
+"""What the models share: the features of an article, and which articles are held out for evaluation."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wikiframes.operators.articles import category_ids, current_articles, link_ids, page_words
 from wikiframes.sources.workspace import materialize
 
-# Every page is processed and scored; the labels of these pages serve only to judge a model.
+# Every page is processed and scored; the labels of these pages serve only to evaluate a model.
 HELD_OUT = "article_id % 5 = 0"
 
 # Weights are stored in millionths.

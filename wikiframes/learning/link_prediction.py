@@ -8,7 +8,7 @@ from wikiframes.learning.features import measures
 from wikiframes.operators.relational import lookup, summarize, top_per_group
 from wikiframes.sources.workspace import WorkTable
 
-# The edges that are hidden from the model in order to judge it.
+# The edges that are hidden from the model in order to evaluate it.
 HIDDEN = "(source % 10 + target % 10) % 10 = 0"
 
 _AUDIENCE = ["lang", "audience"]
@@ -21,8 +21,7 @@ def suggest_links(graph: LinkGraph, count: int = 10) -> DataFrame:
     its shares of their links. The best targets are therefore at the top of one of the two rankings, and an
     article need look down each only far enough to get past itself and its own links.
     """
-    edges, degrees = graph.undirected()
-    groups = seeded_groups(graph.pages.select("node", "lang").join(degrees, "node"), edges)
+    groups = seeded_groups(*graph.undirected())
     out_degrees = summarize(graph.edges.selectExpr("source AS node"), ["node"], links="count(*)")
     pages = graph.pages.join(groups, "node", "left").join(out_degrees, "node", "left")
     table = WorkTable()
@@ -43,7 +42,9 @@ def suggest_links(graph: LinkGraph, count: int = 10) -> DataFrame:
     shares = rankings.join(summarize(votes, _AUDIENCE, total="sum(votes)"), _AUDIENCE)
     wanted = members.where("page_type = 'Article'").selectExpr("*", "explode(sequence(1, depth)) AS place")
     offers = lookup(wanted, shares, [*_AUDIENCE, "place"]).where("source != target")
-    new = summarize(offers, ["source", "target"], score="max(votes / total)").join(graph.edges, ["source", "target"], "anti")
+    new = summarize(offers, ["source", "target"], score="max(votes / total)").join(
+        graph.edges, ["source", "target"], "anti"
+    )
     best = top_per_group(new, ["source"], "score DESC, target", count)
     return best.selectExpr("source AS article_id", "place", "target AS target_id", "score")
 

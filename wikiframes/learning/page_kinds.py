@@ -17,7 +17,7 @@ SHAPE = {
     "lead_links": "log1p(array_size(get(links, 0)))",
     "paragraphs": "log1p(array_size(paragraphs))",
     "mean_paragraph_length": "log1p(try_divide(length(concat_ws('', paragraphs)), array_size(paragraphs)))",
-    "paragraphs_opening_with_link": "try_divide(array_size(filter(links, own -> get(own, 0).start = 0)), array_size(links))",
+    "opening_links": "try_divide(array_size(filter(links, own -> get(own, 0).start = 0)), array_size(links))",
     "links_to_namesakes": "log1p(size(filter(link_ids, id -> id != wiki_title AND startswith(id, name))))",
     "links": "log1p(size(link_ids))",
     "categories": "log1p(array_size(categories))",

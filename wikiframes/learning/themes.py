@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from wikiframes.learning.features import measures
 from wikiframes.operators.articles import current_articles
-from wikiframes.operators.relational import lookup, summarize, top_per_group
+from wikiframes.operators.relational import lookup, lookup_small, summarize, top_per_group
 from wikiframes.operators.search import word_counts, word_spread
 from wikiframes.sources.workspace import WorkTable, materialize
 
@@ -21,12 +21,14 @@ def word_vectors(articles: DataFrame) -> DataFrame:
     """``(article_id, lang, word, term, weight)``, where ``term`` is a hash of the language and the word."""
     pages = current_articles(articles, "paragraphs")
     editions = summarize(current_articles(articles), ["lang"], pages="count(*)")
-    rarity = lookup(word_spread(pages), editions, ["lang"])
+    rarity = lookup_small(word_spread(pages), editions, ["lang"])
     raw = lookup(word_counts(pages), rarity, ["lang", "word"]).selectExpr(
         "article_id", "lang", "word", "ceil(100 * (1 + ln(occurrences)) * ln((pages + 1) / word_pages)) AS raw"
     )
     weight = f"ceil({_LENGTH} * raw / sqrt(sum(raw * raw) OVER (PARTITION BY article_id)))"
-    return materialize(raw.selectExpr("article_id", "lang", "word", "xxhash64(lang, word) AS term", f"{weight} AS weight"))
+    return materialize(
+        raw.selectExpr("article_id", "lang", "word", "xxhash64(lang, word) AS term", f"{weight} AS weight")
+    )
 
 
 def cluster(vectors: DataFrame, themes: int = 10, max_steps: int = 6) -> DataFrame:
@@ -67,7 +69,7 @@ def describe(vectors: DataFrame, assigned: DataFrame, count: int = 10) -> DataFr
     scored = lookup(within, summarize(vectors, ["lang", "word"], overall="sum(weight)"), ["lang", "word"])
     best = top_per_group(scored, theme, "within / overall * within DESC, word", count)
     described = summarize(best, theme, theme_words="sort_array(collect_list(struct(place, word))).word")
-    return lookup(assigned, described, theme).select("article_id", *theme, "theme_words")
+    return lookup_small(assigned, described, theme).select("article_id", *theme, "theme_words")
 
 
 def evaluate(assigned: DataFrame, labels: DataFrame) -> dict[str, float | None]:

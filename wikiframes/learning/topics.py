@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wikiframes.learning.features import BIAS, UNIT, measures
-from wikiframes.operators.relational import lookup, summarize
+from wikiframes.operators.relational import lookup, lookup_small, summarize
 
 # How many imagined sightings pull a feature's topic shares towards those of all features.
 SMOOTHING = 2
@@ -16,11 +16,15 @@ def train(features: DataFrame, labels: DataFrame) -> DataFrame:
     it, so only pairs that occur need a row.
     """
     labelled = features.join(labels, "article_id")
-    counts = summarize(labelled.selectExpr("topic", "explode(features) AS feature"), ["feature", "topic"], pages="count(*)")
+    counts = summarize(
+        labelled.selectExpr("topic", "explode(features) AS feature"), ["feature", "topic"], pages="count(*)"
+    )
     sightings = measures(labelled, total="coalesce(sum(size(features)), 1)")["total"]
     shares = summarize(labelled, ["topic"], share=f"sum(size(features)) / {sightings}")
     weight = f"if(feature = '{BIAS}', ln(pages), ln(1 + pages / ({SMOOTHING} * share)))"
-    return lookup(counts, shares, ["topic"]).selectExpr("feature", "topic", f"bigint({weight} * {UNIT}) AS weight")
+    return lookup_small(counts, shares, ["topic"]).selectExpr(
+        "feature", "topic", f"bigint({weight} * {UNIT}) AS weight"
+    )
 
 
 def predict(features: DataFrame, model: DataFrame) -> DataFrame:
@@ -43,4 +47,6 @@ def predict(features: DataFrame, model: DataFrame) -> DataFrame:
 
 def evaluate(predictions: DataFrame, labels: DataFrame) -> dict[str, float | None]:
     """The number of labelled articles and the share of them that were predicted rightly."""
-    return measures(predictions.join(labels, "article_id"), pages="count(*)", accuracy="avg(int(predicted_topic = topic))")
+    return measures(
+        predictions.join(labels, "article_id"), pages="count(*)", accuracy="avg(int(predicted_topic = topic))"
+    )

@@ -34,8 +34,11 @@ def repeated_pairs(baskets: DataFrame, short_basket: int = SHORT_BASKET) -> Data
     if table.metrics["longest"] > short_basket:
         runs = runs.unionByName(_recurring_rare_items(runs, table.metrics["longest"]))
 
+    # With a page's runs in one task, its pairs are counted there and only partial sums are shuffled.
+    runs = runs.repartition("article_id")
     leaders = runs.selectExpr("*", "posexplode(slice(items, 1, leaders)) AS (place, leader)")
-    pairs = leaders.selectExpr(*_BASKET, "leader", "explode(slice(items, place + 2, size(items))) AS partner").selectExpr(
+    partners = leaders.selectExpr(*_BASKET, "leader", "explode(slice(items, place + 2, size(items))) AS partner")
+    pairs = partners.selectExpr(
         *_BASKET,
         "least(leader.item, partner.item) AS a",
         "greatest(leader.item, partner.item) AS b",
@@ -43,14 +46,16 @@ def repeated_pairs(baskets: DataFrame, short_basket: int = SHORT_BASKET) -> Data
         "if(leader.item < partner.item, partner.support, leader.support) AS support_b",
     )
     pair = ["lang", "a", "b", "support_a", "support_b"]
-    per_page = summarize(pairs.repartition(*pair, "article_id"), [*pair, "article_id"], baskets="count(DISTINCT basket_no)")
+    per_page = summarize(pairs, [*pair, "article_id"], baskets="count(DISTINCT basket_no)")
     return summarize(per_page, pair, together="sum(baskets)", pages="count(*)").where("together > 1")
 
 
 def _recurring_rare_items(runs: DataFrame, longest: int) -> DataFrame:
     """For each basket, the sets of its rare items that some other basket holds too."""
     rare = runs.selectExpr(*_BASKET, "size(items) AS size", "inline(slice(items, leaders + 1, size(items)))")
-    holders = runs.selectExpr("lang", "struct(article_id, basket_no) AS other", "inline(items)").where(f"support < {longest}")
+    holders = runs.selectExpr("lang", "struct(article_id, basket_no) AS other", "inline(items)").where(
+        f"support < {longest}"
+    )
     meetings = rare.join(holders, ["lang", "item", "support"]).where("other != struct(article_id, basket_no)")
     overlaps = summarize(meetings, [*_BASKET, "size", "other"], items="sort_array(collect_list(struct(support, item)))")
     distinct = summarize(overlaps.where("size(items) > 1"), [*_BASKET, "size", "items"], other="min(other)")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wikiframes.functions.links import distinct_ids, spans_anchor
 from wikiframes.functions.text import has_content, without_qualifier, words
 from wikiframes.operators.articles import PAGE, current_articles, current_pages, paragraph_links, paragraph_rows
-from wikiframes.operators.relational import first_per_group, lookup, summarize, top_per_group
+from wikiframes.operators.relational import first_per_group, lookup, lookup_small, summarize, top_per_group
 from wikiframes.sources.workspace import materialize
 
 
@@ -49,9 +49,13 @@ def entity_aliases(articles: DataFrame) -> DataFrame:
 def disambiguation_candidates(articles: DataFrame) -> DataFrame:
     """The meanings that each disambiguation page offers: the first link of each of its paragraphs."""
     listing = [f"if(page_type = 'Disambiguation', {name}, NULL) AS {name}" for name in ("title", "paragraphs", "links")]
-    lines = paragraph_rows(current_pages(articles, *listing)).withColumn("candidate", F.get(distinct_ids(F.col("links")), 0))
+    lines = paragraph_rows(current_pages(articles, *listing)).withColumn(
+        "candidate", F.get(distinct_ids(F.col("links")), 0)
+    )
     offered = first_per_group(lines.where("candidate IS NOT NULL"), [*PAGE, "candidate"], "paragraph_no")
-    types = current_pages(articles, "page_type").selectExpr("lang", "wiki_title AS candidate", "page_type AS candidate_type")
+    types = current_pages(articles, "page_type").selectExpr(
+        "lang", "wiki_title AS candidate", "page_type AS candidate_type"
+    )
     return (
         lookup(offered, types, ["lang", "candidate"], "left")
         .withColumn("term", without_qualifier(F.col("title")))
@@ -85,14 +89,16 @@ def context_words(articles: DataFrame, count: int = 20, min_paragraphs: int = 3)
         rows.select("lang", words(F.col("paragraph")).alias("words"), distinct_ids(F.col("links")).alias("ids"))
     )
     held = paragraphs.selectExpr("lang", "explode(array_distinct(words)) AS word")
-    spread = summarize(held, ["lang", "word"], holders="count(*)")
-    common = lookup(spread, summarize(paragraphs, ["lang"], total="count(*)"), ["lang"]).where("holders * 10 > total")
+    holders = summarize(held, ["lang", "word"], holders="count(*)")
+    editions = summarize(paragraphs, ["lang"], total="count(*)")
+    common = lookup_small(holders, editions, ["lang"]).where("holders * 10 > total")
 
-    contexts = paragraphs.selectExpr("lang", "words", "explode(ids) AS id")
+    contexts = paragraphs.selectExpr("lang", "explode(ids) AS id")
     targets = summarize(contexts, ["lang", "id"], contexts="count(*)").where(f"contexts >= {min_paragraphs}")
-    uses = summarize(contexts.selectExpr("*", "explode(words) AS word"), ["lang", "id", "word"], occurrences="count(*)")
-    telling = lookup(uses, common, ["lang", "word"], "left").where("holders IS NULL")
-    best = top_per_group(telling.select(uses.columns), ["lang", "id"], "occurrences DESC, word", count)
+    tokens = paragraphs.where("size(ids) > 0").selectExpr("lang", "ids", "explode(words) AS word")
+    telling = lookup_small(tokens, common, ["lang", "word"], "anti").selectExpr("*", "explode(ids) AS id")
+    uses = summarize(telling, ["lang", "id", "word"], occurrences="count(*)")
+    best = top_per_group(uses, ["lang", "id"], "occurrences DESC, word", count)
     return best.join(targets, ["lang", "id"]).select("lang", "id", "place", "word", "occurrences")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wikiframes.functions.links import distinct_ids
 from wikiframes.operators.articles import PAGE, current_articles, current_pages, paragraph_links
 from wikiframes.operators.cooccurrence import repeated_pairs
-from wikiframes.operators.relational import lookup, summarize
+from wikiframes.operators.relational import lookup, lookup_small, summarize
 
 
 def landings(articles: DataFrame) -> DataFrame:
@@ -15,7 +15,9 @@ def landings(articles: DataFrame) -> DataFrame:
     named = pages.selectExpr(
         "lang", "wiki_title AS id", "coalesce(redirect, wiki_title) AS target", "redirect IS NOT NULL AS via_redirect"
     )
-    targets = pages.selectExpr("lang", "wiki_title AS target", "page_type AS target_type", "redirect AS target_redirect")
+    targets = pages.selectExpr(
+        "lang", "wiki_title AS target", "page_type AS target_type", "redirect AS target_redirect"
+    )
     return lookup(named, targets, ["lang", "target"])
 
 
@@ -36,13 +38,17 @@ def links_to_disambiguation(articles: DataFrame) -> DataFrame:
     """The links of articles that end at a disambiguation page."""
     ambiguous = landings(articles).where("target_type = 'Disambiguation'")
     landed = lookup(paragraph_links(current_articles(articles, "links")), ambiguous, ["lang", "id"])
-    return landed.selectExpr("article_id", "paragraph_no", "link_no", "anchor", "target AS disambiguation", "via_redirect")
+    return landed.selectExpr(
+        "article_id", "paragraph_no", "link_no", "anchor", "target AS disambiguation", "via_redirect"
+    )
 
 
 def wanted_pages(articles: DataFrame) -> DataFrame:
     """The link targets without a page, with their demand and the first title that differs only in case."""
     links = current_pages(articles, "flatten(array_compact(links)).id AS ids").selectExpr("*", "explode(ids) AS id")
-    demand = summarize(links.where("id != ''"), ["lang", "id"], mentions="count(*)", linking_pages="count(DISTINCT article_id)")
+    demand = summarize(
+        links.where("id != ''"), ["lang", "id"], mentions="count(*)", linking_pages="count(DISTINCT article_id)"
+    )
     titles = articles.selectExpr("lang", "wiki_title AS id").distinct()
     wanted = demand.join(titles, ["lang", "id"], "anti").withColumn("folded", F.lower("id"))
     variants = summarize(titles.withColumn("folded", F.lower("id")), ["lang", "folded"], case_match="min(id)")
@@ -80,9 +86,9 @@ def title_collisions(articles: DataFrame) -> DataFrame:
 def paragraph_colinks(articles: DataFrame) -> DataFrame:
     """The pairs of targets that at least two paragraphs link together, and their lift over chance."""
     pages = current_articles(articles, F.transform("links", distinct_ids).alias("targets"))
-    baskets = pages.selectExpr("lang", "article_id", "posexplode(targets) AS (basket_no, items)").where("size(items) > 0")
-    editions = summarize(baskets, ["lang"], paragraphs="count(*)")
-    return lookup(repeated_pairs(baskets), editions, ["lang"]).selectExpr(
+    baskets = pages.selectExpr("lang", "article_id", "posexplode(targets) AS (basket_no, items)")
+    editions = summarize(baskets.where("size(items) > 0"), ["lang"], paragraphs="count(*)")
+    return lookup_small(repeated_pairs(baskets), editions, ["lang"]).selectExpr(
         "lang",
         "a AS id_a",
         "b AS id_b",

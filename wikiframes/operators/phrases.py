@@ -54,7 +54,9 @@ def unlinked_title_mentions(articles: DataFrame) -> DataFrame:
     pages = materialize(_with_words(pages))
     titles = pages.selectExpr("lang", "title_phrase AS phrase", "wiki_title AS target")
     runs = phrase_candidates(_paragraph_words(pages, "wiki_title AS source"), titles)
-    counted = summarize(runs, ["lang", "source", "phrase"], mentions="int(count(*))", first_paragraph="min(paragraph_no)")
+    counted = summarize(
+        runs, ["lang", "source", "phrase"], mentions="int(count(*))", first_paragraph="min(paragraph_no)"
+    )
     mentions = lookup(counted, titles, ["lang", "phrase"]).where("source != target")
     linked = pages.selectExpr("lang", "wiki_title AS source", "explode(link_ids) AS target")
     return mentions.join(linked, ["lang", "source", "target"], "anti").drop("phrase")

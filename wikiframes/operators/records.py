@@ -16,14 +16,15 @@ def to_articles(pages: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY, c
     """Turn ``(lang, title, ns, text)`` pages into article records, preceded by the ``carry`` columns."""
     return (
         pages.select(*dict.fromkeys([*carry, "lang", "title", "ns", "text"]))
-        .transform(extract.with_clean_markup)
+        .transform(with_wiki_title)
         .transform(extract.with_redirect, vocabulary)
         .transform(classify.with_base_type, vocabulary)
+        .transform(extract.with_clean_markup)
         .transform(classify.with_content_type, vocabulary)
-        .transform(extract.with_links, vocabulary)
         .transform(extract.with_categories, vocabulary)
         .transform(extract.with_external_links)
         .transform(extract.with_highlights)
+        .transform(extract.with_links, vocabulary)
         .transform(_finish, carry)
     )
 
@@ -39,7 +40,7 @@ def parsed_to_articles(
     vague = F.col("parser_type").isin("Unknown", "Help")
     page_type = F.when(vague & listed, vocabulary.label()).otherwise(F.col("parser_type"))
     cleaned = parsed.transform(drop_blank_paragraphs).transform(normalize_links).transform(normalize_redirect)
-    return _finish(cleaned.withColumn("page_type", page_type), carry)
+    return _finish(with_wiki_title(cleaned).withColumn("page_type", page_type), carry)
 
 
 def drop_blank_paragraphs(parsed: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def normalize_redirect(parsed: DataFrame) -> DataFrame:
 
 
 def _finish(pages: DataFrame, carry: Sequence[str]) -> DataFrame:
-    return with_wiki_title(classify.correct_types(pages)).selectExpr(
+    return classify.correct_types(pages).selectExpr(
         *carry,
         "categories",
         "external_links AS externalLinks",

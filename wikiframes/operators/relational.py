@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SMALL_TABLE_ROWS = 100_000
+
 # The default of spark.sql.optimizer.windowGroupLimitThreshold.
 _EARLY_LIMIT = 1000
 _LANES = 1024
@@ -22,6 +24,26 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop("_key_hash")
 
 
+def lookup_small(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a table that should be tiny, such as totals per language, without shuffling ``facts``.
+
+    The table is computed at once, and broadcast only if it proves to have at most ``SMALL_TABLE_ROWS`` rows.
+    """
+    head = table.limit(SMALL_TABLE_ROWS + 1).toArrow()
+    if head.num_rows > SMALL_TABLE_ROWS:
+        return lookup(facts, table, keys, how)
+    return facts.join(F.broadcast(facts.sparkSession.createDataFrame(head, table.schema)), list(keys), how)
+
+
+def spread(scan: DataFrame, waves: int = 1) -> DataFrame:
+    """Share a scan's rows evenly among the cores if it has too few splits to keep them busy ``waves`` times over.
+
+    This is for work that is heavy per row. Large inputs have enough splits and are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= waves * cores else scan.repartition(cores)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """The first ``count`` rows of each group in the SQL ``order``, numbered from 1 in ``place``.
 

@@ -51,7 +51,9 @@ def with_revision_no(revisions: DataFrame) -> DataFrame:
     """Add ``revision_no``, counting each page's revisions from 1: a slice's own count plus those of earlier slices."""
     sliced = revisions.selectExpr("*", f"{_slice(SLICE_SECONDS)} AS _slice")
     sizes = sliced.groupBy("page_id", "_slice").count()
-    before = sizes.selectExpr("page_id", "_slice", "sum(count) OVER (PARTITION BY page_id ORDER BY _slice) - count AS _before")
+    before = sizes.selectExpr(
+        "page_id", "_slice", "sum(count) OVER (PARTITION BY page_id ORDER BY _slice) - count AS _before"
+    )
     return sliced.join(before, ["page_id", "_slice"]).selectExpr(
         "* EXCEPT (_slice, _before)",
         "_before + row_number() OVER (PARTITION BY page_id, _slice ORDER BY saved_at, rev_id) AS revision_no",
@@ -147,7 +149,9 @@ def target_sightings(revisions: DataFrame) -> DataFrame:
     return (
         links.where("id IS NOT NULL")
         .groupBy("lang", "id")
-        .agg(F.expr("count(*) AS revisions"), F.expr("min(saved_at) AS first_seen"), F.expr("max(saved_at) AS last_seen"))
+        .agg(
+            F.expr("count(*) AS revisions"), F.expr("min(saved_at) AS first_seen"), F.expr("max(saved_at) AS last_seen")
+        )
     )
 
 
@@ -175,7 +179,9 @@ def edit_bursts(activity: DataFrame) -> DataFrame:
     )
     in_order = "OVER (PARTITION BY page_id ORDER BY slice)"
     pauses = slices.selectExpr("page_id", "slice", f"opens - lag(closes) {in_order} AS pause")
-    bursts = pauses.selectExpr("page_id", "slice", f"count_if(pause > {BURST_GAP_SECONDS * 1_000_000}) {in_order} AS burst")
+    bursts = pauses.selectExpr(
+        "page_id", "slice", f"count_if(pause > {BURST_GAP_SECONDS * 1_000_000}) {in_order} AS burst"
+    )
     return (
         lookup(activity, bursts, ["page_id", "slice"])
         .groupBy("page_id", "burst")

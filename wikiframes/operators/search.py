@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wikiframes.functions.text import words
 from wikiframes.operators.articles import PAGE, current_articles, page_words
-from wikiframes.operators.relational import lookup, summarize, top_per_group
+from wikiframes.operators.relational import lookup, lookup_small, summarize, top_per_group
 from wikiframes.sources.workspace import materialize
 
 # Pages arrive partitioned by PAGE, so a grouping that includes those columns needs no shuffle.
@@ -45,7 +45,7 @@ def keywords(articles: DataFrame, count: int = 5) -> DataFrame:
     """Each article's words with the highest tf-idf within its language."""
     pages = current_articles(articles, "paragraphs")
     editions = summarize(current_articles(articles), ["lang"], pages="count(*)")
-    rarity = lookup(word_spread(pages), editions, ["lang"]).selectExpr(*_WORD, "ln(pages / word_pages) AS idf")
+    rarity = lookup_small(word_spread(pages), editions, ["lang"]).selectExpr(*_WORD, "ln(pages / word_pages) AS idf")
     scored = lookup(word_counts(pages), rarity, _WORD).selectExpr("article_id", "word", "occurrences * idf AS score")
     best = top_per_group(scored, ["article_id"], "rint(score * 1e9) DESC, word", count)
     return best.select("article_id", "place", "word", "score")
@@ -57,13 +57,14 @@ def search(articles: DataFrame, searches: DataFrame, count: int = 10) -> DataFra
     pages = current_articles(articles, "paragraphs").withColumn("words", page_words())
     editions = summarize(pages, ["lang"], pages="count(*)", mean_length="avg(size(words))")
     tokens = pages.selectExpr(*PAGE, "size(words) AS length", "explode_outer(words) AS word")
-    hits = materialize(summarize(lookup(tokens, terms, ["word"], "semi"), [*PAGE, "length", "word"], tf="count(*)"))
+    hits = materialize(
+        summarize(lookup_small(tokens, terms, ["word"], "semi"), [*PAGE, "length", "word"], tf="count(*)")
+    )
 
     rarity = summarize(hits, _WORD, df="count(*)").join(editions, "lang").join(terms.distinct(), "word")
     idf = "ln(1 + (pages - df + 0.5D) / (df + 0.5D))"
     saturation = f"tf + {BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / mean_length)"
-    scored = summarize(
-        lookup(hits, rarity, _WORD), [*PAGE, "search_text"], score=f"sum({idf} * (1 + {BM25_K1}D) * tf / ({saturation}))"
-    )
+    score = f"sum({idf} * (1 + {BM25_K1}D) * tf / ({saturation}))"
+    scored = summarize(lookup_small(hits, rarity, _WORD), [*PAGE, "search_text"], score=score)
     best = top_per_group(scored, ["lang", "search_text"], "rint(score * 1e9) DESC, wiki_title", count)
     return best.select("lang", "search_text", "place", "wiki_title", "score")

@@ -49,5 +49,7 @@ def _candidate_pairs(pages: DataFrame, threshold: float) -> DataFrame:
     large = prefixes.selectExpr(
         "lang", "id", "struct(size, article_id) AS b", "room AS room_b", f"explode(sequence(0L, {lanes} - 1)) AS lane"
     )
-    met = small.join(large, ["lang", "id", "lane"]).where(f"a < b AND least(room_a, room_b) >= {needed} * (a.size + b.size)")
+    met = small.join(large, ["lang", "id", "lane"]).where(
+        f"a < b AND least(room_a, room_b) >= {needed} * (a.size + b.size)"
+    )
     return met.selectExpr("lang", "a.article_id AS small", "b.article_id AS large").distinct()

@@ -1,5 +1,7 @@
 """Estimates from mergeable sketches, whose size does not grow with the data."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from wikiframes.operators.articles import current_pages
@@ -29,10 +31,12 @@ def frequent_anchors(articles: DataFrame, share: float = 0.001) -> DataFrame:
     A frequent-items sketch of ``m`` counters errs by less than ``3 / m`` of the total. With ``12 / share``
     counters that is under a quarter of the share, so a cut at three quarters separates the two cases.
     """
-    counters = round(12 / share)
+    counters = math.ceil(12 / share)
     pages = current_pages(articles, "filter(flatten(array_compact(links)).anchor, anchor -> anchor != '') AS anchors")
     links = pages.selectExpr("lang", f"spark_partition_id() % {_MERGE_LANES} AS lane", "explode(anchors) AS anchor")
     lanes = summarize(links, ["lang", "lane"], links="count(*)", sketch=f"approx_top_k_accumulate(anchor, {counters})")
     editions = summarize(lanes, ["lang"], total_links="sum(links)", sketch=f"approx_top_k_combine(sketch, {counters})")
     estimates = editions.selectExpr("lang", f"inline(approx_top_k_estimate(sketch, {counters}))", "total_links")
-    return estimates.toDF("lang", "anchor", "mentions", "total_links").where(f"mentions >= {0.75 * share}D * total_links")
+    return estimates.toDF("lang", "anchor", "mentions", "total_links").where(
+        f"mentions >= {0.75 * share}D * total_links"
+    )

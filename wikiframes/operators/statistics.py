@@ -22,17 +22,19 @@ def edition_statistics(articles: DataFrame) -> DataFrame:
         "external_links": element_count(F.col("external_links")),
     }
     pages = current_pages(articles, "page_type", *[size.alias(name) for name, size in sizes.items()])
-    totals = pages.rollup("lang", "page_type").agg(
-        F.expr("count(*) AS pages"),
-        *[F.expr(f"sum({name}) AS {name}") for name in sizes],
-        F.expr("count_if(categories = 0) AS uncategorized"),
-    )
-    return totals.fillna(SUBTOTAL).selectExpr("*", "links / pages AS links_per_page")
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in sizes]
+    aggregates = [*map(F.expr, ["count(*) AS pages", *sums, "count_if(categories = 0) AS uncategorized"])]
+    editions = pages.groupingSets([["lang", "page_type"], ["lang"]], "lang", "page_type").agg(*aggregates)
+    # A rollup would leave out the grand total of an empty table.
+    totals = editions.unionByName(pages.agg(*aggregates), allowMissingColumns=True)
+    return totals.fillna(SUBTOTAL).selectExpr("*", "try_divide(links, pages) AS links_per_page")
 
 
 def type_totals(articles: DataFrame) -> DataFrame:
     """Stored rows, paragraphs and paragraph links per type, superseded rows included."""
-    sizes = articles.select("page_type", element_count(F.col("paragraphs")).alias("paragraphs"), link_count().alias("links"))
+    sizes = articles.select(
+        "page_type", element_count(F.col("paragraphs")).alias("paragraphs"), link_count().alias("links")
+    )
     return summarize(sizes, ["page_type"], articles="count(*)", paragraphs="sum(paragraphs)", links="sum(links)")
 
 

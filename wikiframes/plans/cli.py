@@ -28,7 +28,9 @@ def parse_options(arguments: Sequence[str]) -> argparse.Namespace:
     return parser.parse_args(arguments)
 
 
-def main(arguments: Sequence[str], spark: SparkSession | None = None, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> int:
+def main(
+    arguments: Sequence[str], spark: SparkSession | None = None, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> int:
     """Run a conversion and return the exit status: 0, 1 for a failed or refused run, 2 for an unusable call."""
     try:
         options = parse_options(arguments)

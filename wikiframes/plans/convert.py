@@ -127,4 +127,5 @@ def convert_dump(
     conversion = Conversion(output_format, types, on_error, vocabulary)
     refuse_existing(spark, output_path)
     dump = Dump(spark, input_path, lang)
-    conversion.publish(dump.records() if sample is None else dump.first_records(sample), output_path, quarantine_path)
+    records = dump.balanced_records() if sample is None else dump.first_records(sample)
+    conversion.publish(records, output_path, quarantine_path)

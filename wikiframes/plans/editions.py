@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wikiframes.plans.concurrent import map_concurrently
 from wikiframes.plans.convert import Conversion, InvalidPageError
-from wikiframes.sources.dump import read_dump
+from wikiframes.sources.dump import Dump
 from wikiframes.sources.files import FileSystem
 from wikiframes.sources.tables import local_table
 
@@ -24,8 +24,9 @@ def convert_editions(spark: SparkSession, input_path: str, output_path: str, con
     FileSystem(spark, output_path).make_folder(output_path)
 
     def convert(lang: str) -> tuple[str, str, str | None]:
+        records = Dump(spark, f"{input_path}/lang={lang}", lang).balanced_records()
         try:
-            conversion.publish(read_dump(spark, f"{input_path}/lang={lang}", lang), f"{output_path}/edition={lang}")
+            conversion.publish(records, f"{output_path}/edition={lang}")
         except InvalidPageError as cause:
             log.error("edition %s was not converted: %s", lang, cause)
             return lang, "failed", str(cause)

@@ -17,7 +17,9 @@ from wikiframes.sources.tables import local_table
 TARGET_FILE_BYTES = 128 << 20
 
 
-def json_to_parquet(spark: SparkSession, json_path: str, parquet_path: str, schema: StructType, folder: str) -> DataFrame:
+def json_to_parquet(
+    spark: SparkSession, json_path: str, parquet_path: str, schema: StructType, folder: str
+) -> DataFrame:
     """Copy a JSON Lines table to Parquet in the same layout. It appears only if every folder's row count agrees."""
     refuse_existing(spark, parquet_path)
     export = read_table(spark, json_path, schema, "json")

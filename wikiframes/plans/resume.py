@@ -19,7 +19,11 @@ FINISHED = Table("finished", "path string, file_name string")
 
 
 def convert_unfinished(
-    dump: Dump, store: Store, vocabulary: Vocabulary = DEFAULT_VOCABULARY, steps: int = 20, stop_after: int | None = None
+    dump: Dump,
+    store: Store,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    steps: int = 20,
+    stop_after: int | None = None,
 ) -> int:
     """Convert the dump's files that the store has not recorded as finished, and return how many were done.
 
@@ -35,7 +39,7 @@ def convert_unfinished(
     conversion = Conversion(vocabulary=vocabulary, carry=["file_name"])
     for batch in batches:
         with store.change() as change:
-            conversion.write(dump.records(batch), change.location(ARTICLES), change.location(QUARANTINE))
+            conversion.write(dump.balanced_records(batch), change.location(ARTICLES), change.location(QUARANTINE))
             done = [(path, path.rpartition("/")[2]) for path in batch]
             change.insert(FINISHED, local_table(store.spark, done, FINISHED.schema).coalesce(1))
     return sum(map(len, batches))

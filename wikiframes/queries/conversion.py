@@ -15,7 +15,7 @@ from wikiframes.plans.resume import convert_unfinished, file_report
 from wikiframes.sources.articles import read_articles
 from wikiframes.sources.dump import Dump, export_dump_files
 from wikiframes.sources.store import Store
-from wikiframes.sources.tables import load, load_spread, load_vocabulary, local_table
+from wikiframes.sources.tables import load, load_vocabulary, local_table
 from wikiframes.sources.workspace import work_folder
 
 SUMMARY_COLUMNS = ["lang", "title", "wikiTitle", "integerNamespace", "redirect", "type"]
@@ -128,7 +128,7 @@ def convert_dump_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def convert_records_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What became of each record: its article, or the reason why it is in the quarantine."""
-    records, folder = load_spread(spark, sf_dir, "dump_records"), work_folder(spark, "records")
+    records, folder = load(spark, sf_dir, "dump_records"), work_folder(spark, "records")
     outcome = convert_records(records, f"{folder}/articles", f"{folder}/quarantine", load_vocabulary(spark, sf_dir))
     return outcome.select("record_id", "status", *SUMMARY_COLUMNS)
 
@@ -138,7 +138,7 @@ def _dump(spark: SparkSession, sf_dir: str) -> Dump:
 
 
 def _distinct_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return load_spread(spark, sf_dir, "dump_records").select("record_id", "page_xml").distinct()
+    return load(spark, sf_dir, "dump_records").select("record_id", "page_xml").distinct()
 
 
 def _converted(spark: SparkSession, sf_dir: str, output_format: str = "parquet", **options) -> DataFrame:

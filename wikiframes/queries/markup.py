@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wikiframes.operators import census, classify, extract, records, templates
 from wikiframes.operators.pages import with_wiki_title
-from wikiframes.sources.tables import load, load_spread, load_vocabulary
+from wikiframes.operators.relational import spread
+from wikiframes.sources.tables import load, load_vocabulary
 from wikiframes.sources.workspace import WorkTable
 
 log = logging.getLogger(__name__)
@@ -125,7 +126,7 @@ def assemble_article_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return load_spread(spark, sf_dir, "wiki_pages")
+    return spread(load(spark, sf_dir, "wiki_pages"))
 
 
 def _numbered(pages: DataFrame, column: str, number: str) -> DataFrame:

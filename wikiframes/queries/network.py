@@ -70,7 +70,9 @@ def link_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def resolve_redirect_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored map from every redirect to where it finally leads."""
-    return write_table(paths.resolve_redirects(load(spark, sf_dir, "wiki_articles")), work_folder(spark, "redirect-map"))
+    return write_table(
+        paths.resolve_redirects(load(spark, sf_dir, "wiki_articles")), work_folder(spark, "redirect-map")
+    )
 
 
 def category_ancestors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wikiframes.operators import audit, revisions, statistics
+from wikiframes.operators.relational import spread
 from wikiframes.plans import history, maintenance, upsert
 from wikiframes.sources.articles import write_table
 from wikiframes.sources.feed import arrival_batches
 from wikiframes.sources.store import Store, Table
-from wikiframes.sources.tables import load, load_spread, load_vocabulary
+from wikiframes.sources.tables import load, load_vocabulary
 from wikiframes.sources.workspace import work_folder
 
 DIFF_MOMENT = datetime(2025, 3, 16, tzinfo=UTC)
@@ -52,7 +53,7 @@ def article_table_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_article_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The converted snapshot after the feed of changes has been merged into it batch by batch."""
     store, vocabulary = Store(spark, work_folder(spark, "current")), load_vocabulary(spark, sf_dir)
-    upsert.load_articles(store, load_spread(spark, sf_dir, "wiki_pages"), vocabulary)
+    upsert.load_articles(store, spread(load(spark, sf_dir, "wiki_pages")), vocabulary)
     for batch in arrival_batches(load(spark, sf_dir, "page_revisions")):
         upsert.merge_articles(store, batch, vocabulary)
     articles = store.read(upsert.ARTICLES)
@@ -69,12 +70,14 @@ def page_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pages that differ between the snapshot and ``DIFF_MOMENT``."""
-    return revisions.snapshot_diff(load(spark, sf_dir, "wiki_pages"), load(spark, sf_dir, "page_revisions"), DIFF_MOMENT)
+    return revisions.snapshot_diff(
+        load(spark, sf_dir, "wiki_pages"), load(spark, sf_dir, "page_revisions"), DIFF_MOMENT
+    )
 
 
 def revision_link_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The links that each revision added and removed."""
-    return revisions.link_changes(load(spark, sf_dir, "wiki_pages"), load_spread(spark, sf_dir, "page_revisions"))
+    return revisions.link_changes(load(spark, sf_dir, "wiki_pages"), spread(load(spark, sf_dir, "page_revisions")))
 
 
 def restoring_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wikiframes.functions.text import SPACE_CLASS
+from wikiframes.operators.relational import spread
 from wikiframes.sources.files import FileSystem, decoded_path, literal_path
 
 # The separator stops one letter short of "<page". A piece that begins a record then starts with that
@@ -21,9 +22,12 @@ from wikiframes.sources.files import FileSystem, decoded_path, literal_path
 _SEPARATOR = "<pag"
 _RECORD_START = rf"e(?:>|{SPACE_CLASS})"
 _END_TAG = "</page>"
+_TEXT_OPTIONS = {"lineSep": _SEPARATOR, "recursiveFileLookup": True}
 
 # A gzip file is unpacked by one task. Above this size its records are spread out before any other work.
 LARGE_GZIP_BYTES = 32 << 20
+# With this many splits per core, uneven splits even out by themselves.
+BALANCED_WAVES = 4
 
 
 @dataclass(frozen=True)
@@ -43,13 +47,23 @@ class Dump:
         paths = [unquote(uri) for uri in self._pieces().inputFiles()]
         return sorted(paths, key=lambda path: (path.rpartition("/")[2], path))
 
-    def records(self, files: Sequence[str] | None = None, large_gzip_bytes: int = LARGE_GZIP_BYTES) -> DataFrame:
-        """The records of all files, or of the given ones. Nothing is shuffled but large gzip files."""
+    def records(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The records of all files, or of the given ones."""
+        return self._records(self._pieces(files))
+
+    def balanced_records(
+        self, files: Sequence[str] | None = None, large_gzip_bytes: int = LARGE_GZIP_BYTES
+    ) -> DataFrame:
+        """The same records, laid out for conversion, which costs far more than the scan.
+
+        A large dump of splittable files is not shuffled. The records of a small dump, whose few splits
+        differ in how tightly they are packed, and those of large gzip files are.
+        """
         pieces = self._pieces(files)
         gzipped = [unquote(uri) for uri in pieces.inputFiles() if uri.endswith(".gz")]
         storage = FileSystem(self.spark, self.path)
         if not any(storage.size(path) > large_gzip_bytes for path in gzipped):
-            return self._records(pieces)
+            return spread(self._records(pieces), BALANCED_WAVES)
         large = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > large_gzip_bytes)
         return self._records(pieces.where(~large)).union(self._records(pieces.where(large)).hint("rebalance"))
 
@@ -61,25 +75,19 @@ class Dump:
             needed *= 8
         place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
         ordered = self._records(self._pieces(files[:needed]), place.alias("place")).orderBy("file_name", "place")
-        return ordered.limit(count).drop("place").hint("rebalance")
+        return ordered.limit(count).drop("place").repartition(self.spark.sparkContext.defaultParallelism)
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The records of the files that arrive in the folder, as a stream."""
-        reader = self._configure(self.spark.readStream)
+        reader = self.spark.readStream.options(**_TEXT_OPTIONS)
         if max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # Downloads often keep their original time stamp, and Spark would skip those older than a week.
-        return self._records(reader.option("maxFileAge", "36500d").load(self.path))
-
-    def _configure(self, reader):
-        reader = reader.format("text").option("lineSep", _SEPARATOR)
-        if self.lang is None:
-            return reader.schema("value string, lang string").option("basePath", self.path)
-        return reader.option("recursiveFileLookup", True)
+        return self._records(reader.option("maxFileAge", "36500d").text(self.path))
 
     def _pieces(self, files: Sequence[str] | None = None) -> DataFrame:
         paths = self.path if files is None else [literal_path(path) for path in files]
-        return self._configure(self.spark.read).load(paths)
+        return self.spark.read.options(**_TEXT_OPTIONS).text(paths)
 
     def _records(self, pieces: DataFrame, *extra: Column) -> DataFrame:
         piece = F.col("value")
@@ -87,13 +95,20 @@ class Dump:
         whole = F.concat(F.lit(_SEPARATOR), F.substring_index(piece, _END_TAG, 1), F.lit(_END_TAG))
         return pieces.where(F.substring(piece, 1, 2).rlike(_RECORD_START)).select(
             decoded_path("_metadata.file_name").alias("file_name"),
-            (F.col("lang") if self.lang is None else F.lit(self.lang)).alias("lang"),
+            (_folder_lang() if self.lang is None else F.lit(self.lang)).alias("lang"),
             F.when(closed, whole).otherwise(F.concat(F.lit(_SEPARATOR), piece)).alias("page_xml"),
             closed.alias("closed"),
             *extra,
         )
 
 
+def _folder_lang() -> Column:
+    path = "_metadata.file_path"
+    code = decoded_path(f"substring_index(substring_index({path}, '/lang=', -1), '/', 1)")
+    missing = F.expr(f"raise_error(concat({path}, ' is not in a lang=<code> folder'))")
+    return F.when(F.col(path).contains("/lang="), code).otherwise(missing)
+
+
 def read_dump(spark: SparkSession, path: str, lang: str | None = "en") -> DataFrame:
     """One row per page record of a dump; see ``Dump``."""
     return Dump(spark, path, lang).records()

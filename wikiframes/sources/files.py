@@ -29,8 +29,6 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it does not exist."""
-        if not self.exists(folder):
-            return []
         return sorted(status.getPath().getName() for status in self._statuses(folder))
 
     def data_files(self, folder: str) -> dict[str, int]:
@@ -73,7 +71,7 @@ class FileSystem:
             stream.close()
 
     def _statuses(self, folder: str) -> list:
-        statuses = self._hadoop.listStatus(self._path(folder))
+        statuses = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []
         return [statuses[place] for place in range(len(statuses))]
 
 
@@ -93,9 +91,9 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def decoded_path(column: str) -> Column:
+def decoded_path(sql: str) -> Column:
     """A path or name from Spark's file metadata, which is percent-encoded, as the file system writes it."""
-    return F.expr(f"url_decode(replace({column}, '+', '%2B'))")
+    return F.expr(f"url_decode(replace({sql}, '+', '%2B'))")
 
 
 def refuse_existing(spark: SparkSession, path: str) -> None:

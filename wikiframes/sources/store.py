@@ -2,8 +2,8 @@
 
 A change writes its new files to a draft and lists the files that they replace. One rename commits the
 draft; then its files are moved into place. If a job stops before that rename nothing has happened, and if
-it stops after it the next ``Store`` on the folder finishes the moves. Replaced files are kept under
-``_changes/done`` for as long as the table's owner wants them. A store has one writer at a time.
+it stops after it the next use of the store finishes the moves. Replaced files are kept under
+``_changes/done`` for as long as the table's owner wants them. Only one job may use a store at a time.
 """
 
 import json
@@ -42,8 +42,6 @@ class Store:
         self._storage = FileSystem(spark, root)
         self.root = self._storage.qualified(root)
         self._changes = f"{self.root}/_changes"
-        for name in self._storage.names(f"{self._changes}/committed"):
-            self._finish(name)
 
     def read(self, table: Table, files: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its files. A table that was never written is empty."""
@@ -51,6 +49,7 @@ class Store:
 
     def read_with_file(self, table: Table, files: Sequence[str] | None = None) -> DataFrame:
         """Like ``read``, with each row's file in ``_file``. Files are named relative to the store."""
+        self._finish_committed()
         location = posixpath.join(self.root, table.name)
         if files is not None:
             paths = [f"{self.root}/{file}" for file in files]
@@ -64,11 +63,13 @@ class Store:
 
     def file_sizes(self, table: Table) -> dict[str, int]:
         """The table's data files and their sizes in bytes."""
+        self._finish_committed()
         sizes = self._storage.data_files(posixpath.join(self.root, table.name))
         return {posixpath.join(table.name, file): size for file, size in sizes.items()}
 
     def has_applied(self, name: str) -> bool:
         """Whether a change of this name was made."""
+        self._finish_committed()
         return self._storage.exists(f"{self._changes}/done/{name}")
 
     @contextmanager
@@ -88,6 +89,10 @@ class Store:
             draft.discard()
         self._finish(name)
 
+    def _finish_committed(self) -> None:
+        for name in self._storage.names(f"{self._changes}/committed"):
+            self._finish(name)
+
     def _finish(self, name: str) -> None:
         storage, folder = self._storage, f"{self._changes}/committed/{name}"
         for file in json.loads(storage.read_text(f"{folder}/replaces.json")):

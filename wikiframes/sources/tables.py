@@ -42,13 +42,6 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def load_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table for work that is heavy per row. It is shuffled only if it has fewer splits than there are cores."""
-    table = load(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, table.columns[0])
-
-
 def load_vocabulary(spark: SparkSession, folder: str, labels: bool = True, keywords: bool = True) -> Vocabulary:
     """The folder's own namespace labels and markup keywords; a part that is switched off is not read."""
     return Vocabulary.from_tables(

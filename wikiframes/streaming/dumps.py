@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wikiframes.operators.relational import spread
 from wikiframes.plans.convert import Conversion
 from wikiframes.plans.resume import QUARANTINE
 from wikiframes.schema import ARTICLE
-from wikiframes.sources.dump import Dump
+from wikiframes.sources.dump import BALANCED_WAVES, Dump
 from wikiframes.sources.store import Change, Store, Table
 from wikiframes.streaming.sink import write_batches
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -25,6 +26,6 @@ def convert_arrivals(
     conversion = Conversion(vocabulary=vocabulary)
 
     def append(change: Change, records: DataFrame) -> None:
-        conversion.write(records, change.location(ARTICLES), change.location(QUARANTINE))
+        conversion.write(spread(records, BALANCED_WAVES), change.location(ARTICLES), change.location(QUARANTINE))
 
     return write_batches(dump.stream(max_bytes_per_batch), store, append, every)

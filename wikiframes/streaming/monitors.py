@@ -43,7 +43,9 @@ def track_hourly_changes(
     return write_updates(analyses.hourly_changes(with_namespace_label(revisions, vocabulary)), store, upsert, every)
 
 
-def track_missing_targets(revisions: DataFrame, pages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def track_missing_targets(
+    revisions: DataFrame, pages: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep ``MISSING_TARGETS`` current: what revisions link to that is no title in the snapshot ``pages``.
 
     Targets are looked up after they are counted, so a much-linked one is a single row of the join.

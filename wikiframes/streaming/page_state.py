@@ -41,7 +41,9 @@ def track_redirects(
     return write_page_states(resolved(revisions), store, upsert, every)
 
 
-def track_inlink_counts(revisions: DataFrame, pages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def track_inlink_counts(
+    revisions: DataFrame, pages: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep ``INLINK_COUNTS`` current from the differences between the old and new targets of changed pages."""
 
     def votes(page_targets: DataFrame, sign: int) -> DataFrame:

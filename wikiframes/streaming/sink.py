@@ -42,7 +42,9 @@ def write_page_states(revisions: DataFrame, store: Store, apply: Apply, every: s
     return _start(revisions, store, lambda batch, _: apply_newer_revisions(store, batch, apply), every)
 
 
-def _start(stream: DataFrame, store: Store, write: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
+def _start(
+    stream: DataFrame, store: Store, write: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_progress")
     return writer.trigger(**trigger).foreachBatch(write).start()
