@@ -137,7 +137,8 @@ def dump_files(rng):
 
 
 def dump_records(rng):
-    texts = [None, "", " ", page_xml("A", 0, "b") + "junk", *[record(rng, 0.2) for _ in range(150)]]
+    texts = [None, "", " ", page_xml("A", 0, "b") + "junk", page_xml("A", 0, "\uffff")]
+    texts += [record(rng, 0.2) for _ in range(150)]
     rows = [{"record_id": number, "lang": rng.choice(LANGS), "page_xml": xml} for number, xml in enumerate(texts)]
     return rows + rows[:10] + [rows[20]] * 40
 

@@ -6,11 +6,12 @@ import json
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward import dump_text, page_xml
 from tests.support import data_files, plan_of, rows_of
-from wikiframes import Dump, InvalidPageError, convert_dump, page_fields, read_articles, read_dump
+from wikiframes import Dump, InvalidPageError, convert_dump, filter_types, page_fields, read_articles, read_dump
 from wikiframes.operators.articles import from_records
 from wikiframes.operators.links import resolved_edges
 from wikiframes.plans import cli
@@ -92,7 +93,9 @@ def test_an_invalid_page_fails_the_run_even_if_it_would_be_filtered_out(spark, t
     with pytest.raises(InvalidPageError, match="bad_namespace in dump.xml .*Talk:Broken"):
         convert_dump(spark, source, str(output), types=["Article"])
     assert not output.exists()
-    convert_dump(spark, source, str(output), types=["Article"], on_error="skip")
+    with pytest.raises(PySparkException, match="invalid page"):
+        filter_types(page_fields(read_dump(spark, source)), ["Article"]).select("lang").collect()
+    assert convert_dump(spark, source, str(output), types=["Article"], on_error="skip") == (5, 1, 3)
     assert sorted(path.name for path in output.glob("type=*")) == ["type=Article", "type=Redirect"]
 
 

@@ -147,6 +147,19 @@ def test_stream_totals_survive_a_stop_and_copies_in_later_batches(spark, tmp_pat
     assert_rows(store.read(monitors.HOURLY_CHANGES), rows_of(at_once))
 
 
+def test_a_watermark_lets_a_monitor_forget_old_revision_ids(spark, tmp_path, revisions):
+    frame_of(spark, "page_revisions", revisions).write.parquet(str(tmp_path / "in"))
+    feed = read_revision_stream(spark, str(tmp_path / "in")).withWatermark("saved_at", "2 hours")
+    store = Store(spark, str(tmp_path / "out"))
+    query = monitors.track_hourly_changes(feed, store)
+    query.awaitTermination()
+    (remembered,) = [
+        state.numRowsTotal for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"
+    ]
+    assert 0 < remembered < len(revisions) / 4
+    assert sum(row["revisions"] for row in rows_of(store.read(monitors.HOURLY_CHANGES))) == len(revisions)
+
+
 @pytest.mark.parametrize(
     ("merge", "table"), [(upsert.merge_articles, upsert.ARTICLES), (history.merge_history, history.PERIODS)]
 )

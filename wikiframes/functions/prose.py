@@ -1,5 +1,8 @@
-"""Paragraphs, links, categories and highlights of a page's *body*: its markup without hidden elements,
-templates and tables."""
+"""Paragraphs, links, categories and highlights.
+
+All start from a page's *body*, its markup without hidden elements, templates and tables. Paragraphs take
+two more steps: ``running_text`` marks where they end, and ``rendered`` shows links as their text.
+"""
 
 from functools import cache
 
@@ -100,33 +103,36 @@ def blocks(running: str, shown: str, has_literals: str) -> Column:
 
 
 def _linked_block(pieces: Column, targets: Column) -> Column:
-    """A paragraph and its links, from pieces that alternate between plain text and anchors.
+    """A paragraph and its links, from pieces that alternate between plain text and anchors."""
 
-    Adding up the pieces' lengths gives each link its own place, where searching for the anchor could find
-    an earlier equal text. A span is cut back if trimming the paragraph took part of it.
-    """
+    def block(padded: Column, text: Column) -> Column:
+        links = let(_piece_starts(pieces, padded, text), lambda starts: _links(text, pieces, starts, targets))
+        return F.struct(text.alias("paragraph"), links.alias("links"))
+
+    return let(F.array_join(pieces, ""), lambda padded: let(strip(padded), lambda text: block(padded, text)))
 
-    def measure(padded: Column) -> Column:
-        origin = F.octet_length(F.ltrim(padded, F.lit(WHITE_SPACE))) - F.octet_length(padded)
-        starts = offsets(F.transform(pieces, lambda piece: F.length(piece)), origin)
-        return let(strip(padded), lambda text: F.struct(text.alias("paragraph"), place(text, starts).alias("links")))
 
-    def place(text: Column, starts: Column) -> Column:
-        def records(edges: Column) -> Column:
-            def record(target: Column, link_no: Column) -> Column:
-                piece_no = link_no * 2 + 1
-                piece, start, end = F.get(pieces, piece_no), F.get(edges, piece_no), F.get(edges, piece_no + 1)
-                cut = F.substring(text, start + 1, end - start)
-                return link(F.when(F.length(piece) == end - start, piece).otherwise(cut), link_id(target), start, end)
+def _piece_starts(pieces: Column, padded: Column, text: Column) -> Column:
+    """Where each piece of ``padded`` starts in its trimmed ``text``.
+
+    Adding up lengths gives each link its own place, where searching for the anchor could find an earlier
+    equal text.
+    """
+    origin = F.octet_length(F.ltrim(padded, F.lit(WHITE_SPACE))) - F.octet_length(padded)
+    starts = offsets(F.transform(pieces, lambda piece: F.length(piece)), origin)
+    return let(F.length(text), lambda end: F.transform(starts, lambda start: F.least(F.greatest(start, F.lit(0)), end)))
 
-            return F.transform(targets, record)
 
-        def clamped(limit: Column) -> Column:
-            return F.transform(starts, lambda start: F.least(F.greatest(start, F.lit(0)), limit))
+def _links(text: Column, pieces: Column, starts: Column, targets: Column) -> Column:
+    """A link record per target. An anchor is cut from the text only if trimming took part of it."""
 
-        return let(let(F.length(text), clamped), records)
+    def record(target: Column, link_no: Column) -> Column:
+        piece_no = link_no * 2 + 1
+        piece, start, end = F.get(pieces, piece_no), F.get(starts, piece_no), F.get(starts, piece_no + 1)
+        anchor = F.when(F.length(piece) == end - start, piece).otherwise(F.substring(text, start + 1, end - start))
+        return link(anchor, link_id(target), start, end)
 
-    return let(F.array_join(pieces, ""), measure)
+    return F.transform(targets, record)
 
 
 def _literally(text: Column) -> Column:

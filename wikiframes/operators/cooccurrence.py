@@ -29,14 +29,18 @@ def repeated_pairs(baskets: DataFrame, short_basket: int = SHORT_BASKET) -> Data
     ranked = summarize(lookup(members, repeated, ["lang", "item"]), _BASKET, items=commonest_first)
     table = WorkTable()
     ranked = table.save(ranked.where("size(items) > 1"), longest="coalesce(max(size(items)), 0)")
+
+    # A run is a list of items, the first few of which are leaders and are paired with all that follow them.
     common = "size(filter(items, entry -> entry.support >= size(items)))"
     runs = ranked.selectExpr("*", f"if(size(items) <= {short_basket}, size(items), {common}) AS leaders")
     if table.metrics["longest"] > short_basket:
         runs = runs.unionByName(_recurring_rare_items(runs, table.metrics["longest"]))
+    return _count_pairs(runs).where("together > 1")
+
 
-    # With a page's runs in one task, its pairs are counted there and only partial sums are shuffled.
-    runs = runs.repartition("article_id")
-    leaders = runs.selectExpr("*", "posexplode(slice(items, 1, leaders)) AS (place, leader)")
+def _count_pairs(runs: DataFrame) -> DataFrame:
+    """With a page's runs in one task, its pairs are counted there and only partial sums are shuffled."""
+    leaders = runs.repartition("article_id").selectExpr("*", "posexplode(slice(items, 1, leaders)) AS (place, leader)")
     partners = leaders.selectExpr(*_BASKET, "leader", "explode(slice(items, place + 2, size(items))) AS partner")
     pairs = partners.selectExpr(
         *_BASKET,
@@ -47,16 +51,15 @@ def repeated_pairs(baskets: DataFrame, short_basket: int = SHORT_BASKET) -> Data
     )
     pair = ["lang", "a", "b", "support_a", "support_b"]
     per_page = summarize(pairs, [*pair, "article_id"], baskets="count(DISTINCT basket_no)")
-    return summarize(per_page, pair, together="sum(baskets)", pages="count(*)").where("together > 1")
+    return summarize(per_page, pair, together="sum(baskets)", pages="count(*)")
 
 
 def _recurring_rare_items(runs: DataFrame, longest: int) -> DataFrame:
     """For each basket, the sets of its rare items that some other basket holds too."""
     rare = runs.selectExpr(*_BASKET, "size(items) AS size", "inline(slice(items, leaders + 1, size(items)))")
-    holders = runs.selectExpr("lang", "struct(article_id, basket_no) AS other", "inline(items)").where(
-        f"support < {longest}"
-    )
-    meetings = rare.join(holders, ["lang", "item", "support"]).where("other != struct(article_id, basket_no)")
+    holders = runs.selectExpr("lang", "struct(article_id, basket_no) AS other", "inline(items)")
+    traced = rare.join(holders.where(f"support < {longest}"), ["lang", "item", "support"])
+    meetings = traced.where("other != struct(article_id, basket_no)")
     overlaps = summarize(meetings, [*_BASKET, "size", "other"], items="sort_array(collect_list(struct(support, item)))")
     distinct = summarize(overlaps.where("size(items) > 1"), [*_BASKET, "size", "items"], other="min(other)")
 

@@ -27,21 +27,26 @@ def page_fields(records: DataFrame, on_error: str = "fail") -> DataFrame:
     """
     if on_error not in ERROR_POLICIES:
         raise ValueError(f"on_error must be one of {', '.join(ERROR_POLICIES)}")
-    parsed = _parse(records, _TEXT_ONLY)
-    error = _error()
-    if on_error == "fail":
-        origin = [F.lit("in"), F.col("file_name")] if "file_name" in records.columns else []
-        message = F.concat_ws(" ", F.lit(f"{INVALID_PAGE}:"), error, *origin, F.lit("at"), _opening_words())
-        error = F.when(error.isNotNull(), F.raise_error(message)).cast("string")
-    pages = with_fields_once(parsed, F.struct(error.alias("error"))).selectExpr(
-        "*",
+    pages = with_fields_once(_parse(records, _TEXT_ONLY), F.struct(_error().alias("error"))).selectExpr(
+        "* EXCEPT (_page)",
         "if(error IS NULL, coalesce(_page.title, ''), NULL) AS title",
         "if(error IS NULL, try_cast(_page.ns AS int), NULL) AS ns",
         "if(error IS NULL, concat_ws('', _page.revision.text), NULL) AS text",
     )
-    if on_error == "keep":
-        return pages.drop("_page")
-    return pages.where("error IS NULL").drop("_page", "error")
+    if on_error == "fail":
+        pages = fail_on_invalid(pages)
+    return pages if on_error == "keep" else pages.where("error IS NULL").drop("error")
+
+
+def fail_on_invalid(pages: DataFrame) -> DataFrame:
+    """The same rows, but computing one that has an ``error`` fails the job with a message that locates it."""
+    origin = [F.lit("in"), F.col("file_name")] if "file_name" in pages.columns else []
+    opening = F.regexp_replace(F.substring("page_xml", 1, 160), r"\s++", " ")
+    message = F.concat_ws(" ", F.lit(f"{INVALID_PAGE}:"), "error", *origin, F.lit("at"), opening)
+    # Every field passes through the check, so that no later filter on one of them can run before it.
+    fields = ["title", "ns", "text", "error"]
+    checked = F.when(F.isnull("error"), F.struct(*fields)).otherwise(F.raise_error(message))
+    return with_fields_once(pages.withColumn("_checked", checked).drop(*fields), F.col("_checked")).drop("_checked")
 
 
 def revision_rows(records: DataFrame) -> DataFrame:
@@ -93,21 +98,18 @@ def _parse(records: DataFrame, revision_fields: str) -> DataFrame:
 
 
 def _error() -> Column:
-    """Why a parsed record is invalid, or null. The XML parser overlooks bad bytes and text after the page."""
+    """Why a parsed record is invalid, or null. The XML parser overlooks bad characters and trailing text."""
     xml = F.col("page_xml")
     end = F.instr(xml, "</page>")
     trailing = (end > 0) & has_content(F.substr(xml, end + len("</page>")))
+    bad_characters = ~F.is_valid_utf8(xml) | xml.contains("\ufffe") | xml.contains("\uffff")
     return (
         F.when(xml.isNull() | (xml == ""), "missing")
-        .when(F.col("_page._unparsed").isNotNull() | ~F.is_valid_utf8(xml) | trailing, "bad_xml")
+        .when(F.col("_page._unparsed").isNotNull() | bad_characters | trailing, "bad_xml")
         .when(_strictly(F.col("_page.ns"), _INTEGER, "int").isNull(), "bad_namespace")
     )
 
 
-def _opening_words() -> Column:
-    return F.regexp_replace(F.substring("page_xml", 1, 160), r"\s++", " ")
-
-
 def _strictly(text: Column, pattern: str, data_type: str) -> Column:
     """A cast that gives null unless the text has exactly the expected form; Spark's own is more lenient."""
     return F.when(text.rlike(pattern), text.try_cast(data_type))

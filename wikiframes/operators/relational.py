@@ -35,15 +35,6 @@ def lookup_small(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return facts.join(F.broadcast(facts.sparkSession.createDataFrame(head, table.schema)), list(keys), how)
 
 
-def spread(scan: DataFrame, waves: int = 1) -> DataFrame:
-    """Share a scan's rows evenly among the cores if it has too few splits to keep them busy ``waves`` times over.
-
-    This is for work that is heavy per row. Large inputs have enough splits and are not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= waves * cores else scan.repartition(cores)
-
-
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """The first ``count`` rows of each group in the SQL ``order``, numbered from 1 in ``place``.
 

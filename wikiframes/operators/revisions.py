@@ -17,6 +17,9 @@ SLICE_SECONDS = 3600
 BURST_GAP_SECONDS = 1800
 LATE_SECONDS = 3600
 
+# Copies agree in their time as well. Naming it lets a stream with a watermark forget old ids.
+_COPY_KEY = ["rev_id", "saved_at"]
+
 
 def last_revisions(revisions: DataFrame) -> DataFrame:
     """The last revision of each page."""
@@ -123,7 +126,7 @@ def restoring_revisions(revisions: DataFrame) -> DataFrame:
 def hourly_changes(labelled: DataFrame) -> DataFrame:
     """Counts of revisions by UTC hour, language and ``ns_label``. Works on tables and on streams."""
     events = labelled.selectExpr(
-        "rev_id",
+        *_COPY_KEY,
         f"timestamp_seconds({_slice(3600)} * 3600) AS hour_start",
         "lang",
         "ns_label",
@@ -131,7 +134,7 @@ def hourly_changes(labelled: DataFrame) -> DataFrame:
         f"unix_micros(received_at) - unix_micros(saved_at) > {LATE_SECONDS * 1_000_000} AS is_late",
     )
     return (
-        events.dropDuplicates(["rev_id"])
+        events.dropDuplicates(_COPY_KEY)
         .groupBy("hour_start", "lang", "ns_label")
         .agg(
             F.expr("count(*) AS revisions"),
@@ -145,7 +148,7 @@ def hourly_changes(labelled: DataFrame) -> DataFrame:
 def target_sightings(revisions: DataFrame) -> DataFrame:
     """How many revisions link to each target, and when first and last. Works on tables and on streams."""
     texts = revisions.select("rev_id", "lang", "saved_at", linked_ids(F.col("text")).alias("targets"))
-    links = texts.dropDuplicates(["rev_id"]).selectExpr("lang", "saved_at", "explode_outer(targets) AS id")
+    links = texts.dropDuplicates(_COPY_KEY).selectExpr("lang", "saved_at", "explode_outer(targets) AS id")
     return (
         links.where("id IS NOT NULL")
         .groupBy("lang", "id")
@@ -162,7 +165,7 @@ def edit_activity(revisions: DataFrame) -> DataFrame:
     """
     events = revisions.selectExpr("rev_id", "page_id", "saved_at", "editor", f"{_slice(BURST_GAP_SECONDS)} AS slice")
     return (
-        events.dropDuplicates(["rev_id"])
+        events.dropDuplicates(_COPY_KEY)
         .groupBy("page_id", "slice", "editor")
         .agg(
             F.expr("min(saved_at) AS first_at"),

@@ -38,10 +38,14 @@ def main(
         return stop.code
     spark = spark or SparkSession.builder.appName("wikiframes").getOrCreate()
     try:
-        convert_dump(spark, **vars(options), vocabulary=vocabulary)
+        counts = convert_dump(spark, **vars(options), vocabulary=vocabulary)
     except (FileExistsError, InvalidPageError, AnalysisException) as refusal:
         print(f"wikiframes: {refusal}", file=sys.stderr)
         return 1
+    print(
+        f"wikiframes: {counts.articles} articles from {counts.records} records, {counts.invalid} invalid",
+        file=sys.stderr,
+    )
     return 0
 
 

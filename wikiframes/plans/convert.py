@@ -2,17 +2,19 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wikiframes.operators.pages import INVALID_PAGE, filter_types, has_type, page_fields
+from wikiframes.operators.pages import INVALID_PAGE, fail_on_invalid, has_type, page_fields
 from wikiframes.operators.records import to_articles
-from wikiframes.sources.articles import check_format, write_articles
+from wikiframes.sources.articles import check_format, read_table, write_articles
 from wikiframes.sources.dump import Dump
 from wikiframes.sources.files import draft_beside, refuse_existing
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -27,6 +29,14 @@ class InvalidPageError(ValueError):
     """A strict conversion met a record that is not well-formed XML with an integer namespace."""
 
 
+class Counts(NamedTuple):
+    """What a conversion read, found invalid and wrote. The rest was left out by the type filter."""
+
+    records: int
+    invalid: int
+    articles: int
+
+
 @dataclass(frozen=True)
 class Conversion:
     """How page records become articles.
@@ -46,62 +56,74 @@ class Conversion:
         if self.on_error not in ("fail", "skip"):
             raise ValueError(f"unknown error policy {self.on_error!r}: use fail or skip")
 
-    def publish(self, records: DataFrame, output_path: str, quarantine_path: str | None = None) -> None:
+    def publish(self, records: DataFrame, output_path: str, quarantine_path: str | None = None) -> Counts:
         """Convert records into a new table, which appears whole or not at all. Existing paths are refused."""
         spark = records.sparkSession
         for path in filter(None, [output_path, quarantine_path]):
             refuse_existing(spark, path)
         with draft_beside(spark, output_path) as table, draft_beside(spark, quarantine_path or output_path) as rejects:
-            self.write(records, table.path, rejects.path if quarantine_path else None)
+            counts = self.write(records, table.path, rejects.path if quarantine_path else None)
             if quarantine_path:
                 rejects.move(rejects.path, rejects.qualified(quarantine_path))
             table.move(table.path, table.qualified(output_path))
+        return counts
 
-    def write(self, records: DataFrame, articles_path: str, quarantine_path: str | None = None) -> None:
+    def write(self, records: DataFrame, articles_path: str, quarantine_path: str | None = None) -> Counts:
         """Convert records into folders that the caller publishes."""
-        if quarantine_path is not None:
-            self._write_with_quarantine(records, articles_path, quarantine_path)
-            return
-        pages = filter_types(page_fields(records, self.on_error), self.types, self.vocabulary)
-        try:
-            self._write_counted(to_articles(pages, self.vocabulary, self.carry), articles_path)
-        except (PySparkException, Py4JJavaError) as failure:
-            cause = re.search(f"{INVALID_PAGE}: .*?(?= SQLSTATE|$)", str(failure), re.MULTILINE)
-            if cause is None:
-                raise
-            raise InvalidPageError(cause[0]) from failure
-
-    def _write_with_quarantine(self, records: DataFrame, articles_path: str, quarantine_path: str) -> None:
-        """Write articles, and invalid records with their ``reason``, from a single scan.
+        checked = page_fields(records, "keep")
+        if self.on_error == "fail" and quarantine_path is None:
+            checked = fail_on_invalid(checked)
+        invalid, wanted = F.col("error").isNotNull(), has_type(self.types, self.vocabulary)
+        observation = Observation()
+        checked = checked.observe(
+            observation,
+            F.count("*").alias("records"),
+            F.count_if(invalid).alias("invalid"),
+            F.count_if(~invalid & wanted).alias("articles"),
+        )
+        with _naming_invalid_pages():
+            if quarantine_path is None:
+                articles = to_articles(checked.where(~invalid & wanted), self.vocabulary, self.carry)
+                write_articles(articles, articles_path, self.output_format)
+            else:
+                self._write_both(checked.where(invalid | wanted), records.columns, articles_path, quarantine_path)
+        counts = Counts(**observation.get)
+        log.info("read %d records, of which %d were invalid, and wrote %d articles", *counts)
+        return counts
+
+    def _write_both(self, pages: DataFrame, origin: Sequence[str], articles_path: str, quarantine_path: str) -> None:
+        """Write articles, and the ``origin`` columns and ``reason`` of invalid records, from a single scan.
 
         A Spark write has one output, and a dump is too large to unpack twice or to cache. So each invalid
         record rides along as JSON in the title of a row of a special type. That type's folder is then
         taken out of the table and unpacked, at a cost that depends only on the number of invalid records.
         """
-        spark = records.sparkSession
-        invalid = F.col("error").isNotNull()
-        checked = page_fields(records, "keep").where(invalid | has_type(self.types, self.vocabulary))
-        reject_columns = [*records.columns, F.col("error").alias("reason")]
-        reject_schema = checked.select(*reject_columns).schema
-        pages = checked.withColumn("_reject", F.when(invalid, F.to_json(F.struct(*reject_columns))))
-        articles = to_articles(pages, self.vocabulary, [*self.carry, "_reject"])
-        mixed = articles.withColumns(
+        spark = pages.sparkSession
+        reject = F.struct(*origin, F.col("error").alias("reason"))
+        reject_schema = pages.select(reject).schema[0].dataType
+        packed = pages.withColumn("_reject", F.when(F.col("error").isNotNull(), F.to_json(reject)))
+        rows = to_articles(packed, self.vocabulary, [*self.carry, "_reject"]).withColumns(
             {"title": F.coalesce("_reject", "title"), "type": F.nvl2("_reject", F.lit(_REJECTED_TYPE), "type")}
-        ).drop("_reject")
-        self._write_counted(mixed, articles_path)
+        )
+        write_articles(rows.drop("_reject"), articles_path, self.output_format)
+
+        with draft_beside(spark, articles_path) as aside:
+            aside.make_folder(f"{articles_path}/type={_REJECTED_TYPE}")
+            aside.move(f"{articles_path}/type={_REJECTED_TYPE}", f"{aside.path}/rows")
+            rejects = read_table(spark, f"{aside.path}/rows", rows.select("title").schema, self.output_format)
+            rejects.select(F.inline(F.array(F.from_json("title", reject_schema)))).write.parquet(quarantine_path)
 
-        with draft_beside(spark, articles_path) as packed:
-            packed.make_folder(f"{articles_path}/type={_REJECTED_TYPE}")
-            packed.move(f"{articles_path}/type={_REJECTED_TYPE}", f"{packed.path}/rows")
-            rows = spark.read.format(self.output_format).schema("title string").load(f"{packed.path}/rows")
-            rows.select(F.inline(F.array(F.from_json("title", reject_schema)))).write.parquet(quarantine_path)
 
-    def _write_counted(self, rows: DataFrame, path: str) -> None:
-        counts = Observation()
-        converted = F.expr(f"count_if(type != '{_REJECTED_TYPE}') AS converted")
-        rejected = F.expr(f"count_if(type = '{_REJECTED_TYPE}') AS rejected")
-        write_articles(rows.observe(counts, converted, rejected), path, self.output_format)
-        log.info("converted %(converted)d pages, quarantined %(rejected)d", counts.get)
+@contextmanager
+def _naming_invalid_pages() -> Iterator[None]:
+    """Turn the task failure that ``fail_on_invalid`` causes into an ``InvalidPageError`` with just its message."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        cause = re.search(f"{INVALID_PAGE}: .*?(?= SQLSTATE|$)", str(failure), re.MULTILINE)
+        if cause is None:
+            raise
+        raise InvalidPageError(cause[0]) from failure
 
 
 def convert_dump(
@@ -116,7 +138,7 @@ def convert_dump(
     on_error: str = "fail",
     quarantine_path: str | None = None,
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
-) -> None:
+) -> Counts:
     """Convert a dump file or folder into an article table with one folder per page type.
 
     ``lang`` selects the markup keywords; ``None`` takes each file's language from its ``lang=<code>``
@@ -128,4 +150,4 @@ def convert_dump(
     refuse_existing(spark, output_path)
     dump = Dump(spark, input_path, lang)
     records = dump.balanced_records() if sample is None else dump.first_records(sample)
-    conversion.publish(records, output_path, quarantine_path)
+    return conversion.publish(records, output_path, quarantine_path)

@@ -10,6 +10,7 @@ from wikiframes.operators.records import to_articles
 from wikiframes.operators.revisions import last_revisions
 from wikiframes.schema import ARTICLE
 from wikiframes.sources.store import Change, Store, Table
+from wikiframes.sources.tables import spread
 from wikiframes.sources.workspace import WorkTable
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
@@ -50,7 +51,8 @@ def merge_articles(store: Store, batch: DataFrame, vocabulary: Vocabulary = DEFA
     """Insert, replace and delete articles by ``page_id``. Only revisions that win are converted."""
 
     def apply(change: Change, winners: DataFrame) -> None:
-        articles = to_articles(winners.where("change_kind != 'delete'"), vocabulary, ["page_id", "rev_id"])
+        remaining = spread(winners.where("change_kind != 'delete'"))
+        articles = to_articles(remaining, vocabulary, ["page_id", "rev_id"])
         change.replace_rows(ARTICLES, winners.select("page_id"), articles)
 
     apply_newer_revisions(store, batch, apply)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from wikiframes.operators import census, classify, extract, records, templates
 from wikiframes.operators.pages import with_wiki_title
-from wikiframes.operators.relational import spread
-from wikiframes.sources.tables import load, load_vocabulary
+from wikiframes.sources.tables import load, load_vocabulary, spread
 from wikiframes.sources.workspace import WorkTable
 
 log = logging.getLogger(__name__)

@@ -5,12 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wikiframes.operators import audit, revisions, statistics
-from wikiframes.operators.relational import spread
 from wikiframes.plans import history, maintenance, upsert
 from wikiframes.sources.articles import write_table
 from wikiframes.sources.feed import arrival_batches
 from wikiframes.sources.store import Store, Table
-from wikiframes.sources.tables import load, load_vocabulary
+from wikiframes.sources.tables import load, load_vocabulary, spread
 from wikiframes.sources.workspace import work_folder
 
 DIFF_MOMENT = datetime(2025, 3, 16, tzinfo=UTC)

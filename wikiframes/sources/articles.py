@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wikiframes.schema import ARTICLE
-from wikiframes.sources.files import refuse_existing
+from wikiframes.sources.files import literal_path, refuse_existing
 
 FORMATS = ("parquet", "json")
 
@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, input_format:
     """
     check_format(input_format)
     reader = spark.read.format(input_format).schema(schema).option("mode", "FAILFAST")
-    return reader.load(path).select(*schema.names)
+    return reader.load(literal_path(path)).select(*schema.names)
 
 
 def write_articles(articles: DataFrame, path: str, output_format: str = "parquet") -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wikiframes.functions.text import SPACE_CLASS
-from wikiframes.operators.relational import spread
 from wikiframes.sources.files import FileSystem, decoded_path, literal_path
+from wikiframes.sources.tables import local_table, spread
 
 # The separator stops one letter short of "<page". A piece that begins a record then starts with that
 # letter, which tells it from a file header that starts with white space.
@@ -68,14 +68,18 @@ class Dump:
         return self._records(pieces.where(~large)).union(self._records(pieces.where(large)).hint("rebalance"))
 
     def first_records(self, count: int) -> DataFrame:
-        """The first records by file name and place in the file, reading only as many files as that takes."""
-        files = self.files()
-        needed = 1
-        while needed < len(files) and self._records(self._pieces(files[:needed])).limit(count).count() < count:
-            needed *= 8
-        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        ordered = self._records(self._pieces(files[:needed]), place.alias("place")).orderBy("file_name", "place")
-        return ordered.limit(count).drop("place").repartition(self.spark.sparkContext.defaultParallelism)
+        """The first ``count`` records by file name and place in the file.
+
+        ``take`` goes through a file's splits in order and stops when it has enough, so a trial on a huge dump
+        reads only its beginning. The XML travels as bytes, which keeps invalid UTF-8 invalid.
+        """
+        columns, taken = ["file_name", "lang", "binary(page_xml)", "closed"], []
+        for file in self.files():
+            taken += self.records([file]).selectExpr(*columns).take(count - len(taken))
+            if len(taken) == count:
+                break
+        sample = local_table(self.spark, taken, "file_name string, lang string, page_xml binary, closed boolean")
+        return sample.withColumn("page_xml", F.expr("string(page_xml)"))
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The records of the files that arrive in the folder, as a stream."""
@@ -89,7 +93,7 @@ class Dump:
         paths = self.path if files is None else [literal_path(path) for path in files]
         return self.spark.read.options(**_TEXT_OPTIONS).text(paths)
 
-    def _records(self, pieces: DataFrame, *extra: Column) -> DataFrame:
+    def _records(self, pieces: DataFrame) -> DataFrame:
         piece = F.col("value")
         closed = piece.contains(_END_TAG)
         whole = F.concat(F.lit(_SEPARATOR), F.substring_index(piece, _END_TAG, 1), F.lit(_END_TAG))
@@ -98,7 +102,6 @@ class Dump:
             (_folder_lang() if self.lang is None else F.lit(self.lang)).alias("lang"),
             F.when(closed, whole).otherwise(F.concat(F.lit(_SEPARATOR), piece)).alias("page_xml"),
             closed.alias("closed"),
-            *extra,
         )
 
 

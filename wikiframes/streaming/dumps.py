@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wikiframes.operators.relational import spread
 from wikiframes.plans.convert import Conversion
 from wikiframes.plans.resume import QUARANTINE
 from wikiframes.schema import ARTICLE
 from wikiframes.sources.dump import BALANCED_WAVES, Dump
 from wikiframes.sources.store import Change, Store, Table
+from wikiframes.sources.tables import spread
 from wikiframes.streaming.sink import write_batches
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 

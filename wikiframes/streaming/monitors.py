@@ -1,7 +1,8 @@
 """Running totals over the feed of revisions.
 
 Copies and late rows may arrive after any delay and must still be handled rightly, so these queries set no
-watermark. Their state holds every revision id, which calls for the RocksDB state store on a long feed.
+watermark. Their state then holds every revision id, which calls for the RocksDB state store on a long feed.
+A caller who knows the longest delay can bound it by passing a stream with a watermark on ``saved_at``.
 """
 
 from pyspark.sql import DataFrame
