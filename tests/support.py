@@ -1,5 +1,6 @@
 """Reading test tables and comparing results."""
 
+import json
 import math
 from datetime import datetime
 from functools import cache
@@ -28,6 +29,10 @@ def rows_of(frame: DataFrame):
     return frame.toArrow().to_pylist()
 
 
+def last_report(capsys):
+    return json.loads(capsys.readouterr().err.splitlines()[-1])
+
+
 def plan_of(frame: DataFrame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 from tests.naive import markup as naive
-from tests.support import assert_rows, rows_of, table, wiki_of
+from tests.support import assert_rows, last_report, rows_of, table, wiki_of
 from wikiframes.queries import markup
 
 
@@ -73,14 +73,14 @@ def test_redirects(spark, folder):
     assert_rows(markup.extract_redirects(spark, folder), per_page(folder, redirect))
 
 
-def test_warnings_are_counted_and_reported(spark, folder, caplog):
+def test_warnings_are_counted_and_reported(spark, folder, capsys):
     def warning(page):
         braces, brackets = naive.stray_marks(page["text"])
         return [{"stray_braces": braces, "stray_brackets": brackets, "warning": braces + brackets > 0}]
 
     expected = per_page(folder, warning)
     assert_rows(markup.markup_warnings(spark, folder), expected)
-    assert f"{sum(row['warning'] for row in expected)} of {len(expected)} pages" in caplog.text
+    assert last_report(capsys)["warnings"] == sum(row["warning"] for row in expected)
 
 
 def test_content_types(spark, folder):

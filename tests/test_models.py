@@ -1,6 +1,5 @@
 """The learned jobs: the shape of their results on any data, and their quality on a sample wiki."""
 
-import logging
 import math
 import re
 from collections import Counter, defaultdict
@@ -9,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.naive.graphs import Graph
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, last_report, rows_of, table
 from wikiframes.graph.communities import link_communities
 from wikiframes.graph.model import LinkGraph
 from wikiframes.learning import page_kinds, themes
@@ -77,13 +76,12 @@ def test_every_article_gets_a_topic(spark, folder):
     assert all(0 < row["confidence"] <= 1 for row in rows)
 
 
-def test_topics_of_held_out_articles(spark, large, caplog):
-    caplog.set_level(logging.INFO, "wikiframes")
+def test_topics_of_held_out_articles(spark, large, capsys):
     rows = rows_of(models.classify_article_topics(spark, large.folder))
     judged = [row for row in rows if row["article_id"] % 5 == 0 and row["article_id"] in large.topics]
     accuracy = sum(row["predicted_topic"] == large.topics[row["article_id"]] for row in judged) / len(judged)
     assert accuracy > 0.8
-    assert str(accuracy)[:6] in caplog.text
+    assert last_report(capsys)["accuracy"] == pytest.approx(accuracy)
 
 
 def test_every_candidate_page_gets_a_probability(spark, folder):
@@ -95,11 +93,12 @@ def test_every_candidate_page_gets_a_probability(spark, folder):
     assert all(0 <= row["probability"] <= 1 and row["predicted"] == (row["probability"] >= 0.5) for row in rows)
 
 
-def test_held_out_disambiguation_pages_are_recognised(spark, large):
+def test_held_out_disambiguation_pages_are_recognised(spark, large, capsys):
     rows = [row for row in rows_of(models.learn_disambiguation_pages(spark, large.folder)) if row["held_out"]]
     predicted = {row["article_id"] for row in rows if row["predicted"]}
     actual = {row["article_id"] for row in rows if row["article_id"] not in large.articles}
     assert 2 * len(predicted & actual) / (len(predicted) + len(actual)) > 0.8
+    assert last_report(capsys)["recall"] == pytest.approx(len(predicted & actual) / len(actual))
 
 
 def test_held_out_labels_do_not_reach_the_disambiguation_model(spark, data_dir):
@@ -119,11 +118,12 @@ def test_every_ambiguous_link_gets_one_of_its_candidates(spark, folder):
     assert not asked
 
 
-def test_context_beats_the_commonest_meaning(spark, large):
+def test_context_beats_the_commonest_meaning(spark, large, capsys):
     asked, rows = large.ambiguous_links(), rows_of(models.disambiguate_anchors(spark, large.folder))
     right = sum(row["predicted_id"] == asked[row["article_id"], row["paragraph_no"], row["link_no"]][0] for row in rows)
     commonest = sum(truth == max(sorted(counts), key=counts.get) for truth, counts in asked.values())
     assert (right - commonest) / len(asked) > 0.08
+    assert last_report(capsys)["commonest"] == pytest.approx(commonest / len(asked))
 
 
 def test_suggested_links_are_new_and_stay_in_the_language(spark, folder):

@@ -16,7 +16,7 @@ from wikiframes.graph.model import LinkGraph
 from wikiframes.graph.paths import resolve_redirects
 from wikiframes.operators.cooccurrence import repeated_pairs
 from wikiframes.operators.links import redirect_problems
-from wikiframes.operators.relational import lookup, summarize, top_per_group
+from wikiframes.operators.relational import SMALL_TABLE_ROWS, lookup, lookup_small, summarize, top_per_group
 from wikiframes.operators.sketches import frequent_anchors
 from wikiframes.operators.statistics import sample_by_type
 from wikiframes.sources.tables import load, local_table
@@ -55,6 +55,14 @@ def test_a_hot_key_is_split_even_between_groupings_on_it(spark, settings, how):
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize(("size", "broadcast"), [(5, True), (SMALL_TABLE_ROWS + 1, False)])
+def test_a_table_is_broadcast_only_if_it_proves_small(spark, settings, size, broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    joined = lookup_small(spark.range(2 * size), spark.range(size).selectExpr("id", "-id AS value"), ["id"])
+    assert ("Broadcast" in plan_of(joined)) == broadcast
+    assert joined.where("value = -id").count() == size
+
+
 def test_a_long_ranking_is_exact(spark):
     rows = spark.range(9000).selectExpr("id % 2 AS half", "id")
     expected = [{"half": number % 2, "id": number, "place": number // 2 + 1} for number in range(3000)]

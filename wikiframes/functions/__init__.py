@@ -1,6 +1,5 @@
 """Column expressions over text, markup and links. All of them run inside the JVM.
 
 The large ones take column names, not columns. They refer to their input many times, so it should be a
-column that already exists; and names let them be built once and reused, since each node of an expression
-costs a call into the JVM.
+column that already exists, and names let them be built once and reused.
 """

@@ -6,7 +6,7 @@ long page, and no pattern searches the rest of the page again for each unclosed
 """
 
 from collections.abc import Callable
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -23,6 +23,7 @@ from wikiframes.functions.marks import (
     RESERVED_UTF8_PREFIX,
     SYNTAX,
 )
+from wikiframes.functions.reuse import built_once
 from wikiframes.functions.text import SPACE_CLASS, if_contains, replace, substitute
 
 _REF_START = rf"ref(?:{SPACE_CLASS}[^<>]*+)?+(?<!/)>"
@@ -44,7 +45,7 @@ def unmarked(markup: str) -> Column:
     return F.when(suspect, F.regexp_replace(markup, RESERVED, "\ufffd")).otherwise(F.coalesce(markup, F.lit("")))
 
 
-@cache
+@built_once
 def without_hidden(markup: str) -> Column:
     """``unmarked`` markup without comments, ref elements and nowiki elements."""
     return _replace_hidden(markup, "")
@@ -116,13 +117,13 @@ def delete_pairs(marked: Column) -> Column:
     return rewrite_pairs(F.regexp_replace(marked, pair, ""), lambda text, _: F.regexp_replace(text, pair, ""))
 
 
-@cache
+@built_once
 def body(visible: str) -> Column:
     """The result of ``without_hidden`` without closed templates and tables."""
     return _without_templates_and_tables(F.col(visible))
 
 
-@cache
+@built_once
 def body_with_literals(markup: str, plain_body: str, has_literals: str) -> Column:
     """The ``body`` with nowiki content left in. Only pages that have some are cleaned a second time."""
     with_literals = _without_templates_and_tables(_with_literals(markup))

@@ -4,14 +4,13 @@ All start from a page's *body*, its markup without hidden elements, templates an
 two more steps: ``running_text`` marks where they end, and ``rendered`` shows links as their text.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wikiframes.functions.arrays import let, offsets
 from wikiframes.functions.links import INTERNAL_LINK, LINK_BODY, link, link_id
 from wikiframes.functions.marks import ANCHOR_EDGE, LITERAL_SYNTAX, PARAGRAPH_EDGE, SYNTAX
+from wikiframes.functions.reuse import built_once
 from wikiframes.functions.text import WHITE_SPACE, decode_entities, replace, strip, substitute
 from wikiframes.vocabulary import Vocabulary
 
@@ -35,7 +34,7 @@ _EMPHASIS = "''++"
 _HIGHLIGHT = r"(?d)'(?<!'')('{4}|'{2}|')(?!')(.*?)'(?<!'')\1(?!')"
 
 
-@cache
+@built_once
 def categories(body: str, vocabulary: Vocabulary) -> Column:
     """Category links in text order. The id keeps the prefix as written; the anchor is the bare name."""
 
@@ -47,7 +46,7 @@ def categories(body: str, vocabulary: Vocabulary) -> Column:
     return F.transform(F.regexp_extract_all(body, vocabulary.pattern(_CATEGORY_LINK), 1), membership)
 
 
-@cache
+@built_once
 def external_links(body: str) -> Column:
     """Bracketed links that lead out of the wiki, in text order. The id is the URL unchanged."""
 
@@ -58,7 +57,7 @@ def external_links(body: str) -> Column:
     return F.transform(_matches(body, "//", _EXTERNAL_LINK, 1), outward)
 
 
-@cache
+@built_once
 def highlights(body: str) -> Column:
     """The plain text of the outermost bold and italic spans, in text order."""
     spans = _matches(body, "''", _HIGHLIGHT, 2)
@@ -66,7 +65,7 @@ def highlights(body: str) -> Column:
     return F.array_remove(shown, "")
 
 
-@cache
+@built_once
 def running_text(body: str, vocabulary: Vocabulary) -> Column:
     """The body without switches, category and file links, tags and headings, with paragraph edges marked."""
     text = substitute(F.col(body), "__", _SWITCH, "")
@@ -75,7 +74,7 @@ def running_text(body: str, vocabulary: Vocabulary) -> Column:
     return F.regexp_replace(text, _OWN_LINE, f"{PARAGRAPH_EDGE}$1{PARAGRAPH_EDGE}")
 
 
-@cache
+@built_once
 def rendered(running: str, has_literals: str) -> Column:
     """Running text as a reader sees it, with a mark on either side of each internal link's anchor."""
     shown = replace(_unformatted(_show_links(F.col(running))), "\n", " ")
@@ -87,7 +86,7 @@ def paragraphs(shown: str) -> Column:
     return F.array_remove(F.transform(F.split(replace(F.col(shown), ANCHOR_EDGE, ""), PARAGRAPH_EDGE), strip), "")
 
 
-@cache
+@built_once
 def blocks(running: str, shown: str, has_literals: str) -> Column:
     """The non-blank paragraphs as ``(paragraph, links)``, from running text and its rendered form."""
 

@@ -43,20 +43,17 @@ def seeded_groups(nodes: DataFrame, edges: DataFrame, seeds: int = SEEDS) -> Dat
     onward = lookup(edges, nodes.selectExpr("node AS source", "1 / degree AS share"), ["source"])
     moves = materialize(onward.union(nodes.selectExpr("node", "node", "0.5D")))
     weights = f"array({', '.join(f'w{place}' for place in places)})"
-    ends = diffuse(walks, moves, _WALK_STEPS).selectExpr("node", f"{weights} AS weights").where(
-        "array_max(weights) > 0"
-    )
-    nearest = ends.selectExpr("node", "int(array_position(weights, array_max(weights))) AS place").join(nodes, "node")
+    ends = diffuse(walks, moves, _WALK_STEPS).selectExpr("node", f"{weights} AS weights", "array_max(weights) AS most")
+    nearest = ends.where("most > 0").selectExpr("node", "int(array_position(weights, most)) AS place")
     labels = chosen.selectExpr("lang", "place", "node AS label")
-    return lookup_small(nearest, labels, ["lang", "place"]).select("node", "label")
+    return lookup_small(nearest.join(nodes, "node"), labels, ["lang", "place"]).select("node", "label")
 
 
 def _move_to_best(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
     """Let a share of the nodes join the neighbouring group that adds most to modularity."""
-    offers = lookup(edges, labels.selectExpr("node AS source", "label"), ["source"]).selectExpr(
-        "target AS node", "label", "1 AS edges"
-    )
-    moving = offers.where(f"pmod(xxhash64(node, {step}), 100) < {_MOVING_PERCENT}")
+    listening = edges.where(f"pmod(xxhash64(target, {step}), 100) < {_MOVING_PERCENT}")
+    offers = lookup(listening, labels.selectExpr("node AS source", "label"), ["source"])
+    moving = offers.selectExpr("target AS node", "label", "1 AS edges")
     options = summarize(moving.union(labels.selectExpr("node", "label", "0")), ["node", "label"], edges="sum(edges)")
     options = lookup(options, summarize(labels, ["label"], volume="sum(degree)"), ["label"])
     options = lookup(options, labels.withColumnRenamed("label", "own"), ["node"])

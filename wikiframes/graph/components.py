@@ -5,29 +5,12 @@ from pyspark.sql import functions as F
 
 from wikiframes.graph.model import LinkGraph
 from wikiframes.graph.propagation import spread_minimum
-from wikiframes.operators.articles import PAGE
 from wikiframes.operators.relational import first_per_group, lookup, lookup_small, summarize
 from wikiframes.sources.workspace import WorkTable, materialize
 
 _CONTRACTION_RADIUS = 5
 
 
-def relabel_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``source_label`` and ``target_label`` from ``(node, label)`` rows; edges with an unlabelled end vanish."""
-    for end in ("source", "target"):
-        edges = lookup(edges, labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), [end])
-    return edges
-
-
-def compose_labels(levels: list[DataFrame]) -> DataFrame:
-    """The final label of each node, when every level's ``(node, label)`` rows group the labels of the one before."""
-    labels = levels[-1]
-    for finer in reversed(levels[:-1]):
-        coarser = labels.selectExpr("label AS final", "node AS label")
-        labels = lookup(finer, coarser, ["label"], "left").selectExpr("node", "coalesce(final, label) AS label")
-    return labels
-
-
 def weak_components(graph: LinkGraph) -> DataFrame:
     """The groups of pages that links join when their direction is ignored.
 
@@ -44,10 +27,10 @@ def weak_components(graph: LinkGraph) -> DataFrame:
             offers = lookup(edges, labels.withColumnRenamed("node", "source"), ["source"])
             labels = summarize(offers.withColumnRenamed("target", "node"), ["node"], label=lowest)
         levels.append(materialize(labels))
-        merged = relabel_edges(edges.where("source < target"), levels[-1])
+        merged = _relabel_edges(edges.where("source < target"), levels[-1])
         between = merged.selectExpr("source_label AS source", "target_label AS target").where("source != target")
         edges = table.save(_both_ways_with_loops(between), left="count(*)")
-    return graph.name_groups(compose_labels(levels), "component")
+    return graph.name_groups(_compose_labels(levels), "component")
 
 
 def strong_components(graph: LinkGraph) -> DataFrame:
@@ -61,29 +44,34 @@ def strong_components(graph: LinkGraph) -> DataFrame:
     edges = table.save(_trimmed(graph.edges), left="count(*)")
     while table.metrics["left"]:
         ranks = _ranks(edges)
-        seeds = ranks.selectExpr("*", "explode(array(true, false)) AS forward")
-        directed = edges.selectExpr(
-            "stack(2, true, source, target, false, target, source) AS (forward, source, target)"
-        )
-        best = summarize(
-            spread_minimum(seeds, directed, cost=0),
-            ["node"],
-            above="min(value) FILTER (WHERE forward)",
-            below="min(value) FILTER (WHERE NOT forward)",
-        )
+        best = _best_ranks(ranks, edges)
         leaders = ranks.selectExpr("value AS above", "node AS label")
         found = found.union(lookup(best.where("above = below"), leaders, ["above"]).select("node", "label"))
         undecided = best.where("above != below").selectExpr("node", "struct(above, below) AS label")
-        within = relabel_edges(edges, undecided).where("source_label = target_label").select("source", "target")
+        within = _relabel_edges(edges, undecided).where("source_label = target_label").select("source", "target")
         edges = table.save(within, left="count(*)")
         if table.metrics["left"]:
             edges = table.save(_trimmed(edges), left="count(*)")
 
     pages = graph.name_groups(found, "component")
     cores = first_per_group(pages, ["lang"], "component_size DESC, component").selectExpr("lang", "component AS core")
-    return lookup_small(pages, cores, ["lang"]).selectExpr(
-        *PAGE, "component", "component_size", "component = core AS in_core"
-    )
+    return lookup_small(pages, cores, ["lang"]).selectExpr("* EXCEPT (core)", "component = core AS in_core")
+
+
+def _relabel_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``source_label`` and ``target_label`` from ``(node, label)`` rows; edges with an unlabelled end vanish."""
+    for end in ("source", "target"):
+        edges = lookup(edges, labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), [end])
+    return edges
+
+
+def _compose_labels(levels: list[DataFrame]) -> DataFrame:
+    """The final label of each node, when every level's ``(node, label)`` rows group the labels of the one before."""
+    labels = levels[-1]
+    for finer in reversed(levels[:-1]):
+        coarser = labels.selectExpr("label AS final", "node AS label")
+        labels = lookup(finer, coarser, ["label"], "left").selectExpr("node", "coalesce(final, label) AS label")
+    return labels
 
 
 def _both_ways_with_loops(edges: DataFrame) -> DataFrame:
@@ -99,10 +87,18 @@ def _degrees(edges: DataFrame) -> DataFrame:
 def _trimmed(edges: DataFrame) -> DataFrame:
     """Drop the edges of nodes that no path passes through, as they lie on no cycle."""
     passed = _degrees(edges).where("passages > 0").selectExpr("node", "true AS label")
-    return relabel_edges(edges, passed).select("source", "target")
+    return _relabel_edges(edges, passed).select("source", "target")
 
 
 def _ranks(edges: DataFrame) -> DataFrame:
     """A different ``value`` for every node, lowest where most paths meet, which finds the giant component first."""
     ordered = _degrees(edges).orderBy(F.desc("passages"), F.xxhash64("node"))
     return materialize(ordered.selectExpr("node", "monotonically_increasing_id() AS value"))
+
+
+def _best_ranks(ranks: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each node the best rank that reaches it, ``above``, and the best that it reaches, ``below``."""
+    seeds = ranks.selectExpr("*", "explode(array(true, false)) AS forward")
+    both_ways = edges.selectExpr("stack(2, true, source, target, false, target, source) AS (forward, source, target)")
+    reached = spread_minimum(seeds, both_ways, cost=0)
+    return summarize(reached, ["node"], above="min(if(forward, value, NULL))", below="min(if(forward, NULL, value))")

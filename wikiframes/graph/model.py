@@ -53,9 +53,9 @@ class LinkGraph:
     def name_groups(self, labels: DataFrame, name: str) -> DataFrame:
         """Every page with its group's smallest title in ``name`` and its size in ``<name>_size``.
 
-        ``labels`` is ``(node, label)``, where a label is itself one of its nodes. Unlabelled pages are alone.
+        ``labels`` is ``(node, label)``, where each label is some labelled node. Unlabelled pages are alone.
         """
-        members = self.pages.join(labels, "node", "left").selectExpr(*PAGE, "coalesce(label, node) AS label")
-        members = materialize(members)
+        labelled = self.pages.join(labels, "node", "left")
+        members = materialize(labelled.selectExpr(*PAGE, "coalesce(label, node) AS label"))
         groups = summarize(members, ["label"], **{name: "min(wiki_title)", f"{name}_size": "count(*)"})
         return lookup(members, groups, ["label"]).drop("label")

@@ -21,23 +21,11 @@ def page_rank(graph: LinkGraph, damping: float = DAMPING, tolerance: float = 0.0
     """
     moves = materialize(_moves(graph.edges, damping))
     pages = materialize(graph.pages.drop("page_type"))
-    starts = pages.selectExpr("node", "1D AS weight")
-
-    def passed(weights: DataFrame) -> DataFrame:
-        return weights.join(moves, "node").selectExpr("target AS node", "weight * share AS weight")
-
-    first = starts
-    for _ in range(_STEPS_PER_TABLE - 1):
-        first = summarize(passed(first).union(starts), ["node"], weight="sum(weight)")
-    table = WorkTable()
-    visits = table.save(first.selectExpr("*", "weight AS first", "weight AS total"), gain="coalesce(max(1), 0)")
-    while table.metrics["gain"] > tolerance / (1 + tolerance):
-        block = visits.where("weight > 0")
-        for _ in range(_STEPS_PER_TABLE - 1):
-            block = summarize(passed(block), ["node"], weight="sum(weight)")
-        both = passed(block).unionByName(visits.selectExpr("node", "0D AS weight", "first", "total"), True)
-        added = summarize(both, ["node"], weight="sum(weight)", first="max(first)", total="max(total) + sum(weight)")
-        visits = table.save(added, gain="max(weight / first)")
+    table, gain = WorkTable(), 1.0
+    visits = table.save(_first_block(pages, moves))
+    while gain > tolerance / (1 + tolerance):
+        visits = table.save(_next_block(visits, moves), gain="coalesce(max(weight / first), 0)")
+        gain = table.metrics["gain"]
 
     scored = pages.join(visits, "node")
     editions = summarize(scored, ["lang"], all_visits="sum(total)")
@@ -56,27 +44,13 @@ def personalized_page_rank(
     pages = graph.pages.join(start_nodes.selectExpr("node", "true AS is_start"), "node", "left").fillna(False)
     editions = summarize(pages.where("is_start"), ["lang"], starts="count(*)", pool="min(node)")
     pages = materialize(lookup_small(pages, editions, ["lang"]).drop("page_type"))
-
-    # The extra node is written as the language's first start page together with the flag "pooled".
-    out_degrees = summarize(graph.edges.selectExpr("source AS node"), ["node"], degree="count(*)")
-    linked = pages.join(out_degrees, "node", "left")
-    follows = linked.join(graph.edges.withColumnRenamed("source", "node"), "node").selectExpr(
-        "node", "is_start", "starts", "pool", "target", "false AS to_pool", f"{damping}D / degree AS share"
-    )
-    jump = f"if(degree IS NULL, 1, 1 - {damping}D)"
-    own = follows.union(linked.selectExpr("node", "is_start", "starts", "pool", "pool", "true", jump))
-    both = own.selectExpr("*", "explode(if(is_start, array(false, true), array(false))) AS pooled").selectExpr(
-        "if(pooled, pool, node) AS node", "pooled", "target", "to_pool", "if(pooled, share / starts, share) AS share"
-    )
-    moves = materialize(summarize(both, ["node", "pooled", "target", "to_pool"], share="sum(share)"))
+    moves = materialize(_pooled_moves(pages, materialize(_moves(graph.edges, damping))))
 
     table = WorkTable()
     weights = pages.where("node = pool").selectExpr("node", "true AS pooled", "1D AS weight")
     for step in range(1, steps + 1):
-        arriving = lookup(moves, weights, ["node", "pooled"]).selectExpr(
-            "target", "to_pool", "weight * share AS weight"
-        )
-        weights = summarize(arriving, ["target", "to_pool"], weight="sum(weight)").toDF("node", "pooled", "weight")
+        arriving = lookup(moves, weights, ["node", "pooled"])
+        weights = summarize(arriving, ["target", "to_pool"], weight="sum(weight * share)").toDF(*weights.columns)
         if step % _STEPS_PER_TABLE == 0 or step == steps:
             weights = table.save(weights)
 
@@ -88,3 +62,37 @@ def personalized_page_rank(
 def _moves(edges: DataFrame, damping: float) -> DataFrame:
     """The share of a ``node``'s weight that goes to each ``target``. A window holds one page's own links."""
     return edges.selectExpr("source AS node", "target", f"{damping}D / count(*) OVER (PARTITION BY source) AS share")
+
+
+def _passed(weights: DataFrame, moves: DataFrame) -> DataFrame:
+    return weights.join(moves, "node").selectExpr("target AS node", "weight * share AS weight")
+
+
+def _first_block(pages: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each node's visits in the latest block as ``weight``, in the ``first`` block and in ``total``."""
+    visits = starts = pages.selectExpr("node", "1D AS weight")
+    for _ in range(_STEPS_PER_TABLE - 1):
+        visits = summarize(_passed(visits, moves).union(starts), ["node"], weight="sum(weight)")
+    return visits.selectExpr("*", "weight AS first", "weight AS total")
+
+
+def _next_block(visits: DataFrame, moves: DataFrame) -> DataFrame:
+    """A block's visits are those of the block before, moved on by as many steps as a block has."""
+    block = visits.where("weight > 0")
+    for _ in range(_STEPS_PER_TABLE - 1):
+        block = summarize(_passed(block, moves), ["node"], weight="sum(weight)")
+    so_far = visits.selectExpr("node", "0D AS weight", "first", "total")
+    both = _passed(block, moves).unionByName(so_far, allowMissingColumns=True)
+    return summarize(both, ["node"], weight="sum(weight)", first="max(first)", total="max(total) + sum(weight)")
+
+
+def _pooled_moves(pages: DataFrame, moves: DataFrame) -> DataFrame:
+    """The moves with each language's extra node, which is written as the page ``pool`` with a flag set."""
+    followed = summarize(moves, ["node"], followed="sum(share)")
+    origin = ["node", "is_start", "starts", "pool"]
+    follows = pages.join(moves, "node").selectExpr(*origin, "target", "false AS to_pool", "share")
+    jumps = pages.join(followed, "node", "left").selectExpr(*origin, "pool", "true", "1 - coalesce(followed, 0)")
+    # Every move of a start page is also, in proportion, a move of the extra node.
+    copies = follows.union(jumps).selectExpr("*", "explode(if(is_start, array(false, true), array(false))) AS pooled")
+    keyed = copies.selectExpr("if(pooled, pool, node) AS node", "pooled", "target", "to_pool", "share", "starts")
+    return summarize(keyed, ["node", "pooled", "target", "to_pool"], share="sum(if(pooled, share / starts, share))")

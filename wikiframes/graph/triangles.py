@@ -29,8 +29,9 @@ def clustering(graph: LinkGraph) -> DataFrame:
 
 def relatedness(graph: LinkGraph) -> DataFrame:
     """For every two joined pages, the pages that link to both and the distance of Milne and Witten (2008)."""
+    edges = _ranked_edges(graph)
     sides = _with_lists(
-        _ranked_edges(graph),
+        edges,
         above="collect_list(upper)",
         cites="collect_list(upper) FILTER (WHERE rises)",
         cited_by="collect_list(upper) FILTER (WHERE falls)",
@@ -45,7 +46,9 @@ def relatedness(graph: LinkGraph) -> DataFrame:
     pairs = summarize(shares, ["a", "b"], shared="sum(n)")
 
     editions = summarize(graph.pages, ["lang"], pages="count(*)")
-    pages = lookup_small(graph.pages, editions, ["lang"]).join(graph.in_degrees(), "node", "left").fillna(0)
+    ends = edges.selectExpr("stack(2, upper, rises, lower, falls) AS (node, incoming)")
+    in_degrees = summarize(ends, ["node"], in_degree="count_if(incoming)")
+    pages = lookup_small(graph.pages, editions, ["lang"]).join(in_degrees, "node", "left").fillna(0)
     for end in ("a", "b"):
         described = pages.selectExpr(f"node AS {end}", f"struct(wiki_title, in_degree, lang, pages) AS page_{end}")
         pairs = lookup(pairs, described, [end])

@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiframes.operators.pages import page_fields, with_namespace_label
+from wikiframes.operators.relational import summarize
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 
 def file_health(files: DataFrame, records: DataFrame) -> DataFrame:
     """For each ``(lang, file_name)``, also one without pages: its packing and what its records are worth."""
-    counts = (
-        page_fields(records, "keep")
-        .groupBy("lang", "file_name")
-        .agg(
-            F.expr("count_if(error IS NULL) AS valid"),
-            F.expr("count_if(NOT closed) AS unclosed"),
-            F.expr("count_if(closed AND error = 'bad_xml') AS bad_xml"),
-            F.expr("count_if(closed AND error = 'bad_namespace') AS bad_namespace"),
-            F.expr("sum(octet_length(page_xml)) AS xml_bytes"),
-        )
+    counts = summarize(
+        page_fields(records, "keep"),
+        ["lang", "file_name"],
+        valid="count_if(error IS NULL)",
+        unclosed="count_if(NOT closed)",
+        bad_xml="count_if(closed AND error = 'bad_xml')",
+        bad_namespace="count_if(closed AND error = 'bad_namespace')",
+        xml_bytes="sum(octet_length(page_xml))",
     )
     packing = "CASE substring_index(file_name, '.', -1) WHEN 'gz' THEN 'gzip' WHEN 'bz2' THEN 'bzip2' ELSE 'plain' END"
     return files.selectExpr("*", f"{packing} AS packing").join(counts, ["lang", "file_name"], "left").fillna(0)
@@ -27,24 +26,21 @@ def file_health(files: DataFrame, records: DataFrame) -> DataFrame:
 def namespace_census(pages: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Pages, distinct titles and markup lengths per language and namespace."""
     sized = with_namespace_label(pages, vocabulary).withColumn("length", F.length("text"))
-    return sized.groupBy("lang", "ns", "ns_label").agg(
-        F.expr("count(*) AS pages"),
-        F.expr("count(DISTINCT title) AS titles"),
-        F.expr("sum(length) AS characters"),
-        F.expr("max(length) AS longest"),
-        F.expr("count_if(length = 0) AS empty_pages"),
+    return summarize(
+        sized,
+        ["lang", "ns", "ns_label"],
+        pages="count(*)",
+        titles="count(DISTINCT title)",
+        characters="sum(length)",
+        longest="max(length)",
+        empty_pages="count_if(length = 0)",
     )
 
 
 def page_size_quantiles(pages: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Markup sizes in bytes per language and namespace label. A quantile's rank is off by at most 0.05%."""
     sized = with_namespace_label(pages.where("text IS NOT NULL"), vocabulary).withColumn("size", F.octet_length("text"))
-    return (
-        sized.groupBy("lang", "ns_label")
-        .agg(
-            F.expr("count(*) AS pages"),
-            F.expr("percentile_approx(size, array(0.5, 0.9, 0.99), 2000) AS sizes"),
-            F.expr("max(size) AS largest"),
-        )
-        .selectExpr("lang", "ns_label", "pages", "sizes[0] AS p50", "sizes[1] AS p90", "sizes[2] AS p99", "largest")
-    )
+    quantiles = "percentile_approx(size, array(0.5, 0.9, 0.99), 2000)"
+    groups = summarize(sized, ["lang", "ns_label"], pages="count(*)", sizes=quantiles, largest="max(size)")
+    named = ["sizes[0] AS p50", "sizes[1] AS p90", "sizes[2] AS p99"]
+    return groups.selectExpr("lang", "ns_label", "pages", *named, "largest")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikiframes.functions.reuse import built_once
 from wikiframes.functions.text import has_content, wiki_title
 from wikiframes.operators.relational import with_fields_once
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -97,6 +98,7 @@ def _parse(records: DataFrame, revision_fields: str) -> DataFrame:
     return with_fields_once(records, F.struct(F.from_xml("page_xml", schema, options).alias("_page")))
 
 
+@built_once
 def _error() -> Column:
     """Why a parsed record is invalid, or null. The XML parser overlooks bad characters and trailing text."""
     xml = F.col("page_xml")

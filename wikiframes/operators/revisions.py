@@ -1,7 +1,7 @@
 """Analyses of a feed of page revisions.
 
 Rows that share a ``rev_id`` are copies. A page's revisions are ordered by ``saved_at``, then ``rev_id``. One
-page may hold a large share of all revisions, so no window here runs over a page's whole history.
+page may hold a large share of all revisions, so windows run within slices of time and then over the slices.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiframes.functions.links import linked_ids
-from wikiframes.operators.relational import first_per_group, lookup
+from wikiframes.operators.relational import first_per_group, lookup, summarize
+from wikiframes.sources.workspace import materialize
 
 SLICE_SECONDS = 3600
 BURST_GAP_SECONDS = 1800
 LATE_SECONDS = 3600
+_MICROS = 1_000_000
 
 # Copies agree in their time as well. Naming it lets a stream with a watermark forget old ids.
 _COPY_KEY = ["rev_id", "saved_at"]
@@ -111,15 +113,16 @@ def link_changes(pages: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def restoring_revisions(revisions: DataFrame) -> DataFrame:
     """The revisions that bring back an earlier text of their page, with what they undid."""
-    texts = revisions.selectExpr("rev_id", "page_id", "saved_at", "unhex(sha2(text, 256)) AS digest").distinct()
-    ordered = with_next(with_revision_no(texts), ["page_id"], "saved_at", "replaced_at").where("digest IS NOT NULL")
+    texts = revisions.selectExpr("rev_id", "page_id", "saved_at", "unhex(sha2(text, 256)) AS digest")
+    numbered = with_revision_no(materialize(texts.distinct()))
+    ordered = with_next(numbered, ["page_id"], "saved_at", "replaced_at").where("digest IS NOT NULL")
     matched = with_previous(ordered, ["page_id", "digest"], "struct(rev_id, revision_no, replaced_at)", "restored")
     return matched.selectExpr(
         "rev_id",
         "page_id",
         "restored.rev_id AS restored_rev_id",
         "revision_no - restored.revision_no - 1 AS undone",
-        "(unix_micros(saved_at) - unix_micros(restored.replaced_at)) DIV 1000000 AS seconds_live",
+        f"(unix_micros(saved_at) - unix_micros(restored.replaced_at)) DIV {_MICROS} AS seconds_live",
     ).where("undone > 0")
 
 
@@ -131,31 +134,23 @@ def hourly_changes(labelled: DataFrame) -> DataFrame:
         "lang",
         "ns_label",
         "change_kind",
-        f"unix_micros(received_at) - unix_micros(saved_at) > {LATE_SECONDS * 1_000_000} AS is_late",
+        f"unix_micros(received_at) - unix_micros(saved_at) > {LATE_SECONDS * _MICROS} AS is_late",
     )
-    return (
-        events.dropDuplicates(_COPY_KEY)
-        .groupBy("hour_start", "lang", "ns_label")
-        .agg(
-            F.expr("count(*) AS revisions"),
-            F.expr("count_if(change_kind = 'create') AS creates"),
-            F.expr("count_if(change_kind = 'delete') AS deletes"),
-            F.expr("count_if(is_late) AS late"),
-        )
+    return summarize(
+        events.dropDuplicates(_COPY_KEY),
+        ["hour_start", "lang", "ns_label"],
+        revisions="count(*)",
+        creates="count_if(change_kind = 'create')",
+        deletes="count_if(change_kind = 'delete')",
+        late="count_if(is_late)",
     )
 
 
 def target_sightings(revisions: DataFrame) -> DataFrame:
     """How many revisions link to each target, and when first and last. Works on tables and on streams."""
-    texts = revisions.select("rev_id", "lang", "saved_at", linked_ids(F.col("text")).alias("targets"))
-    links = texts.dropDuplicates(_COPY_KEY).selectExpr("lang", "saved_at", "explode_outer(targets) AS id")
-    return (
-        links.where("id IS NOT NULL")
-        .groupBy("lang", "id")
-        .agg(
-            F.expr("count(*) AS revisions"), F.expr("min(saved_at) AS first_seen"), F.expr("max(saved_at) AS last_seen")
-        )
-    )
+    texts = revisions.select(*_COPY_KEY, "lang", linked_ids(F.col("text")).alias("targets"))
+    links = texts.dropDuplicates(_COPY_KEY).selectExpr("lang", "saved_at", "explode(targets) AS id")
+    return summarize(links, ["lang", "id"], revisions="count(*)", first_seen="min(saved_at)", last_seen="max(saved_at)")
 
 
 def edit_activity(revisions: DataFrame) -> DataFrame:
@@ -163,37 +158,30 @@ def edit_activity(revisions: DataFrame) -> DataFrame:
 
     No burst can end inside such a slice, so these sums are all that ``edit_bursts`` needs.
     """
-    events = revisions.selectExpr("rev_id", "page_id", "saved_at", "editor", f"{_slice(BURST_GAP_SECONDS)} AS slice")
-    return (
-        events.dropDuplicates(_COPY_KEY)
-        .groupBy("page_id", "slice", "editor")
-        .agg(
-            F.expr("min(saved_at) AS first_at"),
-            F.expr("max(struct(saved_at, rev_id)) AS last"),
-            F.expr("count(*) AS revisions"),
-        )
+    events = revisions.selectExpr(*_COPY_KEY, "page_id", "editor", f"{_slice(BURST_GAP_SECONDS)} AS slice")
+    return summarize(
+        events.dropDuplicates(_COPY_KEY),
+        ["page_id", "slice", "editor"],
+        first_at="min(saved_at)",
+        last="max(struct(saved_at, rev_id))",
+        revisions="count(*)",
     )
 
 
 def edit_bursts(activity: DataFrame) -> DataFrame:
     """Join the slices of ``edit_activity`` into bursts: runs of revisions without a pause longer than the gap."""
-    slices = activity.groupBy("page_id", "slice").agg(
-        F.expr("unix_micros(min(first_at)) AS opens"), F.expr("unix_micros(max(last.saved_at)) AS closes")
+    slices = summarize(
+        activity, ["page_id", "slice"], opens="unix_micros(min(first_at))", closes="unix_micros(max(last.saved_at))"
     )
     in_order = "OVER (PARTITION BY page_id ORDER BY slice)"
-    pauses = slices.selectExpr("page_id", "slice", f"opens - lag(closes) {in_order} AS pause")
-    bursts = pauses.selectExpr(
-        "page_id", "slice", f"count_if(pause > {BURST_GAP_SECONDS * 1_000_000}) {in_order} AS burst"
-    )
-    return (
-        lookup(activity, bursts, ["page_id", "slice"])
-        .groupBy("page_id", "burst")
-        .agg(
-            F.expr("min(first_at) AS first_at"),
-            F.expr("max(last).saved_at AS last_at"),
-            F.expr("sum(revisions) AS revisions"),
-            F.expr("count(DISTINCT editor) AS editors"),
-            F.expr("max(last).rev_id AS last_rev_id"),
-        )
-        .drop("burst")
-    )
+    pauses = slices.selectExpr("*", f"opens - lag(closes) {in_order} > {BURST_GAP_SECONDS * _MICROS} AS paused")
+    bursts = pauses.selectExpr("page_id", "slice", f"count_if(paused) {in_order} AS burst")
+    return summarize(
+        lookup(activity, bursts, ["page_id", "slice"]),
+        ["page_id", "burst"],
+        first_at="min(first_at)",
+        last_at="max(last).saved_at",
+        revisions="sum(revisions)",
+        editors="count(DISTINCT editor)",
+        last_rev_id="max(last).rev_id",
+    ).drop("burst")

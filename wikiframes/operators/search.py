@@ -52,16 +52,20 @@ def keywords(articles: DataFrame, count: int = 5) -> DataFrame:
 
 
 def search(articles: DataFrame, searches: DataFrame, count: int = 10) -> DataFrame:
-    """The best articles by BM25 for each ``search_text`` in each language."""
-    terms = searches.select("search_text", F.explode(F.array_distinct(words(F.col("search_text")))).alias("word"))
-    pages = current_articles(articles, "paragraphs").withColumn("words", page_words())
-    editions = summarize(pages, ["lang"], pages="count(*)", mean_length="avg(size(words))")
-    tokens = pages.selectExpr(*PAGE, "size(words) AS length", "explode_outer(words) AS word")
-    hits = materialize(
-        summarize(lookup_small(tokens, terms, ["word"], "semi"), [*PAGE, "length", "word"], tf="count(*)")
-    )
+    """The best articles by BM25 for each ``search_text`` in each language.
+
+    The text is read once and never shuffled. Besides its search words each row yields the empty word, which
+    carries its length into the statistics of its language.
+    """
+    terms = searches.select("search_text", F.explode(words(F.col("search_text"))).alias("word")).distinct()
+    wanted = terms.selectExpr("explode(array(word, '')) AS word").distinct()
+    rows = articles.where("page_type = 'Article'").select("article_id", page_words().alias("words"))
+    tokens = rows.selectExpr("article_id", "size(words) AS length", "explode(array_append(words, '')) AS word")
+    counts = summarize(lookup_small(tokens, wanted, ["word"]), ["article_id", "length", "word"], tf="count(*)")
+    hits = materialize(counts.join(current_articles(articles), "article_id"))
 
-    rarity = summarize(hits, _WORD, df="count(*)").join(editions, "lang").join(terms.distinct(), "word")
+    editions = summarize(hits.where("word = ''"), ["lang"], pages="count(*)", mean_length="avg(length)")
+    rarity = summarize(hits, _WORD, df="count(*)").join(editions, "lang").join(terms, "word")
     idf = "ln(1 + (pages - df + 0.5D) / (df + 0.5D))"
     saturation = f"tf + {BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / mean_length)"
     score = f"sum({idf} * (1 + {BM25_K1}D) * tf / ({saturation}))"

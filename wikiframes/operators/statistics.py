@@ -8,6 +8,7 @@ from wikiframes.functions.links import url_host
 from wikiframes.operators.articles import current_pages
 from wikiframes.operators.classify import link_count
 from wikiframes.operators.relational import summarize, top_per_group, with_fields_once
+from wikiframes.sources.tables import local_table
 
 SUBTOTAL = "(all)"
 
@@ -22,11 +23,11 @@ def edition_statistics(articles: DataFrame) -> DataFrame:
         "external_links": element_count(F.col("external_links")),
     }
     pages = current_pages(articles, "page_type", *[size.alias(name) for name, size in sizes.items()])
+    # A rollup of no rows has no grand total, so one row that counts for nothing is added.
+    padded = pages.unionByName(local_table(articles.sparkSession, [(None,)], "lang string"), allowMissingColumns=True)
     sums = [f"coalesce(sum({name}), 0) AS {name}" for name in sizes]
-    aggregates = [*map(F.expr, ["count(*) AS pages", *sums, "count_if(categories = 0) AS uncategorized"])]
-    editions = pages.groupingSets([["lang", "page_type"], ["lang"]], "lang", "page_type").agg(*aggregates)
-    # A rollup would leave out the grand total of an empty table.
-    totals = editions.unionByName(pages.agg(*aggregates), allowMissingColumns=True)
+    aggregates = ["count(article_id) AS pages", *sums, "count_if(categories = 0) AS uncategorized"]
+    totals = padded.rollup("lang", "page_type").agg(*map(F.expr, aggregates)).where("pages > 0 OR grouping(lang) = 1")
     return totals.fillna(SUBTOTAL).selectExpr("*", "try_divide(links, pages) AS links_per_page")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wikiframes.functions import templates
 from wikiframes.operators.extract import with_clean_markup
+from wikiframes.operators.relational import summarize
 from wikiframes.schema import TEMPLATE_NAMESPACE
 
 
@@ -12,9 +13,7 @@ def template_usage(pages: DataFrame) -> DataFrame:
     """The calls and calling pages of each template, and whether it has a page of its own."""
     callers = with_clean_markup(pages.where("contains(text, '{')"))
     calls = callers.select("lang", "page_id", F.explode(templates.template_names(F.col("_visible"))).alias("template"))
-    usage = calls.groupBy("lang", "template").agg(
-        F.expr("count(*) AS calls"), F.expr("count(DISTINCT page_id) AS pages")
-    )
+    usage = summarize(calls, ["lang", "template"], calls="count(*)", pages="count(DISTINCT page_id)")
     defined = pages.where(f"ns = {TEMPLATE_NAMESPACE} AND contains(title, ':')").selectExpr(
         "lang", "substr(title, instr(title, ':') + 1) AS template", "true AS has_page"
     )

@@ -3,8 +3,8 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wikiframes.operators.relational import summarize
 from wikiframes.plans.concurrent import map_concurrently
 from wikiframes.plans.convert import Conversion, InvalidPageError
 from wikiframes.sources.dump import Dump
@@ -34,7 +34,6 @@ def convert_editions(spark: SparkSession, input_path: str, output_path: str, con
 
     runs = local_table(spark, map_concurrently(spark, convert, languages), "lang string, outcome string, cause string")
     written = spark.read.format(conversion.output_format).schema("edition string, redirect string").load(output_path)
-    counts = written.groupBy(F.expr("edition AS lang")).agg(
-        F.expr("count(*) AS articles"), F.expr("count(redirect) AS redirects")
-    )
+    editions = written.withColumnRenamed("edition", "lang")
+    counts = summarize(editions, ["lang"], articles="count(*)", redirects="count(redirect)")
     return runs.join(counts, "lang", "left").fillna(0).select("lang", "outcome", "articles", "redirects", "cause")

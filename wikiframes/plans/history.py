@@ -1,9 +1,8 @@
 """A table of page versions with the period in which each was valid."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wikiframes.operators.relational import lookup
+from wikiframes.operators.relational import lookup, summarize
 from wikiframes.operators.revisions import with_next
 from wikiframes.sources.store import Store, Table
 from wikiframes.sources.workspace import WorkTable
@@ -26,7 +25,7 @@ def merge_history(store: Store, batch: DataFrame) -> None:
         unseen = step.save(arrived.distinct().join(stored, "rev_id", "anti"), revisions="count(*)")
         if not step.metrics["revisions"]:
             return
-        earliest = unseen.groupBy("page_id").agg(F.expr("min(saved_at) AS earliest"))
+        earliest = summarize(unseen, ["page_id"], earliest="min(saved_at)")
         affected = lookup(stored, earliest, ["page_id"]).where("valid_to IS NULL OR valid_to >= earliest")
         timeline = affected.drop("earliest", "valid_to").unionByName(unseen)
         periods = step.save(with_next(timeline, ["page_id"], "saved_at", "valid_to"))

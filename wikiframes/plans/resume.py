@@ -3,9 +3,9 @@
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wikiframes.operators.relational import summarize
 from wikiframes.plans.convert import Conversion
 from wikiframes.schema import ARTICLE
 from wikiframes.sources.dump import Dump
@@ -53,8 +53,6 @@ def file_report(store: Store) -> DataFrame:
         .unionByName(store.read(ARTICLES).select("file_name", "type", "redirect"), allowMissingColumns=True)
         .unionByName(store.read(QUARANTINE).select("file_name", "reason"), allowMissingColumns=True)
     )
-    return rows.groupBy("file_name").agg(
-        F.expr("count(type) AS articles"),
-        F.expr("count(redirect) AS redirects"),
-        F.expr("count(reason) AS invalid_pages"),
+    return summarize(
+        rows, ["file_name"], articles="count(type)", redirects="count(redirect)", invalid_pages="count(reason)"
     )

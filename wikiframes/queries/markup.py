@@ -1,17 +1,14 @@
 """Extracting content from the folder's pages, and cleaning up a parser's output."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiframes.operators import census, classify, extract, records, templates
 from wikiframes.operators.pages import with_wiki_title
+from wikiframes.queries.reports import report
 from wikiframes.sources.tables import load, load_vocabulary, spread
 from wikiframes.sources.workspace import WorkTable
 
-log = logging.getLogger(__name__)
-
 
 def article_records_from_markup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The complete article record of every page, after its ``page_id``."""
@@ -55,15 +52,15 @@ def extract_redirects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def markup_warnings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every page with its unbalanced braces and brackets. The number of affected pages is logged."""
+    """Every page with its unbalanced braces and brackets. The number of affected pages is reported."""
     pages = extract.with_markup_warning(_pages(spark, sf_dir))
-    report = WorkTable()
-    checked = report.save(
+    table = WorkTable()
+    checked = table.save(
         pages.select("page_id", "title", "stray_braces", "stray_brackets", "warning"),
         pages="count(*)",
         warnings="count_if(warning)",
     )
-    log.warning("%(warnings)d of %(pages)d pages have unbalanced markup", report.metrics)
+    report("unbalanced markup", table.metrics)
     return checked
 
 

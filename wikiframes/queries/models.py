@@ -1,18 +1,15 @@
-"""Models trained on the folder's stored articles. Each job logs how well it does on held-out data."""
-
-import logging
+"""Models trained on the folder's stored articles. Each job reports how well it does on held-out data."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wikiframes.graph.model import LinkGraph
 from wikiframes.learning import anchors, categories, embeddings, link_prediction, page_kinds, themes, topics
 from wikiframes.learning.features import HELD_OUT, article_features
+from wikiframes.queries.reports import report
 from wikiframes.sources.articles import write_table
 from wikiframes.sources.tables import load
 from wikiframes.sources.workspace import materialize, work_folder
 
-log = logging.getLogger(__name__)
-
 
 def classify_article_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A topic for every article, from a model that is trained on editors' labels, saved and read back."""
@@ -21,7 +18,7 @@ def classify_article_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     training = labels.where(f"NOT {HELD_OUT}")
     model = write_table(topics.train(features, training), work_folder(spark, "topic-model"))
     predictions = materialize(topics.predict(features, model))
-    log.info("topics of held-out articles: %s", topics.evaluate(predictions, labels.where(HELD_OUT)))
+    report("topics of held-out articles", topics.evaluate(predictions, labels.where(HELD_OUT)))
     return predictions.join(training, "article_id", "left").selectExpr(
         "article_id", "topic IS NOT NULL AS in_training", "predicted_topic", "confidence"
     )
@@ -30,14 +27,14 @@ def classify_article_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def learn_disambiguation_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chance that a page is a disambiguation page, in any language."""
     scored = page_kinds.recognise_disambiguation(load(spark, sf_dir, "wiki_articles"))
-    log.info("held-out disambiguation pages: %s", page_kinds.evaluate(scored))
+    report("held-out disambiguation pages", page_kinds.evaluate(scored))
     return scored.drop("label")
 
 
 def disambiguate_anchors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The likeliest target of each ambiguous link text on the held-out pages."""
     decisions = materialize(anchors.disambiguate(load(spark, sf_dir, "wiki_articles")))
-    log.info("held-out ambiguous links: %s", anchors.evaluate(decisions))
+    report("held-out ambiguous links", anchors.evaluate(decisions))
     return decisions.drop("id", "commonest_id")
 
 
@@ -46,7 +43,7 @@ def predict_missing_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     graph = LinkGraph.of(load(spark, sf_dir, "wiki_articles")).stored()
     remaining = LinkGraph(graph.pages, graph.edges.where(f"NOT {link_prediction.HIDDEN}"))
     suggestions = materialize(link_prediction.suggest_links(remaining))
-    log.info("hidden links: %s", link_prediction.evaluate(suggestions, graph.edges.where(link_prediction.HIDDEN)))
+    report("hidden links", link_prediction.evaluate(suggestions, graph.edges.where(link_prediction.HIDDEN)))
     return suggestions
 
 
@@ -55,7 +52,7 @@ def suggest_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     features = article_features(load(spark, sf_dir, "wiki_articles"), use_categories=False)
     held_out = features.where(HELD_OUT)
     suggestions = materialize(categories.suggest(held_out, categories.train(features.where(f"NOT {HELD_OUT}"))))
-    log.info("categories of held-out articles: %s", categories.evaluate(suggestions, held_out))
+    report("categories of held-out articles", categories.evaluate(suggestions, held_out))
     return suggestions
 
 
@@ -63,7 +60,7 @@ def discover_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each article's theme among ten that are found in its language's text, with words that describe it."""
     vectors = themes.word_vectors(load(spark, sf_dir, "wiki_articles"))
     assigned = themes.cluster(vectors)
-    log.info("themes against editors' labels: %s", themes.evaluate(assigned, load(spark, sf_dir, "article_topics")))
+    report("themes against editors' labels", themes.evaluate(assigned, load(spark, sf_dir, "article_topics")))
     return themes.describe(vectors, assigned)
 
 

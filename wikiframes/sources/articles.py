@@ -1,5 +1,7 @@
 """Writing and reading tables that have one folder per page type or language."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,9 +19,7 @@ def check_format(output_format: str) -> None:
 
 def write_table(rows: DataFrame, path: str, *folders: str, output_format: str = "parquet") -> DataFrame:
     """Write a new table with one folder per value of the ``folders`` columns, and return what it holds."""
-    check_format(output_format)
-    refuse_existing(rows.sparkSession, path)
-    rows.write.format(output_format).partitionBy(*folders).save(path)
+    _save(rows, path, folders, output_format)
     return read_table(rows.sparkSession, path, rows.schema, output_format)
 
 
@@ -34,11 +34,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType, input_format:
     return reader.load(literal_path(path)).select(*schema.names)
 
 
-def write_articles(articles: DataFrame, path: str, output_format: str = "parquet") -> DataFrame:
+def write_articles(articles: DataFrame, path: str, output_format: str = "parquet") -> None:
     """Write article records as Parquet or JSON Lines, one folder per type. An existing path is refused."""
-    return write_table(articles, path, "type", output_format=output_format)
+    _save(articles, path, ["type"], output_format)
 
 
 def read_articles(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
     """Read a table of article records. A filter on ``type`` reads only the folders it names."""
     return read_table(spark, path, ARTICLE, input_format)
+
+
+def _save(rows: DataFrame, path: str, folders: Sequence[str], output_format: str) -> None:
+    check_format(output_format)
+    refuse_existing(rows.sparkSession, path)
+    rows.write.format(output_format).partitionBy(*folders).save(path)

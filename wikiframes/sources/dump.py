@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wikiframes.functions.text import SPACE_CLASS
-from wikiframes.sources.files import FileSystem, decoded_path, literal_path
-from wikiframes.sources.tables import local_table, spread
+from wikiframes.sources.files import HIDDEN, FileSystem, decoded_path, literal_path
+from wikiframes.sources.tables import local_table, split_count, spread
 
 # The separator stops one letter short of "<page". A piece that begins a record then starts with that
 # letter, which tells it from a file header that starts with white space.
@@ -60,11 +60,9 @@ class Dump:
         differ in how tightly they are packed, and those of large gzip files are.
         """
         pieces = self._pieces(files)
-        gzipped = [unquote(uri) for uri in pieces.inputFiles() if uri.endswith(".gz")]
-        storage = FileSystem(self.spark, self.path)
-        if not any(storage.size(path) > large_gzip_bytes for path in gzipped):
-            return spread(self._records(pieces), BALANCED_WAVES)
         large = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > large_gzip_bytes)
+        if split_count(pieces.where(large)) == 0:
+            return spread(self._records(pieces), BALANCED_WAVES)
         return self._records(pieces.where(~large)).union(self._records(pieces.where(large)).hint("rebalance"))
 
     def first_records(self, count: int) -> DataFrame:
@@ -133,7 +131,7 @@ def export_dump_files(files: DataFrame, folder: str) -> Dump:
 
         target, root = fs.FileSystem.from_uri(uri)
         for lang, name, content in rows:
-            if "/" in lang + name or name.startswith(("_", ".")):
+            if "/" in lang + name or name.startswith(HIDDEN):
                 raise ValueError(f"cannot store {name!r} of language {lang!r} as a readable dump file")
             edition = f"{root}/lang={lang}"
             partial = f"{edition}/.{uuid.uuid4().hex}"

@@ -1,6 +1,7 @@
 """Replaying recorded data in the order in which it arrived, to backfill or rehearse an incremental job."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,9 @@ def read_revision_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_batches(revisions: DataFrame, count: int = 3) -> list[DataFrame]:
     """The revisions cut into ``count`` equal periods of ``received_at``."""
-    numbered = _with_batch_no(revisions, count)
-    return [numbered.where(f"batch_no = {batch_no}").drop("batch_no") for batch_no in range(count)]
+    first, period = _arrival_periods(revisions, count)
+    bounds = [f"timestamp_micros({first + number * period})" for number in range(count + 1)]
+    return [revisions.where(f"received_at >= {start} AND received_at < {end}") for start, end in pairwise(bounds)]
 
 
 def replay_revisions(revisions: DataFrame, count: int = 3) -> Iterator[DataFrame]:
@@ -26,7 +28,9 @@ def replay_revisions(revisions: DataFrame, count: int = 3) -> Iterator[DataFrame
     spark = revisions.sparkSession
     folder = work_folder(spark, "feed")
     storage = FileSystem(spark, folder)
-    _with_batch_no(revisions, count).write.partitionBy("batch_no").parquet(f"{folder}/waiting")
+    first, period = _arrival_periods(revisions, count)
+    numbered = revisions.selectExpr("*", f"(unix_micros(received_at) - ({first})) DIV {period} AS batch_no")
+    numbered.write.partitionBy("batch_no").parquet(f"{folder}/waiting")
     for batch_no in range(count):
         storage.make_folder(f"{folder}/waiting/batch_no={batch_no}")
         storage.move(f"{folder}/waiting/batch_no={batch_no}", f"{folder}/arrived/{batch_no}")
@@ -47,8 +51,8 @@ def replay_dump_files(files: DataFrame, count: int = 3) -> Iterator[Dump]:
         yield Dump(spark, f"{folder}/arrived", lang=None)
 
 
-def _with_batch_no(revisions: DataFrame, count: int) -> DataFrame:
+def _arrival_periods(revisions: DataFrame, count: int) -> tuple[int, int]:
+    """When the first of ``count`` periods starts and how long each lasts, in microseconds."""
     arrival = "unix_micros(received_at)"
     first, last = revisions.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
-    period = (last - first) // count + 1
-    return revisions.selectExpr("*", f"({arrival} - ({first})) DIV {period} AS batch_no")
+    return first, (last - first) // count + 1

@@ -9,6 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Spark reads no file or folder whose name starts with one of these.
+HIDDEN = ("_", ".")
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
@@ -36,7 +39,7 @@ class FileSystem:
         sizes = {}
         for status in self._statuses(folder):
             name = status.getPath().getName()
-            if name.startswith(("_", ".")):
+            if name.startswith(HIDDEN):
                 continue
             if status.isDirectory():
                 sizes.update({f"{name}/{inner}": size for inner, size in self.data_files(f"{folder}/{name}").items()})
@@ -56,6 +59,15 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(destination)):
             raise OSError(f"could not move {source} to {destination}")
 
+    def merge(self, source: str, destination: str) -> None:
+        """Move a folder's data into another folder. A subfolder that is new there takes a single rename."""
+        for status in self._statuses(source):
+            name = status.getPath().getName()
+            if name.startswith(HIDDEN):
+                continue
+            shared = status.isDirectory() and self.exists(f"{destination}/{name}")
+            (self.merge if shared else self.move)(f"{source}/{name}", f"{destination}/{name}")
+
     def write_text(self, path: str, text: str) -> None:
         stream = self._hadoop.create(self._path(path), False)
         try:

@@ -98,8 +98,7 @@ class Store:
         for file in json.loads(storage.read_text(f"{folder}/replaces.json")):
             if storage.exists(f"{self.root}/{file}"):
                 storage.move(f"{self.root}/{file}", f"{folder}/replaced/{file}")
-        for file in storage.data_files(f"{folder}/added"):
-            storage.move(f"{folder}/added/{file}", f"{self.root}/{file}")
+        storage.merge(f"{folder}/added", self.root)
         storage.move(folder, f"{self._changes}/done/{name}")
 
 

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from wikiframes.schema import LINK
 from wikiframes.vocabulary import Vocabulary
 
+# Keeps a tiny input on a large cluster from being scattered into thousands of tiny files.
+_MAX_PARTS_PER_SPLIT = 16
+
 _LINKS = f"array<{LINK.simpleString()}>"
 _RAW_LINKS = "array<struct<anchor: string, target: string, start: int, end: int>>"
 
@@ -42,13 +45,18 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def split_count(scan: DataFrame) -> int:
+    """The number of tasks that a file scan would take. Nothing is read."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame, waves: int = 1) -> DataFrame:
     """Share a scan's rows evenly among the cores if it has too few splits to keep them busy ``waves`` times over.
 
     This is for work that is heavy per row. Large inputs have enough splits and are not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= waves * cores else scan.repartition(cores)
+    splits, cores = split_count(scan), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(cores, splits * _MAX_PARTS_PER_SPLIT)) if 0 < splits < waves * cores else scan
 
 
 def load_vocabulary(spark: SparkSession, folder: str, labels: bool = True, keywords: bool = True) -> Vocabulary:

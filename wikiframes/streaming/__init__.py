@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep the tables of a ``Store`` current.
 
 Each returns a started query. By default it handles what has arrived and stops; started again on the same
-store it resumes from there. Pass ``every="1 minute"`` to keep it running.
+store it resumes from there. Pass ``every="1 minute"`` to keep it running. Give each job its own store.
 """

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wikiframes.functions.links import linked_ids
 from wikiframes.operators.extract import with_redirect
 from wikiframes.operators.pages import with_wiki_title
+from wikiframes.operators.relational import summarize
 from wikiframes.operators.revisions import with_targets
 from wikiframes.plans.upsert import SNAPSHOT
 from wikiframes.sources.store import Change, Store, Table
@@ -50,7 +51,7 @@ def track_inlink_counts(
         return page_targets.selectExpr("lang", "explode(targets) AS id", f"{sign}L AS linking_pages")
 
     def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("lang", "id").agg(F.expr("sum(linking_pages) AS linking_pages")).where("linking_pages != 0")
+        return summarize(rows, ["lang", "id"], linking_pages="sum(linking_pages)").where("linking_pages != 0")
 
     def update(change: Change, winners: DataFrame) -> None:
         before = store.read(PAGE_TARGETS).join(winners, "page_id", "semi")

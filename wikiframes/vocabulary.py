@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikiframes.functions.reuse import built_once
+
 UNKNOWN_LABEL = "Unknown"
 FALLBACK_LANG = "en"
 
@@ -86,25 +87,22 @@ class Vocabulary:
             given["keywords"] = _entries(keywords.select("lang", "kind", "keyword"))
         return cls(**given)
 
-    @lru_cache
+    @built_once
     def label(self) -> Column:
         """The label of the row's ``ns``."""
         labels = F.create_map(*[F.lit(value) for entry in self.namespace_labels for value in entry])
         return F.coalesce(F.try_element_at(labels.cast("map<int,string>"), "ns"), F.lit(UNKNOWN_LABEL))
 
-    @lru_cache
+    @built_once
     def pattern(self, template: str) -> Column:
         """The regular expression ``template`` for the row's ``lang``.
 
         Each ``<kind>`` in the template stands for any keyword of that kind, in any case. Spark compiles
         the pattern again only when it differs from the previous row's, which is once per dump file.
         """
-        languages = sorted({entry[0] for entry in self.keywords} - {FALLBACK_LANG})
-        chosen = F
-        for code in languages:
-            chosen = chosen.when(F.col("lang") == code, self._fill(template, code))
-        fallback = F.lit(self._fill(template, FALLBACK_LANG))
-        return chosen.otherwise(fallback) if languages else fallback
+        languages = sorted({entry[0] for entry in self.keywords} | {FALLBACK_LANG})
+        patterns = F.create_map(*[F.lit(value) for code in languages for value in (code, self._fill(template, code))])
+        return F.coalesce(F.try_element_at(patterns, "lang"), F.lit(self._fill(template, FALLBACK_LANG)))
 
     def _fill(self, template: str, code: str) -> str:
         def any_keyword(slot: re.Match) -> str:
