@@ -11,9 +11,9 @@ import pytest
 from tests import awkward
 from tests.support import assert_rows, frame_of, plan_of, rows_of
 from wikiframes import filter_types, page_fields, read_dump, to_articles
-from wikiframes.graph.components import weak_components
+from wikiframes.graph.components import strong_components, weak_components
 from wikiframes.graph.model import LinkGraph
-from wikiframes.graph.paths import resolve_redirects
+from wikiframes.graph.paths import click_distance, resolve_redirects
 from wikiframes.operators.cooccurrence import repeated_pairs
 from wikiframes.operators.links import redirect_problems
 from wikiframes.operators.relational import SMALL_TABLE_ROWS, lookup, lookup_small, summarize, top_per_group
@@ -111,6 +111,15 @@ def test_long_chains_take_few_steps(spark):
     assert jobs_run(spark, "redirects", redirects) < 50
 
 
+def test_paths_have_no_length_limit(spark):
+    size = 40
+    ring = [awkward.article(no, "en", f"P{no}", [f"P{(no + 1) % size}"]) for no in range(size)]
+    graph = LinkGraph.of(frame_of(spark, "wiki_articles", ring)).stored()
+    expected = [{"wiki_title": f"P{no}", "click_count": -no % size} for no in range(size)]
+    assert_rows(click_distance(graph).select("wiki_title", "click_count"), expected)
+    assert {row["component_size"] for row in rows_of(strong_components(graph))} == {size}
+
+
 def test_frequent_anchors_among_more_rare_ones_than_counters(spark):
     anchor = "CASE WHEN id % 1000 = 0 THEN 'often' WHEN id % 2100 = 1 THEN 'seldom' ELSE string(id) END"
     articles = spark.range(210_000).selectExpr(

@@ -1,9 +1,12 @@
 """Passing values along edges: minima for shortest paths and reachability, vectors for closeness."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wikiframes.operators.relational import lookup, summarize
-from wikiframes.sources.workspace import WorkTable
+from wikiframes.sources.workspace import WorkTable, materialize
 
 _HOPS_PER_TABLE = 6
 _SCALE = _HOPS_PER_TABLE + 1
@@ -15,33 +18,46 @@ def spread_minimum(seeds: DataFrame, edges: DataFrame, cost: int) -> DataFrame:
     ``seeds`` has ``node`` and a non-negative ``value``; ``edges`` has ``source`` and ``target``. Further columns
     of ``seeds`` keep separate searches apart, and further columns of ``edges`` must match them.
 
-    Several hops run in one query. Each value carries its hops within that query in its lowest digit, so
-    that only those improved by the very last hop go on to the next.
+    Most of a wiki is settled after a dozen hops, but chains of pages can go on for hundreds. So nodes that
+    can no longer improve are set aside from time to time, and later hops work only on what is left.
     """
-    search = [name for name in seeds.columns if name not in ("node", "value")]
+    keys = [name for name in seeds.columns if name != "value"]
     scope = [name for name in edges.columns if name not in ("source", "target")]
-    keys = [*search, "node"]
+    edges_serve_one_search = set(keys) == {*scope, "node"}
     # Besides its edges every node has a free step to itself, by which it keeps its value.
     moves = f"stack(3, source, target, {cost * _SCALE + 1}, source, source, 0, target, target, 0)"
-    table = WorkTable()
+    table, set_aside, queries = WorkTable(), [], 0
     with WorkTable() as step_table:
         steps = step_table.save(edges.selectExpr(*scope, f"{moves} AS (node, target, step)").distinct())
         best = table.save(seeds.selectExpr(*keys, "bigint(value) AS value", "true AS open"), open="count(*)")
         while table.metrics["open"]:
-            known = best.selectExpr(*keys, f"value * {_SCALE} AS code", "open")
-            reached = known.where("open")
-            for hop in range(1, _HOPS_PER_TABLE + 1):
-                moved = lookup(steps, reached, [*scope, "node"]).selectExpr(
-                    *search, "target AS node", "code + step AS code"
-                )
-                if hop == _HOPS_PER_TABLE:
-                    moved = moved.union(known.drop("open"))
-                reached = summarize(moved, keys, code="min(code)")
-            decoded = reached.selectExpr(
-                *keys, f"code DIV {_SCALE} AS value", f"code % {_SCALE} = {_HOPS_PER_TABLE} AS open"
-            )
-            best = table.save(decoded, open="count_if(open)")
-    return best.drop("open")
+            if edges_serve_one_search and queries == 2 ** (len(set_aside) + 1):
+                settled = F.expr(f"NOT open AND value <= {table.metrics['lowest_open'] + cost}")
+                set_aside.append(materialize(best.where(settled)))
+                closed = set_aside[-1].withColumnRenamed("node", "target")
+                steps, best = step_table.save(lookup(steps, closed, [*scope, "target"], "anti")), best.where(~settled)
+            best = table.save(_hop(best, steps), open="count_if(open)", lowest_open="min(if(open, value, NULL))")
+            queries += 1
+    return reduce(DataFrame.union, set_aside, best).drop("open")
+
+
+def _hop(best: DataFrame, steps: DataFrame) -> DataFrame:
+    """Carry the ``open`` values several hops further in one query.
+
+    Each value counts its hops within the query in its lowest digit. Only those that the very last hop
+    improved have not been passed on yet, and stay open.
+    """
+    keys = [name for name in best.columns if name not in ("value", "open")]
+    onward = ["target AS node" if name == "node" else name for name in keys]
+    known = best.selectExpr(*keys, f"value * {_SCALE} AS code", "open")
+    reached = known.where("open")
+    for hop in range(1, _HOPS_PER_TABLE + 1):
+        joined = lookup(steps, reached, [name for name in keys if name in steps.columns])
+        moved = joined.selectExpr(*onward, "code + step AS code")
+        if hop == _HOPS_PER_TABLE:
+            moved = moved.union(known.drop("open"))
+        reached = summarize(moved, keys, code="min(code)")
+    return reached.selectExpr(*keys, f"code DIV {_SCALE} AS value", f"code % {_SCALE} = {_HOPS_PER_TABLE} AS open")
 
 
 def diffuse(vectors: DataFrame, edges: DataFrame, steps: int) -> DataFrame:

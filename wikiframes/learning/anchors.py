@@ -9,6 +9,7 @@ from wikiframes.operators.relational import lookup, summarize
 from wikiframes.sources.workspace import materialize
 
 THEMES = 16
+_NO_THEME = -1
 # A page's own theme counts as much as this many pages of that theme linking to it.
 _OWN_THEME_VOTES = 3
 # Imagined votes for each target, spread evenly over the themes.
@@ -26,19 +27,10 @@ def disambiguate(articles: DataFrame, held_out: str = HELD_OUT) -> DataFrame:
     """
     assigned = themes.cluster(themes.word_vectors(articles), THEMES, max_steps=4).drop("lang")
     pages = current_pages(articles, "links", f"{held_out} AS held_out").join(assigned, "article_id", "left")
-    links = materialize(
-        paragraph_links(pages.fillna({"theme": -1}).drop("wiki_title")).where("anchor != '' AND id != ''")
-    )
+    links = paragraph_links(pages.fillna({"theme": _NO_THEME}).drop("wiki_title"))
+    links = materialize(links.where("anchor != '' AND id != ''"))
     known, asked = links.where("NOT held_out"), links.where("held_out")
-
-    linking = known.select("article_id", "lang", "id", "theme").distinct().selectExpr(
-        "lang", "id", "theme", "1 AS votes"
-    )
-    own = pages.where("theme IS NOT NULL").selectExpr("lang", "wiki_title", "theme", str(_OWN_THEME_VOTES))
-    votes = summarize(linking.union(own), ["lang", "id", "theme"], votes="sum(votes)")
-    profiles = summarize(
-        votes, ["lang", "id"], by_theme="map_from_entries(collect_list(struct(theme, votes)))", all_votes="sum(votes)"
-    )
+    profiles = _target_profiles(pages, known)
     senses = lookup(summarize(known, [*_ANCHOR, "id"], mentions="count(*)"), profiles, ["lang", "id"])
 
     fit = f"(coalesce(try_element_at(by_theme, theme), 0) + {_SMOOTHING / THEMES}D) / (all_votes + {_SMOOTHING})"
@@ -55,6 +47,15 @@ def disambiguate(articles: DataFrame, held_out: str = HELD_OUT) -> DataFrame:
     )
 
 
+def _target_profiles(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """For each link target, the votes of its linking pages and of its own page: ``by_theme`` and ``all_votes``."""
+    linking = links.selectExpr("article_id", "lang", "id", "theme", "1 AS votes").distinct().drop("article_id")
+    own = pages.where("theme IS NOT NULL").selectExpr("lang", "wiki_title", "theme", str(_OWN_THEME_VOTES))
+    votes = summarize(linking.union(own), ["lang", "id", "theme"], votes="sum(votes)")
+    by_theme = "map_from_entries(collect_list(struct(theme, votes)))"
+    return summarize(votes, ["lang", "id"], by_theme=by_theme, all_votes="sum(votes)")
+
+
 def evaluate(decisions: DataFrame) -> dict[str, float | None]:
     """The accuracy of ``disambiguate`` beside that of always choosing the commonest candidate."""
     return measures(

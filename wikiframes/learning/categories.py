@@ -6,7 +6,7 @@ from wikiframes.learning.features import BIAS, UNIT, measures
 from wikiframes.operators.relational import lookup, lookup_small, summarize, top_per_group
 
 # A feature speaks for a category that at least this share of its articles are filed in.
-MIN_CONFIDENCE = 0.04
+MIN_CONFIDENCE = 0.02
 # Imagined unfiled articles per feature, which keep a feature seen once from speaking with certainty.
 SHRINKAGE = 10
 
@@ -40,9 +40,8 @@ def suggest(features: DataFrame, rules: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` categories with the most weight for each article, as ``(article_id, place, category, score)``."""
     fired = lookup(features.selectExpr("article_id", "lang", "explode(features) AS feature"), rules, _FEATURE)
     scores = summarize(fired, ["article_id", "category"], score=f"sum(weight) / {UNIT}")
-    return top_per_group(scores, ["article_id"], "score DESC, category", count).select(
-        "article_id", "place", "category", "score"
-    )
+    best = top_per_group(scores, ["article_id"], "score DESC, category", count)
+    return best.select("article_id", "place", "category", "score")
 
 
 def evaluate(suggestions: DataFrame, features: DataFrame) -> dict[str, float | None]:

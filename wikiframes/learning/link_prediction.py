@@ -42,9 +42,8 @@ def suggest_links(graph: LinkGraph, count: int = 10) -> DataFrame:
     shares = rankings.join(summarize(votes, _AUDIENCE, total="sum(votes)"), _AUDIENCE)
     wanted = members.where("page_type = 'Article'").selectExpr("*", "explode(sequence(1, depth)) AS place")
     offers = lookup(wanted, shares, [*_AUDIENCE, "place"]).where("source != target")
-    new = summarize(offers, ["source", "target"], score="max(votes / total)").join(
-        graph.edges, ["source", "target"], "anti"
-    )
+    scored = summarize(offers, ["source", "target"], score="max(votes / total)")
+    new = scored.join(graph.edges, ["source", "target"], "anti")
     best = top_per_group(new, ["source"], "score DESC, target", count)
     return best.selectExpr("source AS article_id", "place", "target AS target_id", "score")
 

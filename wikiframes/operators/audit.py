@@ -15,10 +15,8 @@ def article_faults(articles: DataFrame) -> DataFrame:
     counts = [value for name, count in _fault_counts().items() for value in (F.lit(name), count.cast("int"))]
     own = articles.select("article_id", F.explode(F.create_map(*counts)).alias("fault", "occurrences"))
     reloaded = summarize(articles, PAGE, newest="max(article_id)", loads="count(*)").where("loads > 1")
-    superseded = lookup(articles, reloaded, PAGE).where("article_id < newest").selectExpr(
-        "article_id", "'superseded'", "1"
-    )
-    return own.where("occurrences > 0").union(superseded)
+    superseded = lookup(articles, reloaded, PAGE).where("article_id < newest")
+    return own.where("occurrences > 0").union(superseded.selectExpr("article_id", "'superseded'", "1"))
 
 
 def _fault_counts() -> dict[str, Column]:

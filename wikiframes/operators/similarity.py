@@ -35,7 +35,11 @@ def similar_pages(articles: DataFrame, threshold: float = 0.5, min_targets: int
 
 
 def _candidate_pairs(pages: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a target from which on both sets still have room for the overlap they need."""
+    """Pairs of a ``small`` and a ``large`` set that could reach the threshold.
+
+    A target's ``room`` counts it and the commoner targets of its set. If it is the rarest target that two
+    sets share, their overlap is at most the lesser room, and it must be ``t / (1 + t)`` of their summed sizes.
+    """
     members = pages.selectExpr("lang", "article_id", "size(link_ids) AS size", "explode(link_ids) AS id")
     shared = summarize(members, ["lang", "id"], support="count(*)").where("support > 1")
     room = "row_number() OVER (PARTITION BY article_id ORDER BY support DESC, id DESC)"
@@ -49,7 +53,6 @@ def _candidate_pairs(pages: DataFrame, threshold: float) -> DataFrame:
     large = prefixes.selectExpr(
         "lang", "id", "struct(size, article_id) AS b", "room AS room_b", f"explode(sequence(0L, {lanes} - 1)) AS lane"
     )
-    met = small.join(large, ["lang", "id", "lane"]).where(
-        f"a < b AND least(room_a, room_b) >= {needed} * (a.size + b.size)"
-    )
+    promising = f"a < b AND least(room_a, room_b) >= {needed} * (a.size + b.size)"
+    met = small.join(large, ["lang", "id", "lane"]).where(promising)
     return met.selectExpr("lang", "a.article_id AS small", "b.article_id AS large").distinct()
