@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 from types import SimpleNamespace
@@ -14,6 +15,7 @@ from wikiframes import filter_types, page_fields, read_dump, to_articles
 from wikiframes.graph.components import strong_components, weak_components
 from wikiframes.graph.model import LinkGraph
 from wikiframes.graph.paths import click_distance, resolve_redirects
+from wikiframes.operators.contexts import context_words, link_contexts
 from wikiframes.operators.cooccurrence import repeated_pairs
 from wikiframes.operators.links import redirect_problems
 from wikiframes.operators.relational import SMALL_TABLE_ROWS, lookup, lookup_small, summarize, top_per_group
@@ -85,6 +87,21 @@ def test_pairs_in_long_baskets_and_their_near_copies(spark, short_basket):
     assert_rows(repeated_pairs(given, short_basket).select("a", "b", "together", "pages"), expected)
 
 
+def test_counting_long_lists_once_does_not_change_the_context_words(spark, data_dir):
+    articles = load(spark, f"{data_dir}/sf0.01", "wiki_articles")
+    assert_rows(context_words(articles, long_list_pairs=40), rows_of(context_words(articles)))
+
+
+def test_a_list_of_thousands_of_links_is_not_expanded_into_all_its_pairs(spark):
+    names = [f"w{number:04}" for number in range(4000)]
+    links = [{"anchor": name, "id": name, "start": 7 * no, "end": 7 * no + 5} for no, name in enumerate(names)]
+    page = awkward.article(1, "en", "List", paragraphs=["\ufeff😀".join(names)] * 3 + ["x"] * 40, links=[links] * 3)
+    articles, started = frame_of(spark, "wiki_articles", [page]), time.monotonic()
+    assert Counter(row["word"] for row in rows_of(context_words(articles))) == dict.fromkeys(names[:20], len(names))
+    assert {row["right_text"] for row in rows_of(link_contexts(articles, width=2))} == {"\ufeff😀", ""}
+    assert time.monotonic() - started < 60
+
+
 def jobs_run(spark, name, action):
     spark.sparkContext.setJobGroup(name, name)
     action()

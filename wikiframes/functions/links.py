@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wikiframes.functions.arrays import let
-from wikiframes.functions.text import SPACE_CLASS, wiki_title
+from wikiframes.functions.text import SPACE_CLASS, text_between, wiki_title
 from wikiframes.vocabulary import Vocabulary
 
 # What follows the opening brackets of [[target]] or [[target|label]]; captures the target.
@@ -46,8 +46,8 @@ def url_host(url: Column) -> Column:
     return F.regexp_replace(F.lower(F.regexp_replace(authority, r":[0-9]++\z", "")), r"\Awww\.", "")
 
 
-def spans_anchor(paragraph: Column, record: Column) -> Column:
-    """Whether a link's span lies within its paragraph and holds its anchor; false if any of these is null."""
+def spans_anchor(points: Column, record: Column) -> Column:
+    """Whether a link's span lies in its paragraph's ``code_points`` and holds its anchor; false for any null."""
     start, end = record["start"], record["end"]
-    inside = (start >= 0) & (start <= end) & (end <= F.length(paragraph))
-    return F.coalesce(F.when(inside, F.substring(paragraph, start + 1, end - start) == record["anchor"]), F.lit(False))
+    inside = (start >= 0) & (start <= end) & (end <= F.octet_length(points) / 4)
+    return F.coalesce(F.when(inside, text_between(points, start, end) == record["anchor"]), F.lit(False))

@@ -52,6 +52,18 @@ def utf16_length(text: Column) -> Column:
     return F.length(text) + F.regexp_count(text, F.lit(r"[\x{10000}-\x{10FFFF}]"))
 
 
+def code_points(text: Column) -> Column:
+    """Text at four bytes per code point. A span is cut from that at once, but from UTF-8 only by walking up to it."""
+    return F.encode(text, "UTF-32")
+
+
+def text_between(points: Column, start: Column, end: Column) -> Column:
+    """The text of ``code_points`` from ``start`` up to ``end``, counting from 0."""
+    # The decoder swallows a leading byte order mark, so it is given one that is not part of the text.
+    marked = F.concat(F.lit(b"\x00\x00\xfe\xff"), F.substring(points, start * 4 + 1, (end - start) * 4))
+    return F.decode(marked, "UTF-32")
+
+
 def decode_entities(text: Column) -> Column:
     """Decode each of ``ENTITIES`` once."""
 

@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame
 from wikiframes.learning.features import BIAS, UNIT, measures
 from wikiframes.operators.relational import lookup, lookup_small, summarize, top_per_group
 
+# Nothing general can be learned about a category with fewer articles than this.
+MIN_MEMBERS = 2
 # A feature speaks for a category that at least this share of its articles are filed in.
 MIN_CONFIDENCE = 0.02
 # Imagined unfiled articles per feature, which keep a feature seen once from speaking with certainty.
 SHRINKAGE = 10
 
 _FEATURE = ["lang", "feature"]
+_CATEGORY = ["lang", "category"]
 
 
 def train(filed: DataFrame, count: int = 5) -> DataFrame:
@@ -19,21 +22,22 @@ def train(filed: DataFrame, count: int = 5) -> DataFrame:
     A weight is the rule's confidence times the feature's rarity. Each language's ``count`` largest categories
     get a rule of next to no weight that always fires, so that every article has enough suggestions.
     """
-    held = filed.selectExpr("lang", "category_ids", "explode(features) AS feature")
+    held = filed.selectExpr("article_id", "lang", "explode(features) AS feature")
+    memberships = filed.selectExpr("article_id", "lang", "explode(category_ids) AS category")
     holders = summarize(held, _FEATURE, holders="count(*)")
-    rarity = lookup_small(holders, summarize(filed, ["lang"], pages="count(*)"), ["lang"])
-    pairs = summarize(
-        held.selectExpr("*", "explode(category_ids) AS category"), [*_FEATURE, "category"], together="count(*)"
-    )
-    rules = lookup(pairs, rarity, _FEATURE).selectExpr("*", f"together / (holders + {SHRINKAGE}) AS confidence")
-    confident = rules.where(f"confidence >= {MIN_CONFIDENCE}").selectExpr(
-        *_FEATURE, "category", f"bigint(confidence * ln(pages / holders) * {UNIT}) AS weight"
-    )
-    sizes = summarize(
-        filed.selectExpr("lang", "explode(category_ids) AS category"), ["lang", "category"], size="count(*)"
-    )
+    sizes = summarize(memberships, _CATEGORY, size="count(*)")
+
+    # A rule has no more articles than its category, which excludes most pairs with common words before counting.
+    needed = f"{MIN_CONFIDENCE}D * (holders + {SHRINKAGE})"
+    populous = lookup(memberships, sizes.where(f"size >= {MIN_MEMBERS}"), _CATEGORY).drop("lang")
+    possible = lookup(held, holders, _FEATURE).join(populous, "article_id").where(f"size >= {needed}")
+    rules = summarize(possible, [*_FEATURE, "holders", "category"], together="count(*)").where(f"together >= {needed}")
+
+    weight = f"bigint(together / (holders + {SHRINKAGE}) * ln(pages / holders) * {UNIT}) AS weight"
+    weighted = lookup_small(rules, summarize(filed, ["lang"], pages="count(*)"), ["lang"])
     largest = top_per_group(sizes, ["lang"], "size DESC, category", count)
-    return confident.union(largest.selectExpr("lang", f"'{BIAS}'", "category", f"{count} - place"))
+    fallback = largest.selectExpr("lang", f"'{BIAS}'", "category", f"{count} - place")
+    return weighted.selectExpr(*_FEATURE, "category", weight).union(fallback)
 
 
 def suggest(features: DataFrame, rules: DataFrame, count: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wikiframes.functions.arrays import flattened, total
 from wikiframes.functions.links import spans_anchor
-from wikiframes.functions.text import has_content, wiki_title
+from wikiframes.functions.text import code_points, has_content, wiki_title
 from wikiframes.operators.articles import PAGE
 from wikiframes.operators.relational import lookup, summarize
 
@@ -20,10 +20,10 @@ def article_faults(articles: DataFrame) -> DataFrame:
 
 
 def _fault_counts() -> dict[str, Column]:
-    def unsound(links: Column, place: Column) -> Column:
-        paragraph = F.get("paragraphs", place)
-        return F.array_size(F.filter(F.array_compact(links), lambda link: ~spans_anchor(paragraph, link)))
+    def unsound(links: Column, points: Column) -> Column:
+        return F.array_size(F.filter(F.array_compact(links), lambda link: ~spans_anchor(points, link)))
 
+    paragraph_points = F.transform(F.coalesce("paragraphs", F.array()), code_points)
     ids = F.array_compact(flattened(F.col("links")))["id"]
     return {
         "wrong_wiki_title": F.col("wiki_title") != wiki_title(F.col("title")),
@@ -32,5 +32,5 @@ def _fault_counts() -> dict[str, Column]:
         "blank_paragraph": F.array_size(F.filter("paragraphs", lambda text: text.isNull() | ~has_content(text))),
         "null_link_list": F.array_size(F.filter("links", lambda links: links.isNull())),
         "empty_target": F.array_size(F.filter(ids, lambda target: target.isNull() | (target == ""))),
-        "bad_span": total(F.transform("links", unsound), lambda count: count),
+        "bad_span": total(F.zip_with("links", paragraph_points, unsound), lambda count: count),
     }

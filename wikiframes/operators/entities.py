@@ -1,13 +1,12 @@
-"""Tables for entity linking: the names of a subject, the meanings of a name, and the contexts of links."""
+"""Tables for entity linking: the names of a subject, the meanings of a name, and short descriptions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiframes.functions.links import distinct_ids, spans_anchor
-from wikiframes.functions.text import has_content, without_qualifier, words
+from wikiframes.functions.links import distinct_ids
+from wikiframes.functions.text import has_content, without_qualifier
 from wikiframes.operators.articles import PAGE, current_articles, current_pages, paragraph_links, paragraph_rows
-from wikiframes.operators.relational import first_per_group, lookup, lookup_small, summarize, top_per_group
-from wikiframes.sources.workspace import materialize
+from wikiframes.operators.relational import first_per_group, lookup, summarize
 
 
 def anchor_dictionary(articles: DataFrame) -> DataFrame:
@@ -63,45 +62,6 @@ def disambiguation_candidates(articles: DataFrame) -> DataFrame:
     )
 
 
-def link_contexts(articles: DataFrame, width: int = 50) -> DataFrame:
-    """Each sound link of an article with up to ``width`` code points of its paragraph on either side."""
-    paragraphs = paragraph_rows(current_articles(articles, "paragraphs", "links"))
-    links = paragraphs.selectExpr("article_id", "paragraph_no", "paragraph", "posexplode(links) AS (link_no, link)")
-    sound = links.where("link.id != '' AND link.anchor != ''").where(spans_anchor(F.col("paragraph"), F.col("link")))
-    return sound.selectExpr(
-        "article_id",
-        "paragraph_no",
-        "link_no",
-        "link.id",
-        "link.anchor",
-        f"substr(paragraph, greatest(link.start - {width}, 0) + 1, least(link.start, {width})) AS left_text",
-        f"substr(paragraph, link.end + 1, {width}) AS right_text",
-    )
-
-
-def context_words(articles: DataFrame, count: int = 20, min_paragraphs: int = 3) -> DataFrame:
-    """The most frequent words of the paragraphs that link to each target.
-
-    Words that occur in more than a tenth of a language's paragraphs tell nothing and are ignored.
-    """
-    rows = paragraph_rows(current_articles(articles, "paragraphs", "links")).where("paragraph IS NOT NULL")
-    paragraphs = materialize(
-        rows.select("lang", words(F.col("paragraph")).alias("words"), distinct_ids(F.col("links")).alias("ids"))
-    )
-    held = paragraphs.selectExpr("lang", "explode(array_distinct(words)) AS word")
-    holders = summarize(held, ["lang", "word"], holders="count(*)")
-    editions = summarize(paragraphs, ["lang"], total="count(*)")
-    common = lookup_small(holders, editions, ["lang"]).where("holders * 10 > total")
-
-    contexts = paragraphs.selectExpr("lang", "explode(ids) AS id")
-    targets = summarize(contexts, ["lang", "id"], contexts="count(*)").where(f"contexts >= {min_paragraphs}")
-    tokens = paragraphs.where("size(ids) > 0").selectExpr("lang", "ids", "explode(words) AS word")
-    telling = lookup_small(tokens, common, ["lang", "word"], "anti").selectExpr("*", "explode(ids) AS id")
-    uses = summarize(telling, ["lang", "id", "word"], occurrences="count(*)")
-    best = top_per_group(uses, ["lang", "id"], "occurrences DESC, word", count)
-    return best.join(targets, ["lang", "id"]).select("lang", "id", "place", "word", "occurrences")
-
-
 def abstracts(articles: DataFrame) -> DataFrame:
     """Each article's first non-blank paragraph, with that paragraph's link targets and the category names."""
     lead_no = (F.array_position(F.transform("paragraphs", has_content), True) - 1).cast("int")

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikiframes.operators import categories, entities, links, phrases, search, similarity, sketches, statistics
+from wikiframes.operators import (
+    categories,
+    contexts,
+    entities,
+    links,
+    phrases,
+    search,
+    similarity,
+    sketches,
+    statistics,
+)
 from wikiframes.sources.articles import write_table
 from wikiframes.sources.tables import load, local_table
 from wikiframes.sources.workspace import work_folder
@@ -97,12 +107,12 @@ def disambiguation_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def link_contexts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every link with the text to its left and right."""
-    return entities.link_contexts(_articles(spark, sf_dir))
+    return contexts.link_contexts(_articles(spark, sf_dir))
 
 
 def entity_context_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The twenty most telling words around the links to each target."""
-    return entities.context_words(_articles(spark, sf_dir))
+    return contexts.context_words(_articles(spark, sf_dir))
 
 
 def article_abstracts(spark: SparkSession, sf_dir: str) -> DataFrame:
