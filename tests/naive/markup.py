@@ -7,27 +7,34 @@ WHITE = "".join(map(chr, range(33)))
 ENTITY = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "nbsp": "\xa0", "ndash": "–", "mdash": "—"}
 INTERNAL = r"\[\[([^\[\]\n]*)\]\]"
 EXTERNAL = r"\[((?:http://|https://|ftp://|//)[^\[\]\n]*)\]"
+HIDDEN_OPENER = re.compile(r"<!--|<nowiki>|<ref(?:[\x00-\x20][^<>]*|/)?>")
 LITERAL_BASE = 0x100000
 EDGE = "\U000ffffd"
 
 
-def without_hidden(text, keep_literals=False):
-    text, out, place = text or "", [], 0
+def cut_hidden(text):
+    """The text as single characters and whole hidden elements."""
+    text, place = text or "", 0
     while place < len(text):
-        opener = re.compile(r"<!--|<nowiki>|<ref(?:[\x00-\x20][^<>]*|/)?>").match(text, place)
+        opener, end = HIDDEN_OPENER.match(text, place), place + 1
         if opener and opener[0].endswith("/>"):
-            place = opener.end()
-            continue
-        closer = opener and {"!": "-->", "n": "</nowiki>", "r": "</ref>"}[opener[0][1]]
-        end = text.find(closer, opener.end()) if opener else -1
-        if end < 0:
-            out.append(text[place])
-            place += 1
-            continue
-        if keep_literals and closer == "</nowiki>":
-            out += [chr(LITERAL_BASE + ord(c)) if c in "{}[]<>|'=*#:;&_\n" else c for c in text[opener.end() : end]]
-        place = end + len(closer)
-    return "".join(out)
+            end = opener.end()
+        elif opener:
+            closer = {"!": "-->", "n": "</nowiki>", "r": "</ref>"}[opener[0][1]]
+            if closer in text[opener.end() :]:
+                end = text.index(closer, opener.end()) + len(closer)
+        yield text[place:end]
+        place = end
+
+
+def without_hidden(text, keep_literals=False):
+    kept = []
+    for piece in cut_hidden(text):
+        if len(piece) == 1:
+            kept.append(piece)
+        elif keep_literals and piece.startswith("<nowiki>"):
+            kept += [chr(LITERAL_BASE + ord(c)) if c in "{}[]<>|'=*#:;&_\n" else c for c in piece[8:-9]]
+    return "".join(kept)
 
 
 def restored(text):
@@ -104,6 +111,20 @@ def highlights(text):
     return [phrase for phrase in found if phrase]
 
 
+def sections(text):
+    """Each heading's level, plain text and the lines beneath it."""
+    found = []
+    for line in body(text).split("\n"):
+        title, level = line.strip(WHITE), 0
+        if title[:1] == title[-1:] == "=":
+            while level == 0 or (level < 6 and len(title) > 1 and title[0] == title[-1] == "="):
+                title, level = title[1:-1], level + 1
+            found.append((level, plain(show_links(title, EDGE)).replace(EDGE, "").strip(" "), []))
+        elif found:
+            found[-1][2].append(line)
+    return found
+
+
 def stray_marks(text):
     visible = without_hidden(text)
     return pair_up(visible, "{{", "}}")[1], pair_up(without_templates(visible), "[[", "]]")[1]

@@ -1,5 +1,6 @@
 """The markup jobs against their plain Python versions."""
 
+import re
 from collections import defaultdict
 
 from tests.naive import markup as naive
@@ -117,6 +118,30 @@ def test_infobox_fields(spark, folder):
     assert_rows(markup.infobox_fields(spark, folder), per_page(folder, fields))
 
 
+def test_section_outline(spark, folder):
+    def outline(page):
+        rows = [
+            {"level": level, "heading": heading, "characters": len("\n".join(lines).strip(naive.WHITE))}
+            for level, heading, lines in naive.sections(page["text"])
+        ]
+        return numbered("section_no", rows)
+
+    assert_rows(markup.section_outline(spark, folder), per_page(folder, outline))
+
+
+def test_cited_sources(spark, folder):
+    def footnotes(page):
+        found = {}
+        for ref_no, ref in enumerate(piece for piece in naive.cut_hidden(page["text"]) if piece.startswith("<ref")):
+            name = ref.partition(">")[0].partition('name="')[2].partition('"')[0] or None
+            row = found.setdefault(name or ref_no, {"first_ref_no": ref_no, "ref_name": name, "citations": 0})
+            url = re.search(r"https?://[^\s|\[\]{}<>]+", ref)
+            row.update(citations=row["citations"] + 1, url=row.get("url") or (url and url[0]))
+        return found.values()
+
+    assert_rows(markup.cited_sources(spark, folder).drop("host"), per_page(folder, footnotes))
+
+
 def test_size_quantiles_are_within_their_rank_error(spark, folder):
     labels, sizes = wiki_of(folder).labels, defaultdict(list)
     for page in table(folder, "wiki_pages"):

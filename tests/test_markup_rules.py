@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import rows_of
 from wikiframes import Vocabulary, filter_types, to_articles
-from wikiframes.operators import classify
+from wikiframes.operators import apparatus, classify
 from wikiframes.operators.extract import with_markup_warning
 from wikiframes.sources.tables import local_table
 from wikiframes.vocabulary import MAX_ENTRIES
@@ -133,6 +133,22 @@ def test_type_filter_looks_at_namespace_labels(spark, types, kept):
     assert sorted(row["ns"] for row in rows_of(filter_types(given, types))) == kept
 
 
+def test_headings_and_footnotes(spark):
+    text = (
+        "Lead<ref name=a/>\n== [[Lake|''Lakes'']] ===\n\n=== Use ===\nText<!-- <ref>x</ref> -->"
+        "<ref group=n name = 'a'>{{Cite|url=https://WWW.Example.org/a|title=T}}</ref><ref>A book</ref>"
+    )
+    page = pages(spark, [{"text": text}]).withColumnRenamed("case", "page_id")
+    assert sorted(map(tuple, apparatus.section_outline(page).collect())) == [
+        (0, 0, 2, "Lakes =", 0),
+        (0, 1, 3, "Use", 4),
+    ]
+    assert sorted(map(tuple, apparatus.cited_sources(page).collect())) == [
+        (0, 0, "a", 2, "https://WWW.Example.org/a", "example.org"),
+        (0, 2, None, 1, None, None),
+    ]
+
+
 def test_disambiguation_phrase_can_be_changed(spark):
     page = local_table(spark, [("Article", ["X steht für"])], "page_type string, paragraphs array<string>")
     assert classify.detect_disambiguation(page, "steht für").first().page_type == "Disambiguation"

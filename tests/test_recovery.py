@@ -134,6 +134,21 @@ def test_a_repeated_stream_batch_doubles_no_pages(spark, tmp_path, monkeypatch):
     assert sorted(row["file_name"] for row in rows_of(store.read(dumps.QUARANTINE))) == ["0.xml", "1.xml"]
 
 
+def test_a_running_stream_picks_up_files_in_a_folder_that_was_empty(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    dump, store = Dump(spark, str(tmp_path / "in"), lang=None), Store(spark, str(tmp_path / "out"))
+    query = dumps.convert_arrivals(dump, store, every="200 milliseconds", max_bytes_per_batch=1)
+    try:
+        for number in range(2):
+            add_dump_file(tmp_path / "download", number)
+        (tmp_path / "download").rename(tmp_path / "in/lang=de")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert store.has_applied("batch-1")
+    assert [row["lang"] for row in rows_of(store.read(dumps.ARTICLES))] == ["de", "de"]
+
+
 @pytest.mark.parametrize("fatal_part", ["/committed/", "/done/"])
 def test_stream_totals_survive_a_stop_and_copies_in_later_batches(spark, tmp_path, monkeypatch, revisions, fatal_part):
     inbox, output = str(tmp_path / "in"), str(tmp_path / "out")

@@ -60,20 +60,31 @@ def _with_literals(markup: str) -> Column:
     return F.array_join(protected, "")
 
 
+def ref_elements(markup: str) -> Column:
+    """The ref elements that ``without_hidden`` removes, whole and in order."""
+    hidden = F.regexp_extract_all(_with_dead_openers(markup), F.lit(_HIDDEN), 0)
+    return F.transform(
+        F.filter(hidden, lambda found: found.startswith("<ref")), lambda ref: replace(ref, DEAD_OPENER, "")
+    )
+
+
 def _replace_hidden(markup: str, replacement: str) -> Column:
-    """Replace hidden elements, first disabling the openers that stand after the last closer of their kind."""
-    text = disabled = F.col(markup)
-    for _, opener, closer in _HIDDEN_KINDS:
-        after_last_closer = rf"(?s)(?:\A(?:.*{closer})?+|\G(?!\A)).*?<(?={opener})"
-        disabled = F.regexp_replace(disabled, after_last_closer, f"$0{DEAD_OPENER}")
+    text = F.col(markup)
     unclosed = [
         text.contains(start) & F.substring_index(text, end, -1).contains(start) for start, _, end in _HIDDEN_KINDS
     ]
-    return (
-        F.when(~text.contains("<"), text)
-        .when(reduce(or_, unclosed), replace(F.regexp_replace(disabled, _HIDDEN, replacement), DEAD_OPENER, ""))
-        .otherwise(F.regexp_replace(text, _HIDDEN, replacement))
-    )
+    carefully = replace(F.regexp_replace(_with_dead_openers(markup), _HIDDEN, replacement), DEAD_OPENER, "")
+    plainly = F.regexp_replace(text, _HIDDEN, replacement)
+    return F.when(~text.contains("<"), text).when(reduce(or_, unclosed), carefully).otherwise(plainly)
+
+
+def _with_dead_openers(markup: str) -> Column:
+    """Mark the openers that stand after the last closer of their kind, so that none searches for one in vain."""
+    text = F.col(markup)
+    for _, opener, closer in _HIDDEN_KINDS:
+        after_last_closer = rf"(?s)(?:\A(?:.*{closer})?+|\G(?!\A)).*?<(?={opener})"
+        text = F.regexp_replace(text, after_last_closer, f"$0{DEAD_OPENER}")
+    return text
 
 
 def mark_brackets(text: Column, opener: str, closer: str) -> Column:

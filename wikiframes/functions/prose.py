@@ -1,4 +1,4 @@
-"""Paragraphs, links, categories and highlights.
+"""Paragraphs, links, categories, highlights and sections.
 
 All start from a page's *body*, its markup without hidden elements, templates and tables. Paragraphs take
 two more steps: ``running_text`` marks where they end, and ``rendered`` shows links as their text.
@@ -21,9 +21,13 @@ _SWITCH = "__[A-Z]++__"
 # The second branch keeps all that follows the first unclosed tag, as no later one can be closed either.
 _TAG = r"(?s)</?+[A-Za-z][^>]*+>|(</?+[A-Za-z].*+)"
 
-# A list item, whose text is captured, or a heading or blank line.
 _LINE_SPACE = r"[\x00-\x09\x0b-\x20]*+"
-_OWN_LINE = rf"(?md)^(?:[*#:;]++(.*+)|{_LINE_SPACE}(?:=(?:.*=)?{_LINE_SPACE})?)$"
+_HEADING = f"=(?:.*=)?{_LINE_SPACE}"
+_BEFORE_HEADING = rf"(?md)\n(?={_LINE_SPACE}{_HEADING}$)"
+# A list item, whose text is captured, or a heading or blank line.
+_OWN_LINE = rf"(?md)^(?:[*#:;]++(.*+)|{_LINE_SPACE}(?:{_HEADING})?)$"
+# The equals signs that a heading has on both sides, and the text between them.
+_HEADING_PARTS = r"(?s)\A(={1,6})(.*)\1\z"
 
 # An internal link, capturing the text that it shows without the spaces around it.
 _SHOWN_LINK = r"\[\[(?:[^\[\]|\n]*+\|)?+ *+((?: *+[^ \[\]\n]++)*+) *+\]\]"
@@ -61,8 +65,23 @@ def external_links(body: str) -> Column:
 def highlights(body: str) -> Column:
     """The plain text of the outermost bold and italic spans, in text order."""
     spans = _matches(body, "''", _HIGHLIGHT, 2)
-    shown = F.transform(spans, lambda span: F.trim(replace(_unformatted(_show_links(span)), ANCHOR_EDGE, "")))
-    return F.array_remove(shown, "")
+    return F.array_remove(F.transform(spans, _plain_phrase), "")
+
+
+def sections(body: str) -> Column:
+    """Each heading as ``(level, heading, characters)``, the last being the length of the markup beneath it."""
+
+    def section(text: Column) -> Column:
+        line = F.substring_index(text, "\n", 1)
+        signs, title = (F.regexp_extract(strip(line), _HEADING_PARTS, part) for part in (1, 2))
+        return F.struct(
+            F.greatest(F.length(signs), F.lit(1)).alias("level"),
+            _plain_phrase(title).alias("heading"),
+            F.length(strip(F.substr(text, F.length(line) + 1))).alias("characters"),
+        )
+
+    pieces = F.split(F.concat(F.lit("\n"), body), _BEFORE_HEADING)
+    return F.transform(F.filter(pieces, lambda _, place: place > 0), section)
 
 
 @built_once
@@ -143,6 +162,10 @@ def _matches(text: str, needle: str, pattern: str, group: int) -> Column:
     return F.when(F.col(text).contains(needle), found).otherwise(F.array())
 
 
+def _plain_phrase(text: Column) -> Column:
+    return F.trim(replace(_unformatted(_show_links(text)), ANCHOR_EDGE, ""))
+
+
 def _show_links(text: Column) -> Column:
     marked = substitute(text, "[[", _SHOWN_LINK, f"{ANCHOR_EDGE}$1{ANCHOR_EDGE}")
     return substitute(marked, "//", _EXTERNAL_LINK, "$2")

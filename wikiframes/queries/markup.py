@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiframes.operators import census, classify, extract, records, templates
+from wikiframes.operators import apparatus, census, classify, extract, records, templates
 from wikiframes.operators.pages import with_wiki_title
 from wikiframes.queries.reports import report
 from wikiframes.sources.tables import load, load_vocabulary, spread
@@ -86,6 +86,16 @@ def infobox_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     return templates.infobox_fields(_pages(spark, sf_dir))
 
 
+def section_outline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every heading with its level and the size of its section, for tables of contents and finding empty sections."""
+    return apparatus.section_outline(_pages(spark, sf_dir))
+
+
+def cited_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every footnote with how often it is cited and where it points, which shows what the wiki's claims rest on."""
+    return apparatus.cited_sources(_pages(spark, sf_dir))
+
+
 def approx_page_size_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spread of markup sizes, for sizing a conversion."""
     return census.page_size_quantiles(load(spark, sf_dir, "wiki_pages"), load_vocabulary(spark, sf_dir, keywords=False))
