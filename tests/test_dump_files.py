@@ -111,6 +111,13 @@ def test_the_quarantine_holds_invalid_records_unchanged(spark, tmp_path, output_
     ]
 
 
+@pytest.mark.parametrize("output_format", ["parquet", "json"])
+def test_a_very_large_invalid_record_reaches_the_quarantine_whole(spark, tmp_path, output_format):
+    large, output, quarantine = page_xml("Large", "one", "x" * 21_000_000), str(tmp_path / "out"), str(tmp_path / "q")
+    convert_dump(spark, write_dump(tmp_path, [large]), output, output_format=output_format, quarantine_path=quarantine)
+    assert spark.read.parquet(quarantine).select(F.length("page_xml")).first()[0] == len(large)
+
+
 def test_json_output_has_one_article_per_line(spark, tmp_path):
     arguments = [
         "--inputPath",
@@ -138,6 +145,7 @@ def test_unusable_calls_change_nothing(spark, tmp_path, capsys):
         ([*source, *fresh, "--outputFormat", "csv"], 2, "csv"),
         ([*source, "--outputPath", str(tmp_path)], 1, "already exists"),
         (["--inputPath", str(tmp_path / "absent"), *fresh], 1, "absent"),
+        ([*source, *fresh, "--quarantinePath", str(tmp_path / "out/bad")], 1, "outside the article table"),
         ([*source, *fresh], 1, "invalid page"),
     ]:
         assert cli.main(arguments, spark) == status

@@ -65,6 +65,11 @@ def test_a_table_is_broadcast_only_if_it_proves_small(spark, settings, size, bro
     assert joined.where("value = -id").count() == size
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_a_long_ranking_is_exact(spark):
     rows = spark.range(9000).selectExpr("id % 2 AS half", "id")
     expected = [{"half": number % 2, "id": number, "place": number // 2 + 1} for number in range(3000)]

@@ -19,13 +19,14 @@ def page_rank(graph: LinkGraph, damping: float = DAMPING, tolerance: float = 0.0
     than a share ``e`` of what the first block gave it, all later blocks together give no page more than
     ``e`` of its total, since they are the same walk begun from at most ``e`` times the weight.
     """
-    moves = materialize(_moves(graph.edges, damping))
     pages = materialize(graph.pages.drop("page_type"))
     table, gain = WorkTable(), 1.0
-    visits = table.save(_first_block(pages, moves))
-    while gain > tolerance / (1 + tolerance):
-        visits = table.save(_next_block(visits, moves), gain="coalesce(max(weight / first), 0)")
-        gain = table.metrics["gain"]
+    with WorkTable() as move_table:
+        moves = move_table.save(_moves(graph.edges, damping))
+        visits = table.save(_first_block(pages, moves))
+        while gain > tolerance / (1 + tolerance):
+            visits = table.save(_next_block(visits, moves), gain="coalesce(max(weight / first), 0)")
+            gain = table.metrics["gain"]
 
     scored = pages.join(visits, "node")
     editions = summarize(scored, ["lang"], all_visits="sum(total)")

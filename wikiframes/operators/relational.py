@@ -19,6 +19,9 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     partition over many tasks. It will not split, though, when a side arrives already grouped by the keys
     or the next step groups by them. Joining on a hash of the keys as well rules out both cases.
     """
+    fact_types, table_types = dict(facts.dtypes), dict(table.dtypes)
+    if any(fact_types[key] != table_types[key] for key in keys):
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides, or their hashes would differ")
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
     joined = facts.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")

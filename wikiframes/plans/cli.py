@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from wikiframes.plans.convert import TRIAL_RECORDS, InvalidPageError, convert_dump
+from wikiframes.plans.convert import TRIAL_RECORDS, convert_dump
 from wikiframes.sources.articles import FORMATS
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
@@ -39,7 +39,7 @@ def main(
     spark = spark or SparkSession.builder.appName("wikiframes").getOrCreate()
     try:
         counts = convert_dump(spark, **vars(options), vocabulary=vocabulary)
-    except (FileExistsError, InvalidPageError, AnalysisException) as refusal:
+    except (FileExistsError, ValueError, AnalysisException) as refusal:
         print(f"wikiframes: {refusal}", file=sys.stderr)
         return 1
     print(

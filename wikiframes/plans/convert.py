@@ -11,18 +11,21 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wikiframes.operators.pages import INVALID_PAGE, fail_on_invalid, has_type, page_fields
 from wikiframes.operators.records import to_articles
+from wikiframes.schema import ARTICLE
 from wikiframes.sources.articles import check_format, read_table, write_articles
 from wikiframes.sources.dump import Dump
-from wikiframes.sources.files import draft_beside, refuse_existing
+from wikiframes.sources.files import draft_beside, is_within, refuse_existing
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 log = logging.getLogger(__name__)
 
 TRIAL_RECORDS = 1000
 _REJECTED_TYPE = "rejected-record"
+_REJECTED_ROW = StructType([ARTICLE["title"], ARTICLE["redirect"]])
 
 
 class InvalidPageError(ValueError):
@@ -61,6 +64,8 @@ class Conversion:
         spark = records.sparkSession
         for path in filter(None, [output_path, quarantine_path]):
             refuse_existing(spark, path)
+        if quarantine_path and is_within(spark, quarantine_path, output_path):
+            raise ValueError("the quarantine must lie outside the article table")
         with draft_beside(spark, output_path) as table, draft_beside(spark, quarantine_path or output_path) as rejects:
             counts = self.write(records, table.path, rejects.path if quarantine_path else None)
             if quarantine_path:
@@ -95,23 +100,25 @@ class Conversion:
         """Write articles, and the ``origin`` columns and ``reason`` of invalid records, from a single scan.
 
         A Spark write has one output, and a dump is too large to unpack twice or to cache. So each invalid
-        record rides along as JSON in the title of a row of a special type. That type's folder is then
-        taken out of the table and unpacked, at a cost that depends only on the number of invalid records.
+        record rides along in a row of a special type, with its XML as the redirect and the rest as JSON in
+        the title. That type's folder is then taken out of the table and unpacked, at a cost that depends
+        only on the invalid records.
         """
         spark = pages.sparkSession
-        reject = F.struct(*origin, F.col("error").alias("reason"))
-        reject_schema = pages.select(reject).schema[0].dataType
-        packed = pages.withColumn("_reject", F.when(F.col("error").isNotNull(), F.to_json(reject)))
-        rows = to_articles(packed, self.vocabulary, [*self.carry, "_reject"]).withColumns(
-            {"title": F.coalesce("_reject", "title"), "type": F.nvl2("_reject", F.lit(_REJECTED_TYPE), "type")}
-        )
+        about = F.struct(*[name for name in origin if name != "page_xml"], F.col("error").alias("reason"))
+        packed = {"type": F.lit(_REJECTED_TYPE), "title": F.to_json(about), "redirect": F.col("page_xml")}
+        reject = F.when(F.col("error").isNotNull(), F.struct(*[value.alias(name) for name, value in packed.items()]))
+        rows = to_articles(pages.withColumn("_reject", reject), self.vocabulary, [*self.carry, "_reject"])
+        rows = rows.withColumns({name: F.nvl2("_reject", f"_reject.{name}", name) for name in packed})
         write_articles(rows.drop("_reject"), articles_path, self.output_format)
 
         with draft_beside(spark, articles_path) as aside:
             aside.make_folder(f"{articles_path}/type={_REJECTED_TYPE}")
             aside.move(f"{articles_path}/type={_REJECTED_TYPE}", f"{aside.path}/rows")
-            rejects = read_table(spark, f"{aside.path}/rows", rows.select("title").schema, self.output_format)
-            rejects.select(F.inline(F.array(F.from_json("title", reject_schema)))).write.parquet(quarantine_path)
+            rejects = read_table(spark, f"{aside.path}/rows", _REJECTED_ROW, self.output_format)
+            unpacked = F.from_json("title", pages.select(about).schema[0].dataType, {"mode": "FAILFAST"})
+            records = rejects.select(F.inline(F.array(unpacked)), F.col("redirect").alias("page_xml"))
+            records.select(*origin, "reason").write.parquet(quarantine_path)
 
 
 @contextmanager

@@ -10,6 +10,9 @@ from wikiframes.sources.files import literal_path, refuse_existing
 
 FORMATS = ("parquet", "json")
 
+# By default the JSON reader turns a bad line into nulls, and takes a string of over 20 million characters for bad.
+_JSON_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
+
 
 def check_format(output_format: str) -> None:
     """Raise ``ValueError`` unless the format is one of ``FORMATS``."""
@@ -30,7 +33,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, input_format:
     on a table without rows.
     """
     check_format(input_format)
-    reader = spark.read.format(input_format).schema(schema).option("mode", "FAILFAST")
+    reader = spark.read.format(input_format).schema(schema).options(**_JSON_OPTIONS)
     return reader.load(literal_path(path)).select(*schema.names)
 
 

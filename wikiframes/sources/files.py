@@ -108,6 +108,12 @@ def decoded_path(sql: str) -> Column:
     return F.expr(f"url_decode(replace({sql}, '+', '%2B'))")
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is the folder or lies beneath it."""
+    inner, outer = (FileSystem(spark, location).qualified(location) + "/" for location in (path, folder))
+    return inner.startswith(outer)
+
+
 def refuse_existing(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` if an output path is taken."""
     if FileSystem(spark, path).exists(path):

@@ -115,6 +115,7 @@ class Change:
         return posixpath.join(self._folder, table.name)
 
     def insert(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table."""
         rows.select(*table.columns).write.mode("append").partitionBy(*table.folders).parquet(self.location(table))
 
     def inserted(self, table: Table) -> DataFrame:
@@ -122,6 +123,7 @@ class Change:
         return self._store.spark.read.schema(table.schema).parquet(literal_path(self.location(table)))
 
     def replace_files(self, table: Table, files: Sequence[str], rows: DataFrame) -> None:
+        """Give up some of a table's files for ``rows``."""
         self.insert(table, rows)
         self.replaced.extend(files)
 
