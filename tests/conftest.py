@@ -59,17 +59,16 @@ def folder(request, spark, tmp_path_factory):
 
 @pytest.fixture
 def settings(spark):
-    """A function that changes session settings until the end of the test."""
+    """A function that changes session settings until the end of the test. None stands for unset."""
     before = {}
 
     def change(values):
         for name, value in values.items():
             before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    change(before)

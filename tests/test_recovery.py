@@ -162,6 +162,17 @@ def test_stream_totals_survive_a_stop_and_copies_in_later_batches(spark, tmp_pat
     assert_rows(store.read(monitors.HOURLY_CHANGES), rows_of(at_once))
 
 
+def test_an_untuned_local_session_gets_one_state_partition_per_core(spark, tmp_path, settings, revisions):
+    setting = "spark.sql.shuffle.partitions"
+    settings({setting: None})
+    frame_of(spark, "page_revisions", revisions).write.parquet(str(tmp_path / "in"))
+    feed = read_revision_stream(spark, str(tmp_path / "in"))
+    query = monitors.track_hourly_changes(feed, Store(spark, str(tmp_path / "out")))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(setting, None) is None
+
+
 def test_a_watermark_lets_a_monitor_forget_old_revision_ids(spark, tmp_path, revisions):
     frame_of(spark, "page_revisions", revisions).write.parquet(str(tmp_path / "in"))
     feed = read_revision_stream(spark, str(tmp_path / "in")).withWatermark("saved_at", "2 hours")

@@ -1,8 +1,9 @@
 """Feeding micro-batches to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wikiframes.plans.upsert import apply_newer_revisions
@@ -47,4 +48,22 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_progress")
-    return writer.trigger(**trigger).foreachBatch(write).start()
+    with _fitting_state_partitions(stream.sparkSession):
+        return writer.trigger(**trigger).foreachBatch(write).start()
+
+
+@contextmanager
+def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a query with one shuffle partition per core, if the session is local and has not chosen a number.
+
+    Every batch writes state files for each partition, and Spark's default of 200 would swamp one machine.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if not spark.sparkContext.master.startswith("local") or spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
