@@ -68,13 +68,16 @@ class FileSystem:
             shared = status.isDirectory() and self.exists(f"{destination}/{name}")
             (self.merge if shared else self.move)(f"{source}/{name}", f"{destination}/{name}")
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._hadoop.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
