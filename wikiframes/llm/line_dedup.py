@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikiframes.llm.tables import DOCUMENT_KEY
 from wikiframes.llm.tasks import Steps, release_shuffles
 from wikiframes.operators.relational import lookup
 from wikiframes.sources.workspace import materialize
@@ -19,9 +20,6 @@ _LINES = "split(text, '\\n')"
 _WORDS = "array_remove(split(lower({text}), '[ \\\\t-\\\\r]'), '')"
 _HAS_WORD = "rlike(line, '[^ \\\\t-\\\\r]')"
 
-# What tells documents apart and orders them. As a struct it also joins when the id is null.
-_DOCUMENT = "named_struct('id', bigint(doc_id), 'version', xxhash64(text))"
-
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.9, frequency_buckets: int = 1 << 18) -> DataFrame:
     """Remove each line whose set of words has a Jaccard similarity of ``threshold`` or more with an earlier line.
@@ -40,7 +38,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.9, frequency_buck
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     spark, ratio = docs.sparkSession, Fraction(threshold).limit_denominator(10_000)
-    texts = docs.selectExpr(f"{_DOCUMENT} AS document", "text")
+    texts = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
     with Steps() as steps:
         frequencies = steps.save(_frequency_classes(texts, frequency_buckets))
         sets = steps.save(_distinct_sets(texts, frequencies, frequency_buckets, ratio))
@@ -132,7 +130,7 @@ def _with_earlier_match(entries: DataFrame, ratio: Fraction) -> DataFrame:
 
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rebuild each text from its blank lines and those numbered in ``kept``."""
-    rows = docs.selectExpr(f"{_DOCUMENT} AS document", "struct(*) AS original")
+    rows = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "struct(*) AS original")
     rows = lookup(rows, kept, ["document"], "left").selectExpr(
         "original", "coalesce(kept, array()) AS kept", "explode(array(split(nvl(original.text, ''), '\\n'))) AS lines"
     )

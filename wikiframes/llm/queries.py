@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikiframes.llm.decontamination import find_benchmark_items
+from wikiframes.llm.language_id import identify_languages, train_language_models
 from wikiframes.llm.line_dedup import remove_similar_lines
 from wikiframes.llm.lm_scoring import score_documents
+from wikiframes.llm.main_text import extract_main_text, layout_pages, self_labelled_pages, train_content_model
+from wikiframes.llm.near_dedup import find_near_duplicates
 from wikiframes.llm.packing import pack_documents
+from wikiframes.llm.quality import train_quality_model, with_quality_verdict, with_rule_statistics
 from wikiframes.llm.sampling import in_fold
 from wikiframes.llm.tables import load
 from wikiframes.llm.token_files import read_token_files, write_token_files
-from wikiframes.sources.workspace import work_folder
+from wikiframes.llm.toxicity import score_toxicity, train_toxicity_model
+from wikiframes.sources.workspace import materialize, work_folder
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,6 +30,13 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, by a model learned from common layouts and from pages that mark their article."""
+    pages = load(spark, sf_dir, "pages")
+    weights = train_content_model(layout_pages(spark).unionByName(self_labelled_pages(pages)))
+    return extract_main_text(pages, weights).selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probability of every document under a trigram model of six sevenths of them."""
     return score_documents(load(spark, sf_dir, "documents"), learn_from=~in_fold(7, 2))
@@ -34,3 +47,36 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = pack_documents(load(spark, sf_dir, "documents"), end_id=0, capacity=1024)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "sequence_cost")
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The likeliest language of every document, by models learned from three quarters of them."""
+    docs = load(spark, sf_dir, "documents").withColumn("held_out", in_fold(4, 2))
+    models = train_language_models(docs.where("NOT held_out"))
+    return identify_languages(docs, models).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.75 on five-word shingles, and the one to keep."""
+    return find_near_duplicates(load(spark, sf_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, the benchmark items that it holds word for word or with other numbers, units and names."""
+    judged = find_benchmark_items(load(spark, sf_dir, "documents"), load(spark, sf_dir, "benchmark"))
+    return judged.select("doc_id", "contaminated", "item_ids", "reparameterised")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model learned from four fifths of the labels."""
+    docs = load(spark, sf_dir, "documents").withColumn("held_out", in_fold(5, 0))
+    model = train_toxicity_model(docs, load(spark, sf_dir, "labels").where(~in_fold(5, 0)))
+    return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's rule statistics, how anomalous they are, and whether it is good enough to keep."""
+    docs = load(spark, sf_dir, "documents").select("doc_id", "text")
+    measured = materialize(with_rule_statistics(docs).drop("text"))
+    model = train_quality_model(measured, load(spark, sf_dir, "labels"))
+    return with_quality_verdict(measured, model).selectExpr("* EXCEPT (profile, anomaly_score)", "anomaly_score")

@@ -9,6 +9,9 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
+# What tells documents apart and orders them. As a struct it also joins when the id is null.
+DOCUMENT_KEY = "named_struct('doc_id', bigint(doc_id), 'version', xxhash64(text))"
+
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the tables in ``SCHEMAS``."""

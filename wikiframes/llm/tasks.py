@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,9 +61,14 @@ def document_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES)
             yield batch[rows]
 
 
-def id_and_text(docs: DataFrame, *more) -> DataFrame:
-    """Only ``doc_id``, the ``text`` with null as empty, and any further expressions."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *more)
+def readable(column: str) -> Column:
+    """A text column in which null is empty and bytes that are not UTF-8 are U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
+
+
+def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
+    """Only ``doc_id``, the ``readable`` text, and any further expressions."""
+    return docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"), *more)
 
 
 def with_text_columns(
@@ -73,7 +78,7 @@ def with_text_columns(
     source: str = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Add the columns that ``compute`` makes from chunks of the ``source`` column, in which null is empty.
+    """Add the columns that ``compute`` makes from chunks of the ``readable`` form of the ``source`` column.
 
     They replace columns of the same names. No other column goes through Python.
     """
@@ -88,7 +93,7 @@ def with_text_columns(
 
     kept = [F.col("`" + name.replace("`", "``") + "`") for name in rows.drop(*added.names).columns]
     # The generator keeps a later filter from being pushed down as a second call of the function.
-    return rows.select(*kept, F.inline(F.array(text_columns(F.coalesce(source, F.lit(""))))))
+    return rows.select(*kept, F.inline(F.array(text_columns(readable(source)))))
 
 
 def map_batches(
@@ -105,7 +110,9 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str):
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """``applyInArrow`` for a function that returns plain columns. The caller must have bounded the groups."""
     ship_library(rows.sparkSession)
     to_batch = _batch_maker(schema)
