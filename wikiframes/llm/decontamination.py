@@ -34,12 +34,13 @@ _FILTER_SHIFTS = (0, 18, 36)
 class MatchRules:
     """When a document holds an item.
 
-    Windows have ``window`` tokens, or all of a shorter item, and at least ``min_words`` of them must be no slots;
-    an item with fewer words cannot be told from chance. Consistent occurrences must cover ``min_tokens`` of the
-    item's tokens, or ``min_share`` of them. Consistency is 1 where slot values correspond one to one.
+    Windows have ``window`` tokens, or all of a shorter item, of which ``min_window_words`` are no slots. An
+    occurrence needs ``min_words`` such words, as fewer cannot be told from chance, and ``min_consistency``, which is
+    1 where slot values correspond one to one. Occurrences must cover ``min_tokens`` or ``min_share`` of the item.
     """
 
     window: int = 8
+    min_window_words: int = 3
     min_words: int = 5
     min_tokens: int = 13
     min_share: float = 0.5
@@ -57,8 +58,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRule
     items = benchmark.select(F.col("item_id").cast("bigint").alias("doc_id"), "text").dropna().distinct()
     with Steps() as steps:
         wanted = _windows(items, range(min(rules.min_words, rules.window), rules.window + 1))
-        usable = f"width = least(n_tokens, {rules.window}) AND width - size(slots) >= {rules.min_words}"
-        wanted = steps.save(wanted.where(usable))
+        wanted = wanted.where(f"width = least(n_tokens, {rules.window})")
+        wanted = steps.save(wanted.where(f"width - size(array_compact(slots)) >= {rules.min_window_words}"))
         count, widths = wanted.agg(F.count("*"), F.collect_set("width")).first()
         matches = _matches(_windows(docs, widths, _bloom_filter(wanted, count)), wanted, rules)
         found = summarize(matches, ["document"], item_ids="sort_array(collect_list(item_id))", changed="max(reading) > 0")
@@ -117,14 +118,14 @@ def _matches(windows: DataFrame, wanted: DataFrame, rules: MatchRules) -> DataFr
     items = wanted.selectExpr(*key, "document AS item", "position AS item_position", "n_tokens", "slots AS item_slots")
     hits = lookup(windows.drop("n_tokens"), items, key).withColumn("shift", F.expr("position - item_position"))
     pair = ["document", "item", "reading", "n_tokens"]
-    occurrences = summarize(
-        hits,
-        [*pair, "shift"],
-        covered="array_distinct(flatten(collect_set(sequence(item_position, item_position + width - 1))))",
-        bindings="array_distinct(flatten(collect_set(arrays_zip(item_slots, slots))))",
+    aligned = "arrays_zip(sequence(item_position, item_position + width - 1), item_slots, slots)"
+    aligned = f"CAST({aligned} AS array<struct<place: bigint, old: bigint, new: bigint>>)"
+    occurrences = summarize(hits, [*pair, "shift"], tokens=f"array_distinct(flatten(collect_set({aligned})))")
+    occurrences = occurrences.withColumn("slots", F.filter("tokens", lambda token: token["old"].isNotNull()))
+    one_to_one = "least(size(array_distinct(slots.old)), size(array_distinct(slots.new)))"
+    consistent = occurrences.where(f"size(tokens) - size(slots) >= {rules.min_words}").where(
+        f"{one_to_one} >= {rules.min_consistency} * size(array_distinct(arrays_zip(slots.old, slots.new)))"
     )
-    one_to_one = "least(size(array_distinct(bindings.item_slots)), size(array_distinct(bindings.slots)))"
-    consistent = occurrences.where(f"{one_to_one} >= {rules.min_consistency} * size(bindings)")
-    covered = summarize(consistent.selectExpr(*pair, "explode(covered) AS token"), pair, covered="count(DISTINCT token)")
+    covered = summarize(consistent.selectExpr(*pair, "inline(tokens)"), pair, covered="count(DISTINCT place)")
     enough = covered.where(f"covered >= least({rules.min_tokens}, {rules.min_share} * n_tokens)")
     return summarize(enough.withColumn("item_id", F.col("item.doc_id")), ["document", "item_id"], reading="min(reading)")

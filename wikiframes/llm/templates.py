@@ -69,11 +69,11 @@ class Template:
         return hash_windows(np.where(self.kinds == WORD, self.values, self.kinds), self.offsets, width)[:2]
 
     def describe(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-        """For some windows: the text, the position in it, its number of tokens, and the values of the slots."""
+        """For some windows: the text, the position in it, its number of tokens, and the slots' values between nulls."""
         text = np.searchsorted(self.offsets, starts, "right") - 1
-        tokens = starts[:, None] + np.arange(width)
-        is_slot = self.kinds[tokens] != WORD
-        slots = list_column(self.values[tokens[is_slot]].view(np.int64), offsets_of(is_slot.sum(axis=1)))
+        tokens = (starts[:, None] + np.arange(width)).reshape(-1)
+        values = pa.array(self.values[tokens].view(np.int64), mask=self.kinds[tokens] == WORD)
+        slots = list_column(values, width * np.arange(len(starts) + 1))
         return text, starts - self.offsets[text], np.diff(self.offsets)[text], slots
 
 
