@@ -17,11 +17,10 @@ from wikiframes.operators.relational import lookup
 from wikiframes.sources.workspace import materialize
 
 _LINES = "split(text, '\\n')"
-_WORDS = "array_remove(split(lower({text}), '[ \\\\t-\\\\r]'), '')"
-_HAS_WORD = "rlike(line, '[^ \\\\t-\\\\r]')"
+_HAS_WORD = r"rlike(line, r'[^ \t-\r]')"
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.9, frequency_buckets: int = 1 << 18) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.9, frequency_bits: int = 18) -> DataFrame:
     """Remove each line whose set of words has a Jaccard similarity of ``threshold`` or more with an earlier line.
 
     Lines end at ``\\n``; words are lower-cased runs between ASCII white space. Earlier means a lower ``doc_id``,
@@ -32,52 +31,57 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.9, frequency_buck
     whole. Null ids come first, rows that share an id are ordered by a hash of their texts, and rows equal in both
     are one document and get the same result. An empty table stays empty.
 
-    Word frequencies are counted over all texts in ``frequency_buckets`` hash buckets, which bounds the table that
-    every task needs. More buckets give a better order and fewer candidates, but never another result.
+    Word frequencies are counted over all texts in ``2 ** frequency_bits`` hash buckets, which bounds the table
+    that every task needs. More buckets give a better order and fewer candidates, but never another result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
+    if not 0 < threshold <= 1 or not 1 <= frequency_bits <= 24:
+        raise ValueError("threshold must be above 0 and at most 1, and frequency_bits from 1 to 24")
     spark, ratio = docs.sparkSession, Fraction(threshold).limit_denominator(10_000)
     texts = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
     with Steps() as steps:
-        frequencies = steps.save(_frequency_classes(texts, frequency_buckets))
-        sets = steps.save(_distinct_sets(texts, frequencies, frequency_buckets, ratio))
+        frequencies = steps.save(_frequency_classes(texts, frequency_bits))
+        sets = steps.save(_distinct_sets(texts, frequencies, frequency_bits, ratio))
+        candidates = steps.save(_without_redundant_words(steps.save(_entries_with_candidates(sets, ratio))))
         release_shuffles(spark)
-        candidates = steps.save(_entries_with_candidates(sets, ratio))
-        release_shuffles(spark)
-        entries = steps.save(_with_words(_without_redundant_words(candidates), sets, texts))
-        release_shuffles(spark)
-        firsts = sets.select("first").join(_with_earlier_match(entries, ratio), "first", "left_anti")
+        worded = steps.save(_with_words(candidates, sets, texts))
+        firsts = sets.select("first").join(_with_earlier_match(worded, ratio), "first", "left_anti")
         kept = materialize(firsts.groupBy("first.document").agg(F.collect_list("first.line_no").alias("kept")))
+    release_shuffles(spark)
     return _keep_lines(docs, kept)
 
 
-def _frequency_classes(texts: DataFrame, buckets: int) -> DataFrame:
-    """One row with one array: for each hash bucket, twice the binary logarithm of its words' count."""
-    words = texts.selectExpr(f"explode({_WORDS.format(text='text')}) AS word")
-    every_bucket = texts.sparkSession.range(buckets).selectExpr("id AS bucket")
-    counts = words.selectExpr(f"pmod(xxhash64(word), {buckets}) AS bucket").union(every_bucket).groupBy("bucket").count()
-    in_order = "sort_array(collect_list(bucket * 128 + floor(2 * log2(count))))"
-    return counts.selectExpr(f"transform({in_order}, entry -> tinyint(entry % 128)) AS classes")
+def _pieces(text: str) -> str:
+    """SQL for the lower-case words of a text, mixed with empty strings. Splitting at a pattern costs thrice as much."""
+    for code in range(ord("\t"), ord("\r") + 1):
+        text = f"replace({text}, chr({code}), ' ')"
+    return f"split(lower({text}), ' ')"
+
+
+def _frequency_classes(texts: DataFrame, bits: int) -> DataFrame:
+    """One row with one array: for each hash bucket, twice the binary logarithm of its count, in the top byte."""
+    words = texts.selectExpr(f"explode({_pieces('text')}) AS word")
+    every_bucket = texts.sparkSession.range(1 << bits).selectExpr("int(id) AS bucket")
+    buckets = words.selectExpr(f"shiftrightunsigned(hash(word), {32 - bits}) AS bucket").union(every_bucket)
+    in_order = "sort_array(collect_list(bucket * 128L + floor(2 * log2(count))))"
+    return buckets.groupBy("bucket").count().selectExpr(f"transform({in_order}, n -> shiftleft(n % 128, 56)) AS classes")
 
 
-def _distinct_sets(texts: DataFrame, frequencies: DataFrame, buckets: int, ratio: Fraction) -> DataFrame:
+def _distinct_sets(texts: DataFrame, frequencies: DataFrame, bits: int, ratio: Fraction) -> DataFrame:
     """One row per different word set: its ``size``, rarest words as ``prefix``, ``parity`` and ``first`` place.
 
     A word stands as its hash with the frequency class in the top byte, so that sorting orders by rarity.
     Exact repeats are merged before the shuffle, however many there are.
     """
-    lines = texts.selectExpr("document", f"posexplode({_LINES}) AS (line_no, line)")
-    lines = lines.withColumn("classes", frequencies.scalar())
-    ranked = f"shiftleft(bigint(classes[int(pmod(xxhash64(word), {buckets}))]), 56) | shiftrightunsigned(xxhash64(word), 8)"
-    ordered = f"sort_array(array_distinct(transform({_WORDS.format(text='line')}, word -> coalesce({ranked}, 0))))"
-    # The generator makes Spark compute the ordered words once for all their uses.
-    lines = lines.selectExpr("document", "line_no", f"explode(array({ordered})) AS words").where("size(words) > 0")
+    lines = texts.selectExpr("document", f"posexplode({_LINES}) AS (line_no, line)").where(_HAS_WORD)
+    frequency_class = f"coalesce(classes[shiftrightunsigned(hash(word), {32 - bits})], 0L)"
+    ranked = f"word -> {frequency_class} ^ shiftrightunsigned(xxhash64(word), 8)"
+    ordered = f"sort_array(array_distinct(transform(array_remove({_pieces('line')}, ''), {ranked})))"
+    lines = lines.withColumn("classes", frequencies.scalar()).selectExpr("document", "line_no", f"{ordered} AS words")
     prefix_size = f"bigint(size(words)) * {ratio.denominator - ratio.numerator} DIV {ratio.denominator} + 1"
     sets = lines.selectExpr(
         "xxhash64(words) AS set_id",
         "bigint(size(words)) AS size",
-        "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, int(word & 63))) AS parity",
+        "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word))) AS parity",
         f"slice(words, 1, int({prefix_size})) AS prefix",
         "struct(document, line_no) AS place",
     )
@@ -109,19 +113,20 @@ def _without_redundant_words(entries: DataFrame) -> DataFrame:
 
 
 def _with_words(entries: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add to each entry the ``first`` place of its set and the ``words`` of the line there."""
+    """One row per set with its ``entries``, its ``first`` place and the ``words`` of the line there."""
     keys = ["set_id", "size", "parity"]
     per_set = entries.groupBy(*keys).agg(F.collect_list(F.struct("position", "word")).alias("entries"))
     placed = per_set.join(sets.drop("prefix"), keys)
     wanted = placed.groupBy("first.document").agg(F.collect_list(F.struct(*placed.columns)).alias("wanted"))
-    worded = f"struct(line, array_distinct({_WORDS.format(text='lines[line.first.line_no]')}) AS words)"
+    worded = f"struct(line, array_remove(array_distinct({_pieces('lines[line.first.line_no]')}), '') AS words)"
     lines = lookup(texts, wanted, ["document"]).selectExpr("wanted", f"explode(array({_LINES})) AS lines")
-    fetched = lines.selectExpr(f"inline(transform(wanted, line -> {worded}))").select("line.*", "words")
-    return fetched.selectExpr(*keys, "first", "words", "inline(entries)").distinct()
+    fetched = lines.selectExpr(f"inline(transform(wanted, line -> {worded}))")
+    return fetched.select("line.*", "words").distinct()
 
 
-def _with_earlier_match(entries: DataFrame, ratio: Fraction) -> DataFrame:
+def _with_earlier_match(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The ``first`` places of the sets that an earlier one is verified to match."""
+    entries = sets.selectExpr("* EXCEPT (entries)", "inline(entries)")
     overlap = "bigint(size(array_intersect(a.words, b.words)))"
     similar = f"{ratio.denominator + ratio.numerator} * {overlap} >= {ratio.numerator} * (a.size + b.size)"
     condition = _may_match(ratio) & F.expr(f"b.first < a.first AND {similar}")
