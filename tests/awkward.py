@@ -68,6 +68,7 @@ FRAGMENTS = [
     *["[http://a.example/x?y=1 the ''site'']", "[//b.example]", "[HTTP://c.example c]", "http://d.example"],
     *["{{dab}}", "{{ BEGRIFFSKLÄRUNG |x}}", "{{dabble}}", "{{cite_web|a={{b}}}}", "{{#if:x}}", "{{{1|d}}}"],
     *["{{Infobox lake|a=1|b = [[C|d=e]] {{f|g=h}}|a=2|=3|x|c=}}", "{{ infobox\n|k=", "may refer to", *WORDS],
+    *["\ufdd0", "\ufdd6\ufde2", "\ufdd8\ue000", "[[A\ufdd7<nowiki>y</nowiki>|'' b '']]", "{{x\ufdd1}}", "[//e.example \t]"],
 ]
 OPENINGS = ["", "", "", "", "#REDIRECT [[Blue lake]]", "\n#redirección: [[ :Río#a|b]]", "#WEITERLEITUNG[[#a]]"]
 
@@ -110,6 +111,11 @@ def record(rng, dirt):
         ("T09", " 09"),
         ("-01-31", "-02-31"),
         ("username>", "ip>"),
+        ("<id>5", "<pagelang>de</pagelang><pag/><id>5"),
+        ("</title>", '<b a="&gt;">&lt;i&gt;<br/></b></title><title>&#60;2</title>'),
+        ("</text>", "<!-- c --><![CDATA[<b>&lt;]]]></text><text>&lt;ref/&gt;more</text>"),
+        ("<id>5<", f"<id>{rng.randrange(20)}</id><id>9<"),
+        ("<id>5<", "<id>+5<"),
     ]
     if rng.random() < dirt:
         changes = [("<ns>", "<ns> "), ("<ns>", "<ns>9999999999"), ("ns>", "sn>"), ("<id>5", "<id>&"), ("</page>", "<")]
@@ -129,6 +135,7 @@ def dump_files(rng):
         ("b plain+100%[1].xml", "en", b"\n " + content(40, 0.2)),
         ("a.xml.bz2", "en", bz2.compress(packed[:5000]) + bz2.compress(packed[5000:])),
         ("clean.xml.gz", "de", gzip.compress(content(30, 0))),
+        ("_odd:name%3A.xml", "de", content(3, 0)),
         ("cut.xml", "es", content(10, 0).rpartition(b"</page>")[0]),
         ("empty.xml", "it", content(0, 0)),
         ("nothing.xml", "it", b""),
@@ -138,6 +145,8 @@ def dump_files(rng):
 
 def dump_records(rng):
     texts = [None, "", " ", page_xml("A", 0, "b") + "junk", page_xml("A", 0, "\uffff")]
+    texts += [page_xml("A", 0, "b") + ending for ending in ("\n<!-- </page> x -->", "<![CDATA[]]>", "<page/>")]
+    texts += ["<page><ns>0</ns></page >junk", "<page><ns>0</ns><title><![CDATA[</page>]]></title></page >\n"]
     texts += [record(rng, 0.2) for _ in range(150)]
     rows = [{"record_id": number, "lang": rng.choice(LANGS), "page_xml": xml} for number, xml in enumerate(texts)]
     return rows + rows[:10] + [rows[20]] * 40

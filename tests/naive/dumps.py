@@ -18,13 +18,16 @@ def error(xml):
     if not xml:
         return "missing"
     try:
-        ns = ElementTree.fromstring(xml).findtext("ns", "")
+        ns = text_of(ElementTree.fromstring(xml), "ns")
     except ElementTree.ParseError:
         return "bad_xml"
     return None if re.fullmatch("[+-]?[0-9]+", ns) and -(2**31) <= int(ns) < 2**31 else "bad_namespace"
 
 
+def text_of(element, path):
+    return "".join(text for found in element.findall(path) for text in found.itertext())
+
+
 def fields(xml):
     page = ElementTree.fromstring(xml)
-    text = "".join(revision.findtext("text", "") for revision in page.findall("revision"))
-    return {"title": page.findtext("title", ""), "ns": int(page.findtext("ns")), "text": text}
+    return {"title": text_of(page, "title"), "ns": int(text_of(page, "ns")), "text": text_of(page, "revision/text")}

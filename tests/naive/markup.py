@@ -10,6 +10,7 @@ EXTERNAL = r"\[((?:http://|https://|ftp://|//)[^\[\]\n]*)\]"
 HIDDEN_OPENER = re.compile(r"<!--|<nowiki>|<ref(?:[\x00-\x20][^<>]*|/)?>")
 LITERAL_BASE = 0x100000
 EDGE = "\U000ffffd"
+NOWIKI = "\U000ffffc"
 
 
 def cut_hidden(text):
@@ -32,8 +33,9 @@ def without_hidden(text, keep_literals=False):
     for piece in cut_hidden(text):
         if len(piece) == 1:
             kept.append(piece)
-        elif keep_literals and piece.startswith("<nowiki>"):
-            kept += [chr(LITERAL_BASE + ord(c)) if c in "{}[]<>|'=*#:;&_\n" else c for c in piece[8:-9]]
+        elif keep_literals and piece.startswith("<nowiki>") and piece[8:-9]:
+            content = [chr(LITERAL_BASE + ord(c)) if c in "{}[]<>|'=*#:;&_\n" else c for c in piece[8:-9]]
+            kept += [NOWIKI, *content, NOWIKI]
     return "".join(kept)
 
 
@@ -76,17 +78,21 @@ def link_id(target):
     return target.split("#")[0].strip(" ").removeprefix(":").strip(" ").replace(" ", "_")
 
 
-def plain(text):
-    return re.sub(f"&({'|'.join(ENTITY)});", lambda entity: ENTITY[entity[1]], re.sub("''+", "", text))
+def decoded(text):
+    return re.sub(f"&({'|'.join(ENTITY)});", lambda entity: ENTITY[entity[1]], text)
 
 
-def show_links(text, edge=""):
+def plain(text, edge=""):
+    """Emphasis is deleted, then links are replaced by what they show, then entities are decoded."""
+
     def shown(link):
         if link[1] is None:
-            return link[2].partition(" ")[2]
-        return edge + link[1].split("|", 1)[-1].strip(" ") + edge
+            label = link[2].partition(" ")[2]
+            return label if label.strip(WHITE) else ""
+        target, _, label = link[1].partition("|")
+        return EDGE + (label if label.strip(WHITE) else target).strip(" ") + EDGE
 
-    return re.sub(f"{INTERNAL}|{EXTERNAL}", shown, text)
+    return decoded(re.sub(f"{INTERNAL}|{EXTERNAL}", shown, re.sub("''+", "", text))).replace(EDGE, edge)
 
 
 def link(anchor, target, start=0, end=0):
@@ -106,7 +112,7 @@ def highlights(text):
             run = runs.pop(0)
             partner = next((other for other in runs if other[0] == run[0]), None)
             if partner and len(run[0]) in (2, 3, 5):
-                found.append(plain(show_links(line[run.end() : partner.start()], EDGE)).replace(EDGE, "").strip(" "))
+                found.append(plain(line[run.end() : partner.start()]).strip(" "))
                 runs = runs[runs.index(partner) + 1 :]
     return [phrase for phrase in found if phrase]
 
@@ -119,7 +125,7 @@ def sections(text):
         if title[:1] == title[-1:] == "=":
             while level == 0 or (level < 6 and len(title) > 1 and title[0] == title[-1] == "="):
                 title, level = title[1:-1], level + 1
-            found.append((level, plain(show_links(title, EDGE)).replace(EDGE, "").strip(" "), []))
+            found.append((level, plain(title).strip(" "), []))
         elif found:
             found[-1][2].append(line)
     return found
@@ -196,7 +202,7 @@ class Wiki:
         text = re.sub(rf"\[\[{category}:[^\[\]\n]*\]\]|\[\[{file}:(?:[^\[\]\n]|{INTERNAL})*\]\]", "", text)
         groups = [[]]
         for line in re.sub("</?[A-Za-z][^>]*>", "", text).split("\n"):
-            trimmed = line.strip(WHITE)
+            trimmed = line.strip(WHITE + NOWIKI)
             if not trimmed or trimmed[0] == trimmed[-1] == "=":
                 groups.append([])
             elif line[0] in "*#:;":
@@ -207,8 +213,9 @@ class Wiki:
 
     @staticmethod
     def _block(lines):
-        targets = [restored(content.split("|")[0]) for line in lines for content in re.findall(INTERNAL, line)]
-        pieces = restored(plain(" ".join(show_links(line, EDGE) for line in lines))).split(EDGE)
+        written = re.findall(INTERNAL, re.sub(r"(?<=\[)''+(?=\[)|(?<=\])''+(?=\])", "", "\n".join(lines)))
+        targets = ["".join(content.split("|")[0].split(NOWIKI)[::2]) for content in written]
+        pieces = restored(" ".join(plain(line.replace(NOWIKI, ""), EDGE) for line in lines)).split(EDGE)
         whole = "".join(pieces)
         paragraph, place, links = whole.strip(WHITE), len(whole.lstrip(WHITE)) - len(whole), []
         for number, piece in enumerate(pieces):

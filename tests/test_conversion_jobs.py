@@ -6,9 +6,11 @@ from xml.etree import ElementTree
 
 import pytest
 
+from tests import awkward
 from tests.naive import dumps
 from tests.naive.graphs import links_of
-from tests.support import assert_rows, rows_of, table, wiki_of
+from tests.naive.markup import stray_marks
+from tests.support import assert_rows, last_report, rows_of, table, wiki_of
 from wikiframes import ARTICLE
 from wikiframes.queries import conversion, streams, upkeep
 
@@ -91,7 +93,7 @@ def test_revision_rows(spark, folder):
             "revision_id": int(revision.findtext("id")) if revision.findtext("id", "").isdigit() else None,
             "saved_at": moment(revision.findtext("timestamp", "")),
             "editor": revision.findtext("contributor/username"),
-            "text": revision.findtext("text", ""),
+            "text": dumps.text_of(revision, "text"),
         }
         for row in numbered_records(folder)
         if not row["error"]
@@ -144,6 +146,30 @@ def test_trial_run(spark, folder):
     )
 
 
+def test_trial_run_ends_inside_a_later_file(spark, tmp_path):
+    def file(name, count):
+        pages = [awkward.page_xml(f"{name} {no}", "bad" if no % 100 == 7 else 0, "text") for no in range(count)]
+        return {"file_name": name, "lang": "en", "file_bytes": awkward.dump_text(pages).encode()}
+
+    files = [file("c.xml", 50), file("b.xml", 700), file("a.xml", 400)]
+    folder = awkward.write_folder(tmp_path, dump_files=files, namespace_labels=[{"ns": 0, "ns_label": "Article"}])
+    expected = {f"{name} {no}" for name, count in (("a.xml", 400), ("b.xml", 600)) for no in range(count) if no % 100 != 7}
+    assert sorted(row["title"] for row in rows_of(conversion.convert_dump_trial_run(spark, folder))) == sorted(expected)
+
+
+def test_event_log(spark, folder, capsys):
+    wiki, expected = wiki_of(folder), []
+    for row in filter(lambda row: not row["error"], scanned(folder)):
+        page = {**dumps.fields(row["page_xml"]), "lang": row["lang"]}
+        entry = {**row, **wiki.article(**page)}
+        if any(stray_marks(page["text"])):
+            expected.append({**entry, "event": "broken_markup", "level": "WARN"})
+        if entry["type"] != wiki.content_type(**page):
+            expected.append({**entry, "event": f"to_{entry['type'].lower()}", "level": "INFO"})
+    assert_rows(conversion.conversion_event_log(spark, folder), expected)
+    assert last_report(capsys).items() >= Counter(row["event"] for row in expected).items()
+
+
 def test_strict_runs(spark, folder):
     def outcome(lang):
         records = [row for row in scanned(folder) if row["lang"] == lang]

@@ -37,6 +37,10 @@ def many_pages():
     return [page_xml(f"Page {number}", 0, "é<page>" + rng.randbytes(300).hex()) for number in range(1200)]
 
 
+def with_page_language(xml):
+    return xml.replace("<id>5</id>", "<id>5</id><pagelang>de</pagelang>")
+
+
 def in_streams(content):
     return b"".join(bz2.compress(content[first : first + 70_001], 1) for first in range(0, len(content), 70_001))
 
@@ -52,26 +56,51 @@ def in_streams(content):
 )
 def test_packing_and_splits_do_not_change_the_records(spark, tmp_path, settings, many_pages, name, pack, splits):
     settings({"spark.sql.files.maxPartitionBytes": 50_021})
+    many_pages = [with_page_language(xml) if number % 3 else xml for number, xml in enumerate(many_pages)]
     (tmp_path / name).write_bytes(pack(dump_text(many_pages).encode()))
     dump = Dump(spark, str(tmp_path / name))
     rows = rows_of(dump.records().withColumn("task", F.spark_partition_id()))
     assert sorted(row["page_xml"] for row in rows) == sorted(many_pages)
-    assert (len({row["task"] for row in rows}) > 1) == splits
+    assert (len({row["task"] for row in rows if "pagelang" not in row["page_xml"]}) > 1) == splits
     assert sorted(row["page_xml"] for row in rows_of(dump.first_records(1000))) == sorted(many_pages[:1000])
 
 
 def test_a_split_may_fall_anywhere_in_a_start_tag(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 7, "spark.sql.files.openCostInBytes": 1})
     records = [f"<page><ns>{10**number}</ns></page>" for number in range(9)]
-    rows = rows_of(read_dump(spark, write_dump(tmp_path, records)))
-    assert sorted(row["page_xml"] for row in rows) == sorted(records)
+    records += ["<page><pagelang/><pag/></page>", "<page><pagelang>cut", "<page></page>"]
+    rows = rows_of(read_dump(spark, write_dump(tmp_path, [*records, "<pages>between</pages>"])))
+    assert sorted(row["page_xml"] for row in rows) == sorted(xml.replace("cut", "cut\n") for xml in records)
+
+
+@pytest.mark.parametrize("on_error", ["fail", "skip"])
+def test_a_page_with_a_tag_that_starts_like_a_page_is_converted(spark, tmp_path, on_error):
+    source = write_dump(tmp_path, map(with_page_language, GOOD))
+    assert convert_dump(spark, source, str(tmp_path / "out"), on_error=on_error)[:3] == (4, 0, 4)
+
+
+def test_the_command_takes_keywords_and_logs_events(spark, tmp_path, capsys):
+    (tmp_path / "keywords.csv").write_text("lang,kind,keyword\nnl,redirect,#DOORVERWIJZING\n")
+    pages = [page_xml("A", 0, "#doorverwijzing [[B]]"), page_xml("B", 0, "B may refer to [[A"), BAD]
+    arguments = ["--inputPath", write_dump(tmp_path, pages), "--lang", "nl", "--onError", "skip", "--outputPath"]
+    assert cli.main([*arguments, str(tmp_path / "plain")], spark) == 0
+    assert "no keywords for language nl" in capsys.readouterr().err
+    extras = ["--keywordsPath", str(tmp_path / "keywords.csv"), "--eventLogPath", str(tmp_path / "log")]
+    assert cli.main([*arguments, str(tmp_path / "out"), *extras], spark) == 0
+    assert capsys.readouterr().err == "wikiframes: 2 articles from 3 records, 1 invalid, 1 with broken markup, 1 retyped\n"
+    stored = read_articles(spark, str(tmp_path / "out")).select("title", "type").collect()
+    assert sorted(map(tuple, stored)) == [("A", "Redirect"), ("B", "Disambiguation")]
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "log")).collect())) == [
+        ("dump.xml", "nl", "B", "broken_markup", "WARN", "Disambiguation"),
+        ("dump.xml", "nl", "B", "to_disambiguation", "INFO", "Disambiguation"),
+    ]
 
 
 def test_of_a_dump_with_many_splits_only_large_gzip_files_are_shuffled(spark, tmp_path, settings, many_pages):
     settings({"spark.sql.files.maxPartitionBytes": 50_000 // spark.sparkContext.defaultParallelism})
     (tmp_path / "a.xml.gz").write_bytes(gzip.compress(dump_text(many_pages).encode()))
     write_dump(tmp_path, many_pages)
-    dump = Dump(spark, str(tmp_path))
+    dump = Dump(spark, str(tmp_path), quick=True)
     spread = dump.balanced_records(large_gzip_bytes=1000)
     assert "Exchange" in plan_of(spread) and "Exchange" not in plan_of(dump.balanced_records())
     assert sorted(row["page_xml"] for row in rows_of(spread)) == sorted(many_pages * 2)
@@ -95,7 +124,7 @@ def test_an_invalid_page_fails_the_run_even_if_it_would_be_filtered_out(spark, t
     assert not output.exists()
     with pytest.raises(PySparkException, match="invalid page"):
         filter_types(page_fields(read_dump(spark, source)), ["Article"]).select("lang").collect()
-    assert convert_dump(spark, source, str(output), types=["Article"], on_error="skip") == (5, 1, 3)
+    assert convert_dump(spark, source, str(output), types=["Article"], on_error="skip") == (5, 1, 3, 0, 0, 0)
     assert sorted(path.name for path in output.glob("type=*")) == ["type=Article", "type=Redirect"]
 
 

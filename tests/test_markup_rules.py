@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import rows_of
 from wikiframes import Vocabulary, filter_types, to_articles
-from wikiframes.operators import apparatus, classify
+from wikiframes.operators import apparatus, classify, templates
 from wikiframes.operators.extract import with_markup_warning
 from wikiframes.sources.tables import local_table
 from wikiframes.vocabulary import MAX_ENTRIES
@@ -44,7 +44,12 @@ CASES = [
     ),
     ({"text": "a\nb\n== H ==\n* c\n*# d\ne\n{|\n| f\n|}"}, {"paragraphs": ["a b", "c", "d", "e"]}),
     ({"text": "[[A]] {{open <!-- 3 < 4"}, {"paragraphs": ["A {{open <!-- 3 < 4"]}),
-    ({"text": "a\ufdd0b\ufdd1 \ufdd6[[C]]"}, {"paragraphs": ["a\ufffdb\ufffd \ufffdC"], "links": [[("C", "C", 6, 7)]]}),
+    ({"text": "a\ufdd0b\ufdd1 \ufdd6[[C]]"}, {"paragraphs": ["a\ufdd0b\ufdd1 \ufdd6C"], "links": [[("C", "C", 6, 7)]]}),
+    ({"text": "[[\ufdef]] [[Category:\ufdd0]]"}, {"links": [[("\ufdef", "\ufdef", 0, 1)]]}),
+    ({"text": "x[[A|'' b '']]y"}, {"paragraphs": ["xby"], "links": [[("b", "A", 1, 2)]]}),
+    ({"text": "l'[http://a.b 'x] z"}, {"paragraphs": ["l''x z"]}),
+    ({"text": "[[A<nowiki>y</nowiki>]]"}, {"paragraphs": ["Ay"], "links": [[("Ay", "A", 0, 2)]]}),
+    ({"text": "[[A|]]\n\n[[B| \t]][//c  ]."}, {"paragraphs": ["A", "B."], "links": [[("A", "A", 0, 1)], [("B", "B", 0, 1)]]}),
     ({"text": None}, {"paragraphs": [], "links": [], "redirect": None, "timestamp": None, "type": "Article"}),
     ({"title": " A  b&c "}, {"title": " A  b&c ", "wikiTitle": "_A__b&c_"}),
     (
@@ -71,7 +76,7 @@ CASES = [
 HUGE = {
     "long page": ("word " * 400_000, [("word " * 400_000).strip()]),
     "long template": ("a{{" + "{y}x" * 50_000 + "}}b", ["ab"]),
-    "deep templates": ("a" + "{{x|" * 300 + "}}" * 300 + "b", ["ab"]),
+    "deep templates": ("a" + "{{x|" * 50_000 + "}}" * 50_000 + "b", ["ab"]),
     "spaces": ("[[a" + " " * 100_000 + "b]]", ["a" + " " * 100_000 + "b"]),
     "refs": ("<ref>x" * 50_000, ["x" * 50_000]),
     "nowikis": ("<nowiki>x" * 50_000, ["x" * 50_000]),
@@ -110,6 +115,16 @@ def test_huge_and_broken_pages_are_kept_and_quick(spark):
     assert sorted(row["title"] for row in rows if row["paragraphs"] == HUGE[row["title"]][1]) == sorted(HUGE)
 
 
+def test_nesting_of_any_depth_takes_linear_time(spark):
+    nest = "{{x|" * 50_000 + "}}" * 50_000
+    text = "}}{{Infobox a|deep=" + nest + "}}{{" + "[[" * 50_001 + "]]" * 50_000
+    page, started = pages(spark, [{"text": text}]).withColumnRenamed("case", "page_id"), time.monotonic()
+    assert {row.template: row.calls for row in templates.template_usage(page).collect()} == {"Infobox a": 1, "X": 50_000}
+    assert templates.infobox_fields(page).first().field_value == nest
+    assert with_markup_warning(page).select("stray_braces", "stray_brackets").first() == (2, 1)
+    assert time.monotonic() - started < 60
+
+
 def test_spans_stay_right_over_thousands_of_links(spark):
     (row,) = rows_of(to_articles(pages(spark, [{"text": " ".join(f"[[T{no}|é{no}]]," for no in range(10_000))}])))
     (paragraph,), (links,) = row["paragraphs"], row["links"]

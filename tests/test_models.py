@@ -1,17 +1,19 @@
 """The learned jobs: the shape of their results on any data, and their quality on a sample wiki."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from tests import awkward
 from tests.naive.graphs import Graph
-from tests.support import assert_rows, last_report, rows_of, table
+from tests.support import assert_rows, frame_of, last_report, rows_of, table
 from wikiframes.graph.communities import link_communities
 from wikiframes.graph.model import LinkGraph
-from wikiframes.learning import page_kinds, themes
+from wikiframes.learning import embeddings, page_kinds, themes
 from wikiframes.queries import models, network
 from wikiframes.sources.tables import load
 
@@ -184,7 +186,7 @@ def test_every_article_with_words_gets_a_described_theme(spark, folder):
         assert 1 <= len(set(described)) == len(described) <= 10 and set(described) <= vocabulary[row["lang"]]
 
 
-def test_themes_match_editors_topics(spark, large):
+def test_themes_match_editors_topics(spark, large, capsys):
     labels = defaultdict(Counter)
     for row in rows_of(models.discover_topics(spark, large.folder)):
         if row["article_id"] in large.topics and row["lang"] == "en":
@@ -192,6 +194,7 @@ def test_themes_match_editors_topics(spark, large):
     assert sum(max(counts.values()) for counts in labels.values()) > 0.6 * sum(
         counts.total() for counts in labels.values()
     )
+    assert float(re.search(r'"moved": ([^}]+)', capsys.readouterr().err)[1]) <= 0.01
 
 
 def test_every_linked_page_gets_a_unit_vector(spark, folder):
@@ -227,7 +230,10 @@ def test_communities_have_high_modularity(spark, data_dir, scale):
 
 @pytest.mark.parametrize(
     "learn",
-    [lambda rows: link_communities(LinkGraph.of(rows)), lambda rows: themes.cluster(themes.word_vectors(rows))],
+    [
+        lambda rows: link_communities(LinkGraph.of(rows)),
+        lambda rows: themes.cluster(themes.word_vectors(rows)).assigned,
+    ],
     ids=["communities", "themes"],
 )
 def test_results_do_not_depend_on_how_rows_are_divided(spark, data_dir, settings, learn):
@@ -235,3 +241,78 @@ def test_results_do_not_depend_on_how_rows_are_divided(spark, data_dir, settings
     first = rows_of(learn(articles))
     settings({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.coalescePartitions.enabled": False})
     assert_rows(learn(articles.repartition(5)), first)
+
+
+def test_many_communities_are_found_beside_a_clique(spark):
+    rng, links = random.Random(1), {}
+    for page in range(2000):
+        first = page - page % 20
+        links[page] = rng.sample(range(first, first + 20), 5) + [rng.randrange(2000)] * (page % 10 == 0)
+    links |= dict.fromkeys(range(2000, 2020), range(2000, 2020))
+    rows = [awkward.article(page, "en", str(page), map(str, targets)) for page, targets in links.items()]
+    found = rows_of(link_communities(LinkGraph.of(frame_of(spark, "wiki_articles", rows))))
+    planted = Counter((int(row["wiki_title"]) // 20, row["community"]) for row in found)
+    assert len({row["community"] for row in found}) > 80
+    assert sum(size for _, size in planted.most_common(101)) > 0.97 * len(found)
+
+
+def test_another_language_does_not_change_a_vector(spark):
+    def ring(lang, first, size):
+        return [awkward.article(first + no, lang, str(no), [str((no + 1) % size)]) for no in range(size)]
+
+    alone, both = (
+        embeddings.embed_pages(LinkGraph.of(frame_of(spark, "wiki_articles", rows)), dimensions=2)
+        for rows in (ring("en", 0, 9), ring("en", 0, 9) + ring("de", 9, 2000))
+    )
+    assert_rows(both.where("lang = 'en'"), rows_of(alone))
+
+
+def relinked(links):
+    return links and [link and {**link, "id": link["id"] and "Elsewhere"} for link in links]
+
+
+def other_topics(wiki):
+    return {"article_topics": [{"article_id": no, "topic": name if no % 5 else "x"} for no, name in wiki.topics.items()]}
+
+
+def other_categories(wiki):
+    rows = [row if no % 5 else {**row, "categories": relinked(row["categories"])} for no, row in wiki.by_id.items()]
+    return {"wiki_articles": rows}
+
+
+def other_targets(wiki):
+    rows = [row if no % 5 else {**row, "links": list(map(relinked, row["links"] or []))} for no, row in wiki.by_id.items()]
+    return {"wiki_articles": rows}
+
+
+def no_hidden_edges(wiki):
+    def without_hidden(number, row):
+        titles = [wiki.by_id[target]["wiki_title"] for source, target in wiki.remaining if source == number]
+        return {**row, "links": awkward.article(number, "", "", titles)["links"]}
+
+    return {"wiki_articles": [without_hidden(number, row) for number, row in wiki.by_id.items()]}
+
+
+@pytest.mark.parametrize(
+    ("job", "changed"),
+    [
+        (models.classify_article_topics, other_topics),
+        (models.suggest_categories, other_categories),
+        (models.disambiguate_anchors, other_targets),
+        (models.predict_missing_links, no_hidden_edges),
+    ],
+)
+def test_a_rerun_agrees_whatever_is_held_out(spark, data_dir, tmp_path, job, changed):
+    wiki = Sample(f"{data_dir}/sf0.001")
+    tables = {"wiki_articles": table(wiki.folder, "wiki_articles")[::-1], **changed(wiki)}
+    assert_rows(job(spark, awkward.write_folder(tmp_path, **tables)), rows_of(job(spark, wiki.folder)))
+
+
+def test_a_category_of_one_can_be_suggested_first(spark, tmp_path):
+    def article(number, text, category):
+        filed = [{"anchor": category, "id": category, "start": 0, "end": 0}]
+        return awkward.article(number, "en", str(number), paragraphs=[text], categories=filed)
+
+    rows = [article(5 * number + 1, f"the topic{number % 8}", f"Large {number % 8}") for number in range(80)]
+    folder = awkward.write_folder(tmp_path, wiki_articles=[*rows, article(2, "the quasar", "Rare"), article(0, "the quasar", "")])
+    assert ranked_lists(rows_of(models.suggest_categories(spark, folder)), "category")[0][0] == "Rare"

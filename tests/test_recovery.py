@@ -1,11 +1,16 @@
 """Jobs that are stopped at the worst moments, or given the same input twice."""
 
 import itertools
+import os
 import random
-from contextlib import contextmanager
+import time
+from contextlib import contextmanager, suppress
+from dataclasses import replace
+from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from tests import awkward
 from tests.support import assert_rows, data_files, frame_of, rows_of
@@ -13,12 +18,12 @@ from wikiframes import Dump
 from wikiframes.operators.pages import with_namespace_label
 from wikiframes.operators.revisions import hourly_changes
 from wikiframes.plans import history, maintenance, resume, upsert
-from wikiframes.sources.articles import write_table
+from wikiframes.sources.articles import read_table, write_table
 from wikiframes.sources.feed import read_revision_stream
-from wikiframes.sources.files import FileSystem
+from wikiframes.sources.files import FileSystem, literal_path
 from wikiframes.sources.store import Store, Table
 from wikiframes.sources.tables import local_table
-from wikiframes.streaming import dumps, monitors
+from wikiframes.streaming import dumps, monitors, page_state, sink
 
 NUMBERS = Table("numbers", "key int, value string, kind string", ("kind",))
 
@@ -55,7 +60,7 @@ def revisions():
     return awkward.page_revisions(random.Random(3))[:200]
 
 
-@pytest.mark.parametrize("fatal_move", range(5))
+@pytest.mark.parametrize("fatal_move", range(7))
 def test_a_change_happens_whole_or_not_at_all(spark, tmp_path, monkeypatch, fatal_move):
     root, before = str(tmp_path / "odd name+[1]%"), [(1, "old", "a"), (2, "old", "a"), (3, "old", "b")]
     with Store(spark, root).change() as change:
@@ -63,9 +68,14 @@ def test_a_change_happens_whole_or_not_at_all(spark, tmp_path, monkeypatch, fata
     moves, update = itertools.count(), numbers(spark, (1, "new", "c"))
     with stopped_at_move(monkeypatch, lambda _: next(moves) == fatal_move), Store(spark, root).change("x") as change:
         change.replace_rows(NUMBERS, update.select("key"), update)
+    with suppress(PySparkException, Py4JJavaError):
+        assert len(spark.read.schema(NUMBERS.schema).parquet(literal_path(f"{root}/numbers")).collect()) == 3
+    with pytest.raises(RuntimeError, match="unfinished") if fatal_move else suppress():
+        assert read_table(spark, f"{root}/numbers", update.schema).count() == 3
     reopened = Store(spark, root)
     assert reopened.has_applied("x") == (fatal_move > 0)
     assert content(reopened) == ([(1, "new", "c"), *before[1:]] if fatal_move else before)
+    assert (f"{reopened.root}/_changes/done/x/replaced" in reopened.replaced_folders()) == (fatal_move > 0)
 
 
 def test_compaction_survives_a_stop_and_leaves_large_files_alone(spark, tmp_path, monkeypatch):
@@ -162,28 +172,51 @@ def test_stream_totals_survive_a_stop_and_copies_in_later_batches(spark, tmp_pat
     assert_rows(store.read(monitors.HOURLY_CHANGES), rows_of(at_once))
 
 
-def test_an_untuned_local_session_gets_one_state_partition_per_core(spark, tmp_path, settings, revisions):
-    setting = "spark.sql.shuffle.partitions"
-    settings({setting: None})
-    frame_of(spark, "page_revisions", revisions).write.parquet(str(tmp_path / "in"))
-    feed = read_revision_stream(spark, str(tmp_path / "in"))
-    query = monitors.track_hourly_changes(feed, Store(spark, str(tmp_path / "out")))
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
-    assert spark.conf.get(setting, None) is None
-
-
-def test_a_watermark_lets_a_monitor_forget_old_revision_ids(spark, tmp_path, revisions):
-    frame_of(spark, "page_revisions", revisions).write.parquet(str(tmp_path / "in"))
-    feed = read_revision_stream(spark, str(tmp_path / "in")).withWatermark("saved_at", "2 hours")
+def test_an_old_file_with_late_copies_counts_once_without_any_state(spark, tmp_path, monkeypatch, revisions):
+    monkeypatch.setattr(sink, "BATCHES_PER_FOLD", 2)
     store = Store(spark, str(tmp_path / "out"))
-    query = monitors.track_hourly_changes(feed, store)
-    query.awaitTermination()
-    (remembered,) = [
-        state.numRowsTotal for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"
+    for name, rows, age in (("new", revisions[:100], 0), ("old", revisions, 30 * 86_400)):
+        frame_of(spark, "page_revisions", rows).write.parquet(str(tmp_path / "in" / name))
+        for file in (tmp_path / "in" / name).iterdir():
+            os.utime(file, (time.time() - age,) * 2)
+        query = monitors.track_hourly_changes(read_revision_stream(spark, str(tmp_path / "in")), store)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+    at_once = rows_of(hourly_changes(with_namespace_label(frame_of(spark, "page_revisions", revisions))))
+    assert_rows(spark.read.parquet(str(tmp_path / "out/hourly_changes")), at_once)
+
+
+def rewritten_share(folder, change):
+    before = data_files(folder)
+    change()
+    after = data_files(folder)
+    return sum(len(content) for name, content in before.items() if name not in after) / sum(map(len, before.values()))
+
+
+def test_a_small_batch_rewrites_a_small_share(spark, tmp_path, monkeypatch, revisions):
+    monkeypatch.setattr(upsert, "ARTICLES", replace(upsert.ARTICLES, rows_per_file=50))
+    edit = {**revisions[0], "change_kind": "edit", "ns": 0, "text": "#REDIRECT [[A]]"}
+    past = [
+        {**edit, "rev_id": number, "page_id": number % 20, "saved_at": edit["saved_at"] - timedelta(hours=number)}
+        for number in range(1, 600)
     ]
-    assert 0 < remembered < len(revisions) / 4
-    assert sum(row["revisions"] for row in rows_of(store.read(monitors.HOURLY_CHANGES))) == len(revisions)
+    batch = frame_of(spark, "page_revisions", [{**edit, "rev_id": -page, "page_id": page} for page in (5, 900)])
+    batch.write.parquet(str(tmp_path / "feed"))
+    feed = read_revision_stream(spark, str(tmp_path / "feed"))
+    pages = frame_of(spark, "wiki_pages", [{**edit, "page_id": page} for page in range(1500)])
+    articles, periods, counts = (Store(spark, str(tmp_path / name)) for name in ("articles", "periods", "counts"))
+    upsert.load_articles(articles, pages)
+    history.merge_history(periods, frame_of(spark, "page_revisions", past))
+    page_state.track_inlink_counts(feed, pages, counts).awaitTermination()
+
+    def unlink():
+        batch.selectExpr("* EXCEPT (rev_id, text)", "page_id AS rev_id", "'' AS text").write.parquet(f"{tmp_path}/feed/2")
+        page_state.track_inlink_counts(feed, pages, counts).awaitTermination()
+
+    assert 0 < rewritten_share(tmp_path / "articles/articles", lambda: upsert.merge_articles(articles, batch)) < 0.1
+    assert 0 < rewritten_share(tmp_path / "periods", lambda: history.merge_history(periods, batch)) < 0.1
+    assert rewritten_share(tmp_path / "counts", unlink) == 0
+    assert counts.read(page_state.INLINK_COUNTS).first().linking_pages == 1498
 
 
 @pytest.mark.parametrize(

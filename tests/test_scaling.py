@@ -11,7 +11,7 @@ import pytest
 
 from tests import awkward
 from tests.support import assert_rows, frame_of, plan_of, rows_of
-from wikiframes import filter_types, page_fields, read_dump, to_articles
+from wikiframes import Dump, filter_types, page_fields, to_articles
 from wikiframes.graph.components import strong_components, weak_components
 from wikiframes.graph.model import LinkGraph
 from wikiframes.graph.paths import click_distance, resolve_redirects
@@ -27,7 +27,7 @@ from wikiframes.sources.workspace import materialize, shared_folder
 
 def test_conversion_is_one_pass_in_the_jvm(spark, tmp_path):
     (tmp_path / "a.xml").write_text(awkward.dump_text([]))
-    articles = to_articles(filter_types(page_fields(read_dump(spark, str(tmp_path))), ["Article"]))
+    articles = to_articles(filter_types(page_fields(Dump(spark, str(tmp_path), quick=True).records()), ["Article"]))
     plan, filtered = plan_of(articles), plan_of(articles.where("type = 'Article' AND size(links) > 1"))
     assert not re.search("Exchange|Python|Arrow", plan)
     assert plan.count("from_xml") == filtered.count("from_xml") == 1

@@ -29,27 +29,29 @@ def flattened(lists: Column) -> Column:
     return F.flatten(F.array_compact(lists))
 
 
-def offsets(lengths: Column, origin: Column) -> Column:
-    """Where each piece starts when pieces of the given lengths are laid end to end from ``origin``.
+def running(values: Column, origin: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``origin``, followed by the state after each ``step(state, value)``.
 
     Appending to an array copies it, so a long input is scanned in blocks to keep the cost near linear.
     """
 
-    def scan(values: Column, start: Column) -> Column:
+    def scan(block: Column, start: Column) -> Column:
         return F.aggregate(
-            values,
-            F.array(start),
-            lambda starts, value: F.concat(starts, F.array(F.element_at(starts, -1) + value)),
-            lambda starts: F.slice(starts, 1, F.size(starts) - 1),
+            block, start, lambda states, value: F.concat(states, F.array(step(F.element_at(states, -1), value)))
         )
 
-    def scan_blocks(blocks: Column) -> Column:
-        sums = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda so_far, value: so_far + value))
-        return F.flatten(F.zip_with(blocks, scan(sums, origin), scan))
-
     def scan_any(values: Column) -> Column:
+        def add_block(done: Column, first: Column) -> Column:
+            states = scan(F.slice(values, first, _BLOCK), F.slice(F.element_at(done, -1), -1, 1))
+            return F.concat(done, F.array(F.slice(states, 2, _BLOCK)))
+
         firsts = F.sequence(F.lit(1), F.size(values), F.lit(_BLOCK))
-        blocks = F.transform(firsts, lambda first: F.slice(values, first, _BLOCK))
-        return F.when(F.size(values) > _BLOCK, let(blocks, scan_blocks)).otherwise(scan(values, origin))
+        in_blocks = F.flatten(F.aggregate(firsts, F.array(F.array(origin)), add_block))
+        return F.when(F.size(values) > _BLOCK, in_blocks).otherwise(scan(values, F.array(origin)))
 
-    return let(lengths, scan_any)
+    return let(values, scan_any)
+
+
+def offsets(lengths: Column, origin: Column) -> Column:
+    """Where each piece starts, and the last one ends, when pieces of these lengths are laid out from ``origin``."""
+    return running(lengths, origin, lambda start, length: start + length)

@@ -1,9 +1,14 @@
 """Characters that mark places in a text while it is being rewritten.
 
 They are Unicode noncharacters, which exist for such private use. Any that a page holds itself are
-replaced with U+FFFD first.
+escaped first and put back in what is extracted.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wikiframes.functions.text import if_contains
+
 RESERVED = "[\ufdd0-\ufdef]"
 RESERVED_UTF8_PREFIX = b"\xef\xb7"
 
@@ -15,7 +20,32 @@ DEAD_OPENER = "\ufdd4"
 LITERAL_EDGE = "\ufdd5"
 ANCHOR_EDGE = "\ufdd6"
 PARAGRAPH_EDGE = "\ufdd7"
+ESCAPE = "\ufdd8"
 
 # Characters that mean something in markup, and the stand-ins that carry them through as literal text.
 SYNTAX = "{}[]<>|'=*#:;&_\n"
 LITERAL_SYNTAX = "".join(chr(0xFDE0 + place) for place in range(len(SYNTAX)))
+
+# An escaped character is ESCAPE and a private-use character.
+_RESERVED_CHARACTERS = "".join(map(chr, range(0xFDD0, 0xFDF0)))
+_ESCAPE_CODES = "".join(map(chr, range(0xE000, 0xE020)))
+
+
+def escaped(text: Column) -> Column:
+    """The text with its own ``RESERVED`` characters in a form that no rewriting takes for a mark."""
+
+    def escape(piece: Column) -> Column:
+        code = F.concat(F.lit(ESCAPE), F.translate(piece, _RESERVED_CHARACTERS, _ESCAPE_CODES))
+        return F.when(piece.rlike(RESERVED), code).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, f"(?={RESERVED})|(?<={RESERVED})"), escape), "")
+
+
+def unescaped(text: Column) -> Column:
+    """Undo ``escaped`` in a text that holds no marks any more."""
+
+    def restore(piece: Column, place: Column) -> Column:
+        character = F.translate(F.substring(piece, 1, 1), _ESCAPE_CODES, _RESERVED_CHARACTERS)
+        return F.when(place > 0, F.overlay(piece, character, 1)).otherwise(piece)
+
+    return if_contains(text, ESCAPE, lambda value: F.array_join(F.transform(F.split(value, ESCAPE), restore), ""))

@@ -12,16 +12,17 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wikiframes.functions.arrays import let
+from wikiframes.functions.arrays import let, running
 from wikiframes.functions.marks import (
     CLOSE,
     DEAD_OPENER,
     LITERAL_EDGE,
     LITERAL_SYNTAX,
     OPEN,
-    RESERVED,
     RESERVED_UTF8_PREFIX,
     SYNTAX,
+    escaped,
+    unescaped,
 )
 from wikiframes.functions.reuse import built_once
 from wikiframes.functions.text import SPACE_CLASS, if_contains, replace, substitute
@@ -36,13 +37,14 @@ _HIDDEN_KINDS = [("<!--", "!--", "-->"), ("<ref", _REF_START, "</ref>"), ("<nowi
 # The second branch keeps all that follows the first unclosed table, as no later one can be closed either.
 _TABLE = r"(?s)\{(?<![^\n]\{)\|.*?\n\|\}|(\{(?<![^\n]\{)\|.*+)"
 
-_LEVELS_PER_PASS = 8
+_MARK = f"[{OPEN}{CLOSE}]"
+_PATTERN_LEVELS = 8
 
 
 def unmarked(markup: str) -> Column:
     """Markup that is safe to rewrite: never null, and free of the characters that serve as marks."""
     suspect = F.contains(F.col(markup).cast("binary"), F.lit(RESERVED_UTF8_PREFIX))
-    return F.when(suspect, F.regexp_replace(markup, RESERVED, "\ufffd")).otherwise(F.coalesce(markup, F.lit("")))
+    return F.when(suspect, escaped(F.col(markup))).otherwise(F.coalesce(markup, F.lit("")))
 
 
 @built_once
@@ -52,19 +54,21 @@ def without_hidden(markup: str) -> Column:
 
 
 def _with_literals(markup: str) -> Column:
-    """Like ``without_hidden``, but nowiki content stays, with stand-ins for its markup characters."""
+    """Like ``without_hidden``, but nowiki content stays between two marks, with stand-ins for its markup characters."""
+
+    def protected(piece: Column, place: Column) -> Column:
+        literal = F.concat(F.lit(LITERAL_EDGE), F.translate(piece, SYNTAX, LITERAL_SYNTAX), F.lit(LITERAL_EDGE))
+        return F.when((place % 2 == 1) & (piece != ""), literal).otherwise(piece)
+
     pieces = F.split(_replace_hidden(markup, f"{LITERAL_EDGE}$1{LITERAL_EDGE}"), LITERAL_EDGE)
-    protected = F.transform(
-        pieces, lambda piece, place: F.when(place % 2 == 1, F.translate(piece, SYNTAX, LITERAL_SYNTAX)).otherwise(piece)
-    )
-    return F.array_join(protected, "")
+    return F.array_join(F.transform(pieces, protected), "")
 
 
 def ref_elements(markup: str) -> Column:
     """The ref elements that ``without_hidden`` removes, whole and in order."""
     hidden = F.regexp_extract_all(_with_dead_openers(markup), F.lit(_HIDDEN), 0)
     return F.transform(
-        F.filter(hidden, lambda found: found.startswith("<ref")), lambda ref: replace(ref, DEAD_OPENER, "")
+        F.filter(hidden, lambda found: found.startswith("<ref")), lambda ref: unescaped(replace(ref, DEAD_OPENER, ""))
     )
 
 
@@ -92,40 +96,53 @@ def mark_brackets(text: Column, opener: str, closer: str) -> Column:
     return replace(replace(text, opener, OPEN), closer, CLOSE)
 
 
-def count_marks(marked: Column, marks: str = OPEN + CLOSE) -> Column:
-    """How many of the given marks a text holds."""
-    return F.regexp_count(marked, F.lit(f"[{marks}]"))
+def count_marks(marked: Column) -> Column:
+    """How many ``OPEN`` and ``CLOSE`` marks a text holds."""
+    return F.regexp_count(marked, F.lit(_MARK))
 
 
-def rewrite_pairs(marked: Column, rewrite: Callable[[Column, Column], Column]) -> Column:
-    """Apply ``rewrite(text, pass_no)``, which uses up innermost pairs of marks, until it changes nothing."""
+def rewrite_by_depth(marked: Column, rewrite: Callable[[Column, Column, Column, Column], Column]) -> Column:
+    """Join ``rewrite(text, mark, depth before, depth after)`` for each mark and the text before it, in linear time.
 
-    def next_pass(state: Column, pass_no: Column) -> Column:
-        before = state["text"]
-        after = let(rewrite(before, pass_no), lambda text: _pass_state(text, text == before))
-        return F.when(state["done"], state).otherwise(after)
+    A depth counts the closed pairs around a place, so a mark without a partner does not change it. It is the lesser
+    of the openers that wait when reading forwards and the closers that wait when reading backwards. The text after
+    the last mark comes with an empty mark.
+    """
 
-    def all_passes(text: Column) -> Column:
-        passes = F.sequence(F.lit(1), count_marks(text, CLOSE))
-        settled = F.aggregate(passes, _pass_state(text, F.lit(False)), next_pass)["text"]
-        return F.when(text.contains(CLOSE), settled).otherwise(text)
+    def waiting(marks: Column, kind: str) -> Column:
+        return running(marks, F.lit(0), lambda count, mark: F.greatest(count + F.when(mark == kind, 1).otherwise(-1), F.lit(0)))
 
-    return let(marked, all_passes)
+    def rebuilt(text: Column, marks: Column) -> Column:
+        def pieces(depths: Column) -> Column:
+            def piece(before: Column, place: Column) -> Column:
+                mark, after = F.coalesce(F.get(marks, place), F.lit("")), F.coalesce(F.get(depths, place + 1), F.lit(0))
+                return rewrite(before, mark, F.get(depths, place), after)
 
+            return F.transform(F.split(text, _MARK), piece)
 
-def _pass_state(text: Column, done: Column) -> Column:
-    return F.struct(text.alias("text"), done.alias("done"))
+        backwards = F.reverse(waiting(F.reverse(marks), CLOSE))
+        return F.array_join(let(F.zip_with(waiting(marks, OPEN), backwards, lambda a, b: F.least(a, b)), pieces), "")
+
+    return let(marked, lambda text: let(F.regexp_extract_all(text, F.lit(_MARK), 0), lambda marks: rebuilt(text, marks)))
 
 
 def delete_pairs(marked: Column) -> Column:
     """Delete closed pairs of any depth with their content, leaving the marks that have no partner.
 
-    One pass takes several levels, so the loop runs only for broken or very deep markup.
+    One pattern takes the usual few levels. Only deeper markup has its marks counted one by one.
     """
-    pair = f"{OPEN}[^{OPEN}{CLOSE}]*+{CLOSE}"
-    for _ in range(_LEVELS_PER_PASS - 1):
+
+    def outside(text: Column, mark: Column, before: Column, after: Column) -> Column:
+        return F.when(before > 0, "").when(after > 0, text).otherwise(F.concat(text, mark))
+
+    def finish(text: Column) -> Column:
+        has_pair = text.contains(CLOSE) & text.rlike(innermost)
+        return F.when(has_pair, rewrite_by_depth(text, outside)).otherwise(text)
+
+    pair = innermost = f"{OPEN}[^{OPEN}{CLOSE}]*+{CLOSE}"
+    for _ in range(_PATTERN_LEVELS - 1):
         pair = f"{OPEN}(?:[^{OPEN}{CLOSE}]++|{pair})*+{CLOSE}"
-    return rewrite_pairs(F.regexp_replace(marked, pair, ""), lambda text, _: F.regexp_replace(text, pair, ""))
+    return let(F.regexp_replace(marked, pair, ""), finish)
 
 
 @built_once
@@ -146,3 +163,14 @@ def _without_templates_and_tables(visible: Column) -> Column:
         return replace(replace(delete_pairs(mark_brackets(text, "{{", "}}")), OPEN, "{{"), CLOSE, "}}")
 
     return substitute(if_contains(visible, "{{", without_templates), "{|", _TABLE, "$1")
+
+
+@built_once
+def stray_marks(visible: str) -> Column:
+    """A struct of ``stray_braces`` and ``stray_brackets``: the marks without a partner, outside closed templates."""
+
+    def counts(rest: Column) -> Column:
+        brackets = delete_pairs(mark_brackets(replace(replace(rest, OPEN, " "), CLOSE, " "), "[[", "]]"))
+        return F.struct(count_marks(rest).alias("stray_braces"), count_marks(brackets).alias("stray_brackets"))
+
+    return let(delete_pairs(mark_brackets(F.col(visible), "{{", "}}")), counts)

@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wikiframes.functions.arrays import let, offsets
-from wikiframes.functions.links import INTERNAL_LINK, LINK_BODY, link, link_id
-from wikiframes.functions.marks import ANCHOR_EDGE, LITERAL_SYNTAX, PARAGRAPH_EDGE, SYNTAX
+from wikiframes.functions.links import LINK_BODY, link, link_id
+from wikiframes.functions.marks import ANCHOR_EDGE, LITERAL_EDGE, LITERAL_SYNTAX, PARAGRAPH_EDGE, SYNTAX, unescaped
 from wikiframes.functions.reuse import built_once
 from wikiframes.functions.text import WHITE_SPACE, decode_entities, replace, strip, substitute
 from wikiframes.vocabulary import Vocabulary
@@ -21,7 +21,7 @@ _SWITCH = "__[A-Z]++__"
 # The second branch keeps all that follows the first unclosed tag, as no later one can be closed either.
 _TAG = r"(?s)</?+[A-Za-z][^>]*+>|(</?+[A-Za-z].*+)"
 
-_LINE_SPACE = r"[\x00-\x09\x0b-\x20]*+"
+_LINE_SPACE = rf"[\x00-\x09\x0b-\x20{LITERAL_EDGE}]*+"
 _HEADING = f"=(?:.*=)?{_LINE_SPACE}"
 _BEFORE_HEADING = rf"(?md)\n(?={_LINE_SPACE}{_HEADING}$)"
 # A list item, whose text is captured, or a heading or blank line.
@@ -29,10 +29,18 @@ _OWN_LINE = rf"(?md)^(?:[*#:;]++(.*+)|{_LINE_SPACE}(?:{_HEADING})?)$"
 # The equals signs that a heading has on both sides, and the text between them.
 _HEADING_PARTS = r"(?s)\A(={1,6})(.*)\1\z"
 
-# An internal link, capturing the text that it shows without the spaces around it.
-_SHOWN_LINK = r"\[\[(?:[^\[\]|\n]*+\|)?+ *+((?: *+[^ \[\]\n]++)*+) *+\]\]"
-_EXTERNAL_LINK = rf"\[((?:https?://|ftp://|//)[^ \[\]\n{ANCHOR_EDGE}]*+ ?+([^\[\]\n{ANCHOR_EDGE}]*+))\]"
+# An internal link, capturing without the spaces around it either its target, if the label is blank, or its label.
+_SHOWN_LINK = (
+    rf"\[\[(?: *+((?: *+[^ \[\]|\n]++)*+) *+(?:\|{_LINE_SPACE})?+\]\]"
+    r"|[^\[\]|\n]*+\| *+((?: *+[^ \[\]\n]++)*+) *+\]\])"
+)
+_EXTERNAL_LINK = (
+    rf"\[((?:https?://|ftp://|//)[^ \[\]\n{ANCHOR_EDGE}]*+(?:{_LINE_SPACE}(?=\])| )([^\[\]\n{ANCHOR_EDGE}]*+))\]"
+)
 _EMPHASIS = "''++"
+# The target as written of each link that is shown once emphasis is gone.
+_WRITTEN_TARGET = rf"\[(?:{_EMPHASIS})?+\[([^\[\]|\n]*+)[^\[\]\n]*+\](?:{_EMPHASIS})?+\]"
+_LITERAL = f"{LITERAL_EDGE}[^{LITERAL_EDGE}]*+{LITERAL_EDGE}"
 
 # A run of exactly 5, 3 or 2 apostrophes up to the next run of that length on the line.
 _HIGHLIGHT = r"(?d)'(?<!'')('{4}|'{2}|')(?!')(.*?)'(?<!'')\1(?!')"
@@ -47,7 +55,7 @@ def categories(body: str, vocabulary: Vocabulary) -> Column:
         name = F.substr(target, F.length(prefix) + 2)
         return link(F.trim(name), F.concat(prefix, F.lit(":"), link_id(name)))
 
-    return F.transform(F.regexp_extract_all(body, vocabulary.pattern(_CATEGORY_LINK), 1), membership)
+    return F.transform(F.regexp_extract_all(unescaped(F.col(body)), vocabulary.pattern(_CATEGORY_LINK), 1), membership)
 
 
 @built_once
@@ -56,9 +64,9 @@ def external_links(body: str) -> Column:
 
     def outward(content: Column) -> Column:
         url = F.substring_index(content, " ", 1)
-        return link(F.trim(_unformatted(F.substr(content, F.length(url) + 2))), url)
+        return link(F.trim(decode_entities(_without_emphasis(F.substr(content, F.length(url) + 2)))), url)
 
-    return F.transform(_matches(body, "//", _EXTERNAL_LINK, 1), outward)
+    return F.transform(F.transform(_matches(body, "//", _EXTERNAL_LINK, 1), unescaped), outward)
 
 
 @built_once
@@ -77,7 +85,7 @@ def sections(body: str) -> Column:
         return F.struct(
             F.greatest(F.length(signs), F.lit(1)).alias("level"),
             _plain_phrase(title).alias("heading"),
-            F.length(strip(F.substr(text, F.length(line) + 1))).alias("characters"),
+            F.length(unescaped(strip(F.substr(text, F.length(line) + 1)))).alias("characters"),
         )
 
     pieces = F.split(F.concat(F.lit("\n"), body), _BEFORE_HEADING)
@@ -96,24 +104,28 @@ def running_text(body: str, vocabulary: Vocabulary) -> Column:
 @built_once
 def rendered(running: str, has_literals: str) -> Column:
     """Running text as a reader sees it, with a mark on either side of each internal link's anchor."""
-    shown = replace(_unformatted(_show_links(F.col(running))), "\n", " ")
+    shown = replace(_as_shown(replace(F.col(running), LITERAL_EDGE, "")), "\n", " ")
     return let(shown, lambda text: F.when(F.col(has_literals), _literally(text)).otherwise(text))
 
 
 def paragraphs(shown: str) -> Column:
     """The non-blank paragraphs of rendered text."""
-    return F.array_remove(F.transform(F.split(replace(F.col(shown), ANCHOR_EDGE, ""), PARAGRAPH_EDGE), strip), "")
+    texts = F.split(replace(F.col(shown), ANCHOR_EDGE, ""), PARAGRAPH_EDGE)
+    return F.array_remove(F.transform(texts, lambda text: unescaped(strip(text))), "")
 
 
 @built_once
 def blocks(running: str, shown: str, has_literals: str) -> Column:
     """The non-blank paragraphs as ``(paragraph, links)``, from running text and its rendered form."""
 
+    def restored(texts: Column) -> Column:
+        clean = F.transform(texts, lambda text: unescaped(F.regexp_replace(text, _LITERAL, "")))
+        return F.when(F.col(has_literals), clean).otherwise(texts)
+
     def block(source: Column, marked: Column) -> Column:
-        targets = F.regexp_extract_all(source, F.lit(INTERNAL_LINK), 1)
-        targets = F.when(F.col(has_literals), F.transform(targets, _literally)).otherwise(targets)
-        linked = let(F.split(marked, ANCHOR_EDGE), lambda pieces: _linked_block(pieces, targets))
-        unlinked = F.struct(strip(marked).alias("paragraph"), F.array().alias("links"))
+        targets = restored(F.regexp_extract_all(source, F.lit(_WRITTEN_TARGET), 1))
+        linked = let(restored(F.split(marked, ANCHOR_EDGE)), lambda pieces: _linked_block(pieces, targets))
+        unlinked = F.struct(unescaped(strip(marked)).alias("paragraph"), F.array().alias("links"))
         return F.when(marked.contains(ANCHOR_EDGE), linked).when(marked != "", unlinked)
 
     both = F.zip_with(F.split(running, PARAGRAPH_EDGE), F.split(shown, PARAGRAPH_EDGE), block)
@@ -163,13 +175,14 @@ def _matches(text: str, needle: str, pattern: str, group: int) -> Column:
 
 
 def _plain_phrase(text: Column) -> Column:
-    return F.trim(replace(_unformatted(_show_links(text)), ANCHOR_EDGE, ""))
+    return unescaped(F.trim(replace(_as_shown(text), ANCHOR_EDGE, "")))
 
 
-def _show_links(text: Column) -> Column:
-    marked = substitute(text, "[[", _SHOWN_LINK, f"{ANCHOR_EDGE}$1{ANCHOR_EDGE}")
-    return substitute(marked, "//", _EXTERNAL_LINK, "$2")
+def _as_shown(text: Column) -> Column:
+    """Emphasis goes first: a label is trimmed without it, and apostrophes that a link brings together stay."""
+    marked = substitute(_without_emphasis(text), "[[", _SHOWN_LINK, f"{ANCHOR_EDGE}$1$2{ANCHOR_EDGE}")
+    return decode_entities(substitute(marked, "//", _EXTERNAL_LINK, "$2"))
 
 
-def _unformatted(text: Column) -> Column:
-    return decode_entities(substitute(text, "''", _EMPHASIS, ""))
+def _without_emphasis(text: Column) -> Column:
+    return substitute(text, "''", _EMPHASIS, "")

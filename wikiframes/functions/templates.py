@@ -4,12 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wikiframes.functions.arrays import let
-from wikiframes.functions.marks import CLOSE, OPEN, PAIR_CLOSE, PAIR_OPEN
-from wikiframes.functions.markup import mark_brackets, rewrite_pairs
+from wikiframes.functions.marks import PAIR_CLOSE, PAIR_OPEN, unescaped
+from wikiframes.functions.markup import mark_brackets, rewrite_by_depth
 from wikiframes.functions.text import SPACE_CLASS, replace, strip
 
-# A closed template, from its opening mark to the next closing mark of the same height.
-_TEMPLATE = rf"{PAIR_OPEN}(?<height>[0-9]++);(?s:(.*?)){PAIR_CLOSE}\k<height>;"
+# A closed template, from its opening mark to the next closing mark of the same depth.
+_TEMPLATE = rf"{PAIR_OPEN}(?<depth>[0-9]++);(?s:(.*?)){PAIR_CLOSE}\k<depth>;"
 _NAME = rf"{PAIR_OPEN}[0-9]++;([^{PAIR_OPEN}{PAIR_CLOSE}{{:#|]*+)[|{PAIR_CLOSE}]"
 
 
@@ -18,35 +18,35 @@ def _up_to(separator: str) -> str:
     return rf"(?:[^{PAIR_OPEN}\[{separator}]++|{_TEMPLATE}|\[\[[^\[\]\n]*+\]\]|\[)*+"
 
 
-def _with_heights(visible: Column) -> Column:
-    """Label both ends of each closed template with its height: 1 if it holds no other, and so on.
+def _with_depths(visible: Column) -> Column:
+    """Label both ends of each closed template with its depth: 1 if no other holds it, and so on.
 
-    A template holds only lower ones, so it ends at the next closing mark of its own height.
+    A template holds only deeper ones, so it ends at the next closing mark of its own depth.
     """
-    return rewrite_pairs(
-        mark_brackets(visible, "{{", "}}"),
-        lambda text, height: F.regexp_replace(
-            text,
-            f"{OPEN}([^{OPEN}{CLOSE}]*+){CLOSE}",
-            F.format_string(f"{PAIR_OPEN}%d;$1{PAIR_CLOSE}%d;", height, height),
-        ),
-    )
+
+    def labelled(text: Column, mark: Column, before: Column, after: Column) -> Column:
+        end = F.when(after > before, PAIR_OPEN).otherwise(PAIR_CLOSE)
+        label = F.concat(end, F.greatest(before, after).cast("string"), F.lit(";"))
+        return F.concat(text, F.when(before == after, mark).otherwise(label))
+
+    return rewrite_by_depth(mark_brackets(visible, "{{", "}}"), labelled)
 
 
 def _as_written(text: Column) -> Column:
-    return strip(F.regexp_replace(F.regexp_replace(text, f"{PAIR_OPEN}[0-9]++;", "{{"), f"{PAIR_CLOSE}[0-9]++;", "}}"))
+    opened = F.regexp_replace(text, f"{PAIR_OPEN}[0-9]++;", "{{")
+    return unescaped(strip(F.regexp_replace(opened, f"{PAIR_CLOSE}[0-9]++;", "}}")))
 
 
 def template_names(visible: Column) -> Column:
     """The normalised name of each closed template call, nested ones too, but not of parser functions."""
-    written = F.regexp_extract_all(_with_heights(visible), F.lit(_NAME), 1)
-    names = F.array_remove(F.transform(written, lambda name: strip(replace(name, "_", " "))), "")
+    written = F.regexp_extract_all(_with_depths(visible), F.lit(_NAME), 1)
+    names = F.array_remove(F.transform(written, lambda name: unescaped(strip(replace(name, "_", " ")))), "")
     return F.transform(names, lambda name: F.concat(F.upper(F.left(name, F.lit(1))), F.substr(name, F.lit(2))))
 
 
 def infoboxes(visible: Column) -> Column:
     """The outermost infobox templates, each as the list of its pieces between top-level bars."""
-    contents = F.regexp_extract_all(_with_heights(visible), F.lit(_TEMPLATE), 2)
+    contents = F.regexp_extract_all(_with_depths(visible), F.lit(_TEMPLATE), 2)
     boxes = F.filter(contents, lambda content: content.rlike(rf"\A{SPACE_CLASS}*+(?i:infobox)"))
     return F.transform(boxes, lambda box: F.regexp_extract_all(F.concat(box, F.lit("|")), F.lit(rf"({_up_to('|')})\|")))
 

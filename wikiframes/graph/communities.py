@@ -1,61 +1,73 @@
-"""Densely linked groups of pages.
+"""Densely linked groups of pages, by the Louvain method (Blondel, Guillaume, Lambiotte and Lefebvre, 2008).
 
-Groups grow around each language's best connected pages by short random walks (Whang, Gleich and Dhillon,
-2013), and are then refined by the local moves of the Louvain method. The number of steps does not grow
-with the graph. A label travels only along edges, so a group never spans pages that no path joins.
+Every node starts in a group of its own and moves to the neighbouring group that adds most to modularity. Then each
+group becomes one node, and the same is done again, until no move gains anything. The number of groups follows from
+the graph. A label travels only along edges, so a group never spans pages that no path joins.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
+from wikiframes.graph.components import compose_labels, relabel_edges
 from wikiframes.graph.model import LinkGraph
-from wikiframes.graph.propagation import diffuse
-from wikiframes.operators.relational import first_per_group, lookup, lookup_small, summarize, top_per_group
-from wikiframes.sources.workspace import WorkTable, materialize
-
-SEEDS = 16
-_WALK_STEPS = 6
-_SEED_WEIGHT = 1 << 52
+from wikiframes.operators.relational import lookup, lookup_small, summarize
+from wikiframes.sources.workspace import WorkTable, frees_work_tables
 
 # If all nodes moved at once, neighbours would swap their labels for ever.
 _MOVING_PERCENT = 70
 
+# Groups are contracted once the moves on offer gain less than this share of what they did at best.
+_WORTHWHILE_SHARE = 0.15
+
 
-def link_communities(graph: LinkGraph, seeds: int = SEEDS, refinements: int = 3) -> DataFrame:
+@frees_work_tables
+def link_communities(graph: LinkGraph) -> DataFrame:
     """Each page's ``community``, named by its smallest title, and the ``community_size``."""
-    nodes, edges = graph.undirected()
-    sized = lookup_small(nodes, summarize(nodes, ["lang"], all_degrees="sum(degree)"), ["lang"])
-    grown = sized.join(seeded_groups(nodes, edges, seeds), "node", "left")
-    table = WorkTable()
-    labels = table.save(grown.selectExpr("node", "degree", "all_degrees", "coalesce(label, node) AS label"))
-    for step in range(refinements):
-        labels = table.save(_move_to_best(labels, edges, step))
-    return graph.name_groups(labels.select("node", "label"), "community")
-
-
-def seeded_groups(nodes: DataFrame, edges: DataFrame, seeds: int = SEEDS) -> DataFrame:
-    """``(node, label)``: the seed whose short walk most likely ends at the node. Nodes out of reach get no row.
-
-    ``nodes`` is ``(node, lang, degree)`` and ``edges`` holds both directions.
-    """
-    chosen = top_per_group(nodes, ["lang"], "degree DESC, node", seeds)
-    places = range(1, seeds + 1)
-    walks = chosen.selectExpr("node", *[f"if(place = {place}, {_SEED_WEIGHT}, 0) AS w{place}" for place in places])
-    onward = lookup(edges, nodes.selectExpr("node AS source", "1 / degree AS share"), ["source"])
-    moves = materialize(onward.union(nodes.selectExpr("node", "node", "0.5D")))
-    weights = f"array({', '.join(f'w{place}' for place in places)})"
-    ends = diffuse(walks, moves, _WALK_STEPS).selectExpr("node", f"{weights} AS weights", "array_max(weights) AS most")
-    nearest = ends.where("most > 0").selectExpr("node", "int(array_position(weights, most)) AS place")
-    labels = chosen.selectExpr("lang", "place", "node AS label")
-    return lookup_small(nearest.join(nodes, "node"), labels, ["lang", "place"]).select("node", "label")
-
-
-def _move_to_best(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
-    """Let a share of the nodes join the neighbouring group that adds most to modularity."""
-    listening = edges.where(f"pmod(xxhash64(target, {step}), 100) < {_MOVING_PERCENT}")
-    offers = lookup(listening, labels.selectExpr("node AS source", "label"), ["source"])
-    moving = offers.selectExpr("target AS node", "label", "1 AS edges")
-    options = summarize(moving.union(labels.selectExpr("node", "label", "0")), ["node", "label"], edges="sum(edges)")
-    options = lookup(options, summarize(labels, ["label"], volume="sum(degree)"), ["label"])
-    options = lookup(options, labels.withColumnRenamed("label", "own"), ["node"])
-    gain = "edges - degree / all_degrees * (volume - if(label = own, degree, 0))"
-    return first_per_group(options, ["node"], f"{gain} DESC, label").select(labels.columns)
+    return graph.name_groups(modular_groups(*graph.undirected()), "community")
+
+
+def modular_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, label)`` for ``nodes`` given as ``(node, lang, degree)``, whose ``edges`` hold both directions."""
+    nodes = lookup_small(nodes, summarize(nodes, ["lang"], all_degrees="sum(degree)"), ["lang"]).drop("lang")
+    edges, levels = edges.selectExpr("*", "1L AS weight"), []
+    with WorkTable() as table:
+        while True:
+            # A weightless edge to itself lets a node stay where it is.
+            options = edges.union(nodes.selectExpr("node", "node", "0L"))
+            options = table.save(lookup(options, nodes.withColumnRenamed("node", "target"), ["target"]))
+            labels, gain = _move_until_settled(nodes, options, len(levels))
+            levels.append(labels.select("node", "label"))
+            if not gain:
+                return compose_labels(levels)
+            merged = relabel_edges(options, levels[-1]).where("source_label != target_label")
+            edges = summarize(merged, ["source_label", "target_label"], weight="sum(weight)").toDF(*edges.columns)
+            nodes = summarize(labels, ["label", "all_degrees"], degree="sum(degree)").withColumnRenamed("label", "node")
+
+
+def _move_until_settled(nodes: DataFrame, options: DataFrame, level: int) -> tuple[DataFrame, float]:
+    """The nodes with their ``label``, and the largest gain in modularity that any step had on offer."""
+    table, labels, best_gain = WorkTable(), nodes.selectExpr("*", "node AS label"), 0.0
+    for step in count():
+        moves = f"gain > 0 AND pmod(xxhash64(node, {level}, {step}), 100) < {_MOVING_PERCENT}"
+        moved = _best_moves(labels, options).selectExpr(*nodes.columns, "gain", f"if({moves}, best, own) AS label")
+        labels = table.save(moved, gain="coalesce(sum(ceil(1e12 * gain / all_degrees)), 0)")
+        best_gain = max(best_gain, table.metrics["gain"])
+        if table.metrics["gain"] <= _WORTHWHILE_SHARE * best_gain:
+            return labels, best_gain
+
+
+def _best_moves(labels: DataFrame, options: DataFrame) -> DataFrame:
+    """Each node's ``own`` label, its ``best`` one, and the ``gain`` of changing, in edges beyond chance."""
+    groups = lookup(labels.select("node", "label"), summarize(labels, ["label"], volume="sum(degree)"), ["label"])
+    offers = lookup(options, groups.withColumnRenamed("node", "source"), ["source"]).withColumnRenamed("target", "node")
+    node = ["node", "degree", "all_degrees"]
+    ties = summarize(offers, [*node, "label", "volume"], edges="sum(weight)", is_own="bool_or(source = node)")
+    scored = ties.selectExpr("*", "edges - degree / all_degrees * (volume - if(is_own, degree, 0)) AS surplus")
+    return summarize(
+        scored,
+        node,
+        own="max(if(is_own, label, NULL))",
+        best="min(struct(-surplus, label)).label",
+        gain="round(max(surplus) - max(if(is_own, surplus, NULL)), 9)",
+    )

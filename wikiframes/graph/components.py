@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from wikiframes.graph.model import LinkGraph
 from wikiframes.graph.propagation import spread_minimum
 from wikiframes.operators.relational import first_per_group, lookup, lookup_small, summarize
-from wikiframes.sources.workspace import WorkTable, materialize
+from wikiframes.sources.workspace import WorkTable, frees_work_tables, materialize
 
 _CONTRACTION_RADIUS = 5
 
 
+@frees_work_tables
 def weak_components(graph: LinkGraph) -> DataFrame:
     """The groups of pages that links join when their direction is ignored.
 
@@ -27,12 +28,13 @@ def weak_components(graph: LinkGraph) -> DataFrame:
             offers = lookup(edges, labels.withColumnRenamed("node", "source"), ["source"])
             labels = summarize(offers.withColumnRenamed("target", "node"), ["node"], label=lowest)
         levels.append(materialize(labels))
-        merged = _relabel_edges(edges.where("source < target"), levels[-1])
+        merged = relabel_edges(edges.where("source < target"), levels[-1])
         between = merged.selectExpr("source_label AS source", "target_label AS target").where("source != target")
         edges = table.save(_both_ways_with_loops(between), left="count(*)")
-    return graph.name_groups(_compose_labels(levels), "component")
+    return graph.name_groups(compose_labels(levels), "component")
 
 
+@frees_work_tables
 def strong_components(graph: LinkGraph) -> DataFrame:
     """The groups of pages that can all reach each other, with ``in_core`` for each language's largest.
 
@@ -48,7 +50,7 @@ def strong_components(graph: LinkGraph) -> DataFrame:
         leaders = ranks.selectExpr("value AS above", "node AS label")
         found = found.union(lookup(best.where("above = below"), leaders, ["above"]).select("node", "label"))
         undecided = best.where("above != below").selectExpr("node", "struct(above, below) AS label")
-        within = _relabel_edges(edges, undecided).where("source_label = target_label").select("source", "target")
+        within = relabel_edges(edges, undecided).where("source_label = target_label").select("source", "target")
         edges = table.save(within, left="count(*)")
         if table.metrics["left"]:
             edges = table.save(_trimmed(edges), left="count(*)")
@@ -58,14 +60,14 @@ def strong_components(graph: LinkGraph) -> DataFrame:
     return lookup_small(pages, cores, ["lang"]).selectExpr("* EXCEPT (core)", "component = core AS in_core")
 
 
-def _relabel_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def relabel_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``source_label`` and ``target_label`` from ``(node, label)`` rows; edges with an unlabelled end vanish."""
     for end in ("source", "target"):
         edges = lookup(edges, labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), [end])
     return edges
 
 
-def _compose_labels(levels: list[DataFrame]) -> DataFrame:
+def compose_labels(levels: list[DataFrame]) -> DataFrame:
     """The final label of each node, when every level's ``(node, label)`` rows group the labels of the one before."""
     labels = levels[-1]
     for finer in reversed(levels[:-1]):
@@ -87,7 +89,7 @@ def _degrees(edges: DataFrame) -> DataFrame:
 def _trimmed(edges: DataFrame) -> DataFrame:
     """Drop the edges of nodes that no path passes through, as they lie on no cycle."""
     passed = _degrees(edges).where("passages > 0").selectExpr("node", "true AS label")
-    return _relabel_edges(edges, passed).select("source", "target")
+    return relabel_edges(edges, passed).select("source", "target")
 
 
 def _ranks(edges: DataFrame) -> DataFrame:

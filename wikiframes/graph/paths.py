@@ -1,7 +1,9 @@
 """Following links and redirects over any number of steps."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wikiframes.functions.arrays import flattened, offsets
 from wikiframes.graph.model import LinkGraph
 from wikiframes.graph.propagation import spread_minimum
 from wikiframes.operators.articles import PAGE, current_pages
@@ -51,3 +53,37 @@ def resolve_redirects(articles: DataFrame) -> DataFrame:
         "if(status = 'loop', NULL, target) AS final_title",
         "int(if(status = 'loop', NULL, hops)) AS hops",
     )
+
+
+def resolve_links(articles: DataFrame) -> DataFrame:
+    """The pages that are no redirects, with each paragraph link pointing straight at the page it finally leads to.
+
+    A link gets that page's title as ``id`` and its ``article_id`` as ``target_id``; one that leads nowhere keeps its
+    id. ``redirected`` and ``unresolved`` count a page's links of either kind. Nulls stay where they are.
+    """
+    ends = current_pages(articles, "redirect").where("redirect IS NULL")
+    ends = ends.selectExpr("lang", "wiki_title AS final_title", "article_id AS target_id")
+    detours = lookup(resolve_redirects(articles).where("status = 'resolved'"), ends, ["lang", "final_title"])
+    landings = ends.selectExpr("*", "final_title AS id").union(detours.select(*ends.columns, "wiki_title"))
+
+    ids = current_pages(articles, "redirect", flattened(F.col("links"))["id"].alias("ids")).where("redirect IS NULL")
+    landed = lookup(ids.selectExpr("article_id", "lang", "posexplode(ids) AS (place, id)"), landings, ["lang", "id"], "left")
+    landed = summarize(
+        landed,
+        ["article_id"],
+        _landed="sort_array(collect_list(struct(place, final_title, target_id)))",
+        _redirected="int(count_if(id != final_title))",
+        _resolved="int(count(target_id))",
+    )
+
+    pages = current_pages(articles, *[name for name in articles.columns if name not in ("article_id", *PAGE)])
+    sizes = F.transform("links", lambda inner: F.coalesce(F.array_size(inner), F.lit(0)))
+    pages = pages.where("redirect IS NULL").withColumn("_firsts", offsets(sizes, F.lit(0)))
+    end = "_landed[_firsts[paragraph_no] + link_no]"
+    link = f"struct(link.anchor, coalesce({end}.final_title, link.id) AS id, link.start, link.end, {end}.target_id)"
+    links = f"transform(links, (inner, paragraph_no) -> transform(inner, (link, link_no) -> nvl2(link, {link}, NULL)))"
+    return pages.join(landed, "article_id", "left").selectExpr(
+        *[f"{links} AS links" if name == "links" else name for name in articles.columns],
+        "coalesce(_redirected, 0) AS redirected",
+        "coalesce(array_size(array_compact(flatten(array_compact(links)))) - _resolved, 0) AS unresolved",
+    )

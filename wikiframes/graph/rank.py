@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame
 from wikiframes.graph.model import LinkGraph
 from wikiframes.operators.articles import PAGE
 from wikiframes.operators.relational import lookup, lookup_small, summarize
-from wikiframes.sources.workspace import WorkTable, materialize
+from wikiframes.sources.workspace import WorkTable, frees_work_tables, materialize
 
 DAMPING = 0.85
 _STEPS_PER_TABLE = 7
 
 
+@frees_work_tables
 def page_rank(graph: LinkGraph, damping: float = DAMPING, tolerance: float = 0.009) -> DataFrame:
     """Each page's PageRank within its language, with a relative error of at most ``tolerance``.
 
@@ -33,6 +34,7 @@ def page_rank(graph: LinkGraph, damping: float = DAMPING, tolerance: float = 0.0
     return lookup_small(scored, editions, ["lang"]).selectExpr(*PAGE, "total / all_visits AS score")
 
 
+@frees_work_tables
 def personalized_page_rank(
     graph: LinkGraph, start_nodes: DataFrame, steps: int = 20, damping: float = DAMPING
 ) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from wikiframes.learning import themes
 from wikiframes.learning.features import HELD_OUT, measures
 from wikiframes.operators.articles import current_pages, paragraph_links
 from wikiframes.operators.relational import lookup, summarize
@@ -18,14 +17,15 @@ _SMOOTHING = 2
 _ANCHOR = ["lang", "anchor"]
 
 
-def disambiguate(articles: DataFrame, held_out: str = HELD_OUT) -> DataFrame:
+def disambiguate(articles: DataFrame, themes: DataFrame, held_out: str = HELD_OUT) -> DataFrame:
     """A ``predicted_id`` for each link of a held-out page whose anchor has several ``candidates`` elsewhere.
 
+    ``themes`` holds the articles' themes as ``themes.cluster`` assigns them, ``THEMES`` in each language.
     A candidate's score is how often the anchor means it, times the share of its linking pages that have
     this page's theme. The choice is made once per anchor and theme, not once per link. The true ``id`` and
     the anchor's ``commonest_id`` are passed along for ``evaluate``.
     """
-    assigned = themes.cluster(themes.word_vectors(articles), THEMES, max_steps=4).drop("lang")
+    assigned = themes.drop("lang")
     pages = current_pages(articles, "links", f"{held_out} AS held_out").join(assigned, "article_id", "left")
     links = paragraph_links(pages.fillna({"theme": _NO_THEME}).drop("wiki_title"))
     links = materialize(links.where("anchor != '' AND id != ''"))

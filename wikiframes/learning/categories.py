@@ -5,10 +5,6 @@ from pyspark.sql import DataFrame
 from wikiframes.learning.features import BIAS, UNIT, measures
 from wikiframes.operators.relational import lookup, lookup_small, summarize, top_per_group
 
-# Nothing general can be learned about a category with fewer articles than this.
-MIN_MEMBERS = 2
-# A feature speaks for a category that at least this share of its articles are filed in.
-MIN_CONFIDENCE = 0.02
 # Imagined unfiled articles per feature, which keep a feature seen once from speaking with certainty.
 SHRINKAGE = 10
 
@@ -16,9 +12,11 @@ _FEATURE = ["lang", "feature"]
 _CATEGORY = ["lang", "category"]
 
 
-def train(filed: DataFrame, count: int = 5) -> DataFrame:
+def train(filed: DataFrame, count: int = 5, votes: int = 20) -> DataFrame:
     """Rules ``(lang, feature, category, weight)`` from the ``article_features`` of filed articles.
 
+    Each feature ranks all categories that it occurs with, however small, and has ``votes`` for the best of them.
+    So a common word does not pair an article with every category, and a rare one can speak for a category of one.
     A weight is the rule's confidence times the feature's rarity. Each language's ``count`` largest categories
     get a rule of next to no weight that always fires, so that every article has enough suggestions.
     """
@@ -27,11 +25,8 @@ def train(filed: DataFrame, count: int = 5) -> DataFrame:
     holders = summarize(held, _FEATURE, holders="count(*)")
     sizes = summarize(memberships, _CATEGORY, size="count(*)")
 
-    # A rule has no more articles than its category, which excludes most pairs with common words before counting.
-    needed = f"{MIN_CONFIDENCE}D * (holders + {SHRINKAGE})"
-    populous = lookup(memberships, sizes.where(f"size >= {MIN_MEMBERS}"), _CATEGORY).drop("lang")
-    possible = lookup(held, holders, _FEATURE).join(populous, "article_id").where(f"size >= {needed}")
-    rules = summarize(possible, [*_FEATURE, "holders", "category"], together="count(*)").where(f"together >= {needed}")
+    pairs = summarize(held.join(memberships.drop("lang"), "article_id"), [*_FEATURE, "category"], together="count(*)")
+    rules = lookup(top_per_group(pairs, _FEATURE, "together DESC, category", votes), holders, _FEATURE)
 
     weight = f"bigint(together / (holders + {SHRINKAGE}) * ln(pages / holders) * {UNIT}) AS weight"
     weighted = lookup_small(rules, summarize(filed, ["lang"], pages="count(*)"), ["lang"])

@@ -1,7 +1,5 @@
 """Vectors for pages from the link graph, by fast random projection (Chen and others, 2019)."""
 
-import math
-
 from pyspark.sql import DataFrame
 
 from wikiframes.graph.model import LinkGraph
@@ -16,15 +14,14 @@ _DEGREE_PADDING = 5
 _INERTIA = 0.3
 
 
-def embed_pages(graph: LinkGraph, dimensions: int = 32) -> DataFrame:
+def embed_pages(graph: LinkGraph, dimensions: int = 32, steps: int = 8) -> DataFrame:
     """An ``embedding`` of length 1 for every page that has an edge, comparable within its language.
 
-    Each page starts with a random vector and mixes in those of its neighbours a few times, a hub's with
-    little weight. Pages in the same part of the graph end up with much the same mixture. The larger the
-    graph, the more steps it takes for that to stand out from the noise.
+    Each page starts with a random vector and mixes in those of its neighbours ``steps`` times, a hub's with
+    little weight. Pages in the same part of the graph end up with much the same mixture. More steps bring out
+    broader subjects. A page's vector depends on nothing but the pages that paths join it to.
     """
     nodes, edges = graph.undirected()
-    steps = math.ceil(2 * math.log10(max(nodes.count(), 100)))
     for end in ("source", "target"):
         edges = lookup(
             edges, nodes.selectExpr(f"node AS {end}", f"degree + {_DEGREE_PADDING}D AS {end}_degree"), [end]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from wikiframes.graph.communities import seeded_groups
+from wikiframes.graph.communities import modular_groups
 from wikiframes.graph.model import LinkGraph
 from wikiframes.learning.features import measures
 from wikiframes.operators.relational import lookup, summarize, top_per_group
@@ -21,7 +21,7 @@ def suggest_links(graph: LinkGraph, count: int = 10) -> DataFrame:
     its shares of their links. The best targets are therefore at the top of one of the two rankings, and an
     article need look down each only far enough to get past itself and its own links.
     """
-    groups = seeded_groups(*graph.undirected())
+    groups = modular_groups(*graph.undirected())
     out_degrees = summarize(graph.edges.selectExpr("source AS node"), ["node"], links="count(*)")
     pages = graph.pages.join(groups, "node", "left").join(out_degrees, "node", "left")
     table = WorkTable()

@@ -4,6 +4,9 @@ All languages are clustered in the same steps. The centres are a table with a ro
 vocabulary is used however large it is.
 """
 
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from wikiframes.learning.features import measures
@@ -14,7 +17,17 @@ from wikiframes.sources.workspace import WorkTable, materialize
 
 # The length of an article's vector. Its weights are rounded up to whole numbers.
 _LENGTH = 1000
-_SETTLED_SHARE = 0.01
+
+# From this step on, articles grow attached to their themes, which makes sure that the clustering settles.
+_FREE_STEPS = 8
+
+
+class Clustering(NamedTuple):
+    """The ``assigned`` themes, the ``steps`` it took, and the share of articles that the last one still ``moved``."""
+
+    assigned: DataFrame
+    steps: int
+    moved: float
 
 
 def word_vectors(articles: DataFrame) -> DataFrame:
@@ -31,23 +44,26 @@ def word_vectors(articles: DataFrame) -> DataFrame:
     )
 
 
-def cluster(vectors: DataFrame, themes: int = 10, max_steps: int = 6) -> DataFrame:
-    """``(article_id, lang, theme)`` for every article that has a word; themes count from 0 in each language."""
+def cluster(vectors: DataFrame, themes: int = 10, settled_share: float = 0.01) -> Clustering:
+    """``(article_id, lang, theme)`` for every article that has a word; themes count from 0 in each language.
+
+    Steps go on until one moves no more than ``settled_share`` of the articles.
+    """
     table = WorkTable()
     pages = summarize(vectors, ["article_id", "lang"], own="sum(weight * weight)")
     assigned = table.save(pages.selectExpr("*", f"int(pmod(xxhash64(article_id), {themes})) AS theme"))
-    for _ in range(max_steps):
-        assigned = table.save(_reassign(vectors, assigned, themes), moved="coalesce(avg(int(moved)), 0)").drop("moved")
-        if table.metrics["moved"] < _SETTLED_SHARE:
-            break
-    return assigned.select("article_id", "lang", "theme")
+    for step in count(1):
+        reassigned = _reassign(vectors, assigned, themes, left_out=0.8 ** max(step - _FREE_STEPS, 0))
+        assigned = table.save(reassigned, moved="coalesce(avg(int(moved)), 0)").drop("moved")
+        if table.metrics["moved"] <= settled_share:
+            return Clustering(assigned.select("article_id", "lang", "theme"), step, table.metrics["moved"])
 
 
-def _reassign(vectors: DataFrame, assigned: DataFrame, themes: int) -> DataFrame:
+def _reassign(vectors: DataFrame, assigned: DataFrame, themes: int, left_out: float) -> DataFrame:
     """Move each article to its nearest centre.
 
-    The article's own part in its present centre is left out of the comparison. Otherwise its rare words
-    would hold it wherever it happened to start.
+    The share ``left_out`` of the article's own part in its present centre does not count, or its rare words would
+    hold it wherever it happened to start. With none left out this is a plain k-means step, and those converge.
     """
     numbers = range(themes)
     entries = vectors.select("article_id", "term", "weight")
@@ -56,18 +72,19 @@ def _reassign(vectors: DataFrame, assigned: DataFrame, themes: int) -> DataFrame
     lengths = summarize(centres, ["lang"], **{f"length{no}": f"float(sqrt(sum(pow(centre{no}, 2))))" for no in numbers})
     dots = {f"dot{no}": f"sum(weight * centre{no})" for no in numbers}
     compared = summarize(lookup(entries, centres, ["term"]), ["article_id"], **dots).join(assigned, "article_id")
-    cosines = ", ".join(f"(dot{no} - if(theme = {no}, own, 0)) / greatest(length{no}, 1)" for no in numbers)
-    scored = lookup(compared, lengths, ["lang"]).selectExpr("*", f"array({cosines}) AS cosines")
+    own = f"{left_out}D * own"
+    cosines = ", ".join(f"(dot{no} - if(theme = {no}, {own}, 0)) / greatest(length{no}, 1)" for no in numbers)
+    scored = lookup_small(compared, lengths, ["lang"]).selectExpr("*", f"array({cosines}) AS cosines")
     nearest = "int(array_position(cosines, array_max(cosines)) - 1)"
     return scored.selectExpr("article_id", "lang", "own", f"{nearest} != theme AS moved", f"{nearest} AS theme")
 
 
-def describe(vectors: DataFrame, assigned: DataFrame, count: int = 10) -> DataFrame:
+def describe(vectors: DataFrame, assigned: DataFrame, words: int = 10) -> DataFrame:
     """Add ``theme_words``: the words that weigh most in the article's theme and least outside it."""
     theme = ["lang", "theme"]
     within = summarize(vectors.join(assigned.drop("lang"), "article_id"), [*theme, "word"], within="sum(weight)")
     scored = lookup(within, summarize(vectors, ["lang", "word"], overall="sum(weight)"), ["lang", "word"])
-    best = top_per_group(scored, theme, "within / overall * within DESC, word", count)
+    best = top_per_group(scored, theme, "within / overall * within DESC, word", words)
     described = summarize(best, theme, theme_words="sort_array(collect_list(struct(place, word))).word")
     return lookup_small(assigned, described, theme).select("article_id", *theme, "theme_words")
 

@@ -7,6 +7,7 @@ from wikiframes.functions.links import distinct_ids
 from wikiframes.functions.text import has_content, without_qualifier
 from wikiframes.operators.articles import PAGE, current_articles, current_pages, paragraph_links, paragraph_rows
 from wikiframes.operators.relational import first_per_group, lookup, summarize
+from wikiframes.sources.workspace import materialize
 
 
 def anchor_dictionary(articles: DataFrame) -> DataFrame:
@@ -20,19 +21,21 @@ def anchor_dictionary(articles: DataFrame) -> DataFrame:
         mentions="count(*)",
         pages="count(DISTINCT article_id)",
     )
-    totals = summarize(links, ["lang", "anchor"], total="count(*)")
+    senses = materialize(senses)
+    totals = summarize(senses, ["lang", "anchor"], total="sum(mentions)")
     return lookup(senses, totals, ["lang", "anchor"]).selectExpr("* EXCEPT (total)", "mentions / total AS commonness")
 
 
 def entity_aliases(articles: DataFrame) -> DataFrame:
     """Every name of each article's subject: from its title, redirects, first highlight and incoming links."""
-    pages = current_pages(articles, "title", "page_type", "redirect", "get(highlights, 0) AS highlight")
-    subjects = pages.where("page_type = 'Article'").withColumn("bare_title", without_qualifier(F.col("title")))
-    links = paragraph_links(current_pages(articles, "redirect", "links").where("redirect IS NULL"))
-    names = (
-        subjects.selectExpr(*PAGE, "stack(2, bare_title, 'title', highlight, 'highlight') AS (alias_name, origin)")
-        .union(pages.selectExpr("lang", "redirect", "title", "'redirect'"))
-        .union(links.selectExpr("lang", "id", "anchor", "'anchor'"))
+    anchors = "transform(flatten(array_compact(links)), link -> struct(link.id, link.anchor, 'anchor')) AS anchors"
+    pages = current_pages(articles, "title", "redirect", "get(highlights, 0) AS highlight", anchors)
+    given = [("wiki_title", "bare_title", "title"), ("wiki_title", "highlight", "highlight"), ("redirect", "title", "redirect")]
+    own = ", ".join(f"struct({page} AS id, {name} AS anchor, '{origin}')" for page, name, origin in given)
+    names = pages.withColumn("bare_title", without_qualifier(F.col("title"))).selectExpr(
+        "lang",
+        f"inline(concat(array({own}), if(redirect IS NULL, coalesce(anchors, array()), array())))"
+        " AS (wiki_title, alias_name, origin)",
     )
     aliases = summarize(
         names.where("alias_name != ''"),
@@ -42,7 +45,7 @@ def entity_aliases(articles: DataFrame) -> DataFrame:
         from_highlight="bool_or(origin = 'highlight')",
         anchor_links="count_if(origin = 'anchor')",
     )
-    return lookup(aliases, subjects.select(*PAGE), PAGE)
+    return lookup(aliases, current_articles(articles).select(*PAGE), PAGE)
 
 
 def disambiguation_candidates(articles: DataFrame) -> DataFrame:

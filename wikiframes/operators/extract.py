@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wikiframes.functions import markup, prose
 from wikiframes.functions.arrays import offsets
 from wikiframes.functions.links import redirect_target
-from wikiframes.functions.marks import CLOSE, OPEN
+from wikiframes.functions.marks import ESCAPE
 from wikiframes.operators.relational import with_fields_once
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
@@ -83,14 +83,7 @@ def link_rows(pages: DataFrame, *carry: str) -> DataFrame:
 
 def with_markup_warning(pages: DataFrame) -> DataFrame:
     """Add ``stray_braces`` and ``stray_brackets``, the marks without a partner, and ``warning`` if there are any."""
-    braces = markup.delete_pairs(markup.mark_brackets(F.col("_visible"), "{{", "}}"))
-    outside = with_fields_once(with_clean_markup(pages), F.struct(braces.alias("_rest")))
-    rest = F.regexp_replace("_rest", f"[{OPEN}{CLOSE}]", " ")
-    brackets = markup.delete_pairs(markup.mark_brackets(rest, "[[", "]]"))
-    counts = F.struct(
-        markup.count_marks(F.col("_rest")).alias("stray_braces"), markup.count_marks(brackets).alias("stray_brackets")
-    )
-    return with_fields_once(outside, counts).select(
+    return with_fields_once(with_clean_markup(pages), markup.stray_marks("_visible")).select(
         *pages.columns, "stray_braces", "stray_brackets", F.expr("stray_braces + stray_brackets > 0 AS warning")
     )
 
@@ -98,7 +91,7 @@ def with_markup_warning(pages: DataFrame) -> DataFrame:
 def _with_prose(pages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return (
         with_clean_markup(pages)
-        .withColumn("_has_literals", F.expr("contains(_markup, '<nowiki>')"))
+        .withColumn("_has_literals", F.col("_markup").contains("<nowiki>") | F.col("_markup").contains(ESCAPE))
         .withColumn("_prose", markup.body_with_literals("_markup", "_body", "_has_literals"))
         .withColumn("_running", prose.running_text("_prose", vocabulary))
         .withColumn("_shown", prose.rendered("_running", "_has_literals"))

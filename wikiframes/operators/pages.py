@@ -6,34 +6,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiframes.functions.reuse import built_once
-from wikiframes.functions.text import has_content, wiki_title
+from wikiframes.functions.text import wiki_title
 from wikiframes.operators.relational import with_fields_once
+from wikiframes.sources.dump import UNCLOSED_RECORD
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 ERROR_POLICIES = ("fail", "skip", "keep")
 INVALID_PAGE = "invalid page"
 
-_TEXT_ONLY = "text string"
-_HISTORY = "id string, timestamp string, contributor struct<username: string>, text string"
+_TEXT_ONLY = "text array<string>"
+_HISTORY = "id string, timestamp string, contributor struct<username: string>, text array<string>"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
+# A title or text element that holds more than characters.
+_HAS_INNER_MARKUP = r"<t(?:itle|ext)(?:\s[^>]*+)?+(?<!/)>[^<]*+<(?!/)"
+_ESCAPED_ANGLE = r"(?s)<!\[CDATA\[.*?(?:\]\]>|\z)|(&(?:lt|#0*+60|#x0*+3[cC]);)"
+_ANGLE_IN_CDATA = r"(?:<!\[CDATA\[|\G(?!\A))(?:[^<\]]++|\](?!\]>))*+<"
+_DOUBLED_ANGLE_OR_TAG = r'<(<)|<(?:[^>"]++|"[^"]*+")*+>'
 
-def page_fields(records: DataFrame, on_error: str = "fail") -> DataFrame:
+# Comments, processing instructions and CDATA. One character of the last is captured, as it counts as text.
+_NO_TAGS_INSIDE = r"(?s)<(?:!--.*?-->|\?.*?\?>|(!)\[CDATA\[.*?\]\]>)"
+_AFTER_THE_END = r"</page[ \t\r\n]*+>[ \t\r\n]*+(?!\z)"
+
+
+def page_fields(records: DataFrame, on_error: str = "fail", with_id: bool = False) -> DataFrame:
     """Add the ``title``, ``ns`` and ``text`` of each ``page_xml``; the text joins all its revisions.
 
+    Repeated elements are joined, and nested ones give their text. ``with_id`` adds ``page_id``, which is null
+    unless the page's first ``id`` is written in digits.
+
     A record is invalid if it is ``missing``, is ``bad_xml`` or has a ``bad_namespace``. By default that
     fails the job, even for a page that a later filter would drop. ``on_error="skip"`` leaves the record
     out, and ``"keep"`` keeps it with null fields and the reason in an ``error`` column.
     """
     if on_error not in ERROR_POLICIES:
         raise ValueError(f"on_error must be one of {', '.join(ERROR_POLICIES)}")
-    pages = with_fields_once(_parse(records, _TEXT_ONLY), F.struct(_error().alias("error"))).selectExpr(
-        "* EXCEPT (_page)",
-        "if(error IS NULL, coalesce(_page.title, ''), NULL) AS title",
-        "if(error IS NULL, try_cast(_page.ns AS int), NULL) AS ns",
-        "if(error IS NULL, concat_ws('', _page.revision.text), NULL) AS text",
-    )
+    fields = {
+        "title": _text_of("_page.title"),
+        "ns": _text_of("_page.ns").try_cast("int"),
+        "text": _text_of("flatten(array_compact(_page.revision.text))"),
+    }
+    if with_id:
+        fields["page_id"] = _strictly(F.get("_page.id", 0), r"\A[0-9]++\z", "bigint")
+    checked = with_fields_once(_parse(records, _TEXT_ONLY), F.struct(_error().alias("error")))
+    pages = checked.withColumns({name: F.when(F.isnull("error"), value) for name, value in fields.items()})
+    pages = pages.drop("_page", "_has_inner_markup")
     if on_error == "fail":
         pages = fail_on_invalid(pages)
     return pages if on_error == "keep" else pages.where("error IS NULL").drop("error")
@@ -42,8 +60,9 @@ def page_fields(records: DataFrame, on_error: str = "fail") -> DataFrame:
 def fail_on_invalid(pages: DataFrame) -> DataFrame:
     """The same rows, but computing one that has an ``error`` fails the job with a message that locates it."""
     origin = [F.lit("in"), F.col("file_name")] if "file_name" in pages.columns else []
+    remark = [F.when(~F.col("closed"), f"({UNCLOSED_RECORD})")] if "closed" in pages.columns else []
     opening = F.regexp_replace(F.substring("page_xml", 1, 160), r"\s++", " ")
-    message = F.concat_ws(" ", F.lit(f"{INVALID_PAGE}:"), "error", *origin, F.lit("at"), opening)
+    message = F.concat_ws(" ", F.lit(f"{INVALID_PAGE}:"), "error", *origin, F.lit("at"), opening, *remark)
     # Every field passes through the check, so that no later filter on one of them can run before it.
     fields = ["title", "ns", "text", "error"]
     checked = F.when(F.isnull("error"), F.struct(*fields)).otherwise(F.raise_error(message))
@@ -54,17 +73,16 @@ def revision_rows(records: DataFrame) -> DataFrame:
     """One row per revision of each valid record, with the id, time and editor that articles leave out."""
     carried = [name for name in records.columns if name != "page_xml"]
     valid = _parse(records, _HISTORY).where(_error().isNull())
-    revisions = valid.selectExpr(
-        *carried, "coalesce(_page.title, '') AS title", "posexplode(_page.revision) AS (revision_no, revision)"
-    )
+    numbered = F.posexplode("_page.revision").alias("revision_no", "revision")
+    revisions = valid.select(*carried, "_has_inner_markup", _text_of("_page.title").alias("title"), numbered)
     return revisions.select(
         *carried,
         "revision_no",
         "title",
         _strictly(F.col("revision.id"), _INTEGER, "bigint").alias("revision_id"),
         _strictly(F.col("revision.timestamp"), _TIMESTAMP, "timestamp").alias("saved_at"),
-        F.expr("revision.contributor.username AS editor"),
-        F.expr("coalesce(revision.text, '') AS text"),
+        _without_tags(F.col("revision.contributor.username")).alias("editor"),
+        _text_of("revision.text").alias("text"),
     )
 
 
@@ -93,22 +111,39 @@ def filter_types(pages: DataFrame, types: Sequence[str] = (), vocabulary: Vocabu
 
 
 def _parse(records: DataFrame, revision_fields: str) -> DataFrame:
-    schema = f"title string, ns string, revision array<struct<{revision_fields}>>, _unparsed string"
+    """Add the parsed ``_page``.
+
+    The parser leaves nested tags in a text whose escapes it has decoded. Where that can happen, each ``<`` that is
+    text is doubled beforehand, so that ``_without_tags`` can tell the two apart.
+    """
+    lists = ", ".join(f"{name} array<string>" for name in ("title", "ns", "id"))
+    schema = f"{lists}, revision array<struct<{revision_fields}>>, _unparsed string"
     options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_unparsed"}
-    return with_fields_once(records, F.struct(F.from_xml("page_xml", schema, options).alias("_page")))
+    doubled = F.regexp_replace(F.regexp_replace("page_xml", _ANGLE_IN_CDATA, "$0<"), _ESCAPED_ANGLE, "$0$1")
+    xml = F.when(F.col("_has_inner_markup"), doubled).otherwise(F.col("page_xml"))
+    marked = records.withColumn("_has_inner_markup", F.col("page_xml").rlike(_HAS_INNER_MARKUP))
+    return with_fields_once(marked, F.struct(F.from_xml(xml, schema, options).alias("_page")))
+
+
+def _text_of(elements: str) -> Column:
+    return _without_tags(F.concat_ws("", F.expr(elements)))
+
+
+def _without_tags(text: Column) -> Column:
+    return F.when(F.col("_has_inner_markup"), F.regexp_replace(text, _DOUBLED_ANGLE_OR_TAG, "$1")).otherwise(text)
 
 
 @built_once
 def _error() -> Column:
     """Why a parsed record is invalid, or null. The XML parser overlooks bad characters and trailing text."""
     xml = F.col("page_xml")
-    end = F.instr(xml, "</page>")
-    trailing = (end > 0) & has_content(F.substr(xml, end + len("</page>")))
+    has_more_than_tags = xml.contains("<!") | xml.contains("<?")
+    trailing = F.when(has_more_than_tags, F.regexp_replace(xml, _NO_TAGS_INSIDE, "$1")).otherwise(xml).rlike(_AFTER_THE_END)
     bad_characters = ~F.is_valid_utf8(xml) | xml.contains("\ufffe") | xml.contains("\uffff")
     return (
         F.when(xml.isNull() | (xml == ""), "missing")
         .when(F.col("_page._unparsed").isNotNull() | bad_characters | trailing, "bad_xml")
-        .when(_strictly(F.col("_page.ns"), _INTEGER, "int").isNull(), "bad_namespace")
+        .when(_strictly(_text_of("_page.ns"), _INTEGER, "int").isNull(), "bad_namespace")
     )
 
 

@@ -11,10 +11,18 @@ from wikiframes.operators import classify, extract
 from wikiframes.operators.pages import with_wiki_title
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
+# What is worth logging about a converted page: marks without a partner, and the two corrections of its type.
+EVENT_LEVELS = {"broken_markup": "WARN", "to_redirect": "INFO", "to_disambiguation": "INFO"}
 
-def to_articles(pages: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY, carry: Sequence[str] = ()) -> DataFrame:
-    """Turn ``(lang, title, ns, text)`` pages into article records, preceded by the ``carry`` columns."""
-    return (
+
+def to_articles(
+    pages: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY, carry: Sequence[str] = (), with_events: bool = False
+) -> DataFrame:
+    """Turn ``(lang, title, ns, text)`` pages into article records, preceded by the ``carry`` columns.
+
+    ``with_events`` appends a column for each of ``EVENT_LEVELS``, which says whether it befell the page.
+    """
+    extracted = (
         pages.select(*dict.fromkeys([*carry, "lang", "title", "ns", "text"]))
         .transform(with_wiki_title)
         .transform(extract.with_redirect, vocabulary)
@@ -25,7 +33,15 @@ def to_articles(pages: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY, c
         .transform(extract.with_external_links)
         .transform(extract.with_highlights)
         .transform(extract.with_links, vocabulary)
-        .transform(_finish, carry)
+    )
+    if not with_events:
+        return _finish(extracted, carry)
+    checked = extract.with_markup_warning(extracted).withColumn("_first_type", F.col("page_type"))
+    return _finish(checked, [*carry, "warning", "_first_type"]).selectExpr(
+        "* EXCEPT (warning, _first_type)",
+        "warning AS broken_markup",
+        "type != _first_type AND type = 'Redirect' AS to_redirect",
+        "type != _first_type AND type = 'Disambiguation' AS to_disambiguation",
     )
 
 

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikiframes.sources.workspace import materialize
+
 SMALL_TABLE_ROWS = 100_000
 
 # The default of spark.sql.optimizer.windowGroupLimitThreshold.
 _EARLY_LIMIT = 1000
-_LANES = 1024
+_LANES = (1024, 32)
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,15 +44,15 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int)
     """The first ``count`` rows of each group in the SQL ``order``, numbered from 1 in ``place``.
 
     A large group is never gathered whole: Spark applies a small limit in every task before the shuffle,
-    and for a larger one the groups are first cut down in lanes.
+    and for a larger one the groups are first cut down in many lanes, then in fewer.
     """
 
     def limited(frame: DataFrame, group: Sequence[str]) -> DataFrame:
         place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS place"
         return frame.selectExpr("*", place).where(f"place <= {count}")
 
-    if count > _EARLY_LIMIT:
-        laned = rows.selectExpr("*", f"pmod(xxhash64(*), {_LANES}) AS _lane")
+    for lanes in _LANES if count > _EARLY_LIMIT else ():
+        laned = rows.selectExpr("*", f"pmod(xxhash64(*), {lanes}) AS _lane")
         rows = limited(laned, [*keys, "_lane"]).drop("_lane", "place")
     return limited(rows, keys)
 
@@ -60,6 +62,19 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFra
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
+def with_position(rows: DataFrame, group: str, order: str) -> DataFrame:
+    """Add ``position``, which counts each group's rows from 0 in the order of a column, without gathering a group.
+
+    The rows are sorted across tasks and numbered within each. Only the tasks' counts go through a running sum.
+    """
+    numbering = ["spark_partition_id() AS _task", "monotonically_increasing_id() AS _row"]
+    numbered = materialize(rows.orderBy(group, order).selectExpr("*", *numbering))
+    tasks = summarize(numbered, [group, "_task"], _first="min(_row)", _size="count(*)").selectExpr(
+        group, "_task", f"sum(_size) OVER (PARTITION BY {group} ORDER BY _task) - _size - _first AS _shift"
+    )
+    return lookup(numbered, tasks, [group, "_task"]).selectExpr(*rows.columns, "_row + _shift AS position")
+
+
 def with_fields_once(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a costly struct as columns.
 

@@ -2,6 +2,7 @@
 
 Rows that share a ``rev_id`` are copies. A page's revisions are ordered by ``saved_at``, then ``rev_id``. One
 page may hold a large share of all revisions, so windows run within slices of time and then over the slices.
+A shorter ``slice_seconds`` spreads such a page over more tasks and changes no result.
 """
 
 from collections.abc import Sequence
@@ -19,29 +20,32 @@ BURST_GAP_SECONDS = 1800
 LATE_SECONDS = 3600
 _MICROS = 1_000_000
 
-# Copies agree in their time as well. Naming it lets a stream with a watermark forget old ids.
-_COPY_KEY = ["rev_id", "saved_at"]
-
 
 def last_revisions(revisions: DataFrame) -> DataFrame:
     """The last revision of each page."""
     return first_per_group(revisions, ["page_id"], "saved_at DESC, rev_id DESC")
 
 
-def with_previous(revisions: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def with_previous(
+    revisions: DataFrame, keys: Sequence[str], value: str, name: str, slice_seconds: int = SLICE_SECONDS
+) -> DataFrame:
     """Add the never-null SQL ``value`` of the previous revision with the same ``keys``; null for the first."""
-    return _with_neighbour(revisions, keys, value, name, "lag", "lead")
+    return _with_neighbour(revisions, keys, value, name, slice_seconds, "lag", "lead")
 
 
-def with_next(revisions: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def with_next(
+    revisions: DataFrame, keys: Sequence[str], value: str, name: str, slice_seconds: int = SLICE_SECONDS
+) -> DataFrame:
     """Add the never-null SQL ``value`` of the next revision with the same ``keys``; null for the last."""
-    return _with_neighbour(revisions, keys, value, name, "lead", "lag")
+    return _with_neighbour(revisions, keys, value, name, slice_seconds, "lead", "lag")
 
 
-def _with_neighbour(rows: DataFrame, keys: Sequence[str], value: str, name: str, toward: str, away: str) -> DataFrame:
+def _with_neighbour(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, slice_seconds: int, toward: str, away: str
+) -> DataFrame:
     """A ``lag`` or ``lead`` in two steps: within each slice of time, then among the rows at the slices' ends."""
     group = ", ".join(keys)
-    within = f"OVER (PARTITION BY {group}, {_slice(SLICE_SECONDS)} ORDER BY saved_at, rev_id)"
+    within = f"OVER (PARTITION BY {group}, {_slice(slice_seconds)} ORDER BY saved_at, rev_id)"
     # A row at either end of its slice gets a null lane. Those rows, two per slice, meet in the second window.
     sliced = rows.selectExpr(
         "*",
@@ -52,9 +56,9 @@ def _with_neighbour(rows: DataFrame, keys: Sequence[str], value: str, name: str,
     return sliced.selectExpr("* EXCEPT (_near, _lane)", f"coalesce(_near, {across}) AS {name}")
 
 
-def with_revision_no(revisions: DataFrame) -> DataFrame:
+def with_revision_no(revisions: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Add ``revision_no``, counting each page's revisions from 1: a slice's own count plus those of earlier slices."""
-    sliced = revisions.selectExpr("*", f"{_slice(SLICE_SECONDS)} AS _slice")
+    sliced = revisions.selectExpr("*", f"{_slice(slice_seconds)} AS _slice")
     sizes = sliced.groupBy("page_id", "_slice").count()
     before = sizes.selectExpr(
         "page_id", "_slice", "sum(count) OVER (PARTITION BY page_id ORDER BY _slice) - count AS _before"
@@ -65,6 +69,11 @@ def with_revision_no(revisions: DataFrame) -> DataFrame:
     )
 
 
+def day_of(moment: str) -> str:
+    """SQL for the number of the UTC day of a timestamp."""
+    return f"floor(unix_seconds({moment}) / 86400)"
+
+
 def _slice(seconds: int) -> str:
     return f"floor(unix_seconds(saved_at) / {seconds})"
 
@@ -94,10 +103,11 @@ def with_targets(revisions: DataFrame) -> DataFrame:
     return known.withColumn("targets", linked_ids(F.expr("if(change_kind = 'delete', NULL, text)"))).drop("text")
 
 
-def link_changes(pages: DataFrame, revisions: DataFrame) -> DataFrame:
+def link_changes(pages: DataFrame, revisions: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """The link targets that each revision added or removed. A page's first revision is compared with the snapshot."""
     states = with_targets(revisions).select("rev_id", "page_id", "saved_at", "targets").distinct()
-    chained = with_previous(states, ["page_id"], "targets", "previous").selectExpr("*", "previous IS NULL AS is_first")
+    chained = with_previous(states, ["page_id"], "targets", "previous", slice_seconds)
+    chained = chained.selectExpr("*", "previous IS NULL AS is_first")
     snapshot = pages.select("page_id", linked_ids(F.col("text")).alias("original"), F.expr("true AS is_first"))
     compared = lookup(chained, snapshot, ["page_id", "is_first"], "left")
     before = "coalesce(previous, original, array())"
@@ -111,12 +121,13 @@ def link_changes(pages: DataFrame, revisions: DataFrame) -> DataFrame:
     return sides.selectExpr("rev_id", "explode(ids) AS id", "page_id", "saved_at", "difference")
 
 
-def restoring_revisions(revisions: DataFrame) -> DataFrame:
+def restoring_revisions(revisions: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """The revisions that bring back an earlier text of their page, with what they undid."""
     texts = revisions.selectExpr("rev_id", "page_id", "saved_at", "unhex(sha2(text, 256)) AS digest")
-    numbered = with_revision_no(materialize(texts.distinct()))
-    ordered = with_next(numbered, ["page_id"], "saved_at", "replaced_at").where("digest IS NOT NULL")
-    matched = with_previous(ordered, ["page_id", "digest"], "struct(rev_id, revision_no, replaced_at)", "restored")
+    numbered = with_revision_no(materialize(texts.distinct()), slice_seconds)
+    ordered = with_next(numbered, ["page_id"], "saved_at", "replaced_at", slice_seconds).where("digest IS NOT NULL")
+    version = "struct(rev_id, revision_no, replaced_at)"
+    matched = with_previous(ordered, ["page_id", "digest"], version, "restored", slice_seconds)
     return matched.selectExpr(
         "rev_id",
         "page_id",
@@ -127,9 +138,8 @@ def restoring_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def hourly_changes(labelled: DataFrame) -> DataFrame:
-    """Counts of revisions by UTC hour, language and ``ns_label``. Works on tables and on streams."""
+    """Counts of revisions, which must be free of copies, by UTC hour, language and ``ns_label``."""
     events = labelled.selectExpr(
-        *_COPY_KEY,
         f"timestamp_seconds({_slice(3600)} * 3600) AS hour_start",
         "lang",
         "ns_label",
@@ -137,7 +147,7 @@ def hourly_changes(labelled: DataFrame) -> DataFrame:
         f"unix_micros(received_at) - unix_micros(saved_at) > {LATE_SECONDS * _MICROS} AS is_late",
     )
     return summarize(
-        events.dropDuplicates(_COPY_KEY),
+        events,
         ["hour_start", "lang", "ns_label"],
         revisions="count(*)",
         creates="count_if(change_kind = 'create')",
@@ -147,20 +157,19 @@ def hourly_changes(labelled: DataFrame) -> DataFrame:
 
 
 def target_sightings(revisions: DataFrame) -> DataFrame:
-    """How many revisions link to each target, and when first and last. Works on tables and on streams."""
-    texts = revisions.select(*_COPY_KEY, "lang", linked_ids(F.col("text")).alias("targets"))
-    links = texts.dropDuplicates(_COPY_KEY).selectExpr("lang", "saved_at", "explode(targets) AS id")
+    """How many revisions, which must be free of copies, have each id among their ``targets``, and when."""
+    links = revisions.selectExpr("lang", "saved_at", "explode(targets) AS id")
     return summarize(links, ["lang", "id"], revisions="count(*)", first_seen="min(saved_at)", last_seen="max(saved_at)")
 
 
 def edit_activity(revisions: DataFrame) -> DataFrame:
-    """Each editor's revisions of a page, summed up per slice as long as the burst gap. Works on streams too.
+    """Each editor's revisions of a page, which must be free of copies, summed up per slice as long as the burst gap.
 
     No burst can end inside such a slice, so these sums are all that ``edit_bursts`` needs.
     """
-    events = revisions.selectExpr(*_COPY_KEY, "page_id", "editor", f"{_slice(BURST_GAP_SECONDS)} AS slice")
+    events = revisions.selectExpr("*", f"{_slice(BURST_GAP_SECONDS)} AS slice")
     return summarize(
-        events.dropDuplicates(_COPY_KEY),
+        events,
         ["page_id", "slice", "editor"],
         first_at="min(saved_at)",
         last="max(struct(saved_at, rev_id))",

@@ -1,19 +1,23 @@
 """The conversion as a command: ``python -m wikiframes`` or ``spark-submit``."""
 
 import argparse
+import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wikiframes.plans.convert import TRIAL_RECORDS, convert_dump
 from wikiframes.sources.articles import FORMATS
-from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
+from wikiframes.sources.dump import Dump
+from wikiframes.sources.files import literal_path
+from wikiframes.vocabulary import DEFAULT_VOCABULARY, FALLBACK_LANG, Vocabulary
 
 
 def parse_options(arguments: Sequence[str]) -> argparse.Namespace:
-    """The arguments of ``convert_dump``. An unusable call prints the usage and raises ``SystemExit``."""
+    """The options of a conversion. An unusable call prints the usage and raises ``SystemExit``."""
     parser = argparse.ArgumentParser("wikiframes", description="Convert MediaWiki XML dumps into an article table.")
     option = parser.add_argument
     option("--inputPath", dest="input_path", required=True, help="a dump file, or a folder of them")
@@ -25,29 +29,51 @@ def parse_options(arguments: Sequence[str]) -> argparse.Namespace:
     option("--test", dest="sample", action="store_const", const=TRIAL_RECORDS, help="stop after %(const)s records")
     option("--onError", dest="on_error", choices=("fail", "skip"), default="fail", help="for invalid pages")
     option("--quarantinePath", dest="quarantine_path", help="set invalid pages aside here and go on")
+    option("--eventLogPath", dest="event_log_path", help="list pages with broken markup or a corrected type here")
+    option("--keywordsPath", dest="keywords_path", help="a CSV file with the header lang,kind,keyword")
     return parser.parse_args(arguments)
 
 
+def tell(message: str) -> None:
+    """Write a line for the person who runs the command."""
+    print(f"wikiframes: {message}", file=sys.stderr)
+
+
 def main(
-    arguments: Sequence[str], spark: SparkSession | None = None, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+    arguments: Sequence[str],
+    spark: SparkSession | None = None,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    warn: Callable[[str], None] = tell,
 ) -> int:
     """Run a conversion and return the exit status: 0, 1 for a failed or refused run, 2 for an unusable call."""
     try:
-        options = parse_options(arguments)
+        options = vars(parse_options(arguments))
     except SystemExit as stop:
         return stop.code
     spark = spark or SparkSession.builder.appName("wikiframes").getOrCreate()
     try:
-        counts = convert_dump(spark, **vars(options), vocabulary=vocabulary)
+        if keywords_path := options.pop("keywords_path"):
+            table = spark.read.csv(literal_path(keywords_path), header=True, escape='"').dropna()
+            vocabulary = replace(vocabulary, keywords=Vocabulary.from_tables(keywords=table).keywords)
+        known = {lang for lang, _, _ in vocabulary.keywords}
+        for lang in sorted(_languages(Dump(spark, options["input_path"], options["lang"])) - known):
+            warn(f"warning: no keywords for language {lang}, so only those of {FALLBACK_LANG} apply; see --keywordsPath")
+        counts = convert_dump(spark, **options, vocabulary=vocabulary)
     except (FileExistsError, ValueError, AnalysisException) as refusal:
-        print(f"wikiframes: {refusal}", file=sys.stderr)
+        tell(str(refusal))
         return 1
-    print(
-        f"wikiframes: {counts.articles} articles from {counts.records} records, {counts.invalid} invalid",
-        file=sys.stderr,
+    tell(
+        f"{counts.articles} articles from {counts.records} records, {counts.invalid} invalid, "
+        f"{counts.broken_markup} with broken markup, {counts.to_redirect + counts.to_disambiguation} retyped"
     )
     return 0
 
 
+def _languages(dump: Dump) -> set[str]:
+    if dump.lang is not None:
+        return {dump.lang}
+    return {code for path in dump.files() for code in re.findall("/lang=([^/]*)(?=/)", path)[-1:]}
+
+
 def _labels(listed: str) -> list[str]:
     return [label for label in listed.split(",") if label]

@@ -3,18 +3,19 @@
 import logging
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import permutations
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from wikiframes.operators.pages import INVALID_PAGE, fail_on_invalid, has_type, page_fields
-from wikiframes.operators.records import to_articles
+from wikiframes.operators.records import EVENT_LEVELS, to_articles
 from wikiframes.schema import ARTICLE
 from wikiframes.sources.articles import check_format, read_table, write_articles
 from wikiframes.sources.dump import Dump
@@ -25,7 +26,8 @@ log = logging.getLogger(__name__)
 
 TRIAL_RECORDS = 1000
 _REJECTED_TYPE = "rejected-record"
-_REJECTED_ROW = StructType([ARTICLE["title"], ARTICLE["redirect"]])
+_EVENT_TYPE = "page-event"
+_PASSENGER = StructType([ARTICLE["title"], ARTICLE["redirect"]])
 
 
 class InvalidPageError(ValueError):
@@ -33,11 +35,14 @@ class InvalidPageError(ValueError):
 
 
 class Counts(NamedTuple):
-    """What a conversion read, found invalid and wrote. The rest was left out by the type filter."""
+    """What a conversion read, found invalid and wrote; the type filter left out the rest. Then its ``EVENT_LEVELS``."""
 
     records: int
     invalid: int
     articles: int
+    broken_markup: int
+    to_redirect: int
+    to_disambiguation: int
 
 
 @dataclass(frozen=True)
@@ -59,66 +64,95 @@ class Conversion:
         if self.on_error not in ("fail", "skip"):
             raise ValueError(f"unknown error policy {self.on_error!r}: use fail or skip")
 
-    def publish(self, records: DataFrame, output_path: str, quarantine_path: str | None = None) -> Counts:
+    def publish(
+        self, records: DataFrame, output_path: str, quarantine_path: str | None = None, event_log_path: str | None = None
+    ) -> Counts:
         """Convert records into a new table, which appears whole or not at all. Existing paths are refused."""
-        spark = records.sparkSession
-        for path in filter(None, [output_path, quarantine_path]):
+        spark, paths = records.sparkSession, [output_path, quarantine_path, event_log_path]
+        for path in filter(None, paths):
             refuse_existing(spark, path)
-        if quarantine_path and is_within(spark, quarantine_path, output_path):
-            raise ValueError("the quarantine must lie outside the article table")
-        with draft_beside(spark, output_path) as table, draft_beside(spark, quarantine_path or output_path) as rejects:
-            counts = self.write(records, table.path, rejects.path if quarantine_path else None)
-            if quarantine_path:
-                rejects.move(rejects.path, rejects.qualified(quarantine_path))
-            table.move(table.path, table.qualified(output_path))
+        if any(is_within(spark, inner, outer) for inner, outer in permutations(filter(None, paths), 2)):
+            raise ValueError("the quarantine and the event log must lie outside the article table and each other")
+        with ExitStack() as stack:
+            drafts = [path and stack.enter_context(draft_beside(spark, path)) for path in paths]
+            counts = self.write(records, *(draft.path if draft else None for draft in drafts))
+            for path, draft in reversed(list(zip(paths, drafts))):
+                if draft:
+                    draft.move(draft.path, draft.qualified(path))
         return counts
 
-    def write(self, records: DataFrame, articles_path: str, quarantine_path: str | None = None) -> Counts:
-        """Convert records into folders that the caller publishes."""
+    def write(
+        self, records: DataFrame, articles_path: str, quarantine_path: str | None = None, event_log_path: str | None = None
+    ) -> Counts:
+        """Convert records, in a single scan, into folders that the caller publishes.
+
+        The quarantine gets the columns of each invalid record and its ``reason``. The event log gets a row for each
+        page and event. A Spark write has one output, and a dump is too large to unpack twice or to cache. So these
+        rows ride along as passengers of a special type, with their fields as JSON in the title and any XML as the
+        redirect. That type's folder is then taken out of the table, at a cost that depends only on the passengers.
+        """
         checked = page_fields(records, "keep")
         if self.on_error == "fail" and quarantine_path is None:
             checked = fail_on_invalid(checked)
         invalid, wanted = F.col("error").isNotNull(), has_type(self.types, self.vocabulary)
-        observation = Observation()
+        read, converted = Observation(), Observation()
         checked = checked.observe(
-            observation,
+            read,
             F.count("*").alias("records"),
             F.count_if(invalid).alias("invalid"),
             F.count_if(~invalid & wanted).alias("articles"),
         )
+        origin = [name for name in records.columns if name != "page_xml"]
+        about = F.struct(*origin, F.col("error").alias("reason"))
+        pages = checked.where(invalid | wanted if quarantine_path else ~invalid & wanted)
+        pages = pages.withColumn("_passenger", F.when(invalid, _passenger(_REJECTED_TYPE, about, F.col("page_xml"))))
+
+        source = [name for name in origin if name not in ("lang", "closed")]
+        rows = to_articles(pages, self.vocabulary, [*source, "_passenger"], with_events=True)
+        rows = rows.observe(converted, *[F.count_if(event).alias(event) for event in EVENT_LEVELS])
+        entry = F.struct(*source, "lang", "title", "event", "level", "type")
+        if event_log_path:
+            rows = _with_event_rows(rows)
+            logged = F.when(F.isnotnull("event"), _passenger(_EVENT_TYPE, entry, F.lit("")))
+            rows = rows.withColumn("_passenger", F.coalesce("_passenger", logged))
+        seated = {name: F.nvl2("_passenger", f"_passenger.{name}", name) for name in ("type", *_PASSENGER.names)}
         with _naming_invalid_pages():
-            if quarantine_path is None:
-                articles = to_articles(checked.where(~invalid & wanted), self.vocabulary, self.carry)
-                write_articles(articles, articles_path, self.output_format)
-            else:
-                self._write_both(checked.where(invalid | wanted), records.columns, articles_path, quarantine_path)
-        counts = Counts(**observation.get)
-        log.info("read %d records, of which %d were invalid, and wrote %d articles", *counts)
+            write_articles(rows.withColumns(seated).select(*self.carry, *ARTICLE.names), articles_path, self.output_format)
+
+        spark = records.sparkSession
+        if quarantine_path:
+            with self._taken_out(spark, articles_path, _REJECTED_TYPE, _type_of(pages, about)) as rejects:
+                rejects.select(*records.columns, "reason").write.parquet(quarantine_path)
+        if event_log_path:
+            with self._taken_out(spark, articles_path, _EVENT_TYPE, _type_of(rows, entry)) as events:
+                events.drop("page_xml").write.parquet(event_log_path)
+        counts = Counts(**read.get, **converted.get)
+        log.log(logging.WARNING if counts.broken_markup else logging.INFO, "converted %s", counts._asdict())
         return counts
 
-    def _write_both(self, pages: DataFrame, origin: Sequence[str], articles_path: str, quarantine_path: str) -> None:
-        """Write articles, and the ``origin`` columns and ``reason`` of invalid records, from a single scan.
+    @contextmanager
+    def _taken_out(self, spark: SparkSession, articles_path: str, kind: str, fields: DataType) -> Iterator[DataFrame]:
+        """The ``fields`` and ``page_xml`` of the passengers of one kind, which leave the table."""
+        with draft_beside(spark, articles_path) as aside:
+            aside.make_folder(f"{articles_path}/type={kind}")
+            aside.move(f"{articles_path}/type={kind}", f"{aside.path}/rows")
+            passengers = read_table(spark, f"{aside.path}/rows", _PASSENGER, self.output_format)
+            unpacked = F.from_json("title", fields, {"mode": "FAILFAST"})
+            yield passengers.select(F.inline(F.array(unpacked)), F.col("redirect").alias("page_xml"))
 
-        A Spark write has one output, and a dump is too large to unpack twice or to cache. So each invalid
-        record rides along in a row of a special type, with its XML as the redirect and the rest as JSON in
-        the title. That type's folder is then taken out of the table and unpacked, at a cost that depends
-        only on the invalid records.
-        """
-        spark = pages.sparkSession
-        about = F.struct(*[name for name in origin if name != "page_xml"], F.col("error").alias("reason"))
-        packed = {"type": F.lit(_REJECTED_TYPE), "title": F.to_json(about), "redirect": F.col("page_xml")}
-        reject = F.when(F.col("error").isNotNull(), F.struct(*[value.alias(name) for name, value in packed.items()]))
-        rows = to_articles(pages.withColumn("_reject", reject), self.vocabulary, [*self.carry, "_reject"])
-        rows = rows.withColumns({name: F.nvl2("_reject", f"_reject.{name}", name) for name in packed})
-        write_articles(rows.drop("_reject"), articles_path, self.output_format)
 
-        with draft_beside(spark, articles_path) as aside:
-            aside.make_folder(f"{articles_path}/type={_REJECTED_TYPE}")
-            aside.move(f"{articles_path}/type={_REJECTED_TYPE}", f"{aside.path}/rows")
-            rejects = read_table(spark, f"{aside.path}/rows", _REJECTED_ROW, self.output_format)
-            unpacked = F.from_json("title", pages.select(about).schema[0].dataType, {"mode": "FAILFAST"})
-            records = rejects.select(F.inline(F.array(unpacked)), F.col("redirect").alias("page_xml"))
-            records.select(*origin, "reason").write.parquet(quarantine_path)
+def _passenger(kind: str, fields: Column, xml: Column) -> Column:
+    return F.struct(F.lit(kind).alias("type"), F.to_json(fields).alias("title"), xml.alias("redirect"))
+
+
+def _type_of(rows: DataFrame, value: Column) -> DataType:
+    return rows.select(value).schema[0].dataType
+
+
+def _with_event_rows(articles: DataFrame) -> DataFrame:
+    """Each article once with a null ``event`` and ``level``, and once more for each event that befell it."""
+    events = [f"if({event}, struct('{event}' AS event, '{level}' AS level), NULL)" for event, level in EVENT_LEVELS.items()]
+    return articles.selectExpr("*", f"inline(concat(array(NULL), array_compact(array({', '.join(events)}))))")
 
 
 @contextmanager
@@ -144,6 +178,7 @@ def convert_dump(
     sample: int | None = None,
     on_error: str = "fail",
     quarantine_path: str | None = None,
+    event_log_path: str | None = None,
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
 ) -> Counts:
     """Convert a dump file or folder into an article table with one folder per page type.
@@ -151,10 +186,14 @@ def convert_dump(
     ``lang`` selects the markup keywords; ``None`` takes each file's language from its ``lang=<code>``
     folder. ``sample`` limits the run to the first records, counted before validation and the type filter.
     An invalid page raises ``InvalidPageError`` and leaves no output, unless ``on_error`` is ``skip`` or a
-    ``quarantine_path`` is given to hold such records.
+    ``quarantine_path`` is given to hold such records. Pages with broken markup or a corrected type are
+    counted, and listed in a table at ``event_log_path`` if one is given.
     """
     conversion = Conversion(output_format, types, on_error, vocabulary)
     refuse_existing(spark, output_path)
-    dump = Dump(spark, input_path, lang)
-    records = dump.balanced_records() if sample is None else dump.first_records(sample)
-    return conversion.publish(records, output_path, quarantine_path)
+
+    def convert(dump: Dump) -> Counts:
+        records = dump.balanced_records() if sample is None else dump.first_records(sample)
+        return conversion.publish(records, output_path, quarantine_path, event_log_path)
+
+    return Dump(spark, input_path, lang).quickly(convert)

@@ -24,9 +24,9 @@ def convert_editions(spark: SparkSession, input_path: str, output_path: str, con
     FileSystem(spark, output_path).make_folder(output_path)
 
     def convert(lang: str) -> tuple[str, str, str | None]:
-        records = Dump(spark, f"{input_path}/lang={lang}", lang).balanced_records()
+        edition = Dump(spark, f"{input_path}/lang={lang}", lang)
         try:
-            conversion.publish(records, f"{output_path}/edition={lang}")
+            edition.quickly(lambda dump: conversion.publish(dump.balanced_records(), f"{output_path}/edition={lang}"))
         except InvalidPageError as cause:
             log.error("edition %s was not converted: %s", lang, cause)
             return lang, "failed", str(cause)

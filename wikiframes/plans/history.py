@@ -3,34 +3,44 @@
 from pyspark.sql import DataFrame
 
 from wikiframes.operators.relational import lookup, summarize
-from wikiframes.operators.revisions import with_next
-from wikiframes.sources.store import Store, Table
+from wikiframes.operators.revisions import SLICE_SECONDS, day_of, with_next
+from wikiframes.sources.store import Store, Table, id_filter
 from wikiframes.sources.workspace import WorkTable
 
 # Deletions are stored as periods too, because they end whatever late revision falls just before them.
+# Periods lie in the folder of the day on which they ended, and the open ones in that of _NEVER.
 PERIODS = Table(
     "periods",
-    "rev_id bigint, page_id bigint, title string, text_length int, deleted boolean, "
-    "saved_at timestamp, valid_to timestamp",
+    "page_id bigint, rev_id bigint, title string, text_length int, deleted boolean, "
+    "saved_at timestamp, valid_to timestamp, end_day bigint",
+    ("end_day",),
+    rows_per_file=100_000,
 )
+_NEVER = 2**31 - 1
 
 
-def merge_history(store: Store, batch: DataFrame) -> None:
-    """Add a batch's unseen revisions. A page's periods are cut again only from its earliest new revision on."""
-    stored = store.read(PERIODS)
+def merge_history(store: Store, batch: DataFrame, slice_seconds: int = SLICE_SECONDS) -> None:
+    """Add a batch's unseen revisions. A page's periods are cut again only from its earliest new revision on.
+
+    Periods that ended before the batch's first day are not even read.
+    """
     arrived = batch.selectExpr(
         "rev_id", "page_id", "title", "length(text) AS text_length", "change_kind = 'delete' AS deleted", "saved_at"
     )
     with WorkTable() as step:
-        unseen = step.save(arrived.distinct().join(stored, "rev_id", "anti"), revisions="count(*)")
+        arrived = step.save(arrived.distinct(), first_day=f"coalesce(min({day_of('saved_at')}), {_NEVER})")
+        recent = f"end_day >= {step.metrics['first_day']} AND {id_filter(arrived, 'page_id')}"
+        stored = store.read(PERIODS).where(recent).drop("end_day")
+        unseen = step.save(arrived.join(stored, "rev_id", "anti"), revisions="count(*)")
         if not step.metrics["revisions"]:
             return
         earliest = summarize(unseen, ["page_id"], earliest="min(saved_at)")
         affected = lookup(stored, earliest, ["page_id"]).where("valid_to IS NULL OR valid_to >= earliest")
         timeline = affected.drop("earliest", "valid_to").unionByName(unseen)
-        periods = step.save(with_next(timeline, ["page_id"], "saved_at", "valid_to"))
+        periods = with_next(timeline, ["page_id"], "saved_at", "valid_to", slice_seconds)
+        periods = step.save(periods.selectExpr("*", f"coalesce({day_of('valid_to')}, {_NEVER}) AS end_day"))
         with store.change() as change:
-            change.replace_rows(PERIODS, periods.select("rev_id"), periods)
+            change.replace_rows(PERIODS, periods.select("rev_id"), periods, among=recent)
 
 
 def read_history(store: Store) -> DataFrame:

@@ -1,7 +1,8 @@
 """Upkeep of stored article tables: changing their format, correcting types, and merging small files."""
 
 import posixpath
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from wikiframes.sources.tables import local_table
 
 TARGET_FILE_BYTES = 128 << 20
 
+# What the names of the files of one Spark write have in common.
+_WRITE_ID = re.compile("[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|$")
+
 
 def json_to_parquet(
     spark: SparkSession, json_path: str, parquet_path: str, schema: StructType, folder: str
@@ -62,6 +66,20 @@ def compact(store: Store, table: Table, target_bytes: int = TARGET_FILE_BYTES) -
         _check_counts(rows, change.inserted(table), *table.folders)
 
 
+def fold(store: Store, table: Table, min_growth: float = 0.5) -> None:
+    """Store a folding table's current rows in place of all that was appended.
+
+    Nothing is done until the other writes have added ``min_growth`` of the bytes of its largest one. The work of
+    folding thus stays in proportion to what was appended.
+    """
+    sizes, writes = store.file_sizes(table), Counter()
+    for file, size in sizes.items():
+        writes[_WRITE_ID.search(posixpath.basename(file))[0]] += size
+    if len(writes) > 1 and writes.total() >= (1 + min_growth) * max(writes.values()):
+        with store.change() as change:
+            change.replace_files(table, list(sizes), store.read(table))
+
+
 def file_counts(store: Store, table: Table) -> DataFrame:
     """The number of data ``files`` in each folder of a table that is split by one text column."""
     (column,) = table.folders

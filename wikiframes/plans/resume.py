@@ -1,6 +1,7 @@
 """A conversion that can be stopped at any moment and resumed."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
@@ -8,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wikiframes.operators.relational import summarize
 from wikiframes.plans.convert import Conversion
 from wikiframes.schema import ARTICLE
-from wikiframes.sources.dump import Dump
+from wikiframes.sources.dump import Dump, file_name_of
 from wikiframes.sources.store import Store, Table
 from wikiframes.sources.tables import local_table
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -37,11 +38,15 @@ def convert_unfinished(
     size = max(1, math.ceil(len(files) / steps))
     batches = [waiting[first : first + size] for first in range(0, len(waiting), size)][:stop_after]
     conversion = Conversion(vocabulary=vocabulary, carry=["file_name"])
-    for batch in batches:
+
+    def convert(batch: list[str], dump: Dump) -> None:
         with store.change() as change:
             conversion.write(dump.balanced_records(batch), change.location(ARTICLES), change.location(QUARANTINE))
-            done = [(path, path.rpartition("/")[2]) for path in batch]
+            done = [(path, file_name_of(path)) for path in batch]
             change.insert(FINISHED, local_table(store.spark, done, FINISHED.schema).coalesce(1))
+
+    for batch in batches:
+        dump.quickly(partial(convert, batch))
     return sum(map(len, batches))
 
 

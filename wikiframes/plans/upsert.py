@@ -8,18 +8,26 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wikiframes.operators.records import to_articles
 from wikiframes.operators.revisions import last_revisions
+from wikiframes.plans.maintenance import fold
 from wikiframes.schema import ARTICLE
-from wikiframes.sources.store import Change, Store, Table
+from wikiframes.sources.store import Change, Store, Table, id_filter
 from wikiframes.sources.tables import spread
 from wikiframes.sources.workspace import WorkTable
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 SNAPSHOT = "snapshot"
 
-# The revisions that were applied. It outlives deleted pages, so that a late edit cannot bring one back.
-VERSIONS = Table("versions", "page_id bigint, saved_at timestamp, rev_id bigint")
+NARROW_ROWS_PER_FILE = 1_000_000
+
+# Each page's last applied revision. It outlives deleted pages, so that a late edit cannot bring one back.
+VERSIONS = Table(
+    "versions", "page_id bigint, saved_at timestamp, rev_id bigint", rows_per_file=NARROW_ROWS_PER_FILE, fold=last_revisions
+)
 ARTICLES = Table(
-    "articles", StructType([StructField("page_id", LongType()), StructField("rev_id", LongType()), *ARTICLE]), ("type",)
+    "articles",
+    StructType([StructField("page_id", LongType()), StructField("rev_id", LongType()), *ARTICLE]),
+    ("type",),
+    rows_per_file=1000,
 )
 
 
@@ -29,10 +37,12 @@ def apply_newer_revisions(store: Store, batch: DataFrame, apply: Callable[[Chang
     The revisions are recorded in the same change as their effects, so batches may come in any order and
     more than once.
     """
-    known = store.read(VERSIONS).selectExpr("page_id AS known_page", "struct(saved_at, rev_id) AS known")
     superseded = F.expr("page_id = known_page AND known >= struct(saved_at, rev_id)")
     with WorkTable(store.spark) as step:
-        winners = step.save(last_revisions(batch).join(known, superseded, "anti"), pages="count(*)")
+        latest = step.save(last_revisions(batch))
+        known = store.read(VERSIONS).where(id_filter(latest, "page_id"))
+        known = known.selectExpr("page_id AS known_page", "struct(saved_at, rev_id) AS known")
+        winners = step.save(latest.join(known, superseded, "anti"), pages="count(*)")
         if step.metrics["pages"]:
             with store.change() as change:
                 change.insert(VERSIONS, winners)
@@ -48,11 +58,15 @@ def load_articles(store: Store, pages: DataFrame, vocabulary: Vocabulary = DEFAU
 
 
 def merge_articles(store: Store, batch: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> None:
-    """Insert, replace and delete articles by ``page_id``. Only revisions that win are converted."""
+    """Insert, replace and delete articles by ``page_id``. Only revisions that win are converted.
+
+    Each changed page costs the rewriting of at most one file of ``ARTICLES.rows_per_file`` articles.
+    """
 
     def apply(change: Change, winners: DataFrame) -> None:
         remaining = spread(winners.where("change_kind != 'delete'"))
         articles = to_articles(remaining, vocabulary, ["page_id", "rev_id"])
-        change.replace_rows(ARTICLES, winners.select("page_id"), articles)
+        change.replace_rows(ARTICLES, winners.select("page_id"), articles, among=id_filter(winners, "page_id"))
 
     apply_newer_revisions(store, batch, apply)
+    fold(store, VERSIONS)

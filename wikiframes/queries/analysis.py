@@ -7,6 +7,7 @@ from wikiframes.operators import (
     contexts,
     entities,
     links,
+    mentions,
     phrases,
     search,
     similarity,
@@ -95,6 +96,11 @@ def unlinked_title_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return phrases.unlinked_title_mentions(_articles(spark, sf_dir))
 
 
+def annotate_entity_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exact spans at which an article names, without a link, its own subject or one that it links elsewhere."""
+    return mentions.entity_mentions(_articles(spark, sf_dir))
+
+
 def entity_aliases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The names of each article's subject and where they come from."""
     return entities.entity_aliases(_articles(spark, sf_dir))

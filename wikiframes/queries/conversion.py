@@ -9,9 +9,11 @@ from wikiframes.operators import census, pages
 from wikiframes.plans import cli
 from wikiframes.plans.accounting import convert_records
 from wikiframes.plans.concurrent import map_concurrently
+from wikiframes.plans.consolidate import consolidate
 from wikiframes.plans.convert import TRIAL_RECORDS, Conversion, convert_dump
 from wikiframes.plans.editions import convert_editions
 from wikiframes.plans.resume import convert_unfinished, file_report
+from wikiframes.queries.reports import report
 from wikiframes.sources.articles import read_articles
 from wikiframes.sources.dump import Dump, export_dump_files
 from wikiframes.sources.store import Store
@@ -32,6 +34,12 @@ def dump_file_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     return census.file_health(files, _dump(spark, sf_dir).records())
 
 
+def consolidate_dump_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's last usable record, read back from new bzip2 dumps of a thousand pages each."""
+    folder = work_folder(spark, "consolidated")
+    return consolidate(_dump(spark, sf_dir), f"{folder}/dump", f"{folder}/quarantine")
+
+
 def page_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Title, namespace and markup of every valid record."""
     return (
@@ -75,6 +83,23 @@ def convert_dump_trial_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _converted(spark, sf_dir, types=["Article"], sample=TRIAL_RECORDS).select(*SUMMARY_COLUMNS)
 
 
+def conversion_event_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pages that a conversion logged for broken markup or a corrected type. Their numbers are reported."""
+    folder = work_folder(spark, "logged")
+    counts = convert_dump(
+        spark,
+        _dump(spark, sf_dir).path,
+        f"{folder}/articles",
+        lang=None,
+        quarantine_path=f"{folder}/quarantine",
+        event_log_path=f"{folder}/events",
+        vocabulary=load_vocabulary(spark, sf_dir),
+    )
+    report("conversion", counts._asdict())
+    entry = "file_name string, lang string, title string, event string, level string, type string"
+    return spark.read.schema(entry).parquet(f"{folder}/events")
+
+
 def convert_dump_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outcome of converting each language all or nothing."""
     conversion = Conversion(types=["Article"], vocabulary=load_vocabulary(spark, sf_dir))

@@ -8,9 +8,10 @@ from wikiframes.learning.features import HELD_OUT, article_features
 from wikiframes.queries.reports import report
 from wikiframes.sources.articles import write_table
 from wikiframes.sources.tables import load
-from wikiframes.sources.workspace import materialize, work_folder
+from wikiframes.sources.workspace import frees_work_tables, materialize, work_folder
 
 
+@frees_work_tables
 def classify_article_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A topic for every article, from a model that is trained on editors' labels, saved and read back."""
     features = article_features(load(spark, sf_dir, "wiki_articles"), use_categories=True)
@@ -24,6 +25,7 @@ def classify_article_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@frees_work_tables
 def learn_disambiguation_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chance that a page is a disambiguation page, in any language."""
     scored = page_kinds.recognise_disambiguation(load(spark, sf_dir, "wiki_articles"))
@@ -31,13 +33,16 @@ def learn_disambiguation_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.drop("label")
 
 
+@frees_work_tables
 def disambiguate_anchors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The likeliest target of each ambiguous link text on the held-out pages."""
-    decisions = materialize(anchors.disambiguate(load(spark, sf_dir, "wiki_articles")))
+    articles = load(spark, sf_dir, "wiki_articles")
+    decisions = materialize(anchors.disambiguate(articles, _themes(themes.word_vectors(articles), anchors.THEMES)))
     report("held-out ambiguous links", anchors.evaluate(decisions))
     return decisions.drop("id", "commonest_id")
 
 
+@frees_work_tables
 def predict_missing_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten pages that each article might link to, learned with a tenth of the edges hidden."""
     graph = LinkGraph.of(load(spark, sf_dir, "wiki_articles")).stored()
@@ -47,6 +52,7 @@ def predict_missing_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     return suggestions
 
 
+@frees_work_tables
 def suggest_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five categories for each held-out article, learned from how the others are filed."""
     features = article_features(load(spark, sf_dir, "wiki_articles"), use_categories=False)
@@ -56,15 +62,23 @@ def suggest_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     return suggestions
 
 
+@frees_work_tables
 def discover_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each article's theme among ten that are found in its language's text, with words that describe it."""
     vectors = themes.word_vectors(load(spark, sf_dir, "wiki_articles"))
-    assigned = themes.cluster(vectors)
+    assigned = _themes(vectors, 10)
     report("themes against editors' labels", themes.evaluate(assigned, load(spark, sf_dir, "article_topics")))
     return themes.describe(vectors, assigned)
 
 
+@frees_work_tables
 def entity_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored table of page vectors, in which related subjects lie close together."""
     vectors = embeddings.embed_pages(LinkGraph.of(load(spark, sf_dir, "wiki_articles")))
     return write_table(vectors, work_folder(spark, "embeddings"), "lang")
+
+
+def _themes(vectors: DataFrame, count: int) -> DataFrame:
+    clustering = themes.cluster(vectors, count)
+    report("clustering settled", {"steps": clustering.steps, "moved": clustering.moved})
+    return clustering.assigned

@@ -34,7 +34,7 @@ def stream_edit_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = Store(spark, work_folder(spark, "bursts"))
     for feed in replay_revisions(load(spark, sf_dir, "page_revisions")):
         monitors.track_edit_bursts(feed, store).awaitTermination()
-    return store.read(monitors.BURSTS)
+    return monitors.read_bursts(store)
 
 
 def stream_missing_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def stream_redirect_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     vocabulary = load_vocabulary(spark, sf_dir, labels=False)
     for feed in replay_revisions(load(spark, sf_dir, "page_revisions")):
         page_state.track_redirects(feed, pages, store, vocabulary).awaitTermination()
-    return store.read(page_state.REDIRECTS)
+    return store.read(page_state.REDIRECTS).drop("saved_at")
 
 
 def stream_inlink_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

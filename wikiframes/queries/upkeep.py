@@ -4,13 +4,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wikiframes.graph.paths import resolve_links
 from wikiframes.operators import audit, revisions, statistics
 from wikiframes.plans import history, maintenance, upsert
 from wikiframes.sources.articles import write_table
 from wikiframes.sources.feed import arrival_batches
 from wikiframes.sources.store import Store, Table
 from wikiframes.sources.tables import load, load_vocabulary, spread
-from wikiframes.sources.workspace import work_folder
+from wikiframes.sources.workspace import frees_work_tables, work_folder
 
 DIFF_MOMENT = datetime(2025, 3, 16, tzinfo=UTC)
 
@@ -44,6 +45,15 @@ def compact_article_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return statistics.type_totals(store.read(table)).join(before, "page_type").join(after, "page_type")
 
 
+@frees_work_tables
+def publish_resolved_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored table without redirects and reloaded pages, whose links point straight at their final pages."""
+    resolved = resolve_links(load(spark, sf_dir, "wiki_articles"))
+    return write_table(resolved, work_folder(spark, "resolved"), "page_type").select(
+        "article_id", "lang", "wiki_title", "page_type", "paragraphs", "links", "redirected", "unresolved"
+    )
+
+
 def article_table_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The faults of each stored article row."""
     return audit.article_faults(load(spark, sf_dir, "wiki_articles"))

@@ -1,12 +1,13 @@
 """Writing and reading tables that have one folder per page type or language."""
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wikiframes.schema import ARTICLE
-from wikiframes.sources.files import literal_path, refuse_existing
+from wikiframes.sources.files import FileSystem, literal_path, refuse_existing
 
 FORMATS = ("parquet", "json")
 
@@ -30,9 +31,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType, input_format:
     """Read a table with a declared schema.
 
     Inference would lose JSON columns that are null throughout, widen integers, reorder fields, and fail
-    on a table without rows.
+    on a table without rows. A table in a ``Store`` whose last change was stopped halfway is refused.
     """
     check_format(input_format)
+    storage = FileSystem(spark, path)
+    for root in (path, posixpath.dirname(storage.qualified(path))):
+        if storage.names(f"{root}/_changes/committed"):
+            raise RuntimeError(f"a change to {root} is unfinished; reading it through a Store finishes it")
     reader = spark.read.format(input_format).schema(schema).options(**_JSON_OPTIONS)
     return reader.load(literal_path(path)).select(*schema.names)
 

@@ -2,20 +2,27 @@
 
 Spark's XML reader gives each file to one task. The text reader splits plain and bzip2 files, so dumps are
 read as text that is cut at each start tag. Cutting there, and not at the end tag, keeps the evidence of
-whether a record was closed. Dumps escape ``<`` in page text, so no cut falls inside a page.
+whether a record was closed. Dumps escape ``<`` in page text, so a cut falls inside a page only at another tag
+that starts alike, such as ``<pagelang>``. The pieces of such a page are joined again.
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import TypeVar
 from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wikiframes.functions.text import SPACE_CLASS
-from wikiframes.sources.files import HIDDEN, FileSystem, decoded_path, literal_path
-from wikiframes.sources.tables import local_table, split_count, spread
+from wikiframes.operators.relational import summarize
+from wikiframes.sources.files import FileSystem, decoded_path, literal_path
+from wikiframes.sources.tables import split_count, spread
+
+Result = TypeVar("Result")
 
 # The separator stops one letter short of "<page". A piece that begins a record then starts with that
 # letter, which tells it from a file header that starts with white space.
@@ -23,6 +30,17 @@ _SEPARATOR = "<pag"
 _RECORD_START = rf"e(?:>|{SPACE_CLASS})"
 _END_TAG = "</page>"
 _TEXT_OPTIONS = {"lineSep": _SEPARATOR, "recursiveFileLookup": True}
+_RECORD = ["file_name", "lang", "page_xml", "closed"]
+
+# Errors with these words may be due to a page that a quick scan has cut in two.
+UNCLOSED_RECORD = "unclosed record"
+
+# Spark skips files whose names start with "_" or "." and fails on ":". Such characters are stored percent-encoded.
+_UNREADABLE_IN_NAME = re.compile(r"\A[_.]|:|%(?=5F|2E|3A|25)")
+_NAME_CODES = {"%5F": "_", "%2E": ".", "%3A": ":", "%25": "%"}
+
+# Files often keep their original time stamp, and a stream would by default skip those older than a week.
+MAX_FILE_AGE = "36500d"
 
 # A gzip file is unpacked by one task. Above this size its records are spread out before any other work.
 LARGE_GZIP_BYTES = 32 << 20
@@ -36,20 +54,39 @@ class Dump:
 
     ``lang`` is the language of all files. With ``lang=None`` the folder has one ``lang=<code>`` subfolder
     per language. Records come as ``(file_name, lang, page_xml, closed)``.
+
+    Joining the pieces of cut pages takes a second scan. A ``quick`` dump does without, and fails if it meets one.
     """
 
     spark: SparkSession
     path: str
     lang: str | None = "en"
+    quick: bool = False
+
+    def quickly(self, job: Callable[["Dump"], Result]) -> Result:
+        """Run a job on the quick scan, and once more on the full one if a page may have been cut.
+
+        The job must leave nothing behind when it fails. Dumps as MediaWiki writes them need only the first run.
+        """
+        try:
+            return job(replace(self, quick=True))
+        except (PySparkException, Py4JJavaError, ValueError) as failure:
+            if UNCLOSED_RECORD not in str(failure):
+                raise
+        return job(replace(self, quick=False))
 
     def files(self) -> list[str]:
         """The paths of the dump's files, ordered by file name."""
-        paths = [unquote(uri) for uri in self._pieces().inputFiles()]
-        return sorted(paths, key=lambda path: (path.rpartition("/")[2], path))
+        paths = [unquote(uri) for uri in self._text().inputFiles()]
+        return sorted(paths, key=lambda path: (file_name_of(path), path))
 
     def records(self, files: Sequence[str] | None = None) -> DataFrame:
         """The records of all files, or of the given ones."""
-        return self._records(self._pieces(files))
+        return self.placed_records(files).select(*_RECORD)
+
+    def placed_records(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The records with their file's ``path``, and a ``place`` that orders them within it."""
+        return self._placed(self._pieces(self._text(files)))
 
     def balanced_records(
         self, files: Sequence[str] | None = None, large_gzip_bytes: int = LARGE_GZIP_BYTES
@@ -59,50 +96,111 @@ class Dump:
         A large dump of splittable files is not shuffled. The records of a small dump, whose few splits
         differ in how tightly they are packed, and those of large gzip files are.
         """
-        pieces = self._pieces(files)
+        text = self._text(files)
         large = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > large_gzip_bytes)
-        if split_count(pieces.where(large)) == 0:
-            return spread(self._records(pieces), BALANCED_WAVES)
-        return self._records(pieces.where(~large)).union(self._records(pieces.where(large)).hint("rebalance"))
+        if split_count(text.where(large)) == 0:
+            return spread(self.records_of(self._pieces(text)), BALANCED_WAVES, like=text)
+        splittable, packed = (self.records_of(self._pieces(text.where(part))) for part in (~large, large))
+        return splittable.union(packed.hint("rebalance"))
 
     def first_records(self, count: int) -> DataFrame:
         """The first ``count`` records by file name and place in the file.
 
-        ``take`` goes through a file's splits in order and stops when it has enough, so a trial on a huge dump
-        reads only its beginning. The XML travels as bytes, which keeps invalid UTF-8 invalid.
+        Files are counted one by one, by a task that goes through the splits in order and stops when it has enough.
+        So a trial on a huge dump reads only its beginning, and nothing but those counts is collected.
         """
-        columns, taken = ["file_name", "lang", "binary(page_xml)", "closed"], []
-        for file in self.files():
-            taken += self.records([file]).selectExpr(*columns).take(count - len(taken))
-            if len(taken) == count:
-                break
-        sample = local_table(self.spark, taken, "file_name string, lang string, page_xml binary, closed boolean")
-        return sample.withColumn("page_xml", F.expr("string(page_xml)"))
+
+        def head(dump: Dump, file: str, size: int) -> DataFrame:
+            records = dump.placed_records([file])
+            return (records.coalesce(1) if dump.quick else records.orderBy("place")).limit(size).select(*_RECORD)
+
+        def choose(dump: Dump) -> DataFrame:
+            whole, missing = [], count
+            for file in dump.files():
+                # Reading one record further shows whether the last wanted one is complete.
+                found = head(dump, file, missing + 1).count()
+                if found >= missing:
+                    last = head(dump, file, missing).repartition(self.spark.sparkContext.defaultParallelism)
+                    return last.union(dump.records(whole)) if whole else last
+                whole.append(file)
+                missing -= found
+            return dump.balanced_records()
+
+        return self.quickly(choose)
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The records of the files that arrive in the folder, as a stream."""
-        reader = self.spark.readStream.options(**_TEXT_OPTIONS)
+        """The text of the files that arrive in the folder, as a stream whose batches ``records_of`` takes."""
+        reader = self.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=MAX_FILE_AGE)
         if max_bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        # Downloads often keep their original time stamp, and Spark would skip those older than a week.
-        return self._records(reader.option("maxFileAge", "36500d").text(self.path))
+        return self._pieces(reader.text(self.path))
+
+    def records_of(self, pieces: DataFrame) -> DataFrame:
+        """The records in the pieces of whole files."""
+        return self._placed(pieces).select(*_RECORD)
 
-    def _pieces(self, files: Sequence[str] | None = None) -> DataFrame:
+    def _text(self, files: Sequence[str] | None = None) -> DataFrame:
         paths = self.path if files is None else [literal_path(path) for path in files]
         return self.spark.read.options(**_TEXT_OPTIONS).text(paths)
 
-    def _records(self, pieces: DataFrame) -> DataFrame:
-        piece = F.col("value")
-        closed = piece.contains(_END_TAG)
-        whole = F.concat(F.lit(_SEPARATOR), F.substring_index(piece, _END_TAG, 1), F.lit(_END_TAG))
-        return pieces.where(F.substring(piece, 1, 2).rlike(_RECORD_START)).select(
-            decoded_path("_metadata.file_name").alias("file_name"),
+    def _pieces(self, text: DataFrame) -> DataFrame:
+        name = decoded_path("_metadata.file_name")
+        for code, character in _NAME_CODES.items():
+            name = F.replace(name, F.lit(code), F.lit(character))
+        return text.select(
+            name.alias("file_name"),
             (_folder_lang() if self.lang is None else F.lit(self.lang)).alias("lang"),
-            F.when(closed, whole).otherwise(F.concat(F.lit(_SEPARATOR), piece)).alias("page_xml"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            "value",
+        )
+
+    def _placed(self, pieces: DataFrame) -> DataFrame:
+        pieces, value = pieces.withColumn("row", F.monotonically_increasing_id()), F.col("value")
+        starts, closed = F.substring(value, 1, 2).rlike(_RECORD_START), value.contains(_END_TAG)
+        if self.quick:
+            lost_end = F.raise_error(F.concat(F.lit(f"the end of an {UNCLOSED_RECORD} stands apart in "), "path"))
+            records = pieces.where(F.when(starts, True).when(closed, lost_end))
+        else:
+            records = pieces.where(starts & closed).unionByName(_rejoined(pieces, starts, closed))
+        whole = F.concat(F.lit(_SEPARATOR), F.substring_index(value, _END_TAG, 1), F.lit(_END_TAG))
+        return records.select(
+            "file_name",
+            "lang",
+            F.when(closed, whole).otherwise(F.concat(F.lit(_SEPARATOR), value)).alias("page_xml"),
             closed.alias("closed"),
+            "path",
+            F.struct("split", "row").alias("place"),
         )
 
 
+def _rejoined(pieces: DataFrame, starts: Column, closed: Column) -> DataFrame:
+    """Each piece that starts a record without closing it, joined with the pieces after it that start none.
+
+    Only these few are shuffled. The others are just counted, which tells what is adjacent across splits.
+    """
+    file, in_file = ["file_name", "lang", "path"], "OVER (PARTITION BY path ORDER BY"
+    loose = F.when(~(starts & closed), F.struct("row", starts.alias("starts"), "value"))
+    splits = summarize(
+        pieces.withColumn("loose", loose), [*file, "split"], first="min(row)", size="count(*)", loose="collect_list(loose)"
+    )
+    numbered = splits.selectExpr("*", f"sum(size) {in_file} split) - size - first AS shift")
+    runs = numbered.selectExpr(*file, "split", "shift", "inline(loose)").selectExpr(
+        "*",
+        f"row + shift - row_number() {in_file} split, row) AS run",
+        f"count_if(starts) {in_file} split, row) AS record",
+    )
+    parts = "sort_array(collect_list(struct(split, row, starts, value)))"
+    records = summarize(runs, [*file, "run", "record"], parts=parts).where("parts[0].starts")
+    value = f"array_join(parts.value, '{_SEPARATOR}') AS value"
+    return records.selectExpr(*file, "parts[0].split AS split", "parts[0].row AS row", value)
+
+
+def file_name_of(path: str) -> str:
+    """The name under which the records of the file at ``path`` are listed."""
+    return re.sub("|".join(_NAME_CODES), lambda code: _NAME_CODES[code[0]], path.rpartition("/")[2])
+
+
 def _folder_lang() -> Column:
     path = "_metadata.file_path"
     code = decoded_path(f"substring_index(substring_index({path}, '/lang=', -1), '/', 1)")
@@ -131,14 +229,15 @@ def export_dump_files(files: DataFrame, folder: str) -> Dump:
 
         target, root = fs.FileSystem.from_uri(uri)
         for lang, name, content in rows:
-            if "/" in lang + name or name.startswith(HIDDEN):
+            if "/" in lang + name:
                 raise ValueError(f"cannot store {name!r} of language {lang!r} as a readable dump file")
             edition = f"{root}/lang={lang}"
             partial = f"{edition}/.{uuid.uuid4().hex}"
             target.create_dir(edition)
             with target.open_output_stream(partial, compression=None) as stream:
                 stream.write(content)
-            target.move(partial, f"{edition}/{name}")
+            readable = _UNREADABLE_IN_NAME.sub(lambda character: f"%{ord(character[0]):X}", name)
+            target.move(partial, f"{edition}/{readable}")
 
     files.select("lang", "file_name", "file_bytes").foreachPartition(write)
     return Dump(files.sparkSession, folder, lang=None)

@@ -5,15 +5,16 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wikiframes.sources.dump import Dump, export_dump_files
+from wikiframes.sources.dump import MAX_FILE_AGE, Dump, export_dump_files
 from wikiframes.sources.files import FileSystem
 from wikiframes.sources.tables import SCHEMAS
 from wikiframes.sources.workspace import work_folder
 
 
 def read_revision_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The revisions in the Parquet files that arrive beneath a folder, as a stream."""
-    return spark.readStream.schema(SCHEMAS["page_revisions"]).option("recursiveFileLookup", True).parquet(folder)
+    """The revisions in the Parquet files that arrive beneath a folder, as a stream, however old the files are."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
+    return reader.schema(SCHEMAS["page_revisions"]).parquet(folder)
 
 
 def arrival_batches(revisions: DataFrame, count: int = 3) -> list[DataFrame]:

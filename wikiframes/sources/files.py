@@ -59,15 +59,6 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(destination)):
             raise OSError(f"could not move {source} to {destination}")
 
-    def merge(self, source: str, destination: str) -> None:
-        """Move a folder's data into another folder. A subfolder that is new there takes a single rename."""
-        for status in self._statuses(source):
-            name = status.getPath().getName()
-            if name.startswith(HIDDEN):
-                continue
-            shared = status.isDirectory() and self.exists(f"{destination}/{name}")
-            (self.merge if shared else self.move)(f"{source}/{name}", f"{destination}/{name}")
-
     def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._hadoop.create(self._path(path), False)
         try:

@@ -2,14 +2,16 @@
 
 A change writes its new files to a draft and lists the files that they replace. One rename commits the
 draft; then its files are moved into place. If a job stops before that rename nothing has happened, and if
-it stops after it the next use of the store finishes the moves. Replaced files are kept under
-``_changes/done`` for as long as the table's owner wants them. Only one job may use a store at a time.
+it stops after it the next use of the store finishes the moves. Until then a file that is no Parquet lies in each
+folder concerned, so that other readers fail and do not miss rows. Replaced files are kept under ``_changes/done``
+for as long as the table's owner wants them. Only one job may use a store at a time.
 """
 
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,14 +22,27 @@ from pyspark.sql.types import StructType
 from wikiframes.sources.files import Draft, FileSystem, decoded_path, literal_path
 from wikiframes.sources.tables import local_table
 
+_PARALLEL_MOVES = 16
+_STOP_SIGN = "unfinished-change-open-the-store-to-finish-it"
+
+# Up to this many ids are handed to the Parquet reader, which skips the files that cannot hold them.
+_PUSHED_IDS = 1000
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table in the subfolder ``name`` of a store, or at its root, with one folder per value of ``folders``."""
+    """A table in the subfolder ``name`` of a store, or at its root, with one folder per value of ``folders``.
+
+    With ``rows_per_file``, files hold neighbouring values of the first column, an integer, and no more rows than
+    that, which bounds what replacing one row rewrites. A table with ``fold`` is only appended to: that function
+    turns its stored rows into the current ones on reading, and ``maintenance.fold`` stores them in their place.
+    """
 
     name: str
     schema: str | StructType
     folders: tuple[str, ...] = ()
+    rows_per_file: int | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -45,10 +60,11 @@ class Store:
 
     def read(self, table: Table, files: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its files. A table that was never written is empty."""
-        return self.read_with_file(table, files).drop("_file")
+        rows = self.read_with_file(table, files).drop("_file")
+        return table.fold(rows).select(*table.columns) if table.fold else rows
 
     def read_with_file(self, table: Table, files: Sequence[str] | None = None) -> DataFrame:
-        """Like ``read``, with each row's file in ``_file``. Files are named relative to the store."""
+        """The stored rows, unfolded, with each one's file in ``_file``. Files are named relative to the store."""
         self._finish_committed()
         location = posixpath.join(self.root, table.name)
         if files is not None:
@@ -67,6 +83,11 @@ class Store:
         sizes = self._storage.data_files(posixpath.join(self.root, table.name))
         return {posixpath.join(table.name, file): size for file, size in sizes.items()}
 
+    def replaced_folders(self) -> list[str]:
+        """The folders with files that changes have replaced. No table reads them, so their owner may delete them."""
+        folders = [f"{self._changes}/done/{name}/replaced" for name in self._storage.names(f"{self._changes}/done")]
+        return [folder for folder in folders if self._storage.exists(folder)]
+
     def has_applied(self, name: str) -> bool:
         """Whether a change of this name was made."""
         self._finish_committed()
@@ -83,7 +104,8 @@ class Store:
         try:
             draft.make_folder(f"{draft.path}/added")
             yield change
-            draft.write_text(f"{draft.path}/replaces.json", json.dumps(change.replaced))
+            plan = {"replaced": change.replaced, "added": list(draft.data_files(f"{draft.path}/added"))}
+            draft.write_text(f"{draft.path}/moves.json", json.dumps(plan))
             draft.move(draft.path, f"{self._changes}/committed/{name}")
         finally:
             draft.discard()
@@ -95,10 +117,23 @@ class Store:
 
     def _finish(self, name: str) -> None:
         storage, folder = self._storage, f"{self._changes}/committed/{name}"
-        for file in json.loads(storage.read_text(f"{folder}/replaces.json")):
-            if storage.exists(f"{self.root}/{file}"):
-                storage.move(f"{self.root}/{file}", f"{folder}/replaced/{file}")
-        storage.merge(f"{folder}/added", self.root)
+        plan = json.loads(storage.read_text(f"{folder}/moves.json"))
+        signs = sorted({posixpath.join(posixpath.dirname(file), _STOP_SIGN) for files in plan.values() for file in files})
+
+        def move_all(files: Sequence[str], source: str, destination: str) -> None:
+            def move(file: str) -> None:
+                if storage.exists(f"{source}/{file}"):
+                    storage.move(f"{source}/{file}", f"{destination}/{file}")
+
+            with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+                list(pool.map(move, files))
+
+        for sign in signs:
+            if not any(storage.exists(f"{place}/{sign}") for place in (self.root, f"{folder}/replaced")):
+                storage.write_text(f"{self.root}/{sign}", f"Files are being moved in and out for the change {name}.")
+        move_all(plan["replaced"], self.root, f"{folder}/replaced")
+        move_all(plan["added"], f"{folder}/added", self.root)
+        move_all(signs, self.root, f"{folder}/replaced")
         storage.move(folder, f"{self._changes}/done/{name}")
 
 
@@ -116,7 +151,11 @@ class Change:
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        rows.select(*table.columns).write.mode("append").partitionBy(*table.folders).parquet(self.location(table))
+        if table.rows_per_file:
+            ranged = rows.selectExpr(*table.columns, f"{table.columns[0]} DIV {table.rows_per_file} AS _range")
+            rows = ranged.hint("rebalance", "_range").sortWithinPartitions(*table.folders, table.columns[0])
+        writer = rows.select(*table.columns).write.mode("append").option("maxRecordsPerFile", table.rows_per_file or 0)
+        writer.partitionBy(*table.folders).parquet(self.location(table))
 
     def inserted(self, table: Table) -> DataFrame:
         """The rows written to a table so far, for checking them before they take effect."""
@@ -127,17 +166,25 @@ class Change:
         self.insert(table, rows)
         self.replaced.extend(files)
 
-    def replace_rows(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_rows(self, table: Table, keys: DataFrame, rows: DataFrame, among: str = "true") -> None:
         """Delete the stored rows that match a row of ``keys``, and insert ``rows``.
 
-        Only the files that hold such a row are rewritten; finding them reads just the key columns.
+        Only the files that hold such a row are rewritten; finding them reads just the key columns, and only of
+        the files that can meet the SQL condition ``among``, which must hold for all those rows.
         """
         key = f"struct({', '.join(keys.columns)}) AS _key"
         doomed = keys.selectExpr(key)
-        files = files_of(self._store.read_with_file(table).selectExpr("_file", key).join(doomed, "_key", "semi"))
+        stored = self._store.read_with_file(table).where(among)
+        files = files_of(stored.selectExpr("_file", key).join(doomed, "_key", "semi"))
         survivors = self._store.read(table, files).selectExpr("*", key).join(doomed, "_key", "anti").drop("_key")
         merged = survivors.unionByName(rows.select(*table.columns))
-        self.replace_files(table, files, merged.hint("rebalance", *table.folders))
+        self.replace_files(table, files, merged if table.rows_per_file else merged.hint("rebalance", *table.folders))
+
+
+def id_filter(rows: DataFrame, column: str) -> str:
+    """An SQL condition that admits all integers in a column, and nothing else if they are few."""
+    ids = [str(value) for (value,) in rows.select(column).take(_PUSHED_IDS + 1)]
+    return "true" if len(ids) > _PUSHED_IDS else f"{column} IN ({', '.join(ids or ['NULL'])})"
 
 
 def files_of(rows: DataFrame) -> list[str]:

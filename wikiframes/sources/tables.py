@@ -50,12 +50,13 @@ def split_count(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
-def spread(scan: DataFrame, waves: int = 1) -> DataFrame:
+def spread(scan: DataFrame, waves: int = 1, like: DataFrame | None = None) -> DataFrame:
     """Share a scan's rows evenly among the cores if it has too few splits to keep them busy ``waves`` times over.
 
     This is for work that is heavy per row. Large inputs have enough splits and are not shuffled.
+    For rows that are more than a plain scan, ``like`` names the scan that they come from.
     """
-    splits, cores = split_count(scan), scan.sparkSession.sparkContext.defaultParallelism
+    splits, cores = split_count(scan if like is None else like), scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(min(cores, splits * _MAX_PARTS_PER_SPLIT)) if 0 < splits < waves * cores else scan
 
 

@@ -5,6 +5,9 @@ tells the optimizer the true size of the data, so Spark broadcasts only what it
 """
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 
 from wikiframes.sources.files import Draft
 
+_made: ContextVar[list[Draft] | None] = ContextVar("work tables of the running job", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -35,6 +40,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     return WorkTable().save(frame)
 
 
+def frees_work_tables(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """When ``job`` ends, delete the work tables that it made, except those that its result reads."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        outer, made, needed = _made.get(), [], set()
+        token = _made.set(made)
+        try:
+            result = job(*arguments, **options)
+            needed = {file.split("/")[-2] for file in result.inputFiles()}
+            return result
+        finally:
+            _made.reset(token)
+            for draft in made:
+                if draft.path.rpartition("/")[2] not in needed:
+                    draft.discard()
+                elif outer is not None:
+                    outer.append(draft)
+
+    return run
+
+
 class WorkTable:
     """A table that a job carries from step to step.
 
@@ -51,6 +78,8 @@ class WorkTable:
         """Write ``frame`` and read it back. The SQL aggregates in ``metrics`` are taken during the write."""
         spark = frame.sparkSession
         draft = Draft(spark, shared_folder(spark), "step")
+        if (made := _made.get()) is not None:
+            made.append(draft)
         observation = Observation()
         if metrics:
             frame = frame.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in metrics.items()])

@@ -25,7 +25,8 @@ def convert_arrivals(
     """Append the pages of each new file to ``ARTICLES``, and its invalid records to ``QUARANTINE``."""
     conversion = Conversion(vocabulary=vocabulary)
 
-    def append(change: Change, records: DataFrame) -> None:
-        conversion.write(spread(records, BALANCED_WAVES), change.location(ARTICLES), change.location(QUARANTINE))
+    def append(change: Change, pieces: DataFrame) -> None:
+        records = spread(dump.records_of(pieces), BALANCED_WAVES, like=pieces)
+        conversion.write(records, change.location(ARTICLES), change.location(QUARANTINE))
 
     return write_batches(dump.stream(max_bytes_per_batch), store, append, every)

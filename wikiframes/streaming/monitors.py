@@ -1,35 +1,46 @@
 """Running totals over the feed of revisions.
 
-Copies and late rows may arrive after any delay and must still be handled rightly, so these queries set no
-watermark. Their state then holds every revision id, which calls for the RocksDB state store on a long feed.
-A caller who knows the longest delay can bound it by passing a stream with a watermark on ``saved_at``.
+Copies and late rows may arrive after any delay. A batch drops the revisions that were seen before and appends the
+totals of the rest, so its cost does not depend on how much is stored. ``Store.read`` adds the totals up.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wikiframes.functions.links import linked_ids
 from wikiframes.operators import revisions as analyses
 from wikiframes.operators.pages import with_namespace_label, with_wiki_title
-from wikiframes.operators.relational import lookup
-from wikiframes.sources.store import Change, Store, Table
-from wikiframes.streaming.sink import write_updates
+from wikiframes.operators.relational import summarize
+from wikiframes.sources.store import Store, Table
+from wikiframes.streaming.sink import write_unseen
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 HOURLY_CHANGES = Table(
     "hourly_changes",
     "hour_start timestamp, lang string, ns_label string, revisions bigint, creates bigint, deletes bigint, late bigint",
+    fold=lambda rows: summarize(
+        rows,
+        ["hour_start", "lang", "ns_label"],
+        **{name: f"sum({name})" for name in ("revisions", "creates", "deletes", "late")},
+    ),
 )
 MISSING_TARGETS = Table(
-    "missing_targets", "lang string, id string, revisions bigint, first_seen timestamp, last_seen timestamp"
+    "missing_targets",
+    "lang string, id string, revisions bigint, first_seen timestamp, last_seen timestamp",
+    fold=lambda rows: summarize(
+        rows, ["lang", "id"], revisions="sum(revisions)", first_seen="min(first_seen)", last_seen="max(last_seen)"
+    ),
 )
 ACTIVITY = Table(
     "activity",
     "page_id bigint, slice bigint, editor string, first_at timestamp, "
     "last struct<saved_at: timestamp, rev_id: bigint>, revisions bigint",
-)
-BURSTS = Table(
-    "bursts",
-    "page_id bigint, first_at timestamp, last_at timestamp, revisions bigint, editors bigint, last_rev_id bigint",
+    fold=lambda rows: summarize(
+        rows, ["page_id", "slice", "editor"], first_at="min(first_at)", last="max(last)", revisions="sum(revisions)"
+    ),
 )
 
 
@@ -37,37 +48,30 @@ def track_hourly_changes(
     revisions: DataFrame, store: Store, vocabulary: Vocabulary = DEFAULT_VOCABULARY, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``HOURLY_CHANGES`` current. A late revision counts in the hour in which it was saved."""
-
-    def upsert(change: Change, hours: DataFrame) -> None:
-        change.replace_rows(HOURLY_CHANGES, hours.select("hour_start", "lang", "ns_label"), hours)
-
-    return write_updates(analyses.hourly_changes(with_namespace_label(revisions, vocabulary)), store, upsert, every)
+    labelled = with_namespace_label(revisions.drop("text", "title"), vocabulary)
+    return write_unseen(labelled, store, HOURLY_CHANGES, analyses.hourly_changes, every)
 
 
 def track_missing_targets(
     revisions: DataFrame, pages: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``MISSING_TARGETS`` current: what revisions link to that is no title in the snapshot ``pages``.
+    """Keep ``MISSING_TARGETS`` current: what revisions link to that is no title in the snapshot ``pages``."""
+    linking = revisions.select("rev_id", "saved_at", "lang", linked_ids(F.col("text")).alias("targets"))
+    return write_unseen(linking, store, MISSING_TARGETS, partial(_missing_from, pages), every)
 
-    Targets are looked up after they are counted, so a much-linked one is a single row of the join.
-    """
-    titles = with_wiki_title(pages).selectExpr("lang", "wiki_title AS id")
-
-    def upsert(change: Change, targets: DataFrame) -> None:
-        change.replace_rows(MISSING_TARGETS, targets.select("lang", "id"), targets.join(titles, ["lang", "id"], "anti"))
 
-    return write_updates(analyses.target_sightings(revisions), store, upsert, every)
+def _missing_from(pages: DataFrame, linking: DataFrame) -> DataFrame:
+    """Targets are looked up after they are counted, so a much-linked one is a single row of the join."""
+    titles = with_wiki_title(pages).selectExpr("lang", "wiki_title AS id")
+    return analyses.target_sightings(linking).join(titles, ["lang", "id"], "anti")
 
 
 def track_edit_bursts(revisions: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``BURSTS`` current. A late revision may join two bursts, so a changed page's bursts are formed anew."""
+    """Keep ``ACTIVITY`` current, from which ``read_bursts`` forms the bursts."""
+    edits = revisions.select("rev_id", "saved_at", "page_id", "editor")
+    return write_unseen(edits, store, ACTIVITY, analyses.edit_activity, every)
 
-    def upsert(change: Change, updated: DataFrame) -> None:
-        pages = updated.select("page_id").distinct()
-        key = "struct(page_id, slice, editor) AS key"
-        stored = lookup(store.read(ACTIVITY), pages, ["page_id"], "semi").selectExpr("*", key)
-        activity = stored.join(updated.selectExpr(key), "key", "anti").drop("key").unionByName(updated)
-        change.replace_rows(ACTIVITY, updated.select("page_id", "slice", "editor"), updated)
-        change.replace_rows(BURSTS, pages, analyses.edit_bursts(activity))
 
-    return write_updates(analyses.edit_activity(revisions), store, upsert, every)
+def read_bursts(store: Store) -> DataFrame:
+    """Each page's bursts so far. They are formed on reading, since any late revision may still join two of them."""
+    return analyses.edit_bursts(store.read(ACTIVITY))

@@ -1,4 +1,7 @@
-"""Tables that start from a snapshot of pages and then follow each page's last revision."""
+"""Tables that start from a snapshot of pages and then follow each page's last revision.
+
+A batch only appends the new states of its pages, or the differences that they make. ``Store.read`` folds them in.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,16 +10,36 @@ from pyspark.sql.streaming import StreamingQuery
 from wikiframes.functions.links import linked_ids
 from wikiframes.operators.extract import with_redirect
 from wikiframes.operators.pages import with_wiki_title
-from wikiframes.operators.relational import summarize
+from wikiframes.operators.relational import first_per_group, summarize
 from wikiframes.operators.revisions import with_targets
-from wikiframes.plans.upsert import SNAPSHOT
-from wikiframes.sources.store import Change, Store, Table
+from wikiframes.plans.upsert import NARROW_ROWS_PER_FILE, SNAPSHOT
+from wikiframes.sources.store import Change, Store, Table, id_filter
 from wikiframes.streaming.sink import write_page_states
 from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
-REDIRECTS = Table("redirects", "page_id bigint, lang string, wiki_title string, redirect string, rev_id bigint")
-PAGE_TARGETS = Table("page_targets", "page_id bigint, lang string, targets array<string>")
-INLINK_COUNTS = Table("inlink_counts", "lang string, id string, linking_pages bigint")
+_FROM_SNAPSHOT = ["CAST(NULL AS bigint) AS rev_id", "CAST(NULL AS timestamp) AS saved_at"]
+
+
+def _last_states(rows: DataFrame) -> DataFrame:
+    return first_per_group(rows, ["page_id"], "saved_at DESC NULLS LAST, rev_id DESC")
+
+
+def _summed(votes: DataFrame) -> DataFrame:
+    return summarize(votes, ["lang", "id"], linking_pages="sum(linking_pages)").where("linking_pages != 0")
+
+
+REDIRECTS = Table(
+    "redirects",
+    "page_id bigint, lang string, wiki_title string, redirect string, rev_id bigint, saved_at timestamp",
+    fold=lambda rows: _last_states(rows).where("redirect IS NOT NULL"),
+)
+PAGE_TARGETS = Table(
+    "page_targets",
+    "page_id bigint, lang string, targets array<string>, rev_id bigint, saved_at timestamp",
+    rows_per_file=NARROW_ROWS_PER_FILE // 10,
+    fold=_last_states,
+)
+INLINK_COUNTS = Table("inlink_counts", "lang string, id string, linking_pages bigint", fold=_summed)
 
 
 def track_redirects(
@@ -32,14 +55,13 @@ def track_redirects(
         return with_wiki_title(with_redirect(rows, vocabulary)).drop("text")
 
     def upsert(change: Change, winners: DataFrame) -> None:
-        redirects = winners.where("change_kind != 'delete' AND redirect IS NOT NULL")
-        change.replace_rows(REDIRECTS, winners.select("page_id"), redirects)
+        change.insert(REDIRECTS, winners.withColumn("redirect", F.expr("if(change_kind = 'delete', NULL, redirect)")))
 
     if not store.has_applied(SNAPSHOT):
         with store.change(SNAPSHOT) as start:
-            untouched = resolved(pages).selectExpr("*", "CAST(NULL AS bigint) AS rev_id")
+            untouched = resolved(pages).selectExpr("*", *_FROM_SNAPSHOT)
             start.insert(REDIRECTS, untouched.where("redirect IS NOT NULL"))
-    return write_page_states(resolved(revisions), store, upsert, every)
+    return write_page_states(resolved(revisions), store, upsert, every, [REDIRECTS])
 
 
 def track_inlink_counts(
@@ -50,18 +72,15 @@ def track_inlink_counts(
     def votes(page_targets: DataFrame, sign: int) -> DataFrame:
         return page_targets.selectExpr("lang", "explode(targets) AS id", f"{sign}L AS linking_pages")
 
-    def summed(rows: DataFrame) -> DataFrame:
-        return summarize(rows, ["lang", "id"], linking_pages="sum(linking_pages)").where("linking_pages != 0")
-
     def update(change: Change, winners: DataFrame) -> None:
-        before = store.read(PAGE_TARGETS).join(winners, "page_id", "semi")
-        differences = summed(votes(winners, 1).union(votes(before, -1)))
-        counts = summed(store.read(INLINK_COUNTS).join(differences, ["lang", "id"], "semi").union(differences))
-        change.replace_rows(INLINK_COUNTS, differences.select("lang", "id"), counts)
-        change.replace_rows(PAGE_TARGETS, winners.select("page_id"), winners)
+        stored = store.read_with_file(PAGE_TARGETS).where(id_filter(winners, "page_id"))
+        before = _last_states(stored.join(winners, "page_id", "semi"))
+        change.insert(INLINK_COUNTS, _summed(votes(winners, 1).union(votes(before, -1))))
+        change.insert(PAGE_TARGETS, winners)
 
     if not store.has_applied(SNAPSHOT):
         with store.change(SNAPSHOT) as start:
-            start.insert(PAGE_TARGETS, pages.withColumn("targets", linked_ids(F.col("text"))))
-            start.insert(INLINK_COUNTS, summed(votes(start.inserted(PAGE_TARGETS), 1)))
-    return write_page_states(with_targets(revisions), store, update, every)
+            untouched = pages.selectExpr("*", *_FROM_SNAPSHOT)
+            start.insert(PAGE_TARGETS, untouched.withColumn("targets", linked_ids(F.col("text"))))
+            start.insert(INLINK_COUNTS, _summed(votes(start.inserted(PAGE_TARGETS), 1)))
+    return write_page_states(with_targets(revisions), store, update, every, [PAGE_TARGETS, INLINK_COUNTS])

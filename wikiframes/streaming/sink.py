@@ -1,69 +1,77 @@
-"""Feeding micro-batches to a store exactly once."""
+"""Feeding micro-batches to a store exactly once.
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+What a job must remember lies in the store's tables, not in Spark's state, so no executor's memory grows with the feed.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wikiframes.plans.upsert import apply_newer_revisions
-from wikiframes.sources.store import Change, Store
+from wikiframes.operators.revisions import day_of
+from wikiframes.plans.maintenance import fold
+from wikiframes.plans.upsert import VERSIONS, apply_newer_revisions
+from wikiframes.sources.store import Change, Store, Table
 from wikiframes.sources.workspace import WorkTable
 
 Apply = Callable[[Change, DataFrame], None]
 
+# The ids of the revisions that were counted. Copies agree in their time, so only a batch's own days are searched.
+SEEN = Table("seen", "rev_id bigint, day bigint", ("day",))
+
+BATCHES_PER_FOLD = 16
+
 
-def write_batches(stream: DataFrame, store: Store, apply: Apply, every: str | None = None) -> StreamingQuery:
+def write_batches(
+    stream: DataFrame, store: Store, apply: Apply, every: str | None = None, folded: Sequence[Table] = ()
+) -> StreamingQuery:
     """Make each batch one change of the store. Spark may repeat a batch after a failure; it is then skipped."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
-        if store.has_applied(name):
-            # The rows are not needed again, but Spark saves the query's state only while they are computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with store.change(name) as change:
-            apply(change, batch)
+        if not store.has_applied(f"batch-{batch_id}"):
+            with store.change(f"batch-{batch_id}") as change:
+                apply(change, batch)
 
-    return _start(stream, store, write, every)
+    return _start(stream, store, write, every, folded)
 
 
-def write_updates(totals: DataFrame, store: Store, apply: Apply, every: str | None = None) -> StreamingQuery:
-    """Like ``write_batches`` for the changed rows of a streaming aggregate, which ``apply`` may read many times."""
+def write_unseen(
+    revisions: DataFrame, store: Store, table: Table, summed: Callable[[DataFrame], DataFrame], every: str | None = None
+) -> StreamingQuery:
+    """Append to a folding table the ``summed`` revisions of each batch that no batch before it held."""
 
-    def apply_saved(change: Change, batch: DataFrame) -> None:
-        with WorkTable(store.spark) as updates:
-            apply(change, updates.save(batch))
+    def append(change: Change, batch: DataFrame) -> None:
+        with WorkTable(store.spark) as step:
+            arrived = step.save(batch.selectExpr("*", f"{day_of('saved_at')} AS day"), days="collect_set(day)")
+            seen = store.read(SEEN).where(F.col("day").isin(step.metrics["days"]))
+            unseen = step.save(arrived.dropDuplicates(["rev_id"]).join(seen, "rev_id", "anti"))
+            change.insert(SEEN, unseen.select(*SEEN.columns).hint("rebalance", "day"))
+            change.insert(table, summed(unseen))
 
-    return write_batches(totals, store, apply_saved, every)
+    return write_batches(revisions, store, append, every, [table])
 
 
-def write_page_states(revisions: DataFrame, store: Store, apply: Apply, every: str | None = None) -> StreamingQuery:
+def write_page_states(
+    revisions: DataFrame, store: Store, apply: Apply, every: str | None = None, folded: Sequence[Table] = ()
+) -> StreamingQuery:
     """Call ``apply`` with the revisions of each batch that are now the last of their page."""
-    return _start(revisions, store, lambda batch, _: apply_newer_revisions(store, batch, apply), every)
+
+    def write(batch: DataFrame, _: int) -> None:
+        with WorkTable(store.spark) as arrived:
+            apply_newer_revisions(store, arrived.save(batch), apply)
+
+    return _start(revisions, store, write, every, [VERSIONS, *folded])
 
 
 def _start(
-    stream: DataFrame, store: Store, write: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame, store: Store, write: Callable[[DataFrame, int], None], every: str | None, folded: Sequence[Table]
 ) -> StreamingQuery:
+    def write_and_fold(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        for table in folded if (batch_id + 1) % BATCHES_PER_FOLD == 0 else ():
+            fold(store, table)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_progress")
-    with _fitting_state_partitions(stream.sparkSession):
-        return writer.trigger(**trigger).foreachBatch(write).start()
-
-
-@contextmanager
-def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Start a query with one shuffle partition per core, if the session is local and has not chosen a number.
-
-    Every batch writes state files for each partition, and Spark's default of 200 would swamp one machine.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    if not spark.sparkContext.master.startswith("local") or spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/_progress")
+    return writer.trigger(**trigger).foreachBatch(write_and_fold).start()
