@@ -1,6 +1,7 @@
 """Running array code in Spark's tasks on bounded amounts of text, and storing the steps in between."""
 
 import io
+import time
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -27,6 +28,8 @@ CHUNK_BYTES = 1 << 21
 # Work that is done once per distinct word gains from larger chunks.
 LARGE_CHUNK_BYTES = 1 << 23
 
+_CLEANER_SECONDS = 0.2
+
 _shipped = weakref.WeakSet()
 
 
@@ -145,6 +148,9 @@ class Steps(ExitStack):
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of finished steps now, so that a job's steps do not add up on disk.
 
-    Spark does so when its JVM collects garbage, which it otherwise forces only every half hour.
+    Spark does so when its JVM collects garbage, which it otherwise forces only every half hour. The first
+    collection frees the finished query, and only the second the shuffles that it held.
     """
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(_CLEANER_SECONDS)
