@@ -62,9 +62,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRule
         wanted = steps.save(wanted.where(f"width - size(array_compact(slots)) >= {rules.min_window_words}"))
         count, widths = wanted.agg(F.count("*"), F.collect_set("width")).first()
         matches = _matches(_windows(docs, widths, _bloom_filter(wanted, count)), wanted, rules)
-        found = summarize(matches, ["document"], item_ids="sort_array(collect_list(item_id))", changed="max(reading) > 0")
+        item_ids = "sort_array(collect_list(item_id))"
+        found = summarize(matches, ["document"], item_ids=item_ids, changed="max(reading) > 0")
         found = materialize(found)
-    rows = lookup_small(docs.selectExpr(f"{DOCUMENT_KEY} AS document", "struct(*) AS original"), found, ["document"], "left")
+    rows = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "struct(*) AS original")
+    rows = lookup_small(rows, found, ["document"], "left")
     judged = (
         F.col("original")
         .withField("contaminated", F.col("item_ids").isNotNull())
@@ -128,4 +130,5 @@ def _matches(windows: DataFrame, wanted: DataFrame, rules: MatchRules) -> DataFr
     )
     covered = summarize(consistent.selectExpr(*pair, "inline(tokens)"), pair, covered="count(DISTINCT place)")
     enough = covered.where(f"covered >= least({rules.min_tokens}, {rules.min_share} * n_tokens)")
-    return summarize(enough.withColumn("item_id", F.col("item.doc_id")), ["document", "item_id"], reading="min(reading)")
+    named = enough.withColumn("item_id", F.col("item.doc_id"))
+    return summarize(named, ["document", "item_id"], reading="min(reading)")

@@ -50,7 +50,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes of a page in page order, starting with its root. Any string is a page."""
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub("�", html).removeprefix("﻿"))
+    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html).removeprefix("\ufeff"))
     builder.close()
     builder.end_run()
     return builder.nodes
@@ -123,7 +123,8 @@ class _TreeBuilder(HTMLParser):
         """Turn the text gathered so far into a leaf."""
         if text := " ".join("".join(self._run).split()):
             block = self._stack[-1].block
-            self.nodes.append(Node(TEXT, block, self.nodes[block].depth + 1, "", text, min(self._link_chars, len(text))))
+            link_chars = min(self._link_chars, len(text))
+            self.nodes.append(Node(TEXT, block, self.nodes[block].depth + 1, text=text, link_chars=link_chars))
         self._run, self._link_chars, self._after_break = [], 0, False
 
     def _break_line(self, ends_run: bool) -> None:

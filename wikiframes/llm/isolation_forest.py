@@ -35,12 +35,14 @@ class IsolationForest:
                 node, depth, part = growing.pop()
                 varying = np.flatnonzero((part != part[:1]).any(axis=0)) if depth < height else ()
                 if not len(varying):
-                    forest.path_lengths[tree, (node << height - depth) - shape[1]] = depth + average_path_length(len(part))
+                    leaf = (node << (height - depth)) - (1 << height)
+                    forest.path_lengths[tree, leaf] = depth + average_path_length(len(part))
                     continue
                 forest.features[tree, node] = feature = varying[random.integers(len(varying))]
                 values = part[:, feature]
                 forest.splits[tree, node] = split = random.uniform(values.min(), values.max())
-                growing += [(2 * node, depth + 1, part[values <= split]), (2 * node + 1, depth + 1, part[values > split])]
+                growing.append((2 * node, depth + 1, part[values <= split]))
+                growing.append((2 * node + 1, depth + 1, part[values > split]))
         return forest
 
     def anomaly_scores(self, rows: np.ndarray) -> np.ndarray:

@@ -81,7 +81,8 @@ def train_language_models(
         return sample["lang"][:1], [log_probabilities.tobytes()]
 
     sample = bounded_sample(labelled.select("lang", "text"), "lang", max_docs_per_language, max_bytes_per_language)
-    fitted = map_groups(sample.withColumn("text", readable("text")), ["lang"], fit_language, "lang string, model binary")
+    sample = sample.withColumn("text", readable("text"))
+    fitted = map_groups(sample, ["lang"], fit_language, "lang string, model binary")
     rows = fitted.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(rows) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")

@@ -25,7 +25,7 @@ _CHUNK_BYTES = 1 << 19
 _EXAMPLE = "page bigint, parents array<int>, depths array<int>, labels array<boolean>, features binary"
 
 
-def layout_pages(spark: SparkSession, count: int = 500) -> DataFrame:
+def layout_pages(spark: SparkSession, count: int = 700) -> DataFrame:
     """Labelled pages, as ``html`` and ``text``, in the common layouts of ``page_layouts``."""
 
     def draw_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -119,7 +119,7 @@ def _declared_articles(html: pa.Array) -> Columns:
 
 
 def _node_labels(nodes: list[Node], main_text: str) -> list[bool]:
-    """Content is the runs that spell out the main text, and their ancestors up to the lowest that holds them all."""
+    """Content is the runs that spell out the main text, and their ancestors up to the lowest container of them all."""
     blocks = [" ".join(block.split()) for block in main_text.split(BLOCK_SEPARATOR)]
     on_page = {node.text for node in nodes}
     expected, held = [block for block in reversed(blocks) if block and block in on_page], [0] * len(nodes)
@@ -129,5 +129,6 @@ def _node_labels(nodes: list[Node], main_text: str) -> list[bool]:
             expected.pop()
     for place in range(len(nodes) - 1, 0, -1):
         held[nodes[place].parent] += held[place]
-    lowest = max(place for place, count in enumerate(held) if count == held[0])
+    whole = [place for place, count in enumerate(held) if count == held[0]]
+    lowest = max(place for place in whole if not hints_of(nodes[place].tag, "").is_running_text)
     return [count > 0 and place >= lowest for place, count in enumerate(held)]

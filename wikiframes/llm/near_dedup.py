@@ -86,7 +86,8 @@ class Similarity:
         def similar(one: int, others: np.ndarray) -> np.ndarray:
             others = plausible(one, others)
             holder[shingles[offsets[one] : offsets[one + 1]]] = one
-            shared = row_sums(holder[shingles[ranges(offsets[others], sizes[others])]] == one, offsets_of(sizes[others]))
+            is_shared = holder[shingles[ranges(offsets[others], sizes[others])]] == one
+            shared = row_sums(is_shared, offsets_of(sizes[others]))
             return others[ratio.denominator * shared >= ratio.numerator * (sizes[one] + sizes[others] - shared)]
 
         joined = [np.unique(group["component"].to_numpy()[members]) for members in _linked_groups(len(group), similar)]
@@ -98,7 +99,9 @@ class Similarity:
 
         def plausible(one: int, others: np.ndarray) -> np.ndarray:
             others = others[components[others] != components[one]]
-            estimate, buckets = hyperminhash.estimate_jaccard(registers[one], sizes[one], registers[others], sizes[others])
+            estimate, buckets = hyperminhash.estimate_jaccard(
+                registers[one], sizes[one], registers[others], sizes[others]
+            )
             deviation = np.sqrt(self.threshold * (1 - self.threshold) / buckets)
             return others[estimate + 0.5 / buckets >= self.threshold - _ESTIMATE_MARGIN * deviation]
 
@@ -131,7 +134,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         sets = summarize(linkable, digest, first="min(struct(doc_id, version, n_shingles, registers))")
         sets = steps.save(sets.select(*digest, "first.*")).withColumn("component", F.col("doc_id"))
-        copies = lookup(linkable.selectExpr(*digest, "doc_id AS high"), sets.selectExpr(*digest, "doc_id AS low"), digest)
+        firsts = sets.selectExpr(*digest, "doc_id AS low")
+        copies = lookup(linkable.selectExpr(*digest, "doc_id AS high"), firsts, digest)
         members = steps.save(_bucket_members(sets, similarity))
         release_shuffles(docs.sparkSession)
 
@@ -152,11 +156,14 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets in each bucket of two or more, with its number of ``blocks``. Of equal buckets one is kept."""
     banded = map_batches(
-        sets.select("set_id", "n_shingles", "registers"), similarity.band_sets, "bucket bigint, set_id bigint, weight int"
+        sets.select("set_id", "n_shingles", "registers"),
+        similarity.band_sets,
+        "bucket bigint, set_id bigint, weight int",
     )
     buckets = summarize(banded, ["bucket"], sets="count(*)", members="bit_xor(set_id)", total="sum(weight)")
     buckets = summarize(buckets.where("sets > 1"), ["sets", "members", "total"], bucket="min(bucket)")
-    return lookup(banded, buckets.selectExpr("bucket", f"ceil(total / {similarity.block_shingles}) AS blocks"), ["bucket"])
+    buckets = buckets.selectExpr("bucket", f"ceil(total / {similarity.block_shingles}) AS blocks")
+    return lookup(banded, buckets, ["bucket"])
 
 
 def _cells_within_blocks(members: DataFrame) -> DataFrame:
@@ -181,7 +188,8 @@ def _cells_for_outsiders(members: DataFrame, sets: DataFrame, similarity: Simila
         f"if(component = largest, outer_blocks + pmod({draw}, inner_blocks), pmod({draw}, outer_blocks)) AS own",
         "explode(sequence(0, outer_blocks + if(component = largest, 0, inner_blocks) - 1)) AS other",
     )
-    return placed.selectExpr("set_id", "bucket", "least(own, other) AS first_block", "greatest(own, other) AS second_block")
+    cell = "least(own, other) AS first_block", "greatest(own, other) AS second_block"
+    return placed.selectExpr("set_id", "bucket", *cell)
 
 
 def _links(cells: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

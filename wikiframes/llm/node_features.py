@@ -38,7 +38,9 @@ _FURNITURE_WORDS = frozenset(
     recommended related search share sharing side sidebar signup social sponsor sponsored subscribe tags teaser
     toolbar topbar trending widget""".split()
 )
-_COMMENT_WORDS = frozenset("comment comments commentlist discussion disqus feedback replies reply respond responses".split())
+_COMMENT_WORDS = frozenset(
+    "comment comments commentlist discussion disqus feedback replies reply respond responses".split()
+)
 
 # Phrases of legal notices, adverts and calls to action.
 _NOTICE = re.compile(
@@ -50,7 +52,7 @@ _NOTICE_CHARS = 300
 _GROUP_OF = {tag: group for group, tags in _TAG_GROUPS.items() for tag in tags.split()}
 _GROUP_NUMBERS = {group: number for number, group in enumerate(_TAG_GROUPS)}
 _RUNNING_TEXT = ("text", "paragraph", "title", "heading", "list", "item", "figure")
-_MEASURES = 25
+_MEASURES = 28
 FEATURE_COUNT = 3 * _MEASURES + len(_TAG_GROUPS)
 
 
@@ -63,6 +65,10 @@ class Hints(NamedTuple):
     comment: bool
     signature: str
 
+    @property
+    def is_running_text(self) -> bool:
+        return self.group in _RUNNING_TEXT
+
     @property
     def is_beside_article(self) -> bool:
         return self.furniture or self.comment or self.group == "form"
@@ -81,6 +87,10 @@ def hints_of(tag: str, names: str) -> Hints:
     )
 
 
+def _notice_chars(text: str) -> int:
+    return len(text) if len(text) <= _NOTICE_CHARS and _NOTICE.search(text.lower()) else 0
+
+
 def node_features(nodes: list[Node]) -> np.ndarray:
     """One row of ``FEATURE_COUNT`` numbers per node.
 
@@ -90,7 +100,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     count, hints = len(nodes), [hints_of(node.tag, node.names) for node in nodes]
     chars, links = [len(node.text) for node in nodes], [node.link_chars for node in nodes]
     controls, runs = [node.controls for node in nodes], [int(node.tag == TEXT) for node in nodes]
-    notices = [size if size <= _NOTICE_CHARS and _NOTICE.search(node.text.lower()) else 0 for size, node in zip(chars, nodes)]
+    notices = [_notice_chars(node.text) for node in nodes]
     ends = list(range(1, count + 1))
     for place in range(count - 1, 0, -1):
         parent = nodes[place].parent
@@ -102,7 +112,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     beside, named, in_article = [0] * count, [False] * count, [False] * count
     for place in range(1, count):
         parent, hint = nodes[place].parent, hints[place]
-        holder[place] = holder[parent] if hint.group in _RUNNING_TEXT else place
+        holder[place] = holder[parent] if hint.is_running_text else place
         beside[place] = beside[parent] + hint.is_beside_article
         named[place] = (named[parent] or hint.content) and not hint.is_beside_article
         in_article[place] = in_article[parent] or hint.group == "article"
@@ -111,7 +121,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
             mass[holder[place]] += worth * max(chars[place] - links[place] - 0.9 * notices[place], 1)
 
     titles = [place for place, hint in enumerate(hints) if hint.group == "title" and chars[place]]
-    title = min(titles, key=lambda place: (beside[place], not named[place], links[place] > 0, -chars[place]), default=-1)
+    title = min(titles, key=lambda at: (beside[at], not named[at], links[at] > 0, -chars[at]), default=-1)
     if title >= 0:
         # The first real paragraph after the title most likely belongs to the article.
         following = (place for place in range(ends[title], count) if nodes[place].tag == TEXT)
@@ -148,7 +158,10 @@ def node_features(nodes: list[Node]) -> np.ndarray:
                 holds_core and place != core,
                 core < place < ends[core],
                 place >= ends[core],
-                signature(own) == signature(core),
+                signature(own) == signature(core) and hints[own].group != "cell",
+                hints[own].group in ("cell", "table") and not holds_core and not core < place < ends[core],
+                core <= title < ends[core] and not core <= place < ends[core],
+                chars[place] == chars[0] and own == core,
                 copies[signature(place)] > 1,
                 place <= title < ends[place] or 0 <= title < place < ends[title],
                 holds_core and place <= title < ends[place],
@@ -156,6 +169,6 @@ def node_features(nodes: list[Node]) -> np.ndarray:
             )
         )
     measures = np.array(rows, np.float32)
-    is_running = np.array([hint.group in _RUNNING_TEXT for hint in hints])[:, None]
+    is_running = np.array([hint.is_running_text for hint in hints])[:, None]
     groups = np.eye(len(_TAG_GROUPS), dtype=np.float32)[[_GROUP_NUMBERS[hint.group] for hint in hints]]
     return np.hstack([measures, measures * is_running, measures * ~is_running, groups])

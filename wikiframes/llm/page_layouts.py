@@ -19,41 +19,50 @@ class _Layout:
     def __init__(self, chance: random.Random):
         self.chance, self.main_text = chance, []
         self.semantic_share, self.named_share = chance.choice([(1, 1), (1, 0.5), (1, 0), (0.5, 0.7), (0, 1), (0, 0)])
-        self.paragraph_tag = chance.choice(["p"] * 8 + ["div", ""])
+        self.clutter = chance.choice([1] * 8 + [0.4, 0])
+        self.paragraph_tag = chance.choice(["p"] * (8 if self.clutter else 1) + ["div", ""])
 
     def page(self) -> str:
         top = self.some(0.35, self.notice, self.advert, self.breadcrumbs)
         comments_inside = self.chance.random() < 0.2
         article = self.article(self.some(0.6, self.comments) if comments_inside else "")
-        after = self.some(0.3, self.related, self.form, self.advert) + self.some(0.55 * (not comments_inside), self.comments)
-        column = self.box(article + after, "main", "main content primary") if self.chance.random() < 0.5 else article + after
+        column = article + self.some(0.3, self.related, self.form, self.advert)
+        column += self.some(0 if comments_inside else 0.55, self.comments)
+        if self.chance.random() < 0.5:
+            column = self.box(column, "main", "main content primary")
         columns = [column, self.some(0.6, self.sidebar)]
         self.chance.shuffle(columns)
-        middle = self.chance.choice(
-            ["".join(columns)] * 4
-            + [self.box("".join(columns), "", "wrapper container page row has-sidebar")] * 4
-            + ["<table><tr>" + "".join(f"<td>{cell}</td>" for cell in columns) + "</tr></table>"]
-        )
-        return self.some(0.9, self.header) + top + middle + self.some(0.9, self.footer) + self.some(0.2, self.notice)
+        header, footer, notice = self.some(0.9, self.header), self.some(0.9, self.footer), self.some(0.2, self.notice)
+        rows = [[header], [top], columns, [footer], [notice]]
+        if self.chance.random() < 0.12:
+            cells = ["".join(f"<td>{self.maybe_unboxed(cell)}</td>" for cell in row if cell) for row in rows]
+            return "<table>" + "".join(f"<tr>{row}</tr>" for row in cells if row) + "</table>"
+        if self.chance.random() < 0.5:
+            rows[2] = [self.box("".join(columns), "", "wrapper container page row has-sidebar")]
+        return "".join(cell for row in rows for cell in row)
 
     def article(self, ending: str) -> str:
         chance = self.chance
-        title = self.content(chance.choice(["h1"] * 9 + ["h2"]), 1, 12) if chance.random() < 0.9 else ""
+        has_title = chance.random() < 0.5 + 0.4 * self.clutter
+        title = self.content(chance.choice(["h1"] * 9 + ["h2"]), 1, 12) if has_title else ""
         if title and chance.random() < 0.2:
             title = self.box(title, "header", "entry-header headline post-title")
         if chance.random() < 0.2:
             start, end = self.box("|", "section", "section part text-block").split("|")
-            body = "".join(start + self.passage() + end + self.some(0.3, self.advert) for _ in range(chance.randint(2, 4)))
+            sections = range(chance.randint(2, 4))
+            body = "".join(start + self.passage() + end + self.some(0.3, self.advert) for _ in sections)
         else:
             body = self.passage()
         if chance.random() < 0.35:
             body = self.box(body, "", "entry-content article-body story-text")
+        if not self.clutter and chance.random() < 0.4:
+            return title + body
         ending = self.some(0.15, self.share_bar, self.related, self.form) + ending
         return self.box(title + body + ending, "article", "post article story entry content")
 
     def passage(self) -> str:
         parts = [self.paragraph()]
-        for _ in range(self.chance.choice([0, 1, 2, 3, 5, 8, 12])):
+        for _ in range(self.chance.choice([0, 0, 1, 2, 3, 5, 8, 12])):
             parts.append(self.some(0.03, self.advert, self.related, self.notice, self.form))
             kinds = [self.paragraph, self.subheading, self.bullets, self.quotation, self.table, self.figure]
             parts.append(self.chance.choices(kinds, [20, 3, 2, 2, 1, 1])[0]())
@@ -93,7 +102,8 @@ class _Layout:
         return f"<{tag}>{' '.join(words)}</{tag}>" if tag else " ".join(words) + "<br><br>"
 
     def header(self) -> str:
-        name = self.chance.choice([f"<h1>{self.link(1, 3)}</h1>", f"<div>{self.words(1, 3)}</div>", self.link(1, 3), ""])
+        names = [f"<h1>{self.link(1, 3)}</h1>", f"<div>{self.words(1, 3)}</div>", self.link(1, 3), ""]
+        name = self.chance.choice(names)
         tagline = f"<p>{self.words(3, 15)}</p>" * (self.chance.random() < 0.4)
         parts = self.chance.choice([(name + tagline + self.menu(), ""), (name + tagline, self.menu())])
         return self.box(parts[0], "header", "header site-header masthead top") + parts[1]
@@ -114,7 +124,8 @@ class _Layout:
         if self.chance.random() < 0.5 * self.named_share:
             return f"<div class=ad>{self.maybe_in_paragraph(text)}</div>"
         body = self.chance.choice([self.link(4, 15), f"Advertisement {text}", f"{text} {self.link(1, 4)}"])
-        return self.box(self.maybe_in_paragraph(body), self.chance.choice(["aside", ""]), "ad advert promo sponsored-content")
+        body = self.maybe_in_paragraph(body)
+        return self.box(body, self.chance.choice(["aside", ""]), "ad advert promo sponsored-content")
 
     def related(self) -> str:
         return self.box(self.label("Related") + self.links(3, 10), "aside", "related related-posts recommended")
@@ -127,14 +138,16 @@ class _Layout:
             return "".join(f"<div><h4>{self.link(3, 9)}</h4><p>{self.words(10, 35)}</p></div>" for _ in range(3))
 
         def about() -> str:
-            return f"{self.label('About')}<p>{self.words(10, 70)}</p>"
+            return self.label("About") + self.maybe_in_paragraph(self.words(10, 70))
 
         parts = self.label("Popular") + self.links(1, 8) + self.some(0.35, teasers, about, self.advert, self.form)
+        parts = self.some(0.15, about) + parts
         return self.box(parts, "aside", "sidebar side right-rail widget-area")
 
     def form(self) -> str:
         fields = f"<p>{self.words(4, 25)}</p><label>{self.words(1, 2)}</label><input><button>Go</button>"
-        return self.box(f"<form>{fields}</form>", "", "newsletter signup search") if self.chance.random() < 0.5 else f"<form>{fields}</form>"
+        form = f"<form>{fields}</form>"
+        return self.box(form, "", "newsletter signup search") if self.chance.random() < 0.5 else form
 
     def comments(self) -> str:
         chance = self.chance
@@ -160,17 +173,25 @@ class _Layout:
         return f"<{tag}{self.chance.choice([f' class=c{self.chance.randrange(99)}'] * 3 + [''])}>{inner}</{tag}>"
 
     def some(self, probability: float, *parts) -> str:
-        return "".join(part() for part in self.chance.sample(parts, len(parts)) if self.chance.random() < probability)
+        shuffled = self.chance.sample(parts, len(parts))
+        return "".join(part() for part in shuffled if self.chance.random() < probability * self.clutter)
 
     def label(self, word: str) -> str:
         return self.chance.choice([f"<h3>{word}</h3>", f"<h2>{self.words(1, 3)}</h2>", ""])
 
+    def maybe_unboxed(self, part: str) -> str:
+        is_one_box = part.startswith("<div") and part.endswith("</div>") and part.count("<div") == 1
+        if self.chance.random() < 0.6 and is_one_box:
+            return part.partition(">")[2].removesuffix("</div>")
+        return part
+
     def maybe_in_paragraph(self, text: str) -> str:
         return self.chance.choice([text, f"<p>{text}</p>"])
 
     def links(self, fewest: int, most: int) -> str:
         links = [self.link(fewest, most) for _ in range(self.chance.randint(2, 5))]
-        return self.chance.choice(["<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"] * 2 + [" · ".join(links)])
+        listed = "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
+        return self.chance.choice([listed, listed, " · ".join(links)])
 
     def link(self, fewest: int, most: int) -> str:
         return f"<a href=/>{self.words(fewest, most)}</a>"

@@ -134,7 +134,8 @@ def _statistics(texts: pa.Array) -> Columns:
         byte_counts[:, list(characters.encode())].sum(axis=1)
         for characters in (SYMBOLS, string.punctuation, string.ascii_uppercase, string.digits)
     )
-    is_alphabetic, is_lower = (test(words).to_numpy(zero_copy_only=False) for test in (pc.utf8_is_alpha, pc.utf8_is_lower))
+    is_alphabetic = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+    is_lower = pc.utf8_is_lower(words).to_numpy(zero_copy_only=False)
     salted = _per_text(hashes, offsets)
     per_word, per_character = 1 / np.maximum(n_words, 1), 1 / np.maximum(word_chars, 1)
     profile = [

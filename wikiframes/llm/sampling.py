@@ -22,8 +22,8 @@ def bounded_sample(
     With ``max_bytes``, a stratum also ends once its ``measured`` column has reached that size. Rows are thinned
     to about twice the wanted number before any shuffle, so a stratum of any size can be sampled.
     """
-    sizes = rows.groupBy(stratum).agg(F.count("*").alias("_rows"))
     drawn = rows.withColumn("_draw", F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS)
+    sizes = drawn.groupBy(stratum).agg(F.approx_count_distinct("_draw").alias("_rows"))
     thinned = lookup_small(drawn, sizes, [stratum]).where(F.col("_draw") * F.col("_rows") < 2 * max_rows + _SPARE_ROWS)
     so_far = Window.partitionBy(stratum).orderBy("_draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fits = F.row_number().over(so_far) <= max_rows

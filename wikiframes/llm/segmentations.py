@@ -40,7 +40,8 @@ class Pieces:
             for byte in piece:
                 node = edges.setdefault(256 * node + byte, len(edges) + 1)
             ends.append(node)
-        children, spelled = np.zeros(256 * (len(edges) + 1), np.min_scalar_type(len(edges))), np.full(len(edges) + 1, -1)
+        nodes = len(edges) + 1
+        children, spelled = np.zeros(256 * nodes, np.min_scalar_type(nodes)), np.full(nodes, -1)
         children[list(edges)] = list(edges.values())
         spelled[ends] = np.arange(len(ends))
         return children, spelled

@@ -74,7 +74,8 @@ class ToxicityModel:
             for hashes, first_grams in _grams(words[chunk]):
                 word_leanings[chunk] += row_sums(leaning[self.grams.get_indexer(hashes)], first_grams, np.float64)
                 word_sizes[chunk] += np.diff(first_grams)
-        mean = row_sums(word_leanings[places], offsets, np.float64) / np.maximum(row_sums(word_sizes[places], offsets), 1)
+        sizes = np.maximum(row_sums(word_sizes[places], offsets), 1)
+        mean = row_sums(word_leanings[places], offsets, np.float64) / sizes
         score = 0.5 + 0.5 * np.tanh((_MEAN_SCALE * mean + self.bias[1] - self.bias[0]) / 2)
         return score, (score >= 0.5).astype(np.int32)
 
