@@ -68,7 +68,8 @@ FRAGMENTS = [
     *["[http://a.example/x?y=1 the ''site'']", "[//b.example]", "[HTTP://c.example c]", "http://d.example"],
     *["{{dab}}", "{{ BEGRIFFSKLÄRUNG |x}}", "{{dabble}}", "{{cite_web|a={{b}}}}", "{{#if:x}}", "{{{1|d}}}"],
     *["{{Infobox lake|a=1|b = [[C|d=e]] {{f|g=h}}|a=2|=3|x|c=}}", "{{ infobox\n|k=", "may refer to", *WORDS],
-    *["\ufdd0", "\ufdd6\ufde2", "\ufdd8\ue000", "[[A\ufdd7<nowiki>y</nowiki>|'' b '']]", "{{x\ufdd1}}", "[//e.example \t]"],
+    *["﷐", "﷖﷢", "﷘", "[[A﷗<nowiki>y</nowiki>|'' b '']]", "{{x﷑}}"],
+    "[//e.example \t]",
 ]
 OPENINGS = ["", "", "", "", "#REDIRECT [[Blue lake]]", "\n#redirección: [[ :Río#a|b]]", "#WEITERLEITUNG[[#a]]"]
 

@@ -153,7 +153,8 @@ def test_trial_run_ends_inside_a_later_file(spark, tmp_path):
 
     files = [file("c.xml", 50), file("b.xml", 700), file("a.xml", 400)]
     folder = awkward.write_folder(tmp_path, dump_files=files, namespace_labels=[{"ns": 0, "ns_label": "Article"}])
-    expected = {f"{name} {no}" for name, count in (("a.xml", 400), ("b.xml", 600)) for no in range(count) if no % 100 != 7}
+    taken = {"a.xml": 400, "b.xml": 600}
+    expected = {f"{name} {no}" for name, count in taken.items() for no in range(count) if no % 100 != 7}
     assert sorted(row["title"] for row in rows_of(conversion.convert_dump_trial_run(spark, folder))) == sorted(expected)
 
 

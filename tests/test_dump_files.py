@@ -87,7 +87,8 @@ def test_the_command_takes_keywords_and_logs_events(spark, tmp_path, capsys):
     assert "no keywords for language nl" in capsys.readouterr().err
     extras = ["--keywordsPath", str(tmp_path / "keywords.csv"), "--eventLogPath", str(tmp_path / "log")]
     assert cli.main([*arguments, str(tmp_path / "out"), *extras], spark) == 0
-    assert capsys.readouterr().err == "wikiframes: 2 articles from 3 records, 1 invalid, 1 with broken markup, 1 retyped\n"
+    summary = "wikiframes: 2 articles from 3 records, 1 invalid, 1 with broken markup, 1 retyped\n"
+    assert capsys.readouterr().err == summary
     stored = read_articles(spark, str(tmp_path / "out")).select("title", "type").collect()
     assert sorted(map(tuple, stored)) == [("A", "Redirect"), ("B", "Disambiguation")]
     assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "log")).collect())) == [

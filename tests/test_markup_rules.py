@@ -49,7 +49,10 @@ CASES = [
     ({"text": "x[[A|'' b '']]y"}, {"paragraphs": ["xby"], "links": [[("b", "A", 1, 2)]]}),
     ({"text": "l'[http://a.b 'x] z"}, {"paragraphs": ["l''x z"]}),
     ({"text": "[[A<nowiki>y</nowiki>]]"}, {"paragraphs": ["Ay"], "links": [[("Ay", "A", 0, 2)]]}),
-    ({"text": "[[A|]]\n\n[[B| \t]][//c  ]."}, {"paragraphs": ["A", "B."], "links": [[("A", "A", 0, 1)], [("B", "B", 0, 1)]]}),
+    (
+        {"text": "[[A|]]\n\n[[B| \t]][//c  ]."},
+        {"paragraphs": ["A", "B."], "links": [[("A", "A", 0, 1)], [("B", "B", 0, 1)]]},
+    ),
     ({"text": None}, {"paragraphs": [], "links": [], "redirect": None, "timestamp": None, "type": "Article"}),
     ({"title": " A  b&c "}, {"title": " A  b&c ", "wikiTitle": "_A__b&c_"}),
     (
@@ -119,7 +122,7 @@ def test_nesting_of_any_depth_takes_linear_time(spark):
     nest = "{{x|" * 50_000 + "}}" * 50_000
     text = "}}{{Infobox a|deep=" + nest + "}}{{" + "[[" * 50_001 + "]]" * 50_000
     page, started = pages(spark, [{"text": text}]).withColumnRenamed("case", "page_id"), time.monotonic()
-    assert {row.template: row.calls for row in templates.template_usage(page).collect()} == {"Infobox a": 1, "X": 50_000}
+    assert dict(templates.template_usage(page).select("template", "calls").collect()) == {"Infobox a": 1, "X": 50_000}
     assert templates.infobox_fields(page).first().field_value == nest
     assert with_markup_warning(page).select("stray_braces", "stray_brackets").first() == (2, 1)
     assert time.monotonic() - started < 60

@@ -272,7 +272,8 @@ def relinked(links):
 
 
 def other_topics(wiki):
-    return {"article_topics": [{"article_id": no, "topic": name if no % 5 else "x"} for no, name in wiki.topics.items()]}
+    rows = [{"article_id": no, "topic": name if no % 5 else "x"} for no, name in wiki.topics.items()]
+    return {"article_topics": rows}
 
 
 def other_categories(wiki):
@@ -281,7 +282,8 @@ def other_categories(wiki):
 
 
 def other_targets(wiki):
-    rows = [row if no % 5 else {**row, "links": list(map(relinked, row["links"] or []))} for no, row in wiki.by_id.items()]
+    moved = {no: list(map(relinked, row["links"] or [])) for no, row in wiki.by_id.items()}
+    rows = [row if no % 5 else {**row, "links": moved[no]} for no, row in wiki.by_id.items()]
     return {"wiki_articles": rows}
 
 
@@ -314,5 +316,6 @@ def test_a_category_of_one_can_be_suggested_first(spark, tmp_path):
         return awkward.article(number, "en", str(number), paragraphs=[text], categories=filed)
 
     rows = [article(5 * number + 1, f"the topic{number % 8}", f"Large {number % 8}") for number in range(80)]
-    folder = awkward.write_folder(tmp_path, wiki_articles=[*rows, article(2, "the quasar", "Rare"), article(0, "the quasar", "")])
+    rows += [article(2, "the quasar", "Rare"), article(0, "the quasar", "")]
+    folder = awkward.write_folder(tmp_path, wiki_articles=rows)
     assert ranked_lists(rows_of(models.suggest_categories(spark, folder)), "category")[0][0] == "Rare"

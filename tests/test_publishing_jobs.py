@@ -52,7 +52,8 @@ def test_published_links_point_at_their_final_pages(spark, folder):
     def published(row):
         links = row["links"] and [inner and [x and resolved(row["lang"], x) for x in inner] for inner in row["links"]]
         pairs = list(zip(links_of(row), links_of({"links": links})))
-        redirected, unresolved = sum(a["id"] != b["id"] for a, b in pairs), sum(b["target_id"] is None for _, b in pairs)
+        redirected = sum(before["id"] != after["id"] for before, after in pairs)
+        unresolved = sum(after["target_id"] is None for _, after in pairs)
         return {**row, "links": links, "redirected": redirected, "unresolved": unresolved}
 
     expected = [published(row) for row in pages.values() if row["redirect"] is None]
@@ -81,4 +82,5 @@ def test_entity_mentions(spark, folder):
                         break
 
     articles = [row for row in Graph(table(folder, "wiki_articles")).pages.values() if row["page_type"] == "Article"]
-    assert_rows(analysis.annotate_entity_mentions(spark, folder), [found for row in articles for found in mentions(row)])
+    expected = [found for row in articles for found in mentions(row)]
+    assert_rows(analysis.annotate_entity_mentions(spark, folder), expected)

@@ -210,7 +210,8 @@ def test_a_small_batch_rewrites_a_small_share(spark, tmp_path, monkeypatch, revi
     page_state.track_inlink_counts(feed, pages, counts).awaitTermination()
 
     def unlink():
-        batch.selectExpr("* EXCEPT (rev_id, text)", "page_id AS rev_id", "'' AS text").write.parquet(f"{tmp_path}/feed/2")
+        blanked = batch.selectExpr("* EXCEPT (rev_id, text)", "page_id AS rev_id", "'' AS text")
+        blanked.write.parquet(f"{tmp_path}/feed/later")
         page_state.track_inlink_counts(feed, pages, counts).awaitTermination()
 
     assert 0 < rewritten_share(tmp_path / "articles/articles", lambda: upsert.merge_articles(articles, batch)) < 0.1

@@ -110,7 +110,10 @@ def rewrite_by_depth(marked: Column, rewrite: Callable[[Column, Column, Column,
     """
 
     def waiting(marks: Column, kind: str) -> Column:
-        return running(marks, F.lit(0), lambda count, mark: F.greatest(count + F.when(mark == kind, 1).otherwise(-1), F.lit(0)))
+        def after(count: Column, mark: Column) -> Column:
+            return F.when(mark == kind, count + 1).otherwise(F.greatest(count - 1, F.lit(0)))
+
+        return running(marks, F.lit(0), after)
 
     def rebuilt(text: Column, marks: Column) -> Column:
         def pieces(depths: Column) -> Column:
@@ -123,7 +126,7 @@ def rewrite_by_depth(marked: Column, rewrite: Callable[[Column, Column, Column,
         backwards = F.reverse(waiting(F.reverse(marks), CLOSE))
         return F.array_join(let(F.zip_with(waiting(marks, OPEN), backwards, lambda a, b: F.least(a, b)), pieces), "")
 
-    return let(marked, lambda text: let(F.regexp_extract_all(text, F.lit(_MARK), 0), lambda marks: rebuilt(text, marks)))
+    return let(marked, lambda text: let(F.regexp_extract_all(text, F.lit(_MARK), 0), lambda own: rebuilt(text, own)))
 
 
 def delete_pairs(marked: Column) -> Column:

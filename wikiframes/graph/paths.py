@@ -67,7 +67,8 @@ def resolve_links(articles: DataFrame) -> DataFrame:
     landings = ends.selectExpr("*", "final_title AS id").union(detours.select(*ends.columns, "wiki_title"))
 
     ids = current_pages(articles, "redirect", flattened(F.col("links"))["id"].alias("ids")).where("redirect IS NULL")
-    landed = lookup(ids.selectExpr("article_id", "lang", "posexplode(ids) AS (place, id)"), landings, ["lang", "id"], "left")
+    ids = ids.selectExpr("article_id", "lang", "posexplode(ids) AS (place, id)")
+    landed = lookup(ids, landings, ["lang", "id"], "left")
     landed = summarize(
         landed,
         ["article_id"],

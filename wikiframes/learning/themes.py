@@ -52,23 +52,24 @@ def cluster(vectors: DataFrame, themes: int = 10, settled_share: float = 0.01) -
     table = WorkTable()
     pages = summarize(vectors, ["article_id", "lang"], own="sum(weight * weight)")
     assigned = table.save(pages.selectExpr("*", f"int(pmod(xxhash64(article_id), {themes})) AS theme"))
-    for step in count(1):
-        reassigned = _reassign(vectors, assigned, themes, left_out=0.8 ** max(step - _FREE_STEPS, 0))
-        assigned = table.save(reassigned, moved="coalesce(avg(int(moved)), 0)").drop("moved")
-        if table.metrics["moved"] <= settled_share:
-            return Clustering(assigned.select("article_id", "lang", "theme"), step, table.metrics["moved"])
+    entries = vectors.select("article_id", "term", "weight")
+    sums = {f"centre{no}": f"sum(if(theme = {no}, weight, 0))" for no in range(themes)}
+    with WorkTable() as centre_table:
+        for step in count(1):
+            centres = centre_table.save(summarize(entries.join(assigned, "article_id"), ["lang", "term"], **sums))
+            reassigned = _reassign(entries, assigned, centres, themes, left_out=0.5 ** max(step - _FREE_STEPS, 0))
+            assigned = table.save(reassigned, moved="coalesce(avg(int(moved)), 0)").drop("moved")
+            if table.metrics["moved"] <= settled_share:
+                return Clustering(assigned.select("article_id", "lang", "theme"), step, table.metrics["moved"])
 
 
-def _reassign(vectors: DataFrame, assigned: DataFrame, themes: int, left_out: float) -> DataFrame:
+def _reassign(entries: DataFrame, assigned: DataFrame, centres: DataFrame, themes: int, left_out: float) -> DataFrame:
     """Move each article to its nearest centre.
 
     The share ``left_out`` of the article's own part in its present centre does not count, or its rare words would
     hold it wherever it happened to start. With none left out this is a plain k-means step, and those converge.
     """
     numbers = range(themes)
-    entries = vectors.select("article_id", "term", "weight")
-    sums = {f"centre{no}": f"sum(if(theme = {no}, weight, 0))" for no in numbers}
-    centres = summarize(entries.join(assigned, "article_id"), ["lang", "term"], **sums)
     lengths = summarize(centres, ["lang"], **{f"length{no}": f"float(sqrt(sum(pow(centre{no}, 2))))" for no in numbers})
     dots = {f"dot{no}": f"sum(weight * centre{no})" for no in numbers}
     compared = summarize(lookup(entries, centres, ["term"]), ["article_id"], **dots).join(assigned, "article_id")

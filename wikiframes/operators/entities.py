@@ -30,7 +30,11 @@ def entity_aliases(articles: DataFrame) -> DataFrame:
     """Every name of each article's subject: from its title, redirects, first highlight and incoming links."""
     anchors = "transform(flatten(array_compact(links)), link -> struct(link.id, link.anchor, 'anchor')) AS anchors"
     pages = current_pages(articles, "title", "redirect", "get(highlights, 0) AS highlight", anchors)
-    given = [("wiki_title", "bare_title", "title"), ("wiki_title", "highlight", "highlight"), ("redirect", "title", "redirect")]
+    given = [
+        ("wiki_title", "bare_title", "title"),
+        ("wiki_title", "highlight", "highlight"),
+        ("redirect", "title", "redirect"),
+    ]
     own = ", ".join(f"struct({page} AS id, {name} AS anchor, '{origin}')" for page, name, origin in given)
     names = pages.withColumn("bare_title", without_qualifier(F.col("title"))).selectExpr(
         "lang",

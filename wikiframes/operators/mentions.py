@@ -10,7 +10,7 @@ from wikiframes.operators.relational import summarize
 
 
 def entity_mentions(articles: DataFrame) -> DataFrame:
-    """Where an article repeats its title or a link text of its own outside any link, with the span and the ``id`` meant.
+    """Where an article repeats its title or one of its link texts outside any link, with the span and the ``id``.
 
     A name counts if it has one meaning on the page, and must stand between characters that are no letters or numbers.
     Mentions are taken from left to right, the longest at each start, and never overlap.

@@ -138,7 +138,8 @@ def _error() -> Column:
     """Why a parsed record is invalid, or null. The XML parser overlooks bad characters and trailing text."""
     xml = F.col("page_xml")
     has_more_than_tags = xml.contains("<!") | xml.contains("<?")
-    trailing = F.when(has_more_than_tags, F.regexp_replace(xml, _NO_TAGS_INSIDE, "$1")).otherwise(xml).rlike(_AFTER_THE_END)
+    only_tags = F.when(has_more_than_tags, F.regexp_replace(xml, _NO_TAGS_INSIDE, "$1")).otherwise(xml)
+    trailing = only_tags.rlike(_AFTER_THE_END)
     bad_characters = ~F.is_valid_utf8(xml) | xml.contains("\ufffe") | xml.contains("\uffff")
     return (
         F.when(xml.isNull() | (xml == ""), "missing")

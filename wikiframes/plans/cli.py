@@ -57,7 +57,7 @@ def main(
             vocabulary = replace(vocabulary, keywords=Vocabulary.from_tables(keywords=table).keywords)
         known = {lang for lang, _, _ in vocabulary.keywords}
         for lang in sorted(_languages(Dump(spark, options["input_path"], options["lang"])) - known):
-            warn(f"warning: no keywords for language {lang}, so only those of {FALLBACK_LANG} apply; see --keywordsPath")
+            warn(f"warning: no keywords for language {lang}, using those of {FALLBACK_LANG}; see --keywordsPath")
         counts = convert_dump(spark, **options, vocabulary=vocabulary)
     except (FileExistsError, ValueError, AnalysisException) as refusal:
         tell(str(refusal))

@@ -47,7 +47,7 @@ def consolidate(dump: Dump, output_path: str, quarantine_path: str, pages_per_pa
         superseded = ranked.agg(F.sum(F.col("count") - 1)).first()[0] or 0
         quarantined = spark.read.schema(rejects.schema).parquet(quarantine.path).count()
         if written + superseded + quarantined != records.count():
-            raise RuntimeError(f"{written} written, {superseded} superseded and {quarantined} quarantined do not add up")
+            raise RuntimeError(f"{written} kept, {superseded} superseded and {quarantined} quarantined do not add up")
         quarantine.move(quarantine.path, quarantine.qualified(quarantine_path))
         output.move(output.path, output.qualified(output_path))
 

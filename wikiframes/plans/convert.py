@@ -65,7 +65,11 @@ class Conversion:
             raise ValueError(f"unknown error policy {self.on_error!r}: use fail or skip")
 
     def publish(
-        self, records: DataFrame, output_path: str, quarantine_path: str | None = None, event_log_path: str | None = None
+        self,
+        records: DataFrame,
+        output_path: str,
+        quarantine_path: str | None = None,
+        event_log_path: str | None = None,
     ) -> Counts:
         """Convert records into a new table, which appears whole or not at all. Existing paths are refused."""
         spark, paths = records.sparkSession, [output_path, quarantine_path, event_log_path]
@@ -82,7 +86,11 @@ class Conversion:
         return counts
 
     def write(
-        self, records: DataFrame, articles_path: str, quarantine_path: str | None = None, event_log_path: str | None = None
+        self,
+        records: DataFrame,
+        articles_path: str,
+        quarantine_path: str | None = None,
+        event_log_path: str | None = None,
     ) -> Counts:
         """Convert records, in a single scan, into folders that the caller publishes.
 
@@ -117,7 +125,8 @@ class Conversion:
             rows = rows.withColumn("_passenger", F.coalesce("_passenger", logged))
         seated = {name: F.nvl2("_passenger", f"_passenger.{name}", name) for name in ("type", *_PASSENGER.names)}
         with _naming_invalid_pages():
-            write_articles(rows.withColumns(seated).select(*self.carry, *ARTICLE.names), articles_path, self.output_format)
+            table = rows.withColumns(seated).select(*self.carry, *ARTICLE.names)
+            write_articles(table, articles_path, self.output_format)
 
         spark = records.sparkSession
         if quarantine_path:
@@ -151,7 +160,7 @@ def _type_of(rows: DataFrame, value: Column) -> DataType:
 
 def _with_event_rows(articles: DataFrame) -> DataFrame:
     """Each article once with a null ``event`` and ``level``, and once more for each event that befell it."""
-    events = [f"if({event}, struct('{event}' AS event, '{level}' AS level), NULL)" for event, level in EVENT_LEVELS.items()]
+    events = [f"if({name}, struct('{name}' AS event, '{EVENT_LEVELS[name]}' AS level), NULL)" for name in EVENT_LEVELS]
     return articles.selectExpr("*", f"inline(concat(array(NULL), array_compact(array({', '.join(events)}))))")
 
 

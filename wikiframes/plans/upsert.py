@@ -21,7 +21,10 @@ NARROW_ROWS_PER_FILE = 1_000_000
 
 # Each page's last applied revision. It outlives deleted pages, so that a late edit cannot bring one back.
 VERSIONS = Table(
-    "versions", "page_id bigint, saved_at timestamp, rev_id bigint", rows_per_file=NARROW_ROWS_PER_FILE, fold=last_revisions
+    "versions",
+    "page_id bigint, saved_at timestamp, rev_id bigint",
+    rows_per_file=NARROW_ROWS_PER_FILE,
+    fold=last_revisions,
 )
 ARTICLES = Table(
     "articles",

@@ -182,7 +182,11 @@ def _rejoined(pieces: DataFrame, starts: Column, closed: Column) -> DataFrame:
     file, in_file = ["file_name", "lang", "path"], "OVER (PARTITION BY path ORDER BY"
     loose = F.when(~(starts & closed), F.struct("row", starts.alias("starts"), "value"))
     splits = summarize(
-        pieces.withColumn("loose", loose), [*file, "split"], first="min(row)", size="count(*)", loose="collect_list(loose)"
+        pieces.withColumn("loose", loose),
+        [*file, "split"],
+        first="min(row)",
+        size="count(*)",
+        loose="collect_list(loose)",
     )
     numbered = splits.selectExpr("*", f"sum(size) {in_file} split) - size - first AS shift")
     runs = numbered.selectExpr(*file, "split", "shift", "inline(loose)").selectExpr(

@@ -118,7 +118,8 @@ class Store:
     def _finish(self, name: str) -> None:
         storage, folder = self._storage, f"{self._changes}/committed/{name}"
         plan = json.loads(storage.read_text(f"{folder}/moves.json"))
-        signs = sorted({posixpath.join(posixpath.dirname(file), _STOP_SIGN) for files in plan.values() for file in files})
+        concerned = {posixpath.dirname(file) for files in plan.values() for file in files}
+        signs = [posixpath.join(subfolder, _STOP_SIGN) for subfolder in sorted(concerned)]
 
         def move_all(files: Sequence[str], source: str, destination: str) -> None:
             def move(file: str) -> None:
