@@ -46,7 +46,8 @@ def test_odd_rows_and_ties(spark):
     labelled = [("aa", prose(1, 500)), ("yy", "мир да"), ("xx", "мир да"), (None, "a"), ("no", None), ("aa", "")]
     models = train_language_models(local_table(spark, labelled * 2, LABELLED))
     assert models.languages == ["aa", "xx", "yy"]
-    docs = documents(spark, [*odd_documents(), (8, "12 ?! 😀"), (9, "МИР да " * 5)], ["score", "lang_pred", "a.b"])
+    others = [(8, "12 ?! 😀"), (9, "МИР да " * 5), (10, "καλημέρα κόσμε " * 5)]
+    docs = documents(spark, odd_documents() + others, ["score", "lang_pred", "a.b"])
     identified = identify_languages(docs, models)
     rows = rows_of(identified)
     found = {row["doc_id"]: (row["lang_pred"], row["score"]) for row in rows}
@@ -54,8 +55,8 @@ def test_odd_rows_and_ties(spark):
     assert [found[doc_id] for doc_id in (1, 2, 3, 8, 6)] == [("und", 0)] * 4 + [("aa", 1)]
     assert found[9] == ("xx", pytest.approx(0.5, abs=0.01)) and all(0 <= row["score"] <= 1 for row in rows)
     kept = keep_identified(docs, models)
-    assert {4, 5, 6} <= {row["doc_id"] for row in rows_of(kept)} <= found.keys() - {1, 2, 3, 8, 9}
-    assert plan_of(kept).count("ArrowEvalPython") == 1
+    assert {4, 5, 6} <= {row["doc_id"] for row in rows_of(kept)} <= found.keys() - {1, 2, 3, 8, 9, 10}
+    assert plan_of(keep_identified(docs, models)).count("ArrowEvalPython") == 1
 
 
 def test_nothing_to_learn_from_and_no_rows(spark):

@@ -35,25 +35,33 @@ class LanguageModels:
     log_probabilities: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The natural logarithm of each text's probability, with one column per language."""
+        """The natural logarithm of each text's probability, with one column per language.
+
+        A last column stands for all other languages, by a model that finds every piece equally likely.
+        """
         words, places, offsets = distinct_words(texts)
-        per_word = np.empty((len(self.languages), len(words)), np.float32)
+        models = [*self.log_probabilities, _uniform(self.vocabulary)]
+        per_word = np.empty((len(models), len(words)), np.float32)
         for chunk in text_chunks(words, _LATTICE_BYTES):
             lattice = Lattice(words[chunk], self.vocabulary)
-            per_word[:, chunk] = [lattice.log_likelihoods(language) for language in self.log_probabilities]
+            per_word[:, chunk] = [lattice.log_likelihoods(model) for model in models]
         return np.column_stack([row_sums(language[places], offsets, np.float64) for language in per_word])
 
     def predict(self, texts: pa.Array) -> Columns:
-        """The likeliest language of each text and its posterior probability, with equal priors."""
+        """The likeliest learned language of each text and its posterior probability, with equal priors."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         scores = self.log_likelihoods(texts)
-        posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        posterior = np.exp(scores[:, :-1].max(axis=1) - np.logaddexp.reduce(scores, axis=1))
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
-        likeliest = pa.array(self.languages).take(scores.argmax(axis=1))
+        likeliest = pa.array(self.languages).take(scores[:, :-1].argmax(axis=1))
         return pc.if_else(has_letter, likeliest, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)
 
 
+def _uniform(vocabulary: Pieces) -> np.ndarray:
+    return np.full(len(vocabulary), -np.log(len(vocabulary)))
+
+
 def train_language_models(
     labelled: DataFrame,
     vocabulary_path: str | None = None,
@@ -74,7 +82,7 @@ def train_language_models(
             return [], []
         counts = np.bincount(places)
         lattices = [(Lattice(words[chunk], vocabulary), counts[chunk]) for chunk in text_chunks(words, _LATTICE_BYTES)]
-        log_probabilities = np.full(len(vocabulary), -np.log(len(vocabulary)))
+        log_probabilities = _uniform(vocabulary)
         for _ in range(iterations):
             used = _UNSEEN_PIECE_COUNT + sum(lattice.expected_counts(log_probabilities, n) for lattice, n in lattices)
             log_probabilities = np.log(used / used.sum())
@@ -92,9 +100,9 @@ def train_language_models(
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, from the whole ``text`` alone and without a shuffle.
 
-    A text that is null, empty or has no letter gets ``und`` and 0, as do all texts if no language was learned. Ties
-    go to the first language in alphabetical order. Every row and column stays, but for columns of the two new
-    names, which are replaced. An empty table stays empty.
+    A text in a language that was not learned gets a score near 0. One that is null, empty or has no letter gets
+    ``und`` and 0, as do all texts if no language was learned. Ties go to the first language in alphabetical order.
+    Every row and column stays, but for columns of the two new names, which are replaced. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
     schema = "lang_pred string, score double"

@@ -44,11 +44,16 @@ def self_labelled_pages(pages: DataFrame, max_pages: int = 150, max_bytes: int =
 
 
 def train_content_model(
-    labelled: DataFrame, max_pages: int = 1000, max_bytes: int = 1 << 23, steps: int = 150, decay: float = 0.3
+    labelled: DataFrame,
+    max_pages: int = 1000,
+    max_bytes: int = 1 << 23,
+    max_bytes_per_page: int = 1 << 18,
+    steps: int = 150,
+    decay: float = 0.3,
 ) -> np.ndarray:
     """Learn the weights of the tree model from pages given as ``html`` and their main ``text``.
 
-    The text lists the article's blocks as ``extract_main_text`` would. Tasks parse a sample within the two bounds,
+    The text lists the article's blocks as ``extract_main_text`` would. Tasks parse a sample within the three bounds,
     and only its nodes' features are collected. Null counts as empty. Without pages the weights are zero.
     """
 
@@ -65,7 +70,8 @@ def train_content_model(
             )
 
     with Steps() as tables:
-        pages = tables.save(labelled.select(*(readable(name).alias(name) for name in ("html", "text"))))
+        pages = labelled.select(*(readable(name).alias(name) for name in ("html", "text")))
+        pages = tables.save(pages.where(F.octet_length("html") <= max_bytes_per_page))
         sample = bounded_sample(pages.withColumn("corpus", F.lit(0)), "corpus", max_pages, max_bytes, measured="html")
         examples = map_batches(sample.withColumn("page", F.xxhash64("html", "text")), describe_pages, _EXAMPLE)
         examples = examples.toArrow().sort_by("page")

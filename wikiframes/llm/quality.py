@@ -4,7 +4,7 @@ The forest learns what is usual in the corpus without labels. Labels only decide
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -49,15 +49,28 @@ _STATISTICS = (
     "base_failed boolean, profile array<double>"
 )
 _SCORE_STEPS = 1000
-_UNCALIBRATED_THRESHOLD = 0.65
+
+# Ratios over few words are unusual by chance, so every text is judged as if it had this many usual words more.
+_IMAGINED_WORDS = 50
 
 
 @dataclass
 class QualityModel:
     """A document is anomalous if the forest's score for it is at least ``threshold``."""
 
+    usual_profile: np.ndarray
     forest: IsolationForest
-    threshold: float
+    threshold: float = 0.65
+
+    def anomaly_score(self) -> Column:
+        """The score of a row's ``profile`` and ``n_words``."""
+
+        @F.arrow_udf("double")
+        def anomaly_score(profiles: pa.Array, n_words: pa.Array) -> pa.Array:
+            deviations = _deviations(_matrix(profiles), n_words.to_numpy(), self.usual_profile)
+            return pa.array(self.forest.anomaly_scores(deviations))
+
+        return anomaly_score("profile", "n_words")
 
 
 def with_rule_statistics(docs: DataFrame) -> DataFrame:
@@ -81,23 +94,25 @@ def train_quality_model(
     of differing labels 0 wins. Among equally good thresholds the middle one is taken; without labels it is 0.65.
     """
     ship_library(measured.sparkSession)
-    passed = measured.where("NOT base_failed").selectExpr("bigint(doc_id) AS doc_id", "profile", "0 AS corpus")
-    sample = bounded_sample(passed, "corpus", max_profiles).toArrow()["profile"].combine_chunks()
-    profiles = _matrix(sample)
-    forest = IsolationForest.fit(profiles[np.lexsort(profiles.T)], trees, rows_per_tree)
+    passed = measured.where("NOT base_failed").selectExpr("bigint(doc_id) AS doc_id", "profile", "n_words")
+    sample = bounded_sample(passed.withColumn("corpus", F.lit(0)), "corpus", max_profiles).toArrow()
+    profiles = _matrix(sample["profile"].combine_chunks())
+    usual = np.median(profiles, axis=0) if len(profiles) else np.zeros(len(PROFILE))
+    deviations = _deviations(profiles, sample["n_words"].to_numpy(), usual)
+    model = QualityModel(usual, IsolationForest.fit(deviations[np.lexsort(deviations.T)], trees, rows_per_tree))
 
     marked = labels.where("quality IN (0, 1)").selectExpr("bigint(doc_id) AS doc_id", "int(quality) AS quality")
     labelled = lookup(passed, summarize(marked, ["doc_id"], quality="min(quality)"), ["doc_id"])
-    step = F.floor(_anomaly_score(forest) * _SCORE_STEPS).alias("step")
+    step = F.floor(model.anomaly_score() * _SCORE_STEPS).alias("step")
     histogram = np.zeros((2, _SCORE_STEPS + 2), np.int64)
     for quality, step, count in labelled.select("quality", step).groupBy("quality", "step").count().collect():
         histogram[quality, step + 1] = count
     if not histogram.any():
-        return QualityModel(forest, _UNCALIBRATED_THRESHOLD)
+        return model
     bad_kept, good_kept = histogram.cumsum(axis=1)
     mistakes = bad_kept + good_kept[-1] - good_kept
     best = np.flatnonzero(mistakes == mistakes.min())
-    return QualityModel(forest, int(best[len(best) // 2]) / _SCORE_STEPS)
+    return replace(model, threshold=int(best[len(best) // 2]) / _SCORE_STEPS)
 
 
 def with_quality_verdict(measured: DataFrame, model: QualityModel) -> DataFrame:
@@ -106,16 +121,12 @@ def with_quality_verdict(measured: DataFrame, model: QualityModel) -> DataFrame:
     Equal texts get equal verdicts, every row stays, and an empty table stays empty.
     """
     ship_library(measured.sparkSession)
-    scored = measured.withColumn("anomaly_score", _anomaly_score(model.forest))
+    scored = measured.withColumn("anomaly_score", model.anomaly_score())
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < model.threshold))
 
 
-def _anomaly_score(forest: IsolationForest) -> Column:
-    @F.arrow_udf("double")
-    def anomaly_score(profiles: pa.Array) -> pa.Array:
-        return pa.array(forest.anomaly_scores(_matrix(profiles)))
-
-    return anomaly_score("profile")
+def _deviations(profiles: np.ndarray, n_words: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    return (profiles - usual) * (n_words / (n_words + _IMAGINED_WORDS))[:, None]
 
 
 def _matrix(profiles: pa.Array) -> np.ndarray:
