@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLOCK = 256
+_BLOCK = 96
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -37,6 +37,9 @@ _HIDDEN_KINDS = [("<!--", "!--", "-->"), ("<ref", _REF_START, "</ref>"), ("<nowi
 # The second branch keeps all that follows the first unclosed table, as no later one can be closed either.
 _TABLE = r"(?s)\{(?<![^\n]\{)\|.*?\n\|\}|(\{(?<![^\n]\{)\|.*+)"
 
+# A plain link, which needs no counting, or else one captured pair of brackets.
+_BRACKETS = r"\[\[[^\[\]]*+\]\]|(\[\[|\]\])"
+
 _MARK = f"[{OPEN}{CLOSE}]"
 _PATTERN_LEVELS = 8
 
@@ -96,11 +99,6 @@ def mark_brackets(text: Column, opener: str, closer: str) -> Column:
     return replace(replace(text, opener, OPEN), closer, CLOSE)
 
 
-def count_marks(marked: Column) -> Column:
-    """How many ``OPEN`` and ``CLOSE`` marks a text holds."""
-    return F.regexp_count(marked, F.lit(_MARK))
-
-
 def rewrite_by_depth(marked: Column, rewrite: Callable[[Column, Column, Column, Column], Column]) -> Column:
     """Join ``rewrite(text, mark, depth before, depth after)`` for each mark and the text before it, in linear time.
 
@@ -129,7 +127,7 @@ def rewrite_by_depth(marked: Column, rewrite: Callable[[Column, Column, Column,
     return let(marked, lambda text: let(F.regexp_extract_all(text, F.lit(_MARK), 0), lambda own: rebuilt(text, own)))
 
 
-def delete_pairs(marked: Column) -> Column:
+def _delete_pairs(marked: Column) -> Column:
     """Delete closed pairs of any depth with their content, leaving the marks that have no partner.
 
     One pattern takes the usual few levels. Only deeper markup has its marks counted one by one.
@@ -149,31 +147,49 @@ def delete_pairs(marked: Column) -> Column:
 
 
 @built_once
-def body(visible: str) -> Column:
-    """The result of ``without_hidden`` without closed templates and tables."""
-    return _without_templates_and_tables(F.col(visible))
+def outside_templates(visible: str) -> Column:
+    """The result of ``without_hidden`` without closed templates. Braces that have no partner are left as marks."""
+    return _outside_templates(F.col(visible))
+
+
+@built_once
+def body(outside: str) -> Column:
+    """The result of ``outside_templates`` as markup again, without tables."""
+    return _without_tables(F.col(outside))
 
 
 @built_once
 def body_with_literals(markup: str, plain_body: str, has_literals: str) -> Column:
     """The ``body`` with nowiki content left in. Only pages that have some are cleaned a second time."""
-    with_literals = _without_templates_and_tables(_with_literals(markup))
+    with_literals = _without_tables(_outside_templates(_with_literals(markup)))
     return F.when(F.col(has_literals), with_literals).otherwise(F.col(plain_body))
 
 
-def _without_templates_and_tables(visible: Column) -> Column:
-    def without_templates(text: Column) -> Column:
-        return replace(replace(delete_pairs(mark_brackets(text, "{{", "}}")), OPEN, "{{"), CLOSE, "}}")
+def _outside_templates(visible: Column) -> Column:
+    return if_contains(mark_brackets(visible, "{{", "}}"), OPEN, _delete_pairs)
 
-    return substitute(if_contains(visible, "{{", without_templates), "{|", _TABLE, "$1")
+
+def _without_tables(outside: Column) -> Column:
+    return substitute(replace(replace(outside, OPEN, "{{"), CLOSE, "}}"), "{|", _TABLE, "$1")
 
 
 @built_once
-def stray_marks(visible: str) -> Column:
-    """A struct of ``stray_braces`` and ``stray_brackets``: the marks without a partner, outside closed templates."""
+def stray_braces(outside: str) -> Column:
+    """The number of double braces without a partner, from the result of ``outside_templates``."""
+    text = F.col(outside)
+    return F.when(text.contains(OPEN) | text.contains(CLOSE), F.regexp_count(text, F.lit(_MARK))).otherwise(0)
+
+
+@built_once
+def stray_brackets(outside: str) -> Column:
+    """The number of double square brackets without a partner, from the result of ``outside_templates``."""
+
+    def counts(waiting: Column, strays: Column) -> Column:
+        return F.struct(waiting.alias("waiting"), strays.alias("strays"))
 
-    def counts(rest: Column) -> Column:
-        brackets = delete_pairs(mark_brackets(replace(replace(rest, OPEN, " "), CLOSE, " "), "[[", "]]"))
-        return F.struct(count_marks(rest).alias("stray_braces"), count_marks(brackets).alias("stray_brackets"))
+    def after(state: Column, mark: Column) -> Column:
+        change = F.when(mark == "[[", 1).when(state["waiting"] > 0, -1)
+        return counts(state["waiting"] + F.coalesce(change, F.lit(0)), state["strays"] + F.coalesce(change, F.lit(1)))
 
-    return let(delete_pairs(mark_brackets(F.col(visible), "{{", "}}")), counts)
+    marks = F.array_remove(F.regexp_extract_all(outside, F.lit(_BRACKETS), 1), "")
+    return F.aggregate(marks, counts(F.lit(0), F.lit(0)), after)["strays"]

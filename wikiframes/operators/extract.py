@@ -16,13 +16,14 @@ from wikiframes.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 
 def with_clean_markup(pages: DataFrame) -> DataFrame:
-    """Add the working columns ``_markup``, ``_visible`` (no hidden elements) and ``_body`` (nor templates, tables)."""
+    """Add ``_markup``, ``_visible`` (no hidden elements), ``_outside`` (nor templates) and ``_body`` (nor tables)."""
     if "_body" in pages.columns:
         return pages
     return (
         pages.withColumn("_markup", markup.unmarked("text"))
         .withColumn("_visible", markup.without_hidden("_markup"))
-        .withColumn("_body", markup.body("_visible"))
+        .withColumn("_outside", markup.outside_templates("_visible"))
+        .withColumn("_body", markup.body("_outside"))
     )
 
 
@@ -83,9 +84,10 @@ def link_rows(pages: DataFrame, *carry: str) -> DataFrame:
 
 def with_markup_warning(pages: DataFrame) -> DataFrame:
     """Add ``stray_braces`` and ``stray_brackets``, the marks without a partner, and ``warning`` if there are any."""
-    return with_fields_once(with_clean_markup(pages), markup.stray_marks("_visible")).select(
-        *pages.columns, "stray_braces", "stray_brackets", F.expr("stray_braces + stray_brackets > 0 AS warning")
-    )
+    braces, brackets = markup.stray_braces("_outside"), markup.stray_brackets("_outside")
+    counts = braces.alias("stray_braces"), brackets.alias("stray_brackets")
+    counted = with_clean_markup(pages).select(*pages.columns, *counts)
+    return counted.selectExpr("*", "stray_braces + stray_brackets > 0 AS warning")
 
 
 def _with_prose(pages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
