@@ -39,7 +39,7 @@ def pack_documents(
     little-endian uint32, ``sequence_id``, its ``offset`` there, and ``sequence_cost``. Sequence ids may have gaps.
 
     Documents are first cut at multiples of ``capacity``. A hash deals the pieces into pools, one for every
-    ``text_bytes_per_pool`` of the corpus, and each pool is packed by itself with under one sequence of padding.
+    ``text_bytes_per_pool`` of the corpus, and each pool is packed by one task with under one sequence of padding.
     The result does not depend on partitioning; ties go by id and content. A null or empty text is just the end id.
     Every row is packed, whether its id is null or repeated; other columns are ignored; no rows give no pieces.
     """
@@ -69,8 +69,8 @@ def pack_documents(
 
     pools = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // text_bytes_per_pool + 1
     pieces = map_batches(texts, cut_documents, _CUT)
-    dealt = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "token_ids"), F.lit(pools)))
-    return map_groups(dealt, ["pool"], pack_pool, _PACKED)
+    dealt = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "token_ids"), F.lit(pools)).cast("int"))
+    return map_groups(dealt.repartitionById(pools, "pool"), ["pool"], pack_pool, _PACKED)
 
 
 def assign_pieces(
