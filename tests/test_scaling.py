@@ -5,6 +5,7 @@ import re
 import time
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -168,6 +169,14 @@ def test_work_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_job_leaves_only_the_work_tables_that_its_result_reads(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    pair = [awkward.article(no, "en", f"P{no}", [f"P{1 - no}"]) for no in range(2)]
+    before = set(shared.glob("step-*"))
+    result = strong_components(LinkGraph.of(frame_of(spark, "wiki_articles", pair)))
+    assert len(set(shared.glob("step-*")) - before) == 1 and result.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

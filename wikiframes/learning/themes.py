@@ -4,7 +4,7 @@ All languages are clustered in the same steps. The centres are a table with a ro
 vocabulary is used however large it is.
 """
 
-from itertools import count
+from itertools import chain, repeat
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,11 @@ from wikiframes.sources.workspace import WorkTable, materialize
 # The length of an article's vector. Its weights are rounded up to whole numbers.
 _LENGTH = 1000
 
-# From this step on, articles grow attached to their themes, which makes sure that the clustering settles.
-_FREE_STEPS = 8
+# How much of an article's own part in its centre is ignored in the first steps. Later ones ignore none, and settle.
+_LEFT_OUT = (1, 1, 1, 1, 1, 1, 1, 0.7, 0.3)
+
+# Another centre must be nearer by this factor, so that rounding cannot move equal articles to and fro.
+_INERTIA = 1.00001
 
 
 class Clustering(NamedTuple):
@@ -55,9 +58,9 @@ def cluster(vectors: DataFrame, themes: int = 10, settled_share: float = 0.01) -
     entries = vectors.select("article_id", "term", "weight")
     sums = {f"centre{no}": f"sum(if(theme = {no}, weight, 0))" for no in range(themes)}
     with WorkTable() as centre_table:
-        for step in count(1):
+        for step, left_out in enumerate(chain(_LEFT_OUT, repeat(0)), start=1):
             centres = centre_table.save(summarize(entries.join(assigned, "article_id"), ["lang", "term"], **sums))
-            reassigned = _reassign(entries, assigned, centres, themes, left_out=0.5 ** max(step - _FREE_STEPS, 0))
+            reassigned = _reassign(entries, assigned, centres, themes, left_out)
             assigned = table.save(reassigned, moved="coalesce(avg(int(moved)), 0)").drop("moved")
             if table.metrics["moved"] <= settled_share:
                 return Clustering(assigned.select("article_id", "lang", "theme"), step, table.metrics["moved"])
@@ -76,7 +79,8 @@ def _reassign(entries: DataFrame, assigned: DataFrame, centres: DataFrame, theme
     own = f"{left_out}D * own"
     cosines = ", ".join(f"(dot{no} - if(theme = {no}, {own}, 0)) / greatest(length{no}, 1)" for no in numbers)
     scored = lookup_small(compared, lengths, ["lang"]).selectExpr("*", f"array({cosines}) AS cosines")
-    nearest = "int(array_position(cosines, array_max(cosines)) - 1)"
+    best = "int(array_position(cosines, array_max(cosines)) - 1)"
+    nearest = f"if(array_max(cosines) > {_INERTIA}D * cosines[theme], {best}, theme)"
     return scored.selectExpr("article_id", "lang", "own", f"{nearest} != theme AS moved", f"{nearest} AS theme")
 
 
