@@ -37,7 +37,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert kept.columns == columns and kept.dtypes == docs.dtypes
         lost.append({row.doc_id for row in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect()})
         docs = kept
-    assert lost == [{None, 1, 2, 3, 25}, {24}, {4, 21}, {22}]
+    without_letters, in_other_languages = {None, 1, 2, 3, 25}, {-(2**63), 2**63 - 1}
+    assert lost == [without_letters | in_other_languages, {24}, {4, 21}, {22}]
     left = rows_of(docs)
     assert all(row["n_chars"] == len(row["text"]) and row["lang"] == "xx" for row in left)
     assert [row["text"] for row in left if row["doc_id"] == 23] == [prose(23, 50)]
