@@ -51,6 +51,9 @@ _SAMPLE_CHUNK_BYTES = 1 << 19
 # The G statistic that chance reaches once in a thousand times.
 _SIGNIFICANT = 10.83
 
+# In a large sample even a slight difference is significant, so one label must also hold an n-gram this much more often.
+_MIN_RATIO = 2
+
 # The mean is taken per this many n-grams, so that one word in a long text needs a vector of moderate length.
 _MEAN_SCALE = 2000.0
 
@@ -86,6 +89,7 @@ def train_toxicity_model(
     max_docs_per_label: int = 6000,
     max_bytes_per_label: int = 1 << 24,
     max_grams: int = 4096,
+    max_counts: int = 1 << 19,
     dimensions: int = 16,
     sparsity: float = 0.5,
     steps: int = 400,
@@ -93,8 +97,9 @@ def train_toxicity_model(
     """Learn from the texts of the documents that ``labels`` marks with ``doc_id`` and ``toxic`` 0 or 1.
 
     Each label is learned from a sample within the two bounds, in which equal texts count once. Rows with a null id or
-    label are ignored, and of differing labels 1 wins. Spark chooses the ``max_grams`` n-grams and counts them; only
-    those counts are collected. ``sparsity`` pulls needless vectors to zero. Without labels nothing is toxic.
+    label are ignored, and of differing labels 1 wins. Spark chooses the best n-grams, up to ``max_grams`` and to
+    ``max_counts`` pairs of a text and an n-gram in it, and only those counts are collected. ``sparsity`` pulls
+    needless vectors to zero. Without labels nothing is toxic.
     """
     marked = summarize(labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL"), ["doc_id"], toxic="int(max(toxic))")
     chosen = bounded_sample(marked, "toxic", max_docs_per_label)
@@ -103,7 +108,7 @@ def train_toxicity_model(
         labelled = tables.save(labelled.select("toxic", readable("text").alias("text")))
         sample = bounded_sample(labelled, "toxic", max_docs_per_label, max_bytes_per_label)
         sample = tables.save(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism))
-        grams = _telling_grams(sample, max_grams)
+        grams = _telling_grams(sample, max_grams, max_counts)
         bags = with_text_columns(sample, lambda texts: _bags(texts, grams), "grams array<int>, shares array<float>")
         bags = bags.select("toxic", "grams", "shares", F.xxhash64("text").alias("order")).toArrow()
     return _fit(bags.sort_by([("order", "ascending"), ("toxic", "ascending")]), grams, dimensions, sparsity, steps)
@@ -139,7 +144,7 @@ def _gram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield different, pairs % len(texts), pairs // len(texts), counts
 
 
-def _telling_grams(sample: DataFrame, limit: int) -> pd.Index:
+def _telling_grams(sample: DataFrame, max_grams: int, max_counts: int) -> pd.Index:
     """The n-grams whose presence in a text says most about its label, by the G statistic."""
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -160,8 +165,10 @@ def _telling_grams(sample: DataFrame, limit: int) -> pd.Index:
         (texts - toxic - having + toxic_having, (texts - having) * (texts - toxic)),
     ]
     g = 2 * sum(F.when(seen > 0, seen * F.log(seen * texts / margins)).otherwise(0) for seen, margins in cells)
-    best = holders.withColumn("g", g).where(F.col("g") >= _SIGNIFICANT).orderBy(F.desc("g"), "gram").take(limit)
-    return pd.Index([row.gram for row in best], np.int64)
+    rates = toxic_having / toxic, (having - toxic_having) / (texts - toxic)
+    telling = holders.where((g >= _SIGNIFICANT) & (F.greatest(*rates) >= _MIN_RATIO * F.least(*rates)))
+    best = telling.orderBy(g.desc(), "gram").limit(max_grams).toArrow()
+    return pd.Index(best["gram"].to_numpy()[best["holders"].to_numpy().cumsum() <= max_counts])
 
 
 def _bags(texts: pa.Array, grams: pd.Index) -> Columns:
