@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from wikiframes.llm.tables import DOCUMENT_KEY
 from wikiframes.llm.tasks import Steps, release_shuffles
-from wikiframes.operators.relational import lookup
+from wikiframes.operators.relational import lookup, summarize
 from wikiframes.sources.workspace import materialize
 
 _LINES = "split(text, '\\n')"
-_HAS_WORD = r"rlike(line, r'[^ \t-\r]')"
+_WHITE_SPACE = "'\t\x0b\x0c\r '"
+_HAS_WORD = f"btrim(line, {_WHITE_SPACE}) != ''"
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.9, frequency_bits: int = 18) -> DataFrame:
@@ -44,26 +45,27 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.9, frequency_bits
         candidates = steps.save(_without_redundant_words(steps.save(_entries_with_candidates(sets, ratio))))
         release_shuffles(spark)
         worded = steps.save(_with_words(candidates, sets, texts))
-        firsts = sets.select("first").join(_with_earlier_match(worded, ratio), "first", "left_anti")
-        kept = materialize(firsts.groupBy("first.document").agg(F.collect_list("first.line_no").alias("kept")))
+        kept = materialize(_kept_line_numbers(sets, _with_earlier_match(worded, ratio)))
     release_shuffles(spark)
     return _keep_lines(docs, kept)
 
 
-def _pieces(text: str) -> str:
-    """SQL for the lower-case words of a text, mixed with empty strings. Splitting at a pattern costs thrice as much."""
-    for code in range(ord("\t"), ord("\r") + 1):
-        text = f"replace({text}, chr({code}), ' ')"
-    return f"split(lower({text}), ' ')"
+def _words(line: str) -> str:
+    """SQL for the lower-case words of a line that has some. Patterns are slow, so only lines that need one get it."""
+    trimmed = f"btrim({line}, {_WHITE_SPACE})"
+    unusual = " OR ".join(f"contains({line}, '{gap}')" for gap in ("\t", "\x0b", "\x0c", "\r", "  "))
+    return rf"split(lower(if({unusual}, regexp_replace({trimmed}, r'[\t-\r ]+', ' '), trim({line}))), ' ')"
 
 
 def _frequency_classes(texts: DataFrame, bits: int) -> DataFrame:
     """One row with one array: for each hash bucket, twice the binary logarithm of its count, in the top byte."""
-    words = texts.selectExpr(f"explode({_pieces('text')}) AS word")
-    every_bucket = texts.sparkSession.range(1 << bits).selectExpr("int(id) AS bucket")
-    buckets = words.selectExpr(f"shiftrightunsigned(hash(word), {32 - bits}) AS bucket").union(every_bucket)
+    # Splitting without a pattern is much cheaper, and miscounting the words next to a tab can only affect the order.
+    words = texts.selectExpr(r"explode(split(lower(replace(text, '\n', ' ')), ' ')) AS word")
+    counts = words.groupBy(F.expr(f"shiftrightunsigned(hash(word), {32 - bits}) AS bucket")).count()
+    every_bucket = texts.sparkSession.range(1 << bits).selectExpr("int(id)", "1L")
+    counts = summarize(counts.union(every_bucket), ["bucket"], count="sum(count)")
     in_order = "sort_array(collect_list(bucket * 128L + floor(2 * log2(count))))"
-    return buckets.groupBy("bucket").count().selectExpr(f"transform({in_order}, n -> shiftleft(n % 128, 56)) AS classes")
+    return counts.selectExpr(f"transform({in_order}, entry -> shiftleft(entry % 128, 56)) AS classes")
 
 
 def _distinct_sets(texts: DataFrame, frequencies: DataFrame, bits: int, ratio: Fraction) -> DataFrame:
@@ -75,7 +77,7 @@ def _distinct_sets(texts: DataFrame, frequencies: DataFrame, bits: int, ratio: F
     lines = texts.selectExpr("document", f"posexplode({_LINES}) AS (line_no, line)").where(_HAS_WORD)
     frequency_class = f"coalesce(classes[shiftrightunsigned(hash(word), {32 - bits})], 0L)"
     ranked = f"word -> {frequency_class} ^ shiftrightunsigned(xxhash64(word), 8)"
-    ordered = f"sort_array(array_distinct(transform(array_remove({_pieces('line')}, ''), {ranked})))"
+    ordered = f"sort_array(array_distinct(transform({_words('line')}, {ranked})))"
     lines = lines.withColumn("classes", frequencies.scalar()).selectExpr("document", "line_no", f"{ordered} AS words")
     prefix_size = f"bigint(size(words)) * {ratio.denominator - ratio.numerator} DIV {ratio.denominator} + 1"
     sets = lines.selectExpr(
@@ -118,7 +120,7 @@ def _with_words(entries: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFr
     per_set = entries.groupBy(*keys).agg(F.collect_list(F.struct("position", "word")).alias("entries"))
     placed = per_set.join(sets.drop("prefix"), keys)
     wanted = placed.groupBy("first.document").agg(F.collect_list(F.struct(*placed.columns)).alias("wanted"))
-    worded = f"struct(line, array_remove(array_distinct({_pieces('lines[line.first.line_no]')}), '') AS words)"
+    worded = f"struct(line, array_distinct({_words('lines[line.first.line_no]')}) AS words)"
     lines = lookup(texts, wanted, ["document"]).selectExpr("wanted", f"explode(array({_LINES})) AS lines")
     fetched = lines.selectExpr(f"inline(transform(wanted, line -> {worded}))")
     return fetched.select("line.*", "words").distinct()
@@ -133,13 +135,21 @@ def _with_earlier_match(sets: DataFrame, ratio: Fraction) -> DataFrame:
     return entries.alias("a").join(entries.alias("b"), condition, "left_semi").select("first")
 
 
+def _kept_line_numbers(sets: DataFrame, matched: DataFrame) -> DataFrame:
+    """For each ``document``, the lines that are the first with their words and match no earlier one."""
+    places = sets.selectExpr("first.*", "false AS matched").union(matched.selectExpr("first.*", "true"))
+    kept = "array_except(collect_list(line_no), collect_list(if(matched, line_no, NULL)))"
+    return summarize(places.repartition("document"), ["document"], kept=kept)
+
+
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rebuild each text from its blank lines and those numbered in ``kept``."""
     rows = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "struct(*) AS original")
     rows = lookup(rows, kept, ["document"], "left").selectExpr(
-        "original", "coalesce(kept, array()) AS kept", "explode(array(split(nvl(original.text, ''), '\\n'))) AS lines"
+        "original", "coalesce(kept, array()) AS kept", r"split(nvl(original.text, ''), '\n') AS lines"
     )
     blank = f"array_compact(transform(lines, (line, line_no) -> if({_HAS_WORD}, NULL, line_no)))"
+    # The generator keeps a later filter on the counts from splitting the text again.
     rows = rows.selectExpr("*", f"explode(array({blank})) AS blank")
     rebuilt = F.expr("array_join(transform(sort_array(concat(kept, blank)), line_no -> lines[line_no]), '\\n')")
     n_lines = F.expr("bigint(size(lines) - size(blank))")
