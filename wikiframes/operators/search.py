@@ -42,11 +42,12 @@ def inverted_index(articles: DataFrame) -> DataFrame:
 
 
 def keywords(articles: DataFrame, count: int = 5) -> DataFrame:
-    """Each article's words with the highest tf-idf within its language."""
-    pages = current_articles(articles, "paragraphs")
+    """Each article's words with the highest tf-idf within its language. The text is split into words once."""
+    counts = materialize(word_counts(current_articles(articles, "paragraphs")).drop("wiki_title"))
     editions = summarize(current_articles(articles), ["lang"], pages="count(*)")
-    rarity = lookup_small(word_spread(pages), editions, ["lang"]).selectExpr(*_WORD, "ln(pages / word_pages) AS idf")
-    scored = lookup(word_counts(pages), rarity, _WORD).selectExpr("article_id", "word", "occurrences * idf AS score")
+    spread = summarize(counts, _WORD, word_pages="count(*)")
+    rarity = lookup_small(spread, editions, ["lang"]).selectExpr(*_WORD, "ln(pages / word_pages) AS idf")
+    scored = lookup(counts, rarity, _WORD).selectExpr("article_id", "word", "occurrences * idf AS score")
     best = top_per_group(scored, ["article_id"], "rint(score * 1e9) DESC, word", count)
     return best.select("article_id", "place", "word", "score")
 
