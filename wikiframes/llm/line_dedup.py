@@ -18,7 +18,9 @@ from wikiframes.sources.workspace import materialize
 
 _LINES = "split(text, '\\n')"
 _WHITE_SPACE = "'\t\x0b\x0c\r '"
-_HAS_WORD = f"btrim(line, {_WHITE_SPACE}) != ''"
+
+# Trimming the start stops at the first word, whereas trimming the end indexes every character of the line.
+_HAS_WORD = f"trim(LEADING {_WHITE_SPACE} FROM line) != ''"
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.9, frequency_bits: int = 18) -> DataFrame:
@@ -60,7 +62,8 @@ def _words(line: str) -> str:
 def _frequency_classes(texts: DataFrame, bits: int) -> DataFrame:
     """One row with one array: for each hash bucket, twice the binary logarithm of its count, in the top byte."""
     # Splitting without a pattern is much cheaper, and miscounting the words next to a tab can only affect the order.
-    words = texts.selectExpr(r"explode(split(lower(replace(text, '\n', ' ')), ' ')) AS word")
+    lines = texts.selectExpr(f"explode({_LINES}) AS line")
+    words = lines.selectExpr("explode(split(lower(line), ' ')) AS word")
     counts = words.groupBy(F.expr(f"shiftrightunsigned(hash(word), {32 - bits}) AS bucket")).count()
     every_bucket = texts.sparkSession.range(1 << bits).selectExpr("int(id)", "1L")
     counts = summarize(counts.union(every_bucket), ["bucket"], count="sum(count)")
