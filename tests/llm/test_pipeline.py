@@ -46,6 +46,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sum(piece["length"] for piece in pieces) == sum(len(token_ids(row["text"], 0)) for row in left)
 
 
+def test_the_job_and_the_stage_remove_a_short_line_with_one_word_swapped(spark, tmp_path):
+    texts = ["a b c d e f g", "a b c d e f h\nfresh", "a b c d e i j"]
+    folder = corpus_folder(spark, tmp_path, [(no, text, "xx", None, None) for no, text in enumerate(texts)], [])
+    expected = [{"doc_id": no, "text": text} for no, text in enumerate([texts[0], "fresh", texts[2]])]
+    staged = corpus_pipeline.drop_repeated_lines(spark, load(spark, folder, "documents"), folder)
+    assert_rows(staged.select("doc_id", "text"), expected)
+    assert_rows(queries.line_dedup(spark, folder).select("doc_id", "text"), expected)
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [], []))) == []
 

@@ -22,12 +22,16 @@ _WHITE_SPACE = "'\t\x0b\x0c\r '"
 # Trimming the start stops at the first word, whereas trimming the end indexes every character of the line.
 _HAS_WORD = f"trim(LEADING {_WHITE_SPACE} FROM line) != ''"
 
+# Unrelated sets differ in about 32 of 64 parity bits, so sets that may differ in over 20 words get 512 bits as well.
+_NARROW_DIFFERENCE = 20
+_LANES = 8
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.9, frequency_bits: int = 18) -> DataFrame:
+
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.75, frequency_bits: int = 18) -> DataFrame:
     """Remove each line whose set of words has a Jaccard similarity of ``threshold`` or more with an earlier line.
 
     Lines end at ``\\n``; words are lower-cased runs between ASCII white space. Earlier means a lower ``doc_id``,
-    or higher up in the same text, whether or not that line stays itself. The default lets one word in twenty differ.
+    or higher up in the same text, whether or not that line stays itself. The default lets one word in seven differ.
 
     Returns every row with its ``text`` cleaned, and ``n_lines`` and ``n_removed``, which count lines that have a
     word and replace columns of those names. Blank lines stay, null stays null, and lines of any length are compared
@@ -44,9 +48,13 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.9, frequency_bits
     with Steps() as steps:
         frequencies = steps.save(_frequency_classes(texts, frequency_bits))
         sets = steps.save(_distinct_sets(texts, frequencies, frequency_bits, ratio))
-        candidates = steps.save(_without_redundant_words(steps.save(_entries_with_candidates(sets, ratio))))
+        release_shuffles(spark)
+        candidates = steps.save(_entries_with_candidates(sets, ratio))
+        release_shuffles(spark)
+        candidates = steps.save(_without_redundant_words(steps.save(_close_in_wide_parity(candidates, sets, ratio))))
         release_shuffles(spark)
         worded = steps.save(_with_words(candidates, sets, texts))
+        release_shuffles(spark)
         kept = materialize(_kept_line_numbers(sets, _with_earlier_match(worded, ratio)))
     release_shuffles(spark)
     return _keep_lines(docs, kept)
@@ -72,7 +80,7 @@ def _frequency_classes(texts: DataFrame, bits: int) -> DataFrame:
 
 
 def _distinct_sets(texts: DataFrame, frequencies: DataFrame, bits: int, ratio: Fraction) -> DataFrame:
-    """One row per different word set: its ``size``, rarest words as ``prefix``, ``parity`` and ``first`` place.
+    """One row per different word set: its ``size``, rarest words as ``prefix``, parities and ``first`` place.
 
     A word stands as its hash with the frequency class in the top byte, so that sorting orders by rarity.
     Exact repeats are merged before the shuffle, however many there are.
@@ -83,14 +91,18 @@ def _distinct_sets(texts: DataFrame, frequencies: DataFrame, bits: int, ratio: F
     ordered = f"sort_array(array_distinct(transform({_words('line')}, {ranked})))"
     lines = lines.withColumn("classes", frequencies.scalar()).selectExpr("document", "line_no", f"{ordered} AS words")
     prefix_size = f"bigint(size(words)) * {ratio.denominator - ratio.numerator} DIV {ratio.denominator} + 1"
+    flip = f"if((word & {_LANES - 1}) = {{}}, bits ^ shiftleft(1L, hash(word)), bits)"
+    lanes = ", ".join(f"aggregate(words, 0L, (bits, word) -> {flip.format(lane)})" for lane in range(_LANES))
+    is_long = f"size(words) * {float(2 * (1 - ratio) / (1 + ratio))}D > {_NARROW_DIFFERENCE}"
     sets = lines.selectExpr(
         "xxhash64(words) AS set_id",
         "bigint(size(words)) AS size",
         "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word))) AS parity",
+        f"if({is_long}, array({lanes}), NULL) AS wide_parity",
         f"slice(words, 1, int({prefix_size})) AS prefix",
         "struct(document, line_no) AS place",
     )
-    return sets.groupBy("set_id", "size", "parity", "prefix").agg(F.min("place").alias("first"))
+    return sets.groupBy("set_id", "size", "parity", "wide_parity", "prefix").agg(F.min("place").alias("first"))
 
 
 def _may_match(ratio: Fraction) -> Column:
@@ -111,6 +123,15 @@ def _entries_with_candidates(sets: DataFrame, ratio: Fraction) -> DataFrame:
     return entries.alias("a").join(entries.alias("b"), _may_match(ratio), "left_semi")
 
 
+def _close_in_wide_parity(entries: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The entries that still have a partner when long sets are held to the same bound on their ``wide_parity``."""
+    keys, low, high = ["set_id", "size", "parity"], ratio.numerator, ratio.denominator
+    wide = lookup(entries, sets.where("wide_parity IS NOT NULL").select(*keys, "wide_parity"), keys, "left")
+    differing = " + ".join(f"bit_count(a.wide_parity[{lane}] ^ b.wide_parity[{lane}])" for lane in range(_LANES))
+    close = F.expr(f"{high + low} * coalesce({differing}, 0) <= {high - low} * (a.size + b.size)")
+    return wide.alias("a").join(wide.alias("b"), _may_match(ratio) & close, "left_semi").drop("wide_parity")
+
+
 def _without_redundant_words(entries: DataFrame) -> DataFrame:
     """Of prefix words that bring the very same sets together keep the rarest, as long near copies share many."""
     words = entries.groupBy("word").agg(F.bit_xor("set_id").alias("members"))
@@ -121,7 +142,7 @@ def _with_words(entries: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFr
     """One row per set with its ``entries``, its ``first`` place and the ``words`` of the line there."""
     keys = ["set_id", "size", "parity"]
     per_set = entries.groupBy(*keys).agg(F.collect_list(F.struct("position", "word")).alias("entries"))
-    placed = per_set.join(sets.drop("prefix"), keys)
+    placed = per_set.join(sets.select(*keys, "first"), keys)
     wanted = placed.groupBy("first.document").agg(F.collect_list(F.struct(*placed.columns)).alias("wanted"))
     worded = f"struct(line, array_distinct({_words('lines[line.first.line_no]')}) AS words)"
     lines = lookup(texts, wanted, ["document"]).selectExpr("wanted", f"explode(array({_LINES})) AS lines")

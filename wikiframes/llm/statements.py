@@ -12,10 +12,10 @@ WITH lines AS (
 held AS (SELECT doc_id, line_no, len(words) AS size, unnest(words) AS word FROM lines),
 removed AS (
     SELECT DISTINCT a.doc_id, a.line_no, true AS is_removed
-    FROM held a JOIN held b ON a.word = b.word AND 10 * a.size >= 9 * b.size AND 10 * b.size >= 9 * a.size
+    FROM held a JOIN held b ON a.word = b.word AND 4 * a.size >= 3 * b.size AND 4 * b.size >= 3 * a.size
     WHERE b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no
     GROUP BY a.doc_id, a.line_no, a.size, b.doc_id, b.line_no, b.size
-    HAVING 10 * count(*) >= 9 * (a.size + b.size - count(*))
+    HAVING 4 * count(*) >= 3 * (a.size + b.size - count(*))
 ),
 cleaned AS (
     SELECT doc_id,
