@@ -1,5 +1,8 @@
 """The toxicity model on held-out labels and unseen spellings. The insults are made up for the tests."""
 
+import random
+import string
+
 import numpy as np
 
 from tests.llm.support import documents, odd_documents, prose, remainder
@@ -29,6 +32,18 @@ def test_misspellings_odd_rows_and_reruns(spark):
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in result)
 
 
+def test_a_rare_insult_is_learned_beside_many_common_ones(spark):
+    rng = random.Random(0)
+    tirade = " ".join("".join(rng.choices(string.ascii_lowercase, k=12)) for _ in range(120))
+    insults = [tirade] * 120 + ["grumblewort"] * 15 + [""] * 135
+    rows = [(seed, f"{prose(seed, 30)} {insult}") for seed, insult in enumerate(insults)]
+    labels = local_table(spark, [(seed, int(bool(insult))) for seed, insult in enumerate(insults)], LABEL)
+    model = train_toxicity_model(documents(spark, rows), labels)
+    unseen = documents(spark, [(0, prose(1000, 30)), (1, f"{prose(1000, 30)} grumblewort")])
+    assert {row["doc_id"]: row["predicted"] for row in rows_of(score_toxicity(unseen, model))} == {0: 0, 1: 1}
+    assert len(model.grams) > 4900
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity_model(documents(spark, []), local_table(spark, [], LABEL))
     assert score_toxicity(documents(spark, [(1, "grumblewort")]), model).first().predicted == 0

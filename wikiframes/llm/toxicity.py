@@ -4,7 +4,7 @@ A text is the mean of the vectors of its words' n-grams, and a linear softmax tu
 Vectors and softmax are trained together. A misspelt word keeps most of its n-grams and with them its weight.
 
 A few words make a long text toxic, and a model with a vector for every n-gram would sooner memorise its rare other
-words. So only the n-grams that are most strongly tied to a label get a vector; the others count as zero.
+words. So every n-gram that is significantly tied to a label gets a vector, and the others count as zero.
 """
 
 import string
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from wikiframes.llm.arrays import (
     bytes_of,
     distinct_words,
-    flatten,
     hash_windows,
     list_column,
     offsets_of,
@@ -47,13 +46,11 @@ GRAM_SIZES = (3, 4, 5, 6)
 
 _WORD_CHUNK_BYTES = 1 << 17
 _SAMPLE_CHUNK_BYTES = 1 << 19
+_BLOCK_TEXTS = 128
 
 # The G statistic that chance reaches once in a thousand times.
 _SIGNIFICANT = 10.83
 
-# In a large sample even a slight difference is significant, so one label must also hold an n-gram this much more often.
-_MIN_RATIO = 2
-
 # The mean is taken per this many n-grams, so that one word in a long text needs a vector of moderate length.
 _MEAN_SCALE = 2000.0
 
@@ -79,7 +76,7 @@ class ToxicityModel:
                 word_sizes[chunk] += np.diff(first_grams)
         sizes = np.maximum(row_sums(word_sizes[places], offsets), 1)
         mean = row_sums(word_leanings[places], offsets, np.float64) / sizes
-        score = 0.5 + 0.5 * np.tanh((_MEAN_SCALE * mean + self.bias[1] - self.bias[0]) / 2)
+        score = _probability(_MEAN_SCALE * mean + self.bias[1] - self.bias[0])
         return score, (score >= 0.5).astype(np.int32)
 
 
@@ -88,8 +85,6 @@ def train_toxicity_model(
     labels: DataFrame,
     max_docs_per_label: int = 6000,
     max_bytes_per_label: int = 1 << 24,
-    max_grams: int = 4096,
-    max_counts: int = 1 << 19,
     dimensions: int = 16,
     sparsity: float = 0.5,
     steps: int = 400,
@@ -97,9 +92,9 @@ def train_toxicity_model(
     """Learn from the texts of the documents that ``labels`` marks with ``doc_id`` and ``toxic`` 0 or 1.
 
     Each label is learned from a sample within the two bounds, in which equal texts count once. Rows with a null id or
-    label are ignored, and of differing labels 1 wins. Spark chooses the best n-grams, up to ``max_grams`` and to
-    ``max_counts`` pairs of a text and an n-gram in it, and only those counts are collected. ``sparsity`` pulls
-    needless vectors to zero. Without labels nothing is toxic.
+    label are ignored, and of differing labels 1 wins. Spark finds all significant n-grams, and only their counts in
+    the sampled texts are collected, so the sample's bounds also bound the memory. ``sparsity`` pulls needless vectors
+    to zero. Without labels nothing is toxic.
     """
     marked = summarize(labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL"), ["doc_id"], toxic="int(max(toxic))")
     chosen = bounded_sample(marked, "toxic", max_docs_per_label)
@@ -108,7 +103,7 @@ def train_toxicity_model(
         labelled = tables.save(labelled.select("toxic", readable("text").alias("text")))
         sample = bounded_sample(labelled, "toxic", max_docs_per_label, max_bytes_per_label)
         sample = tables.save(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism))
-        grams = _telling_grams(sample, max_grams, max_counts)
+        grams = _telling_grams(sample)
         bags = with_text_columns(sample, lambda texts: _bags(texts, grams), "grams array<int>, shares array<float>")
         bags = bags.select("toxic", "grams", "shares", F.xxhash64("text").alias("order")).toArrow()
     return _fit(bags.sort_by([("order", "ascending"), ("toxic", "ascending")]), grams, dimensions, sparsity, steps)
@@ -123,6 +118,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_text_columns(docs, model.predict, "score double, predicted int", chunk_bytes=LARGE_CHUNK_BYTES)
 
 
+def _probability(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(logits / 2)
+
+
 def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each size, the hashes of the n-grams of ``<word>`` in lower case, and the words' offsets among them."""
     marked = pc.binary_join_element_wise("<", pc.utf8_lower(pc.utf8_trim(words, string.punctuation)), ">", "")
@@ -144,8 +143,8 @@ def _gram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield different, pairs % len(texts), pairs // len(texts), counts
 
 
-def _telling_grams(sample: DataFrame, max_grams: int, max_counts: int) -> pd.Index:
-    """The n-grams whose presence in a text says most about its label, by the G statistic."""
+def _telling_grams(sample: DataFrame) -> pd.Index:
+    """All n-grams whose presence in a text is significantly tied to its label, by the G statistic."""
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in document_chunks(batches, _SAMPLE_CHUNK_BYTES):
@@ -165,10 +164,8 @@ def _telling_grams(sample: DataFrame, max_grams: int, max_counts: int) -> pd.Ind
         (texts - toxic - having + toxic_having, (texts - having) * (texts - toxic)),
     ]
     g = 2 * sum(F.when(seen > 0, seen * F.log(seen * texts / margins)).otherwise(0) for seen, margins in cells)
-    rates = toxic_having / toxic, (having - toxic_having) / (texts - toxic)
-    telling = holders.where((g >= _SIGNIFICANT) & (F.greatest(*rates) >= _MIN_RATIO * F.least(*rates)))
-    best = telling.orderBy(g.desc(), "gram").limit(max_grams).toArrow()
-    return pd.Index(best["gram"].to_numpy()[best["holders"].to_numpy().cumsum() <= max_counts])
+    telling = holders.where(g >= _SIGNIFICANT).select("gram", g.alias("g")).toArrow()
+    return pd.Index(telling.sort_by([("g", "descending"), ("gram", "ascending")])["gram"].to_numpy())
 
 
 def _bags(texts: pa.Array, grams: pd.Index) -> Columns:
@@ -186,22 +183,28 @@ def _bags(texts: pa.Array, grams: pd.Index) -> Columns:
 
 def _fit(bags: pa.Table, grams: pd.Index, dimensions: int, sparsity: float, steps: int) -> ToxicityModel:
     """Minimise the summed cross-entropy plus ``sparsity`` times the lengths of the vectors."""
-    gram, offsets = flatten(bags["grams"].combine_chunks())
-    text, gram = owners(offsets), gram.to_numpy()
-    weight = _MEAN_SCALE * bags["shares"].combine_chunks().flatten().to_numpy()
-    # One more example says that an empty text is not toxic.
-    truth = np.eye(2)[np.append(bags["toxic"].to_numpy(), 0)]
+    blocks = [
+        (gram.flatten().to_numpy(), share.flatten().to_numpy(), gram.value_lengths().to_numpy(), toxic.to_numpy())
+        for block in bags.select(["grams", "shares", "toxic"]).combine_chunks().to_batches(_BLOCK_TEXTS)
+        for gram, share, toxic in [block.columns]
+    ]
     random = np.random.default_rng(0)
     vectors = random.normal(0, 0.01, (len(grams), dimensions))
     softmax, bias = random.normal(0, dimensions**-0.5, (dimensions, 2)), np.zeros(2)
 
     def gradients() -> list[np.ndarray]:
-        means = [np.bincount(text, weight * column[gram], len(truth)) for column in (vectors @ softmax).T]
-        logits = np.column_stack(means) + bias
-        errors = np.exp(logits - np.logaddexp(*logits.T)[:, None]) - truth
-        by_gram = np.column_stack([np.bincount(gram, weight * column[text], len(grams)) for column in errors.T])
+        leaning, prior = _MEAN_SCALE * (vectors @ (softmax[:, 1] - softmax[:, 0])), bias[1] - bias[0]
+        # One more example says that an empty text is not toxic.
+        gram_errors, total_error = np.zeros(len(grams)), _probability(prior)
+        for gram, share, sizes, toxic in blocks:
+            errors = _probability(row_sums(share * leaning.take(gram), offsets_of(sizes), np.float64) + prior) - toxic
+            gram_errors += np.bincount(gram, share * np.repeat(errors, sizes), len(grams))
+            total_error += errors.sum()
+        # With two labels, the errors of one are those of the other with the opposite sign.
+        signs = np.array([-1, 1])
+        by_gram = np.outer(_MEAN_SCALE * gram_errors, signs)
         shrinking = sparsity * vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-3)
-        return [by_gram @ softmax.T + shrinking, vectors.T @ by_gram + sparsity * softmax, errors.sum(axis=0)]
+        return [by_gram @ softmax.T + shrinking, vectors.T @ by_gram + sparsity * softmax, total_error * signs]
 
     adam([vectors, softmax, bias], gradients, steps, rate=0.05)
     return ToxicityModel(grams, vectors, softmax, bias)
