@@ -3,8 +3,9 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from tests.llm.support import documents, odd_documents, words_of
+from tests.llm.support import documents, odd_documents, prose, words_of
 from tests.support import assert_rows, rows_of, table
 from wikiframes.llm import queries
 from wikiframes.llm.isolation_forest import IsolationForest
@@ -45,6 +46,15 @@ def test_an_empty_table_gives_no_rows(spark):
     assert model.threshold == 0.65 and rows_of(with_quality_verdict(measured, model)) == []
 
 
+@pytest.mark.parametrize("count", [200, 201])
+def test_the_usual_profile_is_the_median_of_all_passing_rows(spark, count):
+    rows = [(seed, prose(seed, 30 + seed) + " #" * (seed % 4)) for seed in range(count)] + [(None, "too short")] * 50
+    measured = materialize(with_rule_statistics(documents(spark, rows)))
+    model = train_quality_model(measured, local_table(spark, [], LABEL), max_profiles=10)
+    profiles = [row["profile"] for row in rows_of(measured) if not row["base_failed"]]
+    assert len(profiles) == count and np.array_equal(model.usual_profile, np.median(profiles, axis=0))
+
+
 def test_outliers_have_short_paths():
     rng = np.random.default_rng(1)
     rows = np.vstack([rng.normal(size=(1000, 3)), rng.normal(8, 1, size=(10, 3))])

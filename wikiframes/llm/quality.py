@@ -26,7 +26,7 @@ from wikiframes.llm.arrays import (
 from wikiframes.llm.isolation_forest import IsolationForest
 from wikiframes.llm.sampling import bounded_sample
 from wikiframes.llm.tasks import Columns, ship_library, with_text_columns
-from wikiframes.operators.relational import lookup, summarize
+from wikiframes.operators.relational import lookup, summarize, with_position
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -89,16 +89,16 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit a forest to the rows of ``with_rule_statistics`` that pass the fixed rules, and calibrate its threshold.
 
-    The trees draw their rows from a sample of ``max_profiles``. The threshold is the one with the fewest mistakes on
-    all those rows that ``labels`` marks with ``doc_id`` and ``quality`` 0 or 1. Null ids and labels are ignored, and
-    of differing labels 0 wins. Among equally good thresholds the middle one is taken; without labels it is 0.65.
+    The usual profile is the exact median of all those rows; only the trees draw from a sample of ``max_profiles``.
+    The threshold is the one with the fewest mistakes on all those rows that ``labels`` marks with ``doc_id`` and
+    ``quality`` 0 or 1. Null ids and labels are ignored, and of differing labels 0 wins. Among equally good thresholds
+    the middle one is taken; without labels it is 0.65.
     """
     ship_library(measured.sparkSession)
     passed = measured.where("NOT base_failed").selectExpr("bigint(doc_id) AS doc_id", "profile", "n_words")
     sample = bounded_sample(passed.withColumn("corpus", F.lit(0)), "corpus", max_profiles).toArrow()
-    profiles = _matrix(sample["profile"].combine_chunks())
-    usual = np.median(profiles, axis=0) if len(profiles) else np.zeros(len(PROFILE))
-    deviations = _deviations(profiles, sample["n_words"].to_numpy(), usual)
+    usual = _median_profile(passed)
+    deviations = _deviations(_matrix(sample["profile"].combine_chunks()), sample["n_words"].to_numpy(), usual)
     model = QualityModel(usual, IsolationForest.fit(deviations[np.lexsort(deviations.T)], trees, rows_per_tree))
 
     marked = labels.where("quality IN (0, 1)").selectExpr("bigint(doc_id) AS doc_id", "int(quality) AS quality")
@@ -125,6 +125,18 @@ def with_quality_verdict(measured: DataFrame, model: QualityModel) -> DataFrame:
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < model.threshold))
 
 
+def _median_profile(rows: DataFrame) -> np.ndarray:
+    """The exact median of each ratio, by a sort across tasks, as Spark's ``median`` gathers all values in one."""
+    count = rows.count()
+    if not count:
+        return np.zeros(len(PROFILE))
+    values = rows.selectExpr("doc_id", "posexplode(profile) AS (ratio, value)")
+    # The id spreads a value that most texts share, such as no symbols, over many tasks.
+    ranked = with_position(values.selectExpr("ratio", "struct(value, doc_id) AS entry"), "ratio", "entry")
+    middle = ranked.where(F.col("position").isin((count - 1) // 2, count // 2))
+    return np.array([median for _, median in sorted(summarize(middle, ["ratio"], median="avg(entry.value)").collect())])
+
+
 def _deviations(profiles: np.ndarray, n_words: np.ndarray, usual: np.ndarray) -> np.ndarray:
     return (profiles - usual) * (n_words / (n_words + _IMAGINED_WORDS))[:, None]
 
