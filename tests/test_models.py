@@ -13,9 +13,10 @@ from tests.naive.graphs import Graph
 from tests.support import assert_rows, frame_of, last_report, rows_of, table
 from wikiframes.graph.communities import link_communities
 from wikiframes.graph.model import LinkGraph
-from wikiframes.learning import embeddings, page_kinds, themes
+from wikiframes.learning import categories, embeddings, page_kinds, themes
+from wikiframes.learning.features import UNIT
 from wikiframes.queries import models, network
-from wikiframes.sources.tables import load
+from wikiframes.sources.tables import load, local_table
 
 
 class Sample(Graph):
@@ -319,3 +320,35 @@ def test_a_category_of_one_can_be_suggested_first(spark, tmp_path):
     rows += [article(2, "the quasar", "Rare"), article(0, "the quasar", "")]
     folder = awkward.write_folder(tmp_path, wiki_articles=rows)
     assert ranked_lists(rows_of(models.suggest_categories(spark, folder)), "category")[0][0] == "Rare"
+
+
+def test_a_category_that_every_word_ranks_last_can_win_in_sum(spark, tmp_path):
+    def article(number, text, names):
+        filed = [{"anchor": name, "id": name, "start": 0, "end": 0} for name in names]
+        return awkward.article(number, "en", str(number), paragraphs=[text], categories=filed)
+
+    words = ["quasar", "pulsar", "nebula"]
+    rows = [article(no, word, [*(f"A {word} {n}" for n in range(25)), "Sky"]) for no, word in enumerate(words, 1)]
+    folder = awkward.write_folder(tmp_path, wiki_articles=[*rows, article(0, " ".join(words), [])])
+    assert ranked_lists(rows_of(models.suggest_categories(spark, folder)), "category")[0][0] == "Sky"
+
+
+def test_suggestions_equal_the_sum_of_all_rules(spark):
+    rng = random.Random(0)
+    rules = [
+        ("en", f"word{word}", f"Category {category}", int(12 * rng.random() ** 4))
+        for word in range(30)
+        for category in rng.sample(range(40), rng.randint(1, 30))
+    ]
+    held = [(no, "en", [f"word{word}" for word in rng.sample(range(32), rng.randint(1, 8))]) for no in range(200)]
+    expected = []
+    for number, _, words in held:
+        sums = Counter()
+        for _, _, category, weight in (rule for rule in rules if rule[1] in words):
+            sums[category] += weight
+        for place, category in enumerate(sorted(sums, key=lambda name: (-sums[name], name))[:5], 1):
+            expected.append({"article_id": number, "place": place, "category": category, "weight": sums[category]})
+    features = local_table(spark, held, "article_id bigint, lang string, features array<string>")
+    rules = local_table(spark, rules, "lang string, feature string, category string, weight bigint")
+    suggested = categories.suggest(features, rules, votes=2)
+    assert_rows(suggested.selectExpr("* EXCEPT (score)", f"bigint(round(score * {UNIT})) AS weight"), expected)

@@ -1,22 +1,25 @@
 """Suggesting categories by association rules from an article's words and links."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from wikiframes.learning.features import BIAS, UNIT, measures
 from wikiframes.operators.relational import lookup, lookup_small, summarize, top_per_group
+from wikiframes.sources.workspace import materialize
 
 # Imagined unfiled articles per feature, which keep a feature seen once from speaking with certainty.
 SHRINKAGE = 10
 
 _FEATURE = ["lang", "feature"]
 _CATEGORY = ["lang", "category"]
+_WIDENING = 4
 
 
-def train(filed: DataFrame, count: int = 5, votes: int = 20) -> DataFrame:
+def train(filed: DataFrame, count: int = 5) -> DataFrame:
     """Rules ``(lang, feature, category, weight)`` from the ``article_features`` of filed articles.
 
-    Each feature ranks all categories that it occurs with, however small, and has ``votes`` for the best of them.
-    So a common word does not pair an article with every category, and a rare one can speak for a category of one.
+    Each feature has a rule for every category that it occurs with, so a rare one can speak for a category of one.
     A weight is the rule's confidence times the feature's rarity. Each language's ``count`` largest categories
     get a rule of next to no weight that always fires, so that every article has enough suggestions.
     """
@@ -26,7 +29,7 @@ def train(filed: DataFrame, count: int = 5, votes: int = 20) -> DataFrame:
     sizes = summarize(memberships, _CATEGORY, size="count(*)")
 
     pairs = summarize(held.join(memberships.drop("lang"), "article_id"), [*_FEATURE, "category"], together="count(*)")
-    rules = lookup(top_per_group(pairs, _FEATURE, "together DESC, category", votes), holders, _FEATURE)
+    rules = lookup(pairs, holders, _FEATURE)
 
     weight = f"bigint(together / (holders + {SHRINKAGE}) * ln(pages / holders) * {UNIT}) AS weight"
     weighted = lookup_small(rules, summarize(filed, ["lang"], pages="count(*)"), ["lang"])
@@ -35,9 +38,16 @@ def train(filed: DataFrame, count: int = 5, votes: int = 20) -> DataFrame:
     return weighted.selectExpr(*_FEATURE, "category", weight).union(fallback)
 
 
-def suggest(features: DataFrame, rules: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` categories with the most weight for each article, as ``(article_id, place, category, score)``."""
-    fired = lookup(features.selectExpr("article_id", "lang", "explode(features) AS feature"), rules, _FEATURE)
+def suggest(features: DataFrame, rules: DataFrame, count: int = 5, votes: int = 20) -> DataFrame:
+    """The ``count`` categories with the most weight for each article, as ``(article_id, place, category, score)``.
+
+    The result is that of summing all rules, whose weights must not be negative. Each feature's ``votes`` heaviest
+    rules only start the search for candidates, so that a common word need not pair an article with every category.
+    """
+    if votes < 1:
+        raise ValueError("votes must be at least 1")
+    held, rules = features.selectExpr("article_id", "lang", "explode(features) AS feature"), materialize(rules)
+    fired = lookup(held.join(_candidates(held, rules, count, votes), "article_id"), rules, [*_FEATURE, "category"])
     scores = summarize(fired, ["article_id", "category"], score=f"sum(weight) / {UNIT}")
     best = top_per_group(scores, ["article_id"], "score DESC, category", count)
     return best.select("article_id", "place", "category", "score")
@@ -48,3 +58,32 @@ def evaluate(suggestions: DataFrame, features: DataFrame) -> dict[str, float | N
     memberships = features.selectExpr("article_id", "explode(category_ids) AS category")
     found = memberships.join(suggestions, ["article_id", "category"], "left")
     return measures(found, memberships="count(*)", recovered="avg(int(place IS NOT NULL))")
+
+
+def _candidates(held: DataFrame, rules: DataFrame, count: int, votes: int) -> DataFrame:
+    """Every ``(article_id, category)`` that can be among the best ``count``, after Fagin, Lotem and Naor (2001).
+
+    The votes give lower bounds of the scores, of which the one in place ``count`` is the ``bar``. A category without
+    votes gets at most the ``slack``, the sum of each feature's heaviest unread rule, and one with votes at most its
+    ``gain`` more. Articles whose slack reaches the bar are searched again with more votes, until none is left.
+    """
+    found = []
+    while True:
+        heaviest = materialize(top_per_group(rules, _FEATURE, "weight DESC, category", votes + 1))
+        unread = heaviest.where(f"place > {votes}").selectExpr(*_FEATURE, "weight AS unread")
+        voted = lookup(held, lookup(heaviest.where(f"place <= {votes}"), unread, _FEATURE, "left"), _FEATURE)
+        tallies = summarize(voted, ["article_id", "category"], tally="sum(weight)", gain="sum(weight - nvl(unread, 0))")
+        tallies = materialize(tallies)
+
+        leaders = top_per_group(tallies, ["article_id"], "tally DESC, category", count)
+        bars = summarize(leaders, ["article_id"], bar=f"max(if(place = {count}, tally, 0))")
+        slacks = summarize(lookup(held, unread, _FEATURE), ["article_id"], unread="sum(unread)")
+        bounds = bars.join(slacks, "article_id", "left").selectExpr(
+            "article_id", "bar", "nvl(unread, 0) AS slack", "unread IS NULL OR unread < bar AS settled"
+        )
+        bounds = materialize(bounds)
+        found.append(tallies.join(bounds, "article_id").where("settled AND gain + slack >= bar"))
+        unsettled = bounds.where("NOT settled")
+        if unsettled.isEmpty():
+            return reduce(DataFrame.union, found).select("article_id", "category")
+        held, votes = held.join(unsettled, "article_id", "left_semi"), votes * _WIDENING
