@@ -1,9 +1,12 @@
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
+from tests.support import operator_rows
+from wikiframes.sources.workspace import WorkTable
 
 
 def pytest_addoption(parser):
@@ -74,3 +77,17 @@ def settings(spark):
 
     yield change
     change(before)
+
+
+@pytest.fixture
+def work_rows(monkeypatch):
+    """The ``operator_rows`` of all work tables that the test saves."""
+    counts, save = defaultdict(list), WorkTable.save
+
+    def counted(table, frame, **metrics):
+        for name, rows in operator_rows(frame).items():
+            counts[name] += rows
+        return save(table, frame, **metrics)
+
+    monkeypatch.setattr(WorkTable, "save", counted)
+    return counts

@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import defaultdict
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -37,6 +38,24 @@ def plan_of(frame: DataFrame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def operator_rows(frame: DataFrame):
+    """Run the frame and list, by operator name, how many rows each operator of its plan put out."""
+    frame.collect()
+    counts, pending = defaultdict(list), [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        pending += [children.apply(no) for no in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        rows = node.metrics().get("shuffleRecordsWritten" if name == "Exchange" else "numOutputRows")
+        if rows.isDefined():
+            counts[name].append(rows.get().value())
+    return counts
+
+
 def assert_rows(frame: DataFrame, expected, tolerance=1e-9):
     """The frame holds the expected dicts, in any order. They may have more keys than it has columns."""
     sides = [

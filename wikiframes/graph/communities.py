@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from wikiframes.graph.components import compose_labels, relabel_edges
 from wikiframes.graph.model import LinkGraph
-from wikiframes.operators.relational import lookup, lookup_small, summarize
+from wikiframes.operators.relational import lookup, lookup_small, shuffled, summarize
 from wikiframes.sources.workspace import WorkTable, frees_work_tables
 
 # If all nodes moved at once, neighbours would swap their labels for ever.
@@ -35,9 +35,9 @@ def modular_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         while True:
             # A weightless edge to itself lets a node stay where it is.
             options = edges.union(nodes.selectExpr("node", "node", "0L"))
-            options = table.save(lookup(options, nodes.withColumnRenamed("node", "target"), ["target"]))
+            options = table.save(lookup(shuffled(options), nodes.withColumnRenamed("node", "target"), ["target"]))
             labels, gain = _move_until_settled(nodes, options, len(levels))
-            levels.append(labels.select("node", "label"))
+            levels.append(shuffled(labels.select("node", "label")))
             if not gain:
                 return compose_labels(levels)
             merged = relabel_edges(options, levels[-1]).where("source_label != target_label")
@@ -59,8 +59,9 @@ def _move_until_settled(nodes: DataFrame, options: DataFrame, level: int) -> tup
 
 def _best_moves(labels: DataFrame, options: DataFrame) -> DataFrame:
     """Each node's ``own`` label, its ``best`` one, and the ``gain`` of changing, in edges beyond chance."""
-    groups = lookup(labels.select("node", "label"), summarize(labels, ["label"], volume="sum(degree)"), ["label"])
-    offers = lookup(options, groups.withColumnRenamed("node", "source"), ["source"]).withColumnRenamed("target", "node")
+    volumes = summarize(labels, ["label"], volume="sum(degree)")
+    groups = lookup(shuffled(labels.selectExpr("node AS source", "label")), volumes, ["label"])
+    offers = lookup(shuffled(options), groups, ["source"]).withColumnRenamed("target", "node")
     node = ["node", "degree", "all_degrees"]
     ties = summarize(offers, [*node, "label", "volume"], edges="sum(weight)", is_own="bool_or(source = node)")
     scored = ties.selectExpr("*", "edges - degree / all_degrees * (volume - if(is_own, degree, 0)) AS surplus")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from wikiframes.graph.communities import modular_groups
 from wikiframes.graph.model import LinkGraph
 from wikiframes.learning.features import measures
-from wikiframes.operators.relational import lookup, summarize, top_per_group
+from wikiframes.operators.relational import lookup, shuffled, summarize, top_per_group
 from wikiframes.sources.workspace import WorkTable
 
 # The edges that are hidden from the model in order to evaluate it.
@@ -23,7 +23,7 @@ def suggest_links(graph: LinkGraph, count: int = 10) -> DataFrame:
     """
     groups = modular_groups(*graph.undirected())
     out_degrees = summarize(graph.edges.selectExpr("source AS node"), ["node"], links="count(*)")
-    pages = graph.pages.join(groups, "node", "left").join(out_degrees, "node", "left")
+    pages = graph.pages.join(shuffled(groups), "node", "left").join(shuffled(out_degrees), "node", "left")
     table = WorkTable()
     members = table.save(
         pages.selectExpr(
@@ -36,19 +36,20 @@ def suggest_links(graph: LinkGraph, count: int = 10) -> DataFrame:
         deepest="coalesce(max(depth), 1)",
     )
 
-    followed = members.join(graph.edges, "source")
+    followed = shuffled(members).join(graph.edges, "source")
     votes = summarize(followed, [*_AUDIENCE, "target"], votes="count(*)")
     rankings = top_per_group(votes, _AUDIENCE, "votes DESC, target", table.metrics["deepest"])
     shares = rankings.join(summarize(votes, _AUDIENCE, total="sum(votes)"), _AUDIENCE)
     wanted = members.where("page_type = 'Article'").selectExpr("*", "explode(sequence(1, depth)) AS place")
-    offers = lookup(wanted, shares, [*_AUDIENCE, "place"]).where("source != target")
+    offers = lookup(shuffled(wanted), shares, [*_AUDIENCE, "place"]).where("source != target")
     scored = summarize(offers, ["source", "target"], score="max(votes / total)")
-    new = scored.join(graph.edges, ["source", "target"], "anti")
+    new = scored.join(shuffled(graph.edges), ["source", "target"], "anti")
     best = top_per_group(new, ["source"], "score DESC, target", count)
     return best.selectExpr("source AS article_id", "place", "target AS target_id", "score")
 
 
 def evaluate(suggestions: DataFrame, hidden_edges: DataFrame) -> dict[str, float | None]:
     """The number of hidden edges and the share of them that were suggested."""
-    found = hidden_edges.toDF("article_id", "target_id").join(suggestions, ["article_id", "target_id"], "left")
+    link = ["article_id", "target_id"]
+    found = hidden_edges.toDF(*link).join(shuffled(suggestions), link, "left")
     return measures(found, hidden="count(*)", recovered="avg(int(place IS NOT NULL))")

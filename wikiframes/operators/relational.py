@@ -40,6 +40,15 @@ def lookup_small(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return facts.join(F.broadcast(facts.sparkSession.createDataFrame(head, table.schema)), list(keys), how)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows`` a sort-merge join, so that neither of its sides passes through the driver.
+
+    Spark judges a table by the size of its compressed files and takes no account of ``explode``, so it may
+    otherwise broadcast many millions of rows.
+    """
+    return rows.hint("merge")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """The first ``count`` rows of each group in the SQL ``order``, numbered from 1 in ``place``.
 
