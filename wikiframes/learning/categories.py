@@ -5,16 +5,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from wikiframes.learning.features import BIAS, UNIT, measures
-from wikiframes.operators.relational import lookup, lookup_small, summarize, top_per_group
-from wikiframes.sources.workspace import materialize
+from wikiframes.operators.relational import (
+    ROWS_PER_TASK,
+    SMALL_TABLE_ROWS,
+    in_bounded_tasks,
+    lookup,
+    lookup_small,
+    shuffled,
+    summarize,
+    top_per_group,
+)
+from wikiframes.sources.workspace import WorkTable, materialize
 
 # Imagined unfiled articles per feature, which keep a feature seen once from speaking with certainty.
 SHRINKAGE = 10
 
 _FEATURE = ["lang", "feature"]
 _CATEGORY = ["lang", "category"]
+_LANE = [*_CATEGORY, "lane"]
 _WIDENING = 4
 
+# A category with more than this number or share of the rows is not left to one task.
+_LARGE_ROWS = ROWS_PER_TASK // 4
+_LARGE_SHARE = 0.002
+
 
 def train(filed: DataFrame, count: int = 5) -> DataFrame:
     """Rules ``(lang, feature, category, weight)`` from the ``article_features`` of filed articles.
@@ -23,19 +37,18 @@ def train(filed: DataFrame, count: int = 5) -> DataFrame:
     A weight is the rule's confidence times the feature's rarity. Each language's ``count`` largest categories
     get a rule of next to no weight that always fires, so that every article has enough suggestions.
     """
-    held = filed.selectExpr("article_id", "lang", "explode(features) AS feature")
-    memberships = filed.selectExpr("article_id", "lang", "explode(category_ids) AS category")
-    holders = summarize(held, _FEATURE, holders="count(*)")
-    sizes = summarize(memberships, _CATEGORY, size="count(*)")
-
-    pairs = summarize(held.join(memberships.drop("lang"), "article_id"), [*_FEATURE, "category"], together="count(*)")
-    rules = lookup(pairs, holders, _FEATURE)
+    memberships = filed.selectExpr("lang", "explode(category_ids) AS category", "features")
+    sightings, load = _by_category(memberships)
+    pairs = summarize(sightings, [*_LANE, "feature"], together="count(*)").drop("lane")
+    holders = summarize(filed.selectExpr("lang", "explode(features) AS feature"), _FEATURE, holders="count(*)")
+    largest = top_per_group(summarize(memberships, _CATEGORY, size="count(*)"), ["lang"], "size DESC, category", count)
+    fallback = largest.selectExpr(*_CATEGORY, f"'{BIAS}' AS feature", f"{count} - place AS fixed")
 
-    weight = f"bigint(together / (holders + {SHRINKAGE}) * ln(pages / holders) * {UNIT}) AS weight"
-    weighted = lookup_small(rules, summarize(filed, ["lang"], pages="count(*)"), ["lang"])
-    largest = top_per_group(sizes, ["lang"], "size DESC, category", count)
-    fallback = largest.selectExpr("lang", f"'{BIAS}'", "category", f"{count} - place")
-    return weighted.selectExpr(*_FEATURE, "category", weight).union(fallback)
+    counts = in_bounded_tasks(_stacked(pairs, holders, fallback), _FEATURE, load)
+    rules = counts.selectExpr("* EXCEPT (holders)", "max(holders) OVER (PARTITION BY feature, lang) AS holders")
+    weight = f"coalesce(fixed, bigint(together / (holders + {SHRINKAGE}) * ln(pages / holders) * {UNIT})) AS weight"
+    weighted = lookup_small(rules.where("category IS NOT NULL"), summarize(filed, ["lang"], pages="count(*)"), ["lang"])
+    return weighted.selectExpr(*_FEATURE, "category", weight)
 
 
 def suggest(features: DataFrame, rules: DataFrame, count: int = 5, votes: int = 20) -> DataFrame:
@@ -46,8 +59,13 @@ def suggest(features: DataFrame, rules: DataFrame, count: int = 5, votes: int =
     """
     if votes < 1:
         raise ValueError("votes must be at least 1")
-    held, rules = features.selectExpr("article_id", "lang", "explode(features) AS feature"), materialize(rules)
-    fired = lookup(held.join(_candidates(held, rules, count, votes), "article_id"), rules, [*_FEATURE, "category"])
+    place = "row_number() OVER (PARTITION BY feature, lang ORDER BY weight DESC, category) AS place"
+    ranked, features = materialize(rules.selectExpr("*", place)), features.select("article_id", "lang", "features")
+    asked = shuffled(features).join(_candidates(features, ranked, count, votes), "article_id")
+    rows, _ = _by_category(_stacked(asked, ranked.selectExpr(*_CATEGORY, "array(feature) AS features", "weight")))
+    # A join would shuffle the unpacked rows again. The leading hash spares the sort most comparisons of text.
+    weight = "sum(weight) OVER (PARTITION BY hash(feature, category), feature, category, lang, lane) AS weight"
+    fired = rows.selectExpr("article_id", "category", weight).where("article_id IS NOT NULL AND weight IS NOT NULL")
     scores = summarize(fired, ["article_id", "category"], score=f"sum(weight) / {UNIT}")
     best = top_per_group(scores, ["article_id"], "score DESC, category", count)
     return best.select("article_id", "place", "category", "score")
@@ -56,34 +74,81 @@ def suggest(features: DataFrame, rules: DataFrame, count: int = 5, votes: int =
 def evaluate(suggestions: DataFrame, features: DataFrame) -> dict[str, float | None]:
     """The number of true memberships of the given articles and the share of them that were suggested."""
     memberships = features.selectExpr("article_id", "explode(category_ids) AS category")
-    found = memberships.join(suggestions, ["article_id", "category"], "left")
+    found = memberships.join(shuffled(suggestions), ["article_id", "category"], "left")
     return measures(found, memberships="count(*)", recovered="avg(int(place IS NOT NULL))")
 
 
-def _candidates(held: DataFrame, rules: DataFrame, count: int, votes: int) -> DataFrame:
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def _by_category(lists: DataFrame) -> tuple[DataFrame, int]:
+    """A row for each ``feature`` in ``(lang, category, features)`` rows, partitioned by ``_LANE``, and their number.
+
+    Lists are shuffled whole and unpacked afterwards. Only large categories are split first, into a lane per feature.
+    """
+    table = WorkTable()
+    sizes = table.save(summarize(lists, _CATEGORY, size="sum(size(features))"), load="coalesce(sum(size), 0)")
+    load = table.metrics["load"]
+    large = sizes.where(f"size > {min(_LARGE_ROWS, _LARGE_SHARE * load)}").selectExpr(*_CATEGORY, "true AS large")
+    split = "explode(if(large, transform(features, feature -> array(feature)), array(features))) AS part"
+    parts = lookup_small(lists, large, _CATEGORY, "left").selectExpr("* EXCEPT (features)", split)
+    laned = in_bounded_tasks(parts.selectExpr("* EXCEPT (large)", "if(large, hash(part), 0) AS lane"), _LANE, load)
+    return laned.selectExpr("* EXCEPT (part)", "explode(part) AS feature"), load
+
+
+def _candidates(features: DataFrame, ranked: DataFrame, count: int, votes: int) -> DataFrame:
     """Every ``(article_id, category)`` that can be among the best ``count``, after Fagin, Lotem and Naor (2001).
 
     The votes give lower bounds of the scores, of which the one in place ``count`` is the ``bar``. A category without
     votes gets at most the ``slack``, the sum of each feature's heaviest unread rule, and one with votes at most its
     ``gain`` more. Articles whose slack reaches the bar are searched again with more votes, until none is left.
+    During the search a category goes by its ``code``, a hash of its name.
     """
-    found = []
-    while True:
-        heaviest = materialize(top_per_group(rules, _FEATURE, "weight DESC, category", votes + 1))
-        unread = heaviest.where(f"place > {votes}").selectExpr(*_FEATURE, "weight AS unread")
-        voted = lookup(held, lookup(heaviest.where(f"place <= {votes}"), unread, _FEATURE, "left"), _FEATURE)
-        tallies = summarize(voted, ["article_id", "category"], tally="sum(weight)", gain="sum(weight - nvl(unread, 0))")
-        tallies = materialize(tallies)
-
-        leaders = top_per_group(tallies, ["article_id"], "tally DESC, category", count)
-        bars = summarize(leaders, ["article_id"], bar=f"max(if(place = {count}, tally, 0))")
-        slacks = summarize(lookup(held, unread, _FEATURE), ["article_id"], unread="sum(unread)")
-        bounds = bars.join(slacks, "article_id", "left").selectExpr(
-            "article_id", "bar", "nvl(unread, 0) AS slack", "unread IS NULL OR unread < bar AS settled"
+    coded, found, table = ranked.selectExpr("*", "xxhash64(category) AS code"), [], WorkTable()
+    entries = "coalesce(sum(size(features)), 0)"
+    pending = table.save(features, entries=entries)
+    while not found or table.metrics["entries"]:
+        tallies = _tallies(pending, table.metrics["entries"], coded, votes)
+        placed = tallies.selectExpr("*", "row_number() OVER (PARTITION BY article_id ORDER BY tally DESC) AS place")
+        bounds = placed.selectExpr(
+            "*",
+            f"max(if(place = {count}, tally, 0)) OVER (PARTITION BY article_id) AS bar",
+            "sum(unread) OVER (PARTITION BY article_id) AS slack",
         )
-        bounds = materialize(bounds)
-        found.append(tallies.join(bounds, "article_id").where("settled AND gain + slack >= bar"))
-        unsettled = bounds.where("NOT settled")
-        if unsettled.isEmpty():
-            return reduce(DataFrame.union, found).select("article_id", "category")
-        held, votes = held.join(unsettled, "article_id", "left_semi"), votes * _WIDENING
+        # Weightless rules are read in the order in which ties are broken, so the unread ones cannot win a place
+        # once the votes name enough categories. A fallback rule may name one for the second time.
+        settled = f"slack IS NULL OR slack < bar OR (slack = 0 AND {votes} >= {2 * count}) AS settled"
+        kept = bounds.selectExpr("*", settled).where("if(settled, gain + nvl(slack, 0) >= bar, place = 1)")
+        kept = materialize(kept.select("article_id", "code", "settled"))
+        found.append(kept.where("settled"))
+        pending = table.save(pending.join(kept.where("NOT settled"), "article_id", "left_semi"), entries=entries)
+        votes *= _WIDENING
+    named = lookup(shuffled(_stacked(*found)), coded.select("code", "category").distinct(), ["code"])
+    return materialize(named.select("article_id", "category"))
+
+
+def _tallies(features: DataFrame, entries: int, coded: DataFrame, votes: int) -> DataFrame:
+    """The ``tally`` and ``gain`` of each ``(article_id, code)``, for articles with ``entries`` features in all.
+
+    A feature's votes travel as one list to the task that counts for the article. Its first vote also brings the
+    weight of the heaviest ``unread`` rule.
+    """
+    held = features.selectExpr("article_id", "lang", "explode(features) AS feature")
+    heaviest = coded.where(f"place <= {votes + 1}")
+    if entries <= SMALL_TABLE_ROWS:
+        heaviest = lookup_small(heaviest, held.select(*_FEATURE).distinct(), _FEATURE, "left_semi")
+    ballots = summarize(
+        heaviest,
+        _FEATURE,
+        votes=f"collect_list(if(place <= {votes}, struct(code, weight), NULL))",
+        unread=f"max(if(place > {votes}, weight, NULL))",
+    ).selectExpr(*_FEATURE, "votes.code AS codes", "votes.weight AS weights", "unread")
+    cast = in_bounded_tasks(lookup(shuffled(held), ballots, _FEATURE), ["article_id"], entries * votes)
+    return summarize(
+        cast.selectExpr("*", "posexplode(codes) AS (vote, code)"),
+        ["article_id", "code"],
+        tally="sum(weights[vote])",
+        gain="sum(weights[vote] - nvl(unread, 0))",
+        unread="sum(if(vote = 0, unread, NULL))",
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wikiframes.sources.workspace import materialize
 
 SMALL_TABLE_ROWS = 100_000
+ROWS_PER_TASK = 2_000_000
 
 # The default of spark.sql.optimizer.windowGroupLimitThreshold.
 _EARLY_LIMIT = 1000
@@ -49,6 +50,16 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], load: int) -> DataFrame:
+    """Partition by ``keys`` for next steps that hold ``load`` rows in all, about ``ROWS_PER_TASK`` in a task at most.
+
+    Adaptive execution sizes tasks by the bytes that they read, which says little about rows that are unpacked
+    afterwards. Groupings and windows whose keys include ``keys`` need no further shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, load // ROWS_PER_TASK + 1), *keys)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """The first ``count`` rows of each group in the SQL ``order``, numbered from 1 in ``place``.
 
