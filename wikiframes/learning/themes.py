@@ -1,17 +1,29 @@
 """Themes found in article text alone, by spherical k-means over tf-idf vectors.
 
-All languages are clustered in the same steps. The centres are a table with a row per word, so the whole
-vocabulary is used however large it is.
+All languages are clustered in the same steps. The whole vocabulary is used however large it is: the centres'
+weights for a bounded number of frequent words are sent to the articles, and the rarer words meet in a shuffle.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain, repeat
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wikiframes.learning.features import measures
 from wikiframes.operators.articles import current_articles
-from wikiframes.operators.relational import lookup, lookup_small, summarize, top_per_group
+from wikiframes.operators.relational import (
+    SMALL_TABLE_ROWS,
+    in_bounded_tasks,
+    lookup,
+    lookup_small,
+    shuffled,
+    summarize,
+    top_per_group,
+)
 from wikiframes.operators.search import word_counts, word_spread
 from wikiframes.sources.workspace import WorkTable, materialize
 
@@ -47,35 +59,67 @@ def word_vectors(articles: DataFrame) -> DataFrame:
     )
 
 
-def cluster(vectors: DataFrame, themes: int = 10, settled_share: float = 0.01) -> Clustering:
+def cluster(
+    vectors: DataFrame, themes: int = 10, settled_share: float = 0.01, frequent_words: int = SMALL_TABLE_ROWS
+) -> Clustering:
     """``(article_id, lang, theme)`` for every article that has a word; themes count from 0 in each language.
 
-    Steps go on until one moves no more than ``settled_share`` of the articles.
+    Steps go on until one moves no more than ``settled_share`` of the articles. Each broadcasts the centres' weights
+    for ``frequent_words`` words. More of them mean less to shuffle, but never another result.
     """
     table = WorkTable()
-    pages = summarize(vectors, ["article_id", "lang"], own="sum(weight * weight)")
-    assigned = table.save(pages.selectExpr("*", f"int(pmod(xxhash64(article_id), {themes})) AS theme"))
-    entries = vectors.select("article_id", "term", "weight")
-    sums = {f"centre{no}": f"sum(if(theme = {no}, weight, 0))" for no in range(themes)}
-    with WorkTable() as centre_table:
+    pages = summarize(vectors, ["article_id", "lang"], own="sum(weight * weight)", words="count(*)")
+    started = pages.selectExpr("*", f"int(pmod(xxhash64(article_id), {themes})) AS theme")
+    assigned = table.save(started, entries="coalesce(sum(words), 0)").drop("words")
+    with _by_article(vectors, table.metrics["entries"], frequent_words) as entries, WorkTable() as product_table:
         for step, left_out in enumerate(chain(_LEFT_OUT, repeat(0)), start=1):
-            centres = centre_table.save(summarize(entries.join(assigned, "article_id"), ["lang", "term"], **sums))
-            reassigned = _reassign(entries, assigned, centres, themes, left_out)
+            reassigned = _reassign(product_table.save(_with_products(entries, assigned, themes)), themes, left_out)
             assigned = table.save(reassigned, moved="coalesce(avg(int(moved)), 0)").drop("moved")
             if table.metrics["moved"] <= settled_share:
                 return Clustering(assigned.select("article_id", "lang", "theme"), step, table.metrics["moved"])
 
 
-def _reassign(entries: DataFrame, assigned: DataFrame, centres: DataFrame, themes: int, left_out: float) -> DataFrame:
+@contextmanager
+def _by_article(vectors: DataFrame, size: int, frequent_words: int) -> Iterator[DataFrame]:
+    """``(article_id, term, weight, frequent)``, kept on the executors' disks in the order in which the steps join it.
+
+    A lost part is rebuilt from ``vectors``.
+    """
+    commonest = summarize(vectors, ["term"], holders="count(*)").orderBy(F.desc("holders"), "term")
+    marked = vectors.join(F.broadcast(commonest.limit(frequent_words)), "term", "left")
+    entries = marked.selectExpr("article_id", "term", "weight", "holders IS NOT NULL AS frequent")
+    entries = in_bounded_tasks(entries, ["article_id"], size).sortWithinPartitions("article_id")
+    try:
+        # Spark knows how persisted rows are partitioned only once it has computed them.
+        entries.persist(StorageLevel.DISK_ONLY).count()
+        yield entries
+    finally:
+        entries.unpersist()
+
+
+def _with_products(entries: DataFrame, assigned: DataFrame, themes: int) -> DataFrame:
+    """Add each article's dot products with the centres, which are the sums of their articles: ``dot0`` and so on."""
+    sums = {f"centre{no}": f"sum(if(theme = {no}, weight, 0))" for no in range(themes)}
+    placed = entries.join(shuffled(assigned), "article_id")
+    centres = summarize(placed.where("frequent"), ["term"], **sums)
+    frequent = entries.where("frequent").join(F.broadcast(centres), "term").select("article_id", "weight", *sums)
+    rare = placed.where("NOT frequent").selectExpr(
+        "article_id", "weight", *[f"{sql} OVER (PARTITION BY term) AS {name}" for name, sql in sums.items()]
+    )
+    dots = {f"dot{no}": f"sum(weight * centre{no})" for no in range(themes)}
+    return summarize(frequent.union(rare), ["article_id"], **dots).join(shuffled(assigned), "article_id")
+
+
+def _reassign(compared: DataFrame, themes: int, left_out: float) -> DataFrame:
     """Move each article to its nearest centre.
 
     The share ``left_out`` of the article's own part in its present centre does not count, or its rare words would
     hold it wherever it happened to start. With none left out this is a plain k-means step, and those converge.
     """
     numbers = range(themes)
-    lengths = summarize(centres, ["lang"], **{f"length{no}": f"float(sqrt(sum(pow(centre{no}, 2))))" for no in numbers})
-    dots = {f"dot{no}": f"sum(weight * centre{no})" for no in numbers}
-    compared = summarize(lookup(entries, centres, ["term"]), ["article_id"], **dots).join(assigned, "article_id")
+    # A centre's squared length is the sum of its products with its own articles.
+    roots = {f"length{no}": f"float(sqrt(sum(if(theme = {no}, double(dot{no}), 0))))" for no in numbers}
+    lengths = summarize(compared, ["lang"], **roots)
     own = f"{left_out}D * own"
     cosines = ", ".join(f"(dot{no} - if(theme = {no}, {own}, 0)) / greatest(length{no}, 1)" for no in numbers)
     scored = lookup_small(compared, lengths, ["lang"]).selectExpr("*", f"array({cosines}) AS cosines")
