@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wikiframes.learning.features import BIAS, UNIT, measures
-from wikiframes.operators.relational import lookup, lookup_small, summarize
+from wikiframes.operators.relational import in_bounded_tasks, lookup, lookup_small, shuffled, summarize
 
 # How many imagined sightings pull a feature's topic shares towards those of all features.
 SMOOTHING = 2
@@ -31,10 +31,15 @@ def predict(features: DataFrame, model: DataFrame) -> DataFrame:
     """``(article_id, predicted_topic, confidence)``; both are null if the model is empty.
 
     An article's features are far from independent, so for the confidence their evidence is damped by the
-    square root of their number.
+    square root of their number. A feature's weights travel as one list and are unpacked only in the task that
+    scores the article, so a task holds the scores of its own articles and no others.
     """
     held = features.selectExpr("article_id", "size(features) AS size", "explode(features) AS feature")
-    scores = summarize(lookup(held, model, ["feature"]), ["article_id", "size", "topic"], score="sum(weight)")
+    evidence = summarize(model, ["feature"], weights="collect_list(struct(topic, weight))")
+    load = features.count() * model.select("topic").distinct().count()
+    matched = in_bounded_tasks(lookup(shuffled(held), evidence, ["feature"]), ["article_id"], load)
+    weights = matched.selectExpr("article_id", "size", "inline(weights)")
+    scores = summarize(weights, ["article_id", "size", "topic"], score="sum(weight)")
     damped = scores.selectExpr("article_id", "topic", f"score / {UNIT} / sqrt(size) AS score")
     ranked = summarize(damped, ["article_id"], topics="sort_array(collect_list(struct(score, topic)), false)")
     best = ranked.selectExpr(
