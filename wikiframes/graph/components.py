@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wikiframes.graph.model import LinkGraph
 from wikiframes.graph.propagation import spread_minimum
-from wikiframes.operators.relational import first_per_group, lookup, lookup_small, summarize
+from wikiframes.operators.relational import first_per_group, lookup, lookup_small, shuffled, summarize
 from wikiframes.sources.workspace import WorkTable, frees_work_tables, materialize
 
 _CONTRACTION_RADIUS = 5
@@ -38,12 +38,17 @@ def weak_components(graph: LinkGraph) -> DataFrame:
 def strong_components(graph: LinkGraph) -> DataFrame:
     """The groups of pages that can all reach each other, with ``in_core`` for each language's largest.
 
-    Nodes are ranked, the best connected first. Each learns the best rank that reaches it and the best that
+    The component of each language's best connected node, which holds most of a wiki, is taken out first. The other
+    nodes are ranked, the best connected first. Each learns the best rank that reaches it and the best that
     it reaches. Where the two agree, the node is in that rank's component. Of the rest, only nodes that agree
     with each other on both can share a component, so all other edges are dropped before the next pass.
     """
-    table, found = WorkTable(), graph.edges.selectExpr("source AS node", "source AS label").limit(0)
-    edges = table.save(_trimmed(graph.edges), left="count(*)")
+    table = WorkTable()
+    edges = table.save(_trimmed(graph.edges))
+    found = _hub_components(graph.pages, edges)
+    for end in ("source", "target"):
+        edges = lookup(shuffled(edges), found.selectExpr(f"node AS {end}"), [end], "anti")
+    edges = table.save(_trimmed(table.save(edges)), left="count(*)")
     while table.metrics["left"]:
         ranks = _ranks(edges)
         best = _best_ranks(ranks, edges)
@@ -92,8 +97,21 @@ def _trimmed(edges: DataFrame) -> DataFrame:
     return relabel_edges(edges, passed).select("source", "target")
 
 
+def _hub_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, label)`` for the nodes that both reach and are reached from their language's best connected node.
+
+    No edge leaves its language, so all hubs can spread the same value. A node is then settled as soon as it is
+    reached, and a long chain in one language does not keep the edges of all others in the search.
+    """
+    linked = materialize(shuffled(pages.select("node", "lang")).join(_degrees(edges), "node"))
+    hubs = first_per_group(linked, ["lang"], "passages DESC, node")
+    members = _best_ranks(hubs.selectExpr("node", "0 AS value"), edges).where("above = below")
+    labels = hubs.selectExpr("lang", "node AS label")
+    return materialize(lookup_small(shuffled(linked).join(members, "node"), labels, ["lang"]).select("node", "label"))
+
+
 def _ranks(edges: DataFrame) -> DataFrame:
-    """A different ``value`` for every node, lowest where most paths meet, which finds the giant component first."""
+    """A different ``value`` for every node, lowest where most paths meet, which finds the large components first."""
     ordered = _degrees(edges).orderBy(F.desc("passages"), F.xxhash64("node"))
     return materialize(ordered.selectExpr("node", "monotonically_increasing_id() AS value"))
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikiframes.operators.relational import lookup, summarize
+from wikiframes.operators.relational import lookup, shuffled, summarize
 from wikiframes.sources.workspace import WorkTable, materialize
 
 _HOPS_PER_TABLE = 6
@@ -34,7 +34,7 @@ def spread_minimum(seeds: DataFrame, edges: DataFrame, cost: int) -> DataFrame:
             if edges_serve_one_search and queries == 2 ** (len(set_aside) + 1):
                 settled = F.expr(f"NOT open AND value <= {table.metrics['lowest_open'] + cost}")
                 set_aside.append(materialize(best.where(settled)))
-                closed = set_aside[-1].withColumnRenamed("node", "target")
+                closed = shuffled(set_aside[-1].withColumnRenamed("node", "target"))
                 steps, best = step_table.save(lookup(steps, closed, [*scope, "target"], "anti")), best.where(~settled)
             best = table.save(_hop(best, steps), open="count_if(open)", lowest_open="min(if(open, value, NULL))")
             queries += 1
@@ -44,16 +44,18 @@ def spread_minimum(seeds: DataFrame, edges: DataFrame, cost: int) -> DataFrame:
 def _hop(best: DataFrame, steps: DataFrame) -> DataFrame:
     """Carry the ``open`` values several hops further in one query.
 
-    Each value counts its hops within the query in its lowest digit. Only those that the very last hop
-    improved have not been passed on yet, and stay open.
+    Each value counts its hops within the query in its lowest digit. A hop passes on only the values that the
+    one before it improved. Those that the very last hop improved have not been passed on yet, and stay open.
     """
     keys = [name for name in best.columns if name not in ("value", "open")]
     onward = ["target AS node" if name == "node" else name for name in keys]
     known = best.selectExpr(*keys, f"value * {_SCALE} AS code", "open")
     reached = known.where("open")
+    # Spark infers this filter for all hops but the last. With it they are alike, and share one shuffle of the steps.
+    steps = steps.where("target IS NOT NULL")
     for hop in range(1, _HOPS_PER_TABLE + 1):
         joined = lookup(steps, reached, [name for name in keys if name in steps.columns])
-        moved = joined.selectExpr(*onward, "code + step AS code")
+        moved = joined.where(f"step = 0 OR code % {_SCALE} = {hop - 1}").selectExpr(*onward, "code + step AS code")
         if hop == _HOPS_PER_TABLE:
             moved = moved.union(known.drop("open"))
         reached = summarize(moved, keys, code="min(code)")
