@@ -30,6 +30,9 @@ from wikiframes.sources.workspace import WorkTable, materialize
 # The length of an article's vector. Its weights are rounded up to whole numbers.
 _LENGTH = 1000
 
+# About how many bytes of text make a word. This only decides how many tasks count the words.
+_WORD_BYTES = 6
+
 # How much of an article's own part in its centre is ignored in the first steps. Later ones ignore none, and settle.
 _LEFT_OUT = (1, 1, 1, 1, 1, 1, 1, 0.7, 0.3)
 
@@ -50,7 +53,9 @@ def word_vectors(articles: DataFrame) -> DataFrame:
     pages = current_articles(articles, "paragraphs")
     editions = summarize(current_articles(articles), ["lang"], pages="count(*)")
     rarity = lookup_small(word_spread(pages), editions, ["lang"])
-    raw = lookup(word_counts(pages), rarity, ["lang", "word"]).selectExpr(
+    text_bytes = measures(articles, size="coalesce(sum(octet_length(concat_ws(' ', paragraphs))), 0)")["size"]
+    counts = word_counts(in_bounded_tasks(pages, ["article_id"], text_bytes // _WORD_BYTES))
+    raw = lookup(counts, rarity, ["lang", "word"]).selectExpr(
         "article_id", "lang", "word", "ceil(100 * (1 + ln(occurrences)) * ln((pages + 1) / word_pages)) AS raw"
     )
     weight = f"ceil({_LENGTH} * raw / sqrt(sum(raw * raw) OVER (PARTITION BY article_id)))"
