@@ -9,6 +9,7 @@ import pytest
 from tests.llm.support import documents, odd_documents, prose, words_of
 from tests.support import assert_rows, plan_of, rows_of
 from wikiframes.llm.line_dedup import remove_similar_lines
+from wikiframes.operators.relational import summarize
 from wikiframes.sources.workspace import WorkTable
 
 
@@ -44,6 +45,27 @@ def test_the_filters_lose_no_match(spark, threshold, bits):
     assert_rows(remove_similar_lines(documents(spark, rows), threshold, bits), brute_force(rows, threshold))
 
 
+def test_near_copies_are_not_candidates_at_every_word_they_share(spark, work_rows):
+    rng = random.Random(2)
+    lines = [" ".join(f"w{number}" for number in rng.sample(range(1000), 80)) for _ in range(100)]
+    rows = list(enumerate(lines + [f"{line} the" for line in lines]))
+    assert_rows(remove_similar_lines(documents(spark, rows)), brute_force(rows, 0.75))
+    joined = [count for name, counts in work_rows.items() if name.endswith("Join") for count in counts]
+    assert len(rows) <= max(joined) <= 4 * len(rows)
+
+
+def test_a_large_group_spare_spaces_and_words_with_clashing_hashes(spark):
+    codes = spark.range(400_000).selectExpr("concat('w', id) AS word", "(xxhash64(word) >>> 8) & 4294967295 AS code")
+    clashes = summarize(codes, ["code"], one="min(word)", other="max(word)").where("one != other").collect()
+    assert clashes
+    lines = [f"{prose(6, 60)} copy{number}" for number in range(150)]
+    lines += ["a b c d e f g h i j k l"] * 20 + [" p  q ", "q p", " p  q r ", "p\tq\x0br\x0cs\r"]
+    for _, one, other in clashes:
+        lines += [one, other, f"{one} {other} a", f"{one} {other} a b", f"{one} c d", f"{other} c d", f"{other} c d e"]
+    rows = list(enumerate(lines))
+    assert_rows(remove_similar_lines(documents(spark, rows)), brute_force(rows, 0.75))
+
+
 def test_odd_rows_and_a_plan_without_python(spark, monkeypatch):
     plans, save = [], WorkTable.save
     monkeypatch.setattr(WorkTable, "save", lambda table, frame: plans.append(plan_of(frame)) or save(table, frame))

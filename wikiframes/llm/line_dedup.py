@@ -22,10 +22,15 @@ _WHITE_SPACE = "'\t\x0b\x0c\r '"
 # Trimming the start stops at the first word, whereas trimming the end indexes every character of the line.
 _HAS_WORD = f"trim(LEADING {_WHITE_SPACE} FROM line) != ''"
 
-# Unrelated sets differ in about 32 of 64 parity bits, so sets that may differ in over 20 words get 512 bits as well.
-_NARROW_DIFFERENCE = 20
+# Unrelated sets differ in about 64 of 128 parity bits, so sets that may differ in over 40 words get 512 bits as well.
+_NARROW_DIFFERENCE = 40
 _LANES = 8
 
+# About how many of its near copies an entry passes over before it takes one as its partner after all.
+_PATIENCE = 32
+
+_LOW_HALF = 2**32 - 1
+
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.75, frequency_bits: int = 18) -> DataFrame:
     """Remove each line whose set of words has a Jaccard similarity of ``threshold`` or more with an earlier line.
@@ -60,15 +65,14 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.75, frequency_bit
     return _keep_lines(docs, kept)
 
 
-def _words(line: str) -> str:
-    """SQL for the lower-case words of a line that has some. Patterns are slow, so only lines that need one get it."""
-    trimmed = f"btrim({line}, {_WHITE_SPACE})"
-    unusual = " OR ".join(f"contains({line}, '{gap}')" for gap in ("\t", "\x0b", "\x0c", "\r", "  "))
-    return rf"split(lower(if({unusual}, regexp_replace({trimmed}, r'[\t-\r ]+', ' '), trim({line}))), ' ')"
+def _normalized(line: str) -> str:
+    """SQL for a line in lower case with spaces between words. Patterns are slow, so only lines that need one get it."""
+    unusual = " OR ".join(f"contains({line}, '{gap}')" for gap in "\t\x0b\x0c\r")
+    return rf"lower(if({unusual}, regexp_replace({line}, r'[\t-\r]+', ' '), {line}))"
 
 
 def _frequency_classes(texts: DataFrame, bits: int) -> DataFrame:
-    """One row with one array: for each hash bucket, twice the binary logarithm of its count, in the top byte."""
+    """One row with one array: for each hash bucket, twice the binary logarithm of its count, as a byte."""
     # Splitting without a pattern is much cheaper, and miscounting the words next to a tab can only affect the order.
     lines = texts.selectExpr(f"explode({_LINES}) AS line")
     words = lines.selectExpr("explode(split(lower(line), ' ')) AS word")
@@ -76,87 +80,128 @@ def _frequency_classes(texts: DataFrame, bits: int) -> DataFrame:
     every_bucket = texts.sparkSession.range(1 << bits).selectExpr("int(id)", "1L")
     counts = summarize(counts.union(every_bucket), ["bucket"], count="sum(count)")
     in_order = "sort_array(collect_list(bucket * 128L + floor(2 * log2(count))))"
-    return counts.selectExpr(f"transform({in_order}, entry -> shiftleft(entry % 128, 56)) AS classes")
+    return counts.selectExpr(f"transform({in_order}, entry -> tinyint(entry % 128)) AS classes")
 
 
 def _distinct_sets(texts: DataFrame, frequencies: DataFrame, bits: int, ratio: Fraction) -> DataFrame:
     """One row per different word set: its ``size``, rarest words as ``prefix``, parities and ``first`` place.
 
-    A word stands as its hash with the frequency class in the top byte, so that sorting orders by rarity.
-    Exact repeats are merged before the shuffle, however many there are.
+    Exact repeats are merged before the shuffle, however many there are. ``set_id`` is stable once the rows are saved.
     """
     lines = texts.selectExpr("document", f"posexplode({_LINES}) AS (line_no, line)").where(_HAS_WORD)
-    frequency_class = f"coalesce(classes[shiftrightunsigned(hash(word), {32 - bits})], 0L)"
-    ranked = f"word -> {frequency_class} ^ shiftrightunsigned(xxhash64(word), 8)"
-    ordered = f"sort_array(array_distinct(transform({_words('line')}, {ranked})))"
+    ranked = f"transform(split({_normalized('line')}, ' '), word -> {_rank('word', bits)})"
+    # Spare spaces leave an empty word, which is cheaper to remove as a number than to look for in the text.
+    (empty,) = frequencies.selectExpr(_rank("''", bits)).first()
+    ordered = f"sort_array(array_remove(array_distinct({ranked}), {empty}L))"
     lines = lines.withColumn("classes", frequencies.scalar()).selectExpr("document", "line_no", f"{ordered} AS words")
     prefix_size = f"bigint(size(words)) * {ratio.denominator - ratio.numerator} DIV {ratio.denominator} + 1"
-    flip = f"if((word & {_LANES - 1}) = {{}}, bits ^ shiftleft(1L, hash(word)), bits)"
-    lanes = ", ".join(f"aggregate(words, 0L, (bits, word) -> {flip.format(lane)})" for lane in range(_LANES))
+    lanes = ", ".join(_parity(f"filter(words, word -> (word & {_LANES - 1}) = {lane})") for lane in range(_LANES))
     is_long = f"size(words) * {float(2 * (1 - ratio) / (1 + ratio))}D > {_NARROW_DIFFERENCE}"
     sets = lines.selectExpr(
-        "xxhash64(words) AS set_id",
+        "xxhash64(words) AS digest",
         "bigint(size(words)) AS size",
-        "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word))) AS parity",
+        f"{_parity('words')} AS parity",
+        f"{_parity('words', flips='word & 1L')} AS odd_parity",
         f"if({is_long}, array({lanes}), NULL) AS wide_parity",
         f"slice(words, 1, int({prefix_size})) AS prefix",
         "struct(document, line_no) AS place",
     )
-    return sets.groupBy("set_id", "size", "parity", "wide_parity", "prefix").agg(F.min("place").alias("first"))
+    sets = summarize(sets, sets.drop("place").columns, first="min(place)")
+    return sets.selectExpr("monotonically_increasing_id() AS set_id", "* EXCEPT (digest)")
+
+
+def _rank(word: str, bits: int) -> str:
+    """SQL for a word's hash with its frequency class in the top byte, so that sorting orders by rarity."""
+    frequency_class = f"coalesce(classes[shiftrightunsigned(hash({word}), {32 - bits})], 0L)"
+    return f"shiftleft({frequency_class}, 56) ^ shiftrightunsigned(xxhash64({word}), 8)"
+
+
+def _parity(words: str, flips: str = "1L") -> str:
+    """SQL for 64 bits, of which each ``word`` of ``words`` flips one, unless the SQL ``flips`` is 0 for it."""
+    return f"aggregate({words}, 0L, (bits, word) -> bits ^ shiftleft({flips}, hash(word)))"
 
 
 def _may_match(ratio: Fraction) -> Column:
-    """The join condition of prefix entries ``a`` and ``b``, which holds at the rarest shared word of any match.
+    """The filters on prefix entries ``a`` and ``b`` of one word, which any match passes at its rarest shared word.
 
-    Each word flips one bit of ``parity``, so every bit that differs stands for a word that only one side has.
+    Each word flips one bit of ``parity``, and ``odd_parity`` tells the flips of odd and even words apart. Every one
+    of these 128 bits that differs stands for a word that only one side has. That test rejects nearly all pairs, so
+    it comes first.
     """
     low, high = ratio.numerator, ratio.denominator
     length = f"{high} * least(a.size, b.size) >= {low} * greatest(a.size, b.size)"
     position = f"{high + low} * least(a.size - a.position, b.size - b.position) >= {low} * (a.size + b.size)"
-    parity = f"{high + low} * bit_count(a.parity ^ b.parity) <= {high - low} * (a.size + b.size)"
-    return F.expr(f"a.word = b.word AND {parity} AND {length} AND {position} AND a.set_id != b.set_id")
+    odd = "a.odd_parity ^ b.odd_parity"
+    parity = _few_differ(f"double(bit_count({odd})) + bit_count({odd} ^ a.parity ^ b.parity)", ratio)
+    return F.expr(f"{parity} AND a.set_id != b.set_id AND {length} AND {position}")
+
+
+def _few_differ(count: str, ratio: Fraction) -> str:
+    """SQL for whether sets ``a`` and ``b`` can match if at least ``count`` words are in only one of them.
+
+    Doubles are as exact here as integers, and need no overflow checks.
+    """
+    low, high = ratio.numerator, ratio.denominator
+    return f"{high + low}D * ({count}) <= {high - low}D * (double(a.size) + b.size)"
+
+
+def _with_partner(entries: DataFrame, condition: Column, key: str = "word") -> DataFrame:
+    """The entries ``a`` for which some entry ``b`` with the same ``key`` meets the condition."""
+    return entries.alias("a").join(entries.alias("b"), F.expr(f"(a.{key}) = (b.{key})") & condition, "left_semi")
 
 
 def _entries_with_candidates(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The prefix entries that pass the filters with some other set. Only these need their words fetched."""
-    entries = sets.selectExpr("set_id", "size", "parity", "posexplode(prefix) AS (position, word)")
-    return entries.alias("a").join(entries.alias("b"), _may_match(ratio), "left_semi")
+    """The prefix entries that pass the filters with some other set. Only these need their words fetched.
+
+    ``pair`` holds 32 bits each of a word and the one before it. Words that agree in those bits only add candidates.
+    Sets with the same pair have met at the word before, so near copies need few of their entries. Some such
+    partners count all the same, or each entry of a large group of near copies would search the whole group.
+    """
+    # Columns read from files count as nullable, which would cost the join a test for each of them in every comparison.
+    columns = [f"coalesce({name}, 0L) AS {name}" for name in ("set_id", "size", "parity", "odd_parity")]
+    pair = f"coalesce(shiftleft(get(prefix, position - 1), 32), 0L) | coalesce(word & {_LOW_HALF}, 0L) AS pair"
+    entries = sets.selectExpr("*", "posexplode(prefix) AS (position, word)").selectExpr("position", *columns, pair)
+    unmet = "a.pair != b.pair OR least(a.position, b.position) = 0"
+    taken_anyway = f"(hash(a.set_id) ^ hash(b.set_id)) % {_PATIENCE} = 0"
+    word = f"pair & {_LOW_HALF}"
+    found = _with_partner(entries, _may_match(ratio) & F.expr(f"{unmet} OR {taken_anyway}"), word)
+    return found.selectExpr("* EXCEPT (pair)", f"{word} AS word")
 
 
 def _close_in_wide_parity(entries: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The entries that still have a partner when long sets are held to the same bound on their ``wide_parity``."""
-    keys, low, high = ["set_id", "size", "parity"], ratio.numerator, ratio.denominator
-    wide = lookup(entries, sets.where("wide_parity IS NOT NULL").select(*keys, "wide_parity"), keys, "left")
+    wide = lookup(entries, sets.where("wide_parity IS NOT NULL").select("set_id", "wide_parity"), ["set_id"], "left")
     differing = " + ".join(f"bit_count(a.wide_parity[{lane}] ^ b.wide_parity[{lane}])" for lane in range(_LANES))
-    close = F.expr(f"{high + low} * coalesce({differing}, 0) <= {high - low} * (a.size + b.size)")
-    return wide.alias("a").join(wide.alias("b"), _may_match(ratio) & close, "left_semi").drop("wide_parity")
+    close = F.expr(_few_differ(f"coalesce({differing}, 0)", ratio))
+    return _with_partner(wide, _may_match(ratio) & close).drop("wide_parity")
 
 
 def _without_redundant_words(entries: DataFrame) -> DataFrame:
-    """Of prefix words that bring the very same sets together keep the rarest, as long near copies share many."""
-    words = entries.groupBy("word").agg(F.bit_xor("set_id").alias("members"))
-    return lookup(entries, words.groupBy("members").agg(F.min("word").alias("word")).select("word"), ["word"])
+    """Of prefix words that bring the very same sets together keep one, at the position of the rarest."""
+    words = summarize(entries, ["word"], members="sum(cast(xxhash64(set_id) AS decimal(20)))")
+    keys = ["set_id", "size", "parity", "odd_parity", "members"]
+    merged = summarize(lookup(entries, words, ["word"]), keys, position="min(position)", word="min(word)")
+    return merged.drop("members")
 
 
 def _with_words(entries: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row per set with its ``entries``, its ``first`` place and the ``words`` of the line there."""
-    keys = ["set_id", "size", "parity"]
+    """One row per set with its ``entries``, its ``first`` place and the ``_normalized`` ``line`` there."""
+    keys = ["set_id", "size", "parity", "odd_parity"]
     per_set = entries.groupBy(*keys).agg(F.collect_list(F.struct("position", "word")).alias("entries"))
-    placed = per_set.join(sets.select(*keys, "first"), keys)
+    placed = per_set.join(sets.select("set_id", "first"), "set_id")
     wanted = placed.groupBy("first.document").agg(F.collect_list(F.struct(*placed.columns)).alias("wanted"))
-    worded = f"struct(line, array_distinct({_words('lines[line.first.line_no]')}) AS words)"
+    worded = f"struct(placed, {_normalized('lines[placed.first.line_no]')} AS line)"
     lines = lookup(texts, wanted, ["document"]).selectExpr("wanted", f"explode(array({_LINES})) AS lines")
-    fetched = lines.selectExpr(f"inline(transform(wanted, line -> {worded}))")
-    return fetched.select("line.*", "words").distinct()
+    fetched = lines.selectExpr(f"inline(transform(wanted, placed -> {worded}))")
+    return fetched.select("placed.*", "line").distinct()
 
 
 def _with_earlier_match(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The ``first`` places of the sets that an earlier one is verified to match."""
     entries = sets.selectExpr("* EXCEPT (entries)", "inline(entries)")
-    overlap = "bigint(size(array_intersect(a.words, b.words)))"
+    overlap = "bigint(size(array_remove(array_intersect(split(a.line, ' '), split(b.line, ' ')), '')))"
     similar = f"{ratio.denominator + ratio.numerator} * {overlap} >= {ratio.numerator} * (a.size + b.size)"
-    condition = _may_match(ratio) & F.expr(f"b.first < a.first AND {similar}")
-    return entries.alias("a").join(entries.alias("b"), condition, "left_semi").select("first")
+    return _with_partner(entries, _may_match(ratio) & F.expr(f"b.first < a.first AND {similar}")).select("first")
 
 
 def _kept_line_numbers(sets: DataFrame, matched: DataFrame) -> DataFrame:
