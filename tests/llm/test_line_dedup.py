@@ -54,6 +54,25 @@ def test_near_copies_are_not_candidates_at_every_word_they_share(spark, work_row
     assert len(rows) <= max(joined) <= 4 * len(rows)
 
 
+def test_a_repeated_line_is_split_into_words_once(spark, work_rows):
+    line = prose(7, 50)
+    rows = [(number, f"{line}\n{line.upper()}") for number in range(100)]
+    assert_rows(remove_similar_lines(documents(spark, rows)), brute_force(rows, 0.75))
+    assert max(work_rows["Generate"]) == 2 * len(rows)
+
+
+@pytest.mark.parametrize("threshold", [1, 0.75, 0.3])
+def test_lines_of_every_size_match_exactly_up_to_the_threshold(spark, threshold):
+    lines = []
+    for size in range(1, 135):
+        largest = int(size / Fraction(str(threshold)))
+        for case, sizes in enumerate([(size, largest), (largest, size), (size, largest + 1)]):
+            # The shorter line is the end of the longer one, whose own words are rarer and so fill its prefix.
+            lines += [" ".join(f"w{size}.{case}.{number}" for number in range(count, 0, -1)) for count in sizes]
+    rows = [(start, "\n".join(lines[start : start + 101])) for start in range(0, len(lines), 101)]
+    assert_rows(remove_similar_lines(documents(spark, rows), threshold, 22), brute_force(rows, threshold))
+
+
 def test_a_large_group_spare_spaces_and_words_with_clashing_hashes(spark):
     codes = spark.range(400_000).selectExpr("concat('w', id) AS word", "(xxhash64(word) >>> 8) & 4294967295 AS code")
     clashes = summarize(codes, ["code"], one="min(word)", other="max(word)").where("one != other").collect()

@@ -2,7 +2,7 @@
 
 The join follows PPJoin (Xiao, Wang, Lin and Yu, 2008). With the words of all lines in one order, rarest first,
 two similar lines must share one of their first few words. Only those prefixes are joined, under bounds on the
-lines' sizes and on the overlap that the shared word's positions leave possible. Both joins here are semi joins,
+lines' sizes and on the overlap that the shared word's positions leave possible. The self joins here are semi joins,
 which stop at a line's first partner, so the pairs of a large group of near copies are never listed.
 """
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wikiframes.llm.tables import DOCUMENT_KEY
 from wikiframes.llm.tasks import Steps, release_shuffles
-from wikiframes.operators.relational import lookup, summarize
-from wikiframes.sources.workspace import materialize
+from wikiframes.operators.relational import lookup, shuffled, summarize
+from wikiframes.sources.workspace import WorkTable, materialize
 
 _LINES = "split(text, '\\n')"
 _WHITE_SPACE = "'\t\x0b\x0c\r '"
@@ -31,6 +31,12 @@ _PATIENCE = 32
 
 _LOW_HALF = 2**32 - 1
 
+# Word buckets counted in one row. Spark aggregates much faster while a task has at most 65,536 groups.
+_BLOCK = 8
+
+# The lines are on disk at the same time as the largest shuffle, so they are compressed harder than other steps.
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.75, frequency_bits: int = 18) -> DataFrame:
     """Remove each line whose set of words has a Jaccard similarity of ``threshold`` or more with an earlier line.
@@ -43,24 +49,22 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.75, frequency_bit
     whole. Null ids come first, rows that share an id are ordered by a hash of their texts, and rows equal in both
     are one document and get the same result. An empty table stays empty.
 
-    Word frequencies are counted over all texts in ``2 ** frequency_bits`` hash buckets, which bounds the table
-    that every task needs. More buckets give a better order and fewer candidates, but never another result.
+    Word frequencies are counted over all different lines in ``2 ** frequency_bits`` hash buckets, which bounds the
+    table that every task needs. More buckets give a better order and fewer candidates, but never another result.
     """
     if not 0 < threshold <= 1 or not 1 <= frequency_bits <= 24:
         raise ValueError("threshold must be above 0 and at most 1, and frequency_bits from 1 to 24")
     spark, ratio = docs.sparkSession, Fraction(threshold).limit_denominator(10_000)
-    texts = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
     with Steps() as steps:
-        frequencies = steps.save(_frequency_classes(texts, frequency_bits))
-        sets = steps.save(_distinct_sets(texts, frequencies, frequency_bits, ratio))
-        release_shuffles(spark)
-        candidates = steps.save(_entries_with_candidates(sets, ratio))
+        lines = steps.enter_context(WorkTable(options=_COMPACT)).save(_distinct_lines(docs))
         release_shuffles(spark)
-        candidates = steps.save(_without_redundant_words(steps.save(_close_in_wide_parity(candidates, sets, ratio))))
+        frequencies = steps.save(_frequency_classes(lines, frequency_bits))
+        candidates = steps.save(_entries_with_candidates(_word_sets(lines, frequencies, frequency_bits), ratio))
         release_shuffles(spark)
-        worded = steps.save(_with_words(candidates, sets, texts))
+        worded = steps.save(_candidate_lines(candidates, lines, ratio))
+        candidates = steps.save(_without_redundant_words(steps.save(_close_in_wide_parity(candidates, worded, ratio))))
         release_shuffles(spark)
-        kept = materialize(_kept_line_numbers(sets, _with_earlier_match(worded, ratio)))
+        kept = materialize(_kept_line_numbers(lines, _with_earlier_match(candidates, worded, ratio)))
     release_shuffles(spark)
     return _keep_lines(docs, kept)
 
@@ -71,43 +75,59 @@ def _normalized(line: str) -> str:
     return rf"lower(if({unusual}, regexp_replace({line}, r'[\t-\r]+', ' '), {line}))"
 
 
-def _frequency_classes(texts: DataFrame, bits: int) -> DataFrame:
-    """One row with one array: for each hash bucket, twice the binary logarithm of its count, as a byte."""
-    # Splitting without a pattern is much cheaper, and miscounting the words next to a tab can only affect the order.
-    lines = texts.selectExpr(f"explode({_LINES}) AS line")
-    words = lines.selectExpr("explode(split(lower(line), ' ')) AS word")
-    counts = words.groupBy(F.expr(f"shiftrightunsigned(hash(word), {32 - bits}) AS bucket")).count()
-    every_bucket = texts.sparkSession.range(1 << bits).selectExpr("int(id)", "1L")
-    counts = summarize(counts.union(every_bucket), ["bucket"], count="sum(count)")
-    in_order = "sort_array(collect_list(bucket * 128L + floor(2 * log2(count))))"
-    return counts.selectExpr(f"transform({in_order}, entry -> tinyint(entry % 128)) AS classes")
-
-
-def _distinct_sets(texts: DataFrame, frequencies: DataFrame, bits: int, ratio: Fraction) -> DataFrame:
-    """One row per different word set: its ``size``, rarest words as ``prefix``, parities and ``first`` place.
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """One row per different ``_normalized`` ``line``, with its ``first`` place. Only these are split into words.
 
     Exact repeats are merged before the shuffle, however many there are. ``set_id`` is stable once the rows are saved.
     """
+    texts = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
     lines = texts.selectExpr("document", f"posexplode({_LINES}) AS (line_no, line)").where(_HAS_WORD)
-    ranked = f"transform(split({_normalized('line')}, ' '), word -> {_rank('word', bits)})"
+    lines = lines.selectExpr(f"{_normalized('line')} AS line", "struct(document, line_no) AS place")
+    # This grouping sorts its rows, which is quicker by a number than by text.
+    lines = summarize(lines.withColumn("digest", F.xxhash64("line")), ["digest", "line"], first="min(place)")
+    return lines.selectExpr("monotonically_increasing_id() AS set_id", "first", "line")
+
+
+def _frequency_classes(lines: DataFrame, bits: int) -> DataFrame:
+    """One row with one array: for each hash bucket, twice the binary logarithm of its count, as a byte."""
+    words = lines.selectExpr("explode(split(line, ' ')) AS word")
+    buckets = words.selectExpr(f"shiftrightunsigned(hash(word), {32 - bits}) AS bucket")
+    marks = buckets.selectExpr(f"bucket DIV {_BLOCK} AS block", f"shiftleft(1L, bucket & {_BLOCK - 1}) AS mark")
+    sums = {f"count_{slot}": f"sum(shiftright(mark, {slot}) & 1L)" for slot in range(_BLOCK)}
+    every_block = lines.sparkSession.range(max((1 << bits) // _BLOCK, 1)).selectExpr("id", *["1L"] * _BLOCK)
+    counts = summarize(marks, ["block"], **sums).union(every_block)
+    classes = ", ".join(f"tinyint(floor(2 * log2(sum({count}))))" for count in sums)
+    blocks = summarize(counts, ["block"], part=f"array({classes})")
+    return blocks.selectExpr("flatten(sort_array(collect_list(struct(block, part))).part) AS classes")
+
+
+def _word_sets(lines: DataFrame, frequencies: DataFrame, bits: int) -> DataFrame:
+    """For each line its different ``words`` as ranks, rarest first, their number as ``size``, and their parities."""
+    ranked = f"transform(split(line, ' '), word -> {_rank('word', bits)})"
     # Spare spaces leave an empty word, which is cheaper to remove as a number than to look for in the text.
     (empty,) = frequencies.selectExpr(_rank("''", bits)).first()
-    ordered = f"sort_array(array_remove(array_distinct({ranked}), {empty}L))"
-    lines = lines.withColumn("classes", frequencies.scalar()).selectExpr("document", "line_no", f"{ordered} AS words")
-    prefix_size = f"bigint(size(words)) * {ratio.denominator - ratio.numerator} DIV {ratio.denominator} + 1"
-    lanes = ", ".join(_parity(f"filter(words, word -> (word & {_LANES - 1}) = {lane})") for lane in range(_LANES))
-    is_long = f"size(words) * {float(2 * (1 - ratio) / (1 + ratio))}D > {_NARROW_DIFFERENCE}"
-    sets = lines.selectExpr(
-        "xxhash64(words) AS digest",
-        "bigint(size(words)) AS size",
-        f"{_parity('words')} AS parity",
-        f"{_parity('words', flips='word & 1L')} AS odd_parity",
-        f"if({is_long}, array({lanes}), NULL) AS wide_parity",
-        f"slice(words, 1, int({prefix_size})) AS prefix",
-        "struct(document, line_no) AS place",
+    # Sorting the border in among the words divides them without another slow lambda call for each.
+    border = f"{_first_common_rank(frequencies)}L"
+    ordered = f"sort_array(concat(array_remove(array_distinct({ranked}), {empty}L), array({border})))"
+    sets = lines.withColumn("classes", frequencies.scalar()).selectExpr("set_id", f"{ordered} AS ordered")
+    cut = f"int(array_position(ordered, {border}))"
+    rare, common = f"slice(ordered, 1, {cut} - 1)", f"slice(ordered, {cut} + 1, size(ordered))"
+    sets = sets.selectExpr("set_id", f"{rare} AS rare", f"{common} AS common")
+    # Nullable columns would cost the join a test for each of them in every comparison.
+    return sets.selectExpr(
+        "concat(rare, common) AS words",
+        "coalesce(set_id, 0L) AS set_id",
+        "coalesce(size(rare) + size(common), 0L) AS size",
+        f"coalesce({_parity('rare')}, 0L) AS rare_parity",
+        f"coalesce({_parity('common')}, 0L) AS common_parity",
     )
-    sets = summarize(sets, sets.drop("place").columns, first="min(place)")
-    return sets.selectExpr("monotonically_increasing_id() AS set_id", "* EXCEPT (digest)")
+
+
+def _first_common_rank(frequencies: DataFrame) -> int:
+    """The rank below which lie a third of the counted words, which is about half of those that tell lines apart."""
+    classes = frequencies.selectExpr("explode(classes) AS class")
+    (last_rare,) = classes.selectExpr("int(percentile(class, 1 / 3, ceil(pow(2, class / 2)) - 1))").first()
+    return ((last_rare or 0) + 1) << 56
 
 
 def _rank(word: str, bits: int) -> str:
@@ -116,23 +136,22 @@ def _rank(word: str, bits: int) -> str:
     return f"shiftleft({frequency_class}, 56) ^ shiftrightunsigned(xxhash64({word}), 8)"
 
 
-def _parity(words: str, flips: str = "1L") -> str:
-    """SQL for 64 bits, of which each ``word`` of ``words`` flips one, unless the SQL ``flips`` is 0 for it."""
-    return f"aggregate({words}, 0L, (bits, word) -> bits ^ shiftleft({flips}, hash(word)))"
+def _parity(words: str) -> str:
+    """SQL for 64 bits, of which each of ``words`` flips one."""
+    return f"aggregate({words}, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word)))"
 
 
 def _may_match(ratio: Fraction) -> Column:
     """The filters on prefix entries ``a`` and ``b`` of one word, which any match passes at its rarest shared word.
 
-    Each word flips one bit of ``parity``, and ``odd_parity`` tells the flips of odd and even words apart. Every one
-    of these 128 bits that differs stands for a word that only one side has. That test rejects nearly all pairs, so
-    it comes first.
+    Each word flips one bit of either ``rare_parity`` or ``common_parity``. Every one of these 128 bits that differs
+    stands for a word that only one side has. That test rejects nearly all pairs, so it comes first.
     """
     low, high = ratio.numerator, ratio.denominator
     length = f"{high} * least(a.size, b.size) >= {low} * greatest(a.size, b.size)"
     position = f"{high + low} * least(a.size - a.position, b.size - b.position) >= {low} * (a.size + b.size)"
-    odd = "a.odd_parity ^ b.odd_parity"
-    parity = _few_differ(f"double(bit_count({odd})) + bit_count({odd} ^ a.parity ^ b.parity)", ratio)
+    differing = "double(bit_count(a.rare_parity ^ b.rare_parity)) + bit_count(a.common_parity ^ b.common_parity)"
+    parity = _few_differ(differing, ratio)
     return F.expr(f"{parity} AND a.set_id != b.set_id AND {length} AND {position}")
 
 
@@ -147,27 +166,65 @@ def _few_differ(count: str, ratio: Fraction) -> str:
 
 def _with_partner(entries: DataFrame, condition: Column, key: str = "word") -> DataFrame:
     """The entries ``a`` for which some entry ``b`` with the same ``key`` meets the condition."""
-    return entries.alias("a").join(entries.alias("b"), F.expr(f"(a.{key}) = (b.{key})") & condition, "left_semi")
+    same_key = F.expr(f"(a.{key}) = (b.{key})")
+    return entries.alias("a").join(shuffled(entries).alias("b"), same_key & condition, "left_semi")
+
+
+def _band_ratio(ratio: Fraction) -> str:
+    """SQL for the ratio of the sizes at which one band and the one before it begin."""
+    return f"{float(max(2, 1 / ratio))}D"
+
+
+def _band(size: str, ratio: Fraction) -> str:
+    """SQL for the number of the band that a set of this size lies in."""
+    return f"floor(log({_band_ratio(ratio)}, {size}))"
+
+
+def _prefix_entries(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each set's rarest words, with their ``position``, in every ``band`` of sizes where they can meet a match.
+
+    Two sets meet in the band of the larger one, so lines of very different lengths are never compared. A set enters
+    the band above its own only with the words that leave enough overlap for the smallest set there.
+    """
+    low, high = ratio.numerator, ratio.denominator
+    own, last = _band("size", ratio), _band(f"size * {high} DIV {low}", ratio)
+    bands = sets.selectExpr("*", f"posexplode(sequence({own}, {last})) AS (above, band)")
+    smallest = f"floor(pow({_band_ratio(ratio)}, band))"
+    overlap = f"if(above = 0, ceil(size * {low} / {high}), ceil((size + {smallest}) * {low} / {high + low}))"
+    return bands.selectExpr("*", f"posexplode(slice(words, 1, int(size - {overlap} + 1))) AS (position, word)")
 
 
 def _entries_with_candidates(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The prefix entries that pass the filters with some other set. Only these need their words fetched.
 
-    ``pair`` holds 32 bits each of a word and the one before it. Words that agree in those bits only add candidates.
-    Sets with the same pair have met at the word before, so near copies need few of their entries. Some such
-    partners count all the same, or each entry of a large group of near copies would search the whole group.
+    ``pair`` holds 32 bits each of a word mixed with its band and of the word before it. Words that agree in those
+    bits only add candidates. Sets with the same pair have met at the word before, so near copies need few of their
+    entries. Some such partners count all the same, or each entry of a large group of near copies would search the
+    whole group.
     """
-    # Columns read from files count as nullable, which would cost the join a test for each of them in every comparison.
-    columns = [f"coalesce({name}, 0L) AS {name}" for name in ("set_id", "size", "parity", "odd_parity")]
-    pair = f"coalesce(shiftleft(get(prefix, position - 1), 32), 0L) | coalesce(word & {_LOW_HALF}, 0L) AS pair"
-    entries = sets.selectExpr("*", "posexplode(prefix) AS (position, word)").selectExpr("position", *columns, pair)
-    unmet = "a.pair != b.pair OR least(a.position, b.position) = 0"
+    banded = f"(shiftleft(word, 1) ^ band) & {_LOW_HALF}"
+    pair = f"coalesce(shiftleft(get(words, position - 1), 32), 0L) | coalesce({banded}, 0L) AS pair"
+    entries = _prefix_entries(sets, ratio)
+    entries = entries.selectExpr("position", "size", pair, "rare_parity", "common_parity", "set_id")
+    # The lowest bit of a pair is that of its band, which is enough to tell the band from the one below.
+    in_their_band = f"((a.pair ^ {_band('greatest(a.size, b.size)', ratio)}) & 1) = 0"
+    unmet = f"(a.pair != b.pair OR least(a.position, b.position) = 0) AND {in_their_band}"
     taken_anyway = f"(hash(a.set_id) ^ hash(b.set_id)) % {_PATIENCE} = 0"
     word = f"pair & {_LOW_HALF}"
     found = _with_partner(entries, _may_match(ratio) & F.expr(f"{unmet} OR {taken_anyway}"), word)
     return found.selectExpr("* EXCEPT (pair)", f"{word} AS word")
 
 
+def _candidate_lines(entries: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
+    """The rows of ``lines`` that have an entry, with the 512 bits of ``wide_parity`` if their sets are long."""
+    wanted = lines.join(entries.select("set_id", "size").distinct(), "set_id")
+    is_long = f"size * {float(2 * (1 - ratio) / (1 + ratio))}D > {_NARROW_DIFFERENCE}"
+    hashes = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
+    wanted = wanted.selectExpr(*lines.columns, f"if({is_long}, {hashes}, NULL) AS words")
+    lanes = ", ".join(_parity(f"filter(words, word -> (word & {_LANES - 1}) = {lane})") for lane in range(_LANES))
+    return wanted.selectExpr(*lines.columns, f"if(words IS NULL, NULL, array({lanes})) AS wide_parity")
+
+
 def _close_in_wide_parity(entries: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The entries that still have a partner when long sets are held to the same bound on their ``wide_parity``."""
     wide = lookup(entries, sets.where("wide_parity IS NOT NULL").select("set_id", "wide_parity"), ["set_id"], "left")
@@ -179,27 +236,16 @@ def _close_in_wide_parity(entries: DataFrame, sets: DataFrame, ratio: Fraction)
 def _without_redundant_words(entries: DataFrame) -> DataFrame:
     """Of prefix words that bring the very same sets together keep one, at the position of the rarest."""
     words = summarize(entries, ["word"], members="sum(cast(xxhash64(set_id) AS decimal(20)))")
-    keys = ["set_id", "size", "parity", "odd_parity", "members"]
+    keys = ["set_id", "size", "rare_parity", "common_parity", "members"]
     merged = summarize(lookup(entries, words, ["word"]), keys, position="min(position)", word="min(word)")
     return merged.drop("members")
 
 
-def _with_words(entries: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row per set with its ``entries``, its ``first`` place and the ``_normalized`` ``line`` there."""
-    keys = ["set_id", "size", "parity", "odd_parity"]
-    per_set = entries.groupBy(*keys).agg(F.collect_list(F.struct("position", "word")).alias("entries"))
-    placed = per_set.join(sets.select("set_id", "first"), "set_id")
-    wanted = placed.groupBy("first.document").agg(F.collect_list(F.struct(*placed.columns)).alias("wanted"))
-    worded = f"struct(placed, {_normalized('lines[placed.first.line_no]')} AS line)"
-    lines = lookup(texts, wanted, ["document"]).selectExpr("wanted", f"explode(array({_LINES})) AS lines")
-    fetched = lines.selectExpr(f"inline(transform(wanted, placed -> {worded}))")
-    return fetched.select("placed.*", "line").distinct()
-
-
-def _with_earlier_match(sets: DataFrame, ratio: Fraction) -> DataFrame:
+def _with_earlier_match(entries: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The ``first`` places of the sets that an earlier one is verified to match."""
-    entries = sets.selectExpr("* EXCEPT (entries)", "inline(entries)")
-    overlap = "bigint(size(array_remove(array_intersect(split(a.line, ' '), split(b.line, ' ')), '')))"
+    entries = lookup(entries, sets.drop("wide_parity"), ["set_id"])
+    # A difference takes half as many hash lookups as an intersection.
+    overlap = "(a.size - size(array_remove(array_except(split(a.line, ' '), split(b.line, ' ')), '')))"
     similar = f"{ratio.denominator + ratio.numerator} * {overlap} >= {ratio.numerator} * (a.size + b.size)"
     return _with_partner(entries, _may_match(ratio) & F.expr(f"b.first < a.first AND {similar}")).select("first")
 
@@ -207,8 +253,12 @@ def _with_earlier_match(sets: DataFrame, ratio: Fraction) -> DataFrame:
 def _kept_line_numbers(sets: DataFrame, matched: DataFrame) -> DataFrame:
     """For each ``document``, the lines that are the first with their words and match no earlier one."""
     places = sets.selectExpr("first.*", "false AS matched").union(matched.selectExpr("first.*", "true"))
-    kept = "array_except(collect_list(line_no), collect_list(if(matched, line_no, NULL)))"
-    return summarize(places.repartition("document"), ["document"], kept=kept)
+    # Lists are slow to collect, so every 32 lines of a document are first gathered as the bits of one number.
+    marks = places.selectExpr("document", "line_no & -32 AS start", "shiftleft(1, line_no) AS mark", "matched")
+    unmatched = "bit_or(mark) ^ bit_or(if(matched, mark, 0))"
+    runs = summarize(marks.repartition("document"), ["document", "start"], marks=unmatched)
+    numbers = "filter(sequence(start, start + 31), line_no -> getbit(marks, line_no - start) = 1)"
+    return summarize(runs, ["document"], kept=f"flatten(collect_list({numbers}))")
 
 
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:

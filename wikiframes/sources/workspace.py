@@ -67,10 +67,12 @@ class WorkTable:
 
     Saving a step frees the one before it, and the end of a ``with`` block frees the last. It is read
     back in the session ``reader`` if one is given: a micro-batch's own session lacks adaptive execution.
+    ``options`` go to the Parquet writer.
     """
 
-    def __init__(self, reader: SparkSession | None = None):
+    def __init__(self, reader: SparkSession | None = None, options: dict[str, str] | None = None):
         self._reader = reader
+        self._options = options or {}
         self.metrics: dict[str, Any] = {}
         self._draft: Draft | None = None
 
@@ -83,7 +85,7 @@ class WorkTable:
         observation = Observation()
         if metrics:
             frame = frame.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in metrics.items()])
-        frame.write.parquet(draft.path)
+        frame.write.options(**self._options).parquet(draft.path)
         self.metrics = observation.get if metrics else {}
         self.free()
         self._draft = draft
