entity_context_words: count each target's words in one task

Symptom: The query shuffled 428 MB to profile 25 MB of articles, and its tasks grew with the wiki.
Evidence: About 3 million rows of a target and a word crossed four shuffles of 92, 85, 124 and 59 MB: to be counted, twice to meet long lists, and to be ranked.
Fix: Send each paragraph as text to its targets and count and rank there, in tasks sized by their words. Only targets too large for a task and those in long lists still shuffle single words. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 655 -> 565 s, shuffle 3.44 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.15 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 873 -> 420 MB; at 6 GB of input CPU 3880 -> 1824 s, shuffle 27.08 -> 6.51 GB, spill 3.25 -> 0.00 GB, read 5.63 -> 7.42 GB, longest task 77 -> 12 s, peak JVM execution memory of a task 2181 -> 319 MB; with hot keys, at 1 GB of input CPU 748 -> 555 s, shuffle 3.44 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.15 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 873 -> 420 MB.

@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from wikiframes.functions.links import distinct_ids, spans_anchor
 from wikiframes.functions.text import code_points, text_between, words
 from wikiframes.operators.articles import current_articles, paragraph_rows
-from wikiframes.operators.relational import lookup, lookup_small, summarize, top_per_group
+from wikiframes.operators.relational import SMALL_TABLE_ROWS, lookup, lookup_small, summarize, top_per_group
 from wikiframes.sources.workspace import WorkTable, materialize
 
 # A paragraph with more pairs of a target and a word than this is a long list.
 LONG_LIST_PAIRS = 100_000
 
+# A task holds each word up to three times: in its partial count, its final count and its ranking.
+WORDS_PER_TASK = 300_000
+
 _TARGET = ["lang", "id"]
 _PARAGRAPH = ["article_id", "paragraph_no"]
+_MOST_USED = "occurrences DESC, word"
 
 
 def link_contexts(articles: DataFrame, width: int = 50) -> DataFrame:
@@ -39,32 +43,69 @@ def context_words(
     """The most frequent words of the paragraphs that link to each target.
 
     Words that occur in more than a tenth of a language's paragraphs tell nothing and are ignored.
+
+    A target's paragraphs are sent to one task, which counts and ranks their words. Single words are shuffled only for
+    hubs, which have too much text for one task, and for the targets of long lists.
     """
     rows = paragraph_rows(current_articles(articles, "paragraphs", "links")).where("paragraph IS NOT NULL")
     split = rows.withColumns({"words": words(F.col("paragraph")), "ids": distinct_ids(F.col("links"))})
-    is_long = f"bigint(size(ids)) * size(words) > {long_list_pairs} AS is_long"
+    pairs = "bigint(size(ids)) * size(words)"
     table = WorkTable()
-    paragraphs = table.save(split.selectExpr(*_PARAGRAPH, "lang", "words", "ids", is_long), lists="count_if(is_long)")
+    paragraphs = table.save(
+        split.selectExpr(*_PARAGRAPH, "lang", "words", "ids", f"{pairs} > {long_list_pairs} AS is_long"),
+        lists="count_if(is_long)",
+        load=f"coalesce(sum(if(is_long, 0, {pairs})), 0)",
+    )
 
     held = paragraphs.selectExpr("lang", "explode(array_distinct(words)) AS word")
     holders = summarize(held, ["lang", "word"], holders="count(*)")
     editions = summarize(paragraphs, ["lang"], total="count(*)")
-    common = lookup_small(holders, editions, ["lang"]).where("holders * 10 > total")
+    common = materialize(lookup_small(holders, editions, ["lang"]).where("holders * 10 > total"))
+
+    load = table.metrics["load"]
+    tasks = max(int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions")), load // WORDS_PER_TASK + 1)
+    # Hubs are defined by their share of the load, so they make a small table however large the wiki is.
+    hub_load = load // min(tasks, SMALL_TABLE_ROWS)
+    targets = materialize(_targets(paragraphs, hub_load).where(f"contexts >= {min_paragraphs}"))
+    hubs = targets.where("is_hub").select(_TARGET)
+
+    contexts = paragraphs.where("NOT is_long AND size(words) > 0").selectExpr("lang", "explode(ids) AS id", "words")
+    gathered = _by_target(lookup_small(contexts, hubs, _TARGET, "anti"), targets, tasks)
+    place = f"row_number() OVER (PARTITION BY lang, id ORDER BY {_MOST_USED}) AS place"
+    ranked = _word_uses(gathered, common, "in_list").selectExpr("*", place).where(f"place <= {count} OR in_list")
 
-    uses = _word_uses(paragraphs.where("NOT is_long"), common)
+    uses = _word_uses(lookup_small(contexts, hubs, _TARGET, "semi"), common)
     if table.metrics["lists"]:
+        ranked = materialize(ranked)
+        uses = uses.union(ranked.where("in_list").select(uses.columns))
         uses = _with_long_lists(uses, paragraphs.where("is_long"), common, count)
-    best = top_per_group(uses, _TARGET, "occurrences DESC, word", count)
-    targets = summarize(paragraphs.selectExpr("lang", "explode(ids) AS id"), _TARGET, contexts="count(*)")
-    profiled = best.join(targets.where(f"contexts >= {min_paragraphs}"), _TARGET)
-    return profiled.select(*_TARGET, "place", "word", "occurrences")
+        best = top_per_group(uses, _TARGET, _MOST_USED, count).join(targets.where("is_hub OR in_list"), _TARGET)
+    else:
+        best = top_per_group(uses, _TARGET, _MOST_USED, count)
+    columns = [*_TARGET, "place", "word", "occurrences"]
+    return ranked.where("NOT in_list").select(columns).union(best.select(columns))
+
+
+def _targets(paragraphs: DataFrame, hub_load: int) -> DataFrame:
+    """Each target's number of ``contexts``, its ``load`` of words outside long lists, ``in_list`` and ``is_hub``."""
+    links = paragraphs.selectExpr("lang", "explode(ids) AS id", "is_long", "if(is_long, 0, size(words)) AS load")
+    targets = summarize(links, _TARGET, contexts="count(*)", load="sum(load)", in_list="bool_or(is_long)")
+    return targets.selectExpr("*", f"load > {hub_load} AS is_hub")
+
+
+def _by_target(contexts: DataFrame, targets: DataFrame, tasks: int) -> DataFrame:
+    """The contexts of ``targets``, partitioned by target. Words travel as text, which is smaller than an array."""
+    texts = contexts.selectExpr(*_TARGET, "array_join(words, ' ') AS text").repartition(tasks, *_TARGET)
+    # A task has no more of these targets than it has words, so they fit a hash join, which spares sorting the text.
+    joined = texts.join(targets.where("load > 0").hint("shuffle_hash"), _TARGET)
+    return joined.selectExpr(*_TARGET, "in_list", "split(text, ' ') AS words")
 
 
-def _word_uses(paragraphs: DataFrame, common: DataFrame) -> DataFrame:
-    """The ``occurrences`` of every word that is not common in the paragraphs of each target."""
-    tokens = paragraphs.where("size(ids) > 0").selectExpr("lang", "ids", "explode(words) AS word")
+def _word_uses(contexts: DataFrame, common: DataFrame, *carry: str) -> DataFrame:
+    """The ``occurrences`` of every word that is not common in the contexts of each target."""
+    tokens = contexts.selectExpr(*_TARGET, *carry, "explode(words) AS word")
     telling = lookup_small(tokens, common, ["lang", "word"], "anti")
-    return summarize(telling.selectExpr("*", "explode(ids) AS id"), [*_TARGET, "word"], occurrences="count(*)")
+    return summarize(telling, [*_TARGET, *carry, "word"], occurrences="count(*)")
 
 
 def _with_long_lists(uses: DataFrame, lists: DataFrame, common: DataFrame, count: int) -> DataFrame:
@@ -78,8 +119,8 @@ def _with_long_lists(uses: DataFrame, lists: DataFrame, common: DataFrame, count
     kinds = summarize(listed, _TARGET, kind=f"struct({fingerprint})")
     peers = materialize(lookup(kinds, summarize(kinds, ["kind"], peer="min(id)"), ["kind"]).drop("kind"))
 
-    chosen = listed.join(peers.where("id = peer"), _TARGET).selectExpr(*_PARAGRAPH, "array(id) AS ids")
-    peer_lists = lists.drop("ids").join(chosen, _PARAGRAPH).repartition(*_PARAGRAPH, "ids")
+    chosen = listed.join(peers.where("id = peer"), _TARGET).select(*_PARAGRAPH, "id")
+    peer_lists = lists.drop("ids").join(chosen, _PARAGRAPH).repartition(*_PARAGRAPH, "id")
     sums = materialize(_word_uses(peer_lists, common).toDF("lang", "peer", "word", "listed"))
 
     best = lookup(peers, top_per_group(sums, ["lang", "peer"], "listed DESC, word", count), ["lang", "peer"])
