anchor_link_probability: count single words before the shuffle

Symptom: The query shuffled 231 MB for 25 MB of articles.
Evidence: Counting distinct articles sent every word of every page through a shuffle with its article id: 3.0 million rows and 49 MB, then 13 MB more to add them up.
Fix: A page lists each word once, so tasks now add up pages per word and shuffle only those sums. Ids still travel with longer phrases, and with all words if two pages share an id. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 483 -> 446 s, shuffle 2.33 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.78 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 352 -> 170 MB; at 6 GB of input CPU 2186 -> 1209 s, shuffle 13.55 -> 5.48 GB, spill 1.00 -> 0.00 GB, read 4.81 -> 5.02 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 1242 -> 302 MB; with hot keys, at 1 GB of input CPU 490 -> 453 s, shuffle 2.33 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.78 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 352 -> 170 MB.

@@ -9,6 +9,8 @@ from wikiframes.operators.relational import lookup, summarize
 from wikiframes.sources.workspace import materialize
 
 _PARAGRAPH = ["article_id", "paragraph_no"]
+_PHRASE = ["lang", "phrase"]
+_WORD = ["lang", "word"]
 
 
 def phrase_candidates(paragraphs: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -40,12 +42,13 @@ def anchor_link_probability(articles: DataFrame) -> DataFrame:
     linked_phrases = F.array_distinct(F.transform("anchors", phrase))
     pages = materialize(_with_words(pages).withColumn("anchors", linked_phrases).drop("wiki_title"))
     linked = pages.selectExpr("lang", "article_id", "explode(anchors) AS phrase").where("phrase != ''")
-    dictionary = summarize(linked, ["lang", "phrase"], linked_pages="count(*)")
+    dictionary = summarize(linked, _PHRASE, linked_pages="count(*)")
 
-    single = pages.selectExpr("lang", "article_id", "explode(array_distinct(flatten(array_compact(texts)))) AS phrase")
-    longer = phrase_candidates(_paragraph_words(pages), dictionary).select(linked.columns)
-    seen = summarize(linked.union(single).union(longer), ["lang", "phrase"], seen_pages="count(DISTINCT article_id)")
-    return dictionary.join(seen, ["lang", "phrase"]).selectExpr("*", "linked_pages / seen_pages AS link_probability")
+    single = materialize(_pages_per_word(pages))
+    runs = phrase_candidates(_paragraph_words(pages), dictionary).select(linked.columns)
+    longer = linked.where("contains(phrase, ' ')").union(runs)
+    seen = summarize(longer, _PHRASE, seen_pages="count(DISTINCT article_id)").union(single)
+    return dictionary.join(seen, _PHRASE).selectExpr("*", "linked_pages / seen_pages AS link_probability")
 
 
 def unlinked_title_mentions(articles: DataFrame) -> DataFrame:
@@ -68,3 +71,12 @@ def _with_words(pages: DataFrame) -> DataFrame:
 
 def _paragraph_words(pages: DataFrame, *carry: str) -> DataFrame:
     return pages.selectExpr("lang", "article_id", *carry, "posexplode(texts) AS (paragraph_no, words)")
+
+
+def _pages_per_word(pages: DataFrame) -> DataFrame:
+    """``seen_pages``: how many articles hold a word in their text or as a whole anchor."""
+    shown = "array_union(coalesce(flatten(array_compact(texts)), array()), coalesce(anchors, array()))"
+    held = pages.selectExpr("lang", "article_id", f"explode({shown}) AS word").where("NOT contains(word, ' ')")
+    # A page lists each word once, so ids need to be shuffled with the words only if two pages share one.
+    unique_ids = summarize(pages, ["lang", "article_id"], pages="count(article_id)").where("pages > 1").isEmpty()
+    return summarize(held, _WORD, seen_pages="count(article_id)" if unique_ids else "count(DISTINCT article_id)")
