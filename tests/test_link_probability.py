@@ -48,3 +48,20 @@ def test_single_words_are_counted_before_the_shuffle(spark, work_rows):
     pages = [page(no, f"P{no}", [f"w{word}" for word in range(50)], ["w1"]) for no in range(200)]
     last_step = operator_rows(anchor_link_probability(frame_of(spark, "wiki_articles", pages)))
     assert sum(last_step["Exchange"] + work_rows["Exchange"]) < 200 * 50 / 5
+
+
+def test_pairs_of_frequent_words_that_open_no_phrase_are_not_shuffled(spark, work_rows):
+    text = " ".join(f"w{word} blue" for word in range(50)) + " lake"
+    pages = [page(no, f"P{no}", [text], ["blue lake"] * (no % 2)) for no in range(200)]
+    result = anchor_link_probability(frame_of(spark, "wiki_articles", pages))
+    assert sum(operator_rows(result)["Exchange"] + work_rows["Exchange"]) < 200 * 100 / 5
+    assert [(row["linked_pages"], row["seen_pages"]) for row in rows_of(result)] == [(100, 200)]
+
+
+def test_only_words_with_a_large_share_are_broadcast(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("wikiframes.operators.phrases.SMALL_TABLE_ROWS", 10)
+    pages = [page(no, f"P{no}", [f"the rare{no} of the blue lake"], ["the blue lake"] * (no % 2)) for no in range(200)]
+    result = anchor_link_probability(frame_of(spark, "wiki_articles", pages))
+    assert max(operator_rows(result)["BroadcastExchange"]) < 10
+    assert [(row["linked_pages"], row["seen_pages"]) for row in rows_of(result)] == [(100, 200)]

anchor_link_probability: rule out word pairs before the shuffle

Symptom: The query still shuffled 194 MB for 25 MB of articles.
Evidence: All 3.4 million pairs of adjacent words, 87 MB, were shuffled to be looked up among the openings of link texts, though most open none.
Fix: Drop a pair where it is read if one of its words is frequent and no link text has that word in that position. Frequent means a share of all uses, so the broadcast lists stay under 100,000 words at any size. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 483 -> 446 s, shuffle 2.33 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.78 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 352 -> 170 MB; at 6 GB of input CPU 2186 -> 1209 s, shuffle 13.55 -> 5.48 GB, spill 1.00 -> 0.00 GB, read 4.81 -> 5.02 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 1242 -> 302 MB; with hot keys, at 1 GB of input CPU 490 -> 453 s, shuffle 2.33 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.78 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 352 -> 170 MB.

@@ -5,20 +5,22 @@ from pyspark.sql import functions as F
 
 from wikiframes.functions.text import phrase, words
 from wikiframes.operators.articles import current_articles, link_ids
-from wikiframes.operators.relational import lookup, summarize
-from wikiframes.sources.workspace import materialize
+from wikiframes.operators.relational import SMALL_TABLE_ROWS, lookup, lookup_small, summarize
+from wikiframes.sources.workspace import WorkTable, materialize
 
 _PARAGRAPH = ["article_id", "paragraph_no"]
 _PHRASE = ["lang", "phrase"]
 _WORD = ["lang", "word"]
 
 
-def phrase_candidates(paragraphs: DataFrame, phrases: DataFrame) -> DataFrame:
+def phrase_candidates(paragraphs: DataFrame, phrases: DataFrame, frequent: DataFrame | None = None) -> DataFrame:
     """Runs of words that include every occurrence of the ``(lang, phrase)`` rows with two words or more.
 
     ``paragraphs`` has ``lang``, ``article_id``, ``paragraph_no`` and ``words``. Each pair of adjacent words is
     looked up, as a hash, among the openings of the phrases. That tells which lengths are worth cutting out
     at that place, so phrases may have any length. The caller joins the ``phrase`` column to its dictionary.
+
+    ``frequent`` is a small table of ``(lang, word)`` by which pairs are ruled out before they are shuffled.
     """
     split = phrases.selectExpr("lang", "split(phrase, ' ') AS words").where("size(words) > 1")
     openings = summarize(
@@ -27,6 +29,8 @@ def phrase_candidates(paragraphs: DataFrame, phrases: DataFrame) -> DataFrame:
         lengths="collect_set(length)",
     )
     places = paragraphs.where("size(words) > 1").selectExpr("*", "explode(sequence(1, size(words) - 1)) AS place")
+    if frequent is not None:
+        places = _possible_openings(places, split, frequent)
     pairs = places.selectExpr(*_PARAGRAPH, "place", "xxhash64(lang, words[place - 1], words[place]) AS opening")
     hits = lookup(pairs, openings, ["opening"]).selectExpr(*_PARAGRAPH, "place", "explode(lengths) AS length")
     spans = summarize(hits, _PARAGRAPH, spans="collect_list(struct(place, length))")
@@ -42,10 +46,14 @@ def anchor_link_probability(articles: DataFrame) -> DataFrame:
     linked_phrases = F.array_distinct(F.transform("anchors", phrase))
     pages = materialize(_with_words(pages).withColumn("anchors", linked_phrases).drop("wiki_title"))
     linked = pages.selectExpr("lang", "article_id", "explode(anchors) AS phrase").where("phrase != ''")
-    dictionary = summarize(linked, _PHRASE, linked_pages="count(*)")
+    dictionary = materialize(summarize(linked, _PHRASE, linked_pages="count(*)"))
+
+    table = WorkTable()
+    single = table.save(_pages_per_word(pages), total="coalesce(sum(seen_pages), 0)")
+    # Frequent words are defined by their share of the total, so they make a small table however large the wiki is.
+    frequent = single.where(F.col("seen_pages") > table.metrics["total"] // SMALL_TABLE_ROWS).select(_WORD)
 
-    single = materialize(_pages_per_word(pages))
-    runs = phrase_candidates(_paragraph_words(pages), dictionary).select(linked.columns)
+    runs = phrase_candidates(_paragraph_words(pages), dictionary, frequent).select(linked.columns)
     longer = linked.where("contains(phrase, ' ')").union(runs)
     seen = summarize(longer, _PHRASE, seen_pages="count(DISTINCT article_id)").union(single)
     return dictionary.join(seen, _PHRASE).selectExpr("*", "linked_pages / seen_pages AS link_probability")
@@ -80,3 +88,12 @@ def _pages_per_word(pages: DataFrame) -> DataFrame:
     # A page lists each word once, so ids need to be shuffled with the words only if two pages share one.
     unique_ids = summarize(pages, ["lang", "article_id"], pages="count(article_id)").where("pages > 1").isEmpty()
     return summarize(held, _WORD, seen_pages="count(article_id)" if unique_ids else "count(DISTINCT article_id)")
+
+
+def _possible_openings(places: DataFrame, phrases: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Drop the places whose first or second word is a frequent one that no phrase has in that position."""
+    for no in range(2):
+        unused = lookup(frequent, phrases.selectExpr("lang", f"words[{no}] AS word").distinct(), _WORD, "anti")
+        worded = places.selectExpr("*", f"words[place - 1 + {no}] AS word")
+        places = lookup_small(worded, unused, _WORD, "anti").drop("word")
+    return places
