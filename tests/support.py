@@ -38,7 +38,7 @@ def plan_of(frame: DataFrame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def operator_rows(frame: DataFrame):
+def operator_rows(frame: DataFrame, exchange_metric="shuffleRecordsWritten"):
     """Run the frame and list, by operator name, how many rows each operator of its plan put out."""
     frame.collect()
     counts, pending = defaultdict(list), [frame._jdf.queryExecution().executedPlan()]
@@ -50,12 +50,17 @@ def operator_rows(frame: DataFrame):
             pending.append(node.executedPlan())
         elif name.endswith("QueryStage"):
             pending.append(node.plan())
-        rows = node.metrics().get("shuffleRecordsWritten" if name == "Exchange" else "numOutputRows")
+        rows = node.metrics().get(exchange_metric if name == "Exchange" else "numOutputRows")
         if rows.isDefined():
             counts[name].append(rows.get().value())
     return counts
 
 
+def shuffled_bytes(frame: DataFrame):
+    """Run the frame and add up the uncompressed size of its shuffles."""
+    return sum(operator_rows(frame, "dataSize")["Exchange"])
+
+
 def assert_rows(frame: DataFrame, expected, tolerance=1e-9):
     """The frame holds the expected dicts, in any order. They may have more keys than it has columns."""
     sides = [

@@ -3,8 +3,9 @@
 import pytest
 
 from tests import awkward
-from tests.support import assert_rows, frame_of, operator_rows, rows_of
-from wikiframes.operators.phrases import anchor_link_probability
+from tests.support import assert_rows, frame_of, operator_rows, rows_of, shuffled_bytes
+from wikiframes.operators.phrases import anchor_link_probability, phrase_candidates
+from wikiframes.sources.tables import local_table
 
 
 def page(article_id, name, paragraphs, anchors=(), lang="en", **changes):
@@ -65,3 +66,17 @@ def test_only_words_with_a_large_share_are_broadcast(spark, settings, monkeypatc
     result = anchor_link_probability(frame_of(spark, "wiki_articles", pages))
     assert max(operator_rows(result)["BroadcastExchange"]) < 10
     assert [(row["linked_pages"], row["seen_pages"]) for row in rows_of(result)] == [(100, 200)]
+
+
+def test_paragraphs_are_shuffled_at_about_the_size_of_their_text(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    words = [f"w{no}" for no in range(500)]
+    texts = [[*words, "blue", "lake"]] * 100 + [None, [], ["blue"]]
+    schema = "lang string, article_id bigint, paragraph_no int, words array<string>"
+    runs = phrase_candidates(
+        local_table(spark, [("en", no, 0, text) for no, text in enumerate(texts)], schema),
+        local_table(spark, [("en", "blue lake")], "lang string, phrase string"),
+        local_table(spark, [("en", word) for word in words], "lang string, word string"),
+    )
+    assert shuffled_bytes(runs) < 1.5 * 100 * len(" ".join(words))
+    assert [row["phrase"] for row in rows_of(runs)] == ["blue lake"] * 100

anchor_link_probability: shuffle paragraphs as text, not word arrays

Symptom: Joining paragraphs to the places where phrases may start was the largest shuffle left, 43 of 119 MB.
Evidence: An array spends an offset and padding on every word, so that shuffle was larger than the 28 MB one that carries all pages with their anchors.
Fix: Join each paragraph's words with spaces before the shuffle and split them after it. unlinked_title_mentions shares this step; its cost was not measured. Results are unchanged for both.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 483 -> 446 s, shuffle 2.33 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.78 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 352 -> 170 MB; at 6 GB of input CPU 2186 -> 1209 s, shuffle 13.55 -> 5.48 GB, spill 1.00 -> 0.00 GB, read 4.81 -> 5.02 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 1242 -> 302 MB; with hot keys, at 1 GB of input CPU 490 -> 453 s, shuffle 2.33 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.78 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 352 -> 170 MB.

@@ -34,7 +34,9 @@ def phrase_candidates(paragraphs: DataFrame, phrases: DataFrame, frequent: DataF
     pairs = places.selectExpr(*_PARAGRAPH, "place", "xxhash64(lang, words[place - 1], words[place]) AS opening")
     hits = lookup(pairs, openings, ["opening"]).selectExpr(*_PARAGRAPH, "place", "explode(lengths) AS length")
     spans = summarize(hits, _PARAGRAPH, spans="collect_list(struct(place, length))")
-    cuts = paragraphs.join(spans, _PARAGRAPH).selectExpr("* EXCEPT (spans)", "inline(spans)")
+    # Words hold no spaces, so they can cross the shuffle as text, which is smaller than an array.
+    texts = paragraphs.withColumn("words", F.array_join("words", " ")).join(spans, _PARAGRAPH)
+    cuts = texts.withColumn("words", F.split("words", " ")).selectExpr("* EXCEPT (spans)", "inline(spans)")
     return cuts.where("place + length - 1 <= size(words)").selectExpr(
         "* EXCEPT (words, place, length)", "array_join(slice(words, place, length), ' ') AS phrase"
     )
