@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests import awkward
-from tests.support import assert_rows, frame_of, operator_rows, rows_of
+from tests.support import assert_rows, frame_of, operator_rows, rows_of, shuffled_bytes
 from wikiframes.operators import contexts
+from wikiframes.sources.workspace import WorkTable
 
 
 def page(article_id, name, blocks, lang="en", **changes):
@@ -88,3 +89,16 @@ def test_the_paragraphs_of_a_hub_are_not_sent_to_one_task(spark):
     result = contexts.context_words(frame_of(spark, "wiki_articles", pages))
     assert max(operator_rows(result)["Exchange"]) < 500
     assert [row["occurrences"] for row in rows_of(result)] == [100] * 20
+
+
+def test_anchors_are_not_shuffled(spark, monkeypatch):
+    sizes, save = [], WorkTable.save
+
+    def measured(table, frame, **metrics):
+        sizes.append(shuffled_bytes(frame))
+        return save(table, frame, **metrics)
+
+    monkeypatch.setattr(WorkTable, "save", measured)
+    links = [[{"anchor": "a" * 100_000, "id": "T", "start": 0, "end": 1}]]
+    contexts.context_words(frame_of(spark, "wiki_articles", [awkward.article(1, "en", "P", links=links)] * 2))
+    assert 0 < sum(sizes) < 10_000

entity_context_words: keep only link ids before the first shuffle

Symptom: Choosing each page's latest row was the largest shuffle left, 40 of 114 MB.
Evidence: It carried every link with its anchor and span, though only a paragraph's distinct ids are used.
Fix: Reduce the links to those ids before the shuffle. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 655 -> 565 s, shuffle 3.44 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.15 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 873 -> 420 MB; at 6 GB of input CPU 3880 -> 1824 s, shuffle 27.08 -> 6.51 GB, spill 3.25 -> 0.00 GB, read 5.63 -> 7.42 GB, longest task 77 -> 12 s, peak JVM execution memory of a task 2181 -> 319 MB; with hot keys, at 1 GB of input CPU 748 -> 555 s, shuffle 3.44 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.15 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 873 -> 420 MB.

@@ -47,8 +47,9 @@ def context_words(
     A target's paragraphs are sent to one task, which counts and ranks their words. Single words are shuffled only for
     hubs, which have too much text for one task, and for the targets of long lists.
     """
-    rows = paragraph_rows(current_articles(articles, "paragraphs", "links")).where("paragraph IS NOT NULL")
-    split = rows.withColumns({"words": words(F.col("paragraph")), "ids": distinct_ids(F.col("links"))})
+    pages = current_articles(articles, "paragraphs", F.transform("links", distinct_ids).alias("links"))
+    rows = paragraph_rows(pages).where("paragraph IS NOT NULL")
+    split = rows.withColumns({"words": words(F.col("paragraph")), "ids": F.coalesce("links", F.array())})
     pairs = "bigint(size(ids)) * size(words)"
     table = WorkTable()
     paragraphs = table.save(
